@@ -1,0 +1,122 @@
+"""A small detector that is learned from earlier detections, for when no network is at hand.
+
+It finds regions of even colour and names each after the class with the nearest typical colour.
+That suits plain pack shots and flat artwork. It is no substitute for a network on natural photos.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfwatch.functions.detections import filter_confidence
+from shelfwatch.models.detection import Detection
+from shelfwatch.operators.merges import image_key
+from shelfwatch.sources.photos import Photos, measure_pictures
+
+GRID_CELLS = 24
+# Neighbouring cells are of one region if red, green and blue differ by less than this in sum.
+EDGE_CONTRAST = 12
+MIN_REGION_CELLS = 3
+# A region with more than this share of the picture is its background.
+MAX_REGION_SHARE = 0.5
+# How well a region must cover a recorded box to count as an example of its class.
+MIN_OVERLAP = 0.5
+# At this distance from a class's colour, confidence has fallen to 1/e.
+COLOUR_TOLERANCE = 40.0
+
+_REGIONS = "regions ARRAY<STRUCT<bbox: ARRAY<DOUBLE>, colour: ARRAY<DOUBLE>>>"
+
+
+def colour_regions(pixels: np.ndarray) -> list[tuple[list[float], list[float]]]:
+    """The box and mean colour of each even region, found on a coarse grid over the picture."""
+    height, width = pixels.shape[:2]
+    step = -(-max(height, width) // GRID_CELLS)
+    cells = pixels[::step, ::step].astype(np.int16)
+    labels = _label_regions(cells)
+    sizes = np.bincount(labels.ravel())
+    is_object = (sizes >= MIN_REGION_CELLS) & (sizes <= MAX_REGION_SHARE * labels.size)
+    regions = []
+    for label in np.flatnonzero(is_object):
+        rows, columns = np.nonzero(labels == label)
+        box = np.array([columns.min(), rows[0], columns.max() + 1, rows[-1] + 1], float) * step
+        box = np.minimum(box, (width, height, width, height))
+        regions.append((box.tolist(), cells[rows, columns].mean(axis=0).tolist()))
+    return regions
+
+
+def _label_regions(cells: np.ndarray) -> np.ndarray:
+    """Give each cell the least index of its region, sweeping along rows and columns in turn."""
+    rows, columns = cells.shape[:2]
+    stretches = []
+    for grid in (cells, cells.swapaxes(0, 1)):
+        opens = np.ones(grid.shape[:2], bool)
+        opens[:, 1:] = np.abs(np.diff(grid, axis=1)).sum(axis=2) >= EDGE_CONTRAST
+        stretches.append((np.flatnonzero(opens), opens.cumsum().reshape(opens.shape) - 1))
+    labels = np.arange(rows * columns).reshape(rows, columns)
+    while True:
+        earlier = labels
+        for starts, stretch_of_cell in stretches:
+            labels = np.minimum.reduceat(labels.ravel(), starts)[stretch_of_cell].T
+        if (labels == earlier).all():
+            return labels
+
+
+@dataclass(frozen=True)
+class ColourModel:
+    """The id, name and typical RGB colour of each class."""
+
+    class_ids: Sequence[int]
+    names: Sequence[str]
+    colours: np.ndarray
+
+    def __call__(self, pixels: np.ndarray) -> list[Detection]:
+        found = []
+        for box, colour in colour_regions(pixels) if self.names else []:
+            distances = np.square((self.colours - colour) / COLOUR_TOLERANCE).sum(axis=1)
+            best = distances.argmin()
+            confidence = round(float(np.exp(-distances[best])), 4)
+            found.append(Detection(self.class_ids[best], self.names[best], confidence, box))
+        return found
+
+
+def _overlap(first: Column, second: Column) -> Column:
+    """The intersection of two boxes over their union."""
+    a, b = ([F.get(box, index) for index in range(4)] for box in (first, second))
+    width = F.greatest(F.least(a[2], b[2]) - F.greatest(a[0], b[0]), F.lit(0.0))
+    height = F.greatest(F.least(a[3], b[3]) - F.greatest(a[1], b[1]), F.lit(0.0))
+    areas = (a[2] - a[0]) * (a[3] - a[1]) + (b[2] - b[0]) * (b[3] - b[1])
+    return F.try_divide(width * height, areas - width * height)
+
+
+def fit_colour_model(photos: Photos, detected: DataFrame) -> ColourModel:
+    """Learn each class's median colour from the regions that lie under its recorded boxes."""
+
+    def regions(pixels: np.ndarray) -> dict:
+        return {"regions": colour_regions(pixels)}
+
+    boxes = detected.select(
+        image_key().alias("image_path"), filter_confidence(F.col("detections")).alias("detections")
+    ).where(F.size("detections") > 0)
+    examples = photos.transform(lambda files: files.join(boxes, "image_path"))
+    under_box = F.filter(
+        "regions", lambda region: _overlap(region["bbox"], F.col("bbox")) >= MIN_OVERLAP
+    )
+    # Colours are whole numbers up to 255, so an exact median needs only a small histogram.
+    colour = F.array(*(F.median(F.round(F.col("colour")[index])) for index in range(3)))
+    classes = sorted(
+        measure_pictures(examples, lambda: regions, _REGIONS)
+        .select("regions", F.inline("detections"))
+        .select("class", "class_id", F.get(under_box, 0)["colour"].alias("colour"))
+        .where(F.col("colour").isNotNull())
+        .groupBy("class")
+        .agg(F.coalesce(F.min("class_id"), F.lit(-1)).alias("class_id"), colour.alias("colour"))
+        .collect()
+    )
+    return ColourModel(
+        class_ids=[row["class_id"] for row in classes],
+        names=[row["class"] for row in classes],
+        colours=np.array([row["colour"] for row in classes]),
+    )
