@@ -29,7 +29,8 @@ def _written_time(text: Column) -> Column:
 def parse_utc(text: Column) -> Column:
     """A well-formed ISO date or time in UTC, cut to microseconds; null for any other text."""
     sign = F.substring(text, -6, 1)
-    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.right(text, F.lit(2)).try_cast("int")
+    hours = F.substring(text, -5, 2).try_cast("int")
+    minutes = 60 * hours + F.substring(text, -2, 2).try_cast("int")
     offset = (
         F.when(F.substring(text, -3, 1) != ":", 0)
         .when(sign == "+", minutes)

@@ -43,7 +43,7 @@ def _shows_any(detections: Column, classes: Sequence[str]) -> Column:
 
 
 def image_category(detections: Column, rules: ImageRules = DEFAULT_RULES) -> Column:
-    """'promotional' for person and product, 'product_display' or 'lifestyle' for one, or 'other'."""
+    """The category that follows from whether an image shows a person, a product or both."""
     person = _shows_any(detections, rules.person_classes)
     product = _shows_any(detections, rules.product_classes)
     return (
@@ -63,7 +63,7 @@ def object_counts(detections: Column) -> Column:
     """A map from class to the number of its detections, in first-seen order."""
     classes = detections["class"]
     names = F.array_distinct(classes)
-    counts = F.transform(names, lambda name: F.size(classes) - F.size(F.array_remove(classes, name)))
+    counts = F.transform(names, lambda name: F.size(F.filter(classes, lambda other: other == name)))
     return F.map_from_arrays(names, counts)
 
 

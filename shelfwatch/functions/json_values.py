@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of document 6c1f0b7e"
+_QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
 
 
 def _parse_whole(text: Column, ddl: str) -> Column:
@@ -30,12 +31,15 @@ def is_json(text: Column) -> Column:
 
 
 def array_elements(text: Column) -> Column:
-    """The elements of a JSON array as variants; null unless the whole text is one valid array.
+    """The texts of a JSON array's elements; null unless the whole text is one valid array.
 
-    A variant cannot hold an object that names a key twice. Such an element becomes null.
+    Exactly the objects start with '{'. Spark hands over strings without their quotes, so in the
+    rare text that has a string with a leading brace, a second reading tells them apart.
     """
-    one_by_one = F.transform(_parse_whole(text, "ARRAY<STRING>"), lambda e: F.try_parse_json(e))
-    return F.coalesce(_parse_whole(text, "ARRAY<VARIANT>"), one_by_one)
+    elements = _parse_whole(text, "ARRAY<STRING>")
+    braceless = _parse_whole(F.regexp_replace(text, _QUOTED_BRACE, '"-'), "ARRAY<STRING>")
+    objects = F.zip_with(elements, braceless, lambda e, other: F.when(other.startswith("{"), e))
+    return F.when(text.rlike(_QUOTED_BRACE), objects).otherwise(elements)
 
 
 def object_members(text: Column) -> Column:

@@ -13,8 +13,11 @@ from shelfwatch import vocabulary
 
 Rules = Mapping[str, Sequence[str]]
 
+# Spark lower-cases this letter to two characters, where SQL databases give a plain 'i'.
+DOTTED_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+
 # The only two characters outside ASCII whose lower case holds an ASCII letter.
-_ASCII_LOOKALIKES = "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+_ASCII_LOOKALIKES = ("\N{KELVIN SIGN}", DOTTED_I)
 
 # An amount such as 1,250.50. It never gives digits back, so long digit runs take linear time.
 _AMOUNT = r"(?<![0-9])[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?+"
@@ -54,7 +57,8 @@ def first_matching_rule(folded: Column, rules: Rules, default: str | None = None
 
 def content_category(text: Column, rules: Rules = vocabulary.CONTENT_CATEGORIES) -> Column:
     """What a message is about. Words match inside other words, so 'wholesale' is a promotion."""
-    return first_matching_rule(F.lower(text), rules, vocabulary.GENERAL_CONTENT)
+    folded = F.lower(F.replace(text, F.lit(DOTTED_I), F.lit("i")))
+    return first_matching_rule(folded, rules, vocabulary.GENERAL_CONTENT)
 
 
 def stock_state(text: Column, rules: Rules = vocabulary.STOCK_STATES) -> Column:
@@ -76,13 +80,15 @@ def matches_search(folded: Column, query: str) -> Column:
     In the query ``%`` stands for any run of characters and ``_`` for exactly one; everything else
     is literal. Each piece takes its first occurrence, so no query can make the match backtrack.
     """
-    if "%" not in query and "_" not in query:
+    longest_literal = max(re.split("[%_]", query), key=len)
+    if longest_literal == query:
         return folded.contains(query)
     pieces = [
         "".join("." if character == "_" else rf"\x{{{ord(character):x}}}" for character in piece)
         for piece in query.split("%")
     ]
-    return folded.rlike(r"(?s)\A" + "".join(f"(?>.*?{piece})" for piece in pieces))
+    pattern = r"(?s)\A" + "".join(f"(?>.*?{piece})" for piece in pieces)
+    return folded.contains(longest_literal) & folded.rlike(pattern)
 
 
 def distinct_terms(text: Column, min_letters: int = 4) -> Column:

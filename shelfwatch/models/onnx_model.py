@@ -3,19 +3,25 @@
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from shelfwatch.functions.detections import DEFAULT_THRESHOLD
-from shelfwatch.models.detection import Detection
+from shelfwatch.models.detection import Detection, Detector, detect_objects
+from shelfwatch.sources.photos import Photos
 
 # The grey with which such networks are trained to see the margin around a picture.
 _MARGIN_GREY = 114
+# The side of the input, for a network that takes any size.
+_USUAL_SIDE = 640
+
+MAX_SHIPPED_BYTES = 512 << 20
 
 
 class OnnxModel:
     """A single-shot detection network. Needs ``onnxruntime`` on the executors.
 
-    Its input is 1 x 3 x ``side`` x ``side`` RGB values from 0 to 1. Its output is 1 x (4 + classes)
-    x boxes: each box's centre, width and height in input pixels, then a score per class.
+    Its input is 1 x 3 x side x side RGB values from 0 to 1. Its output is 1 x (4 + classes) x
+    boxes: each box's centre, width and height in input pixels, then a score per class.
     ``network`` is the file's bytes, or its path on the executor.
     """
 
@@ -23,7 +29,6 @@ class OnnxModel:
         self,
         network: str | bytes,
         class_names: Sequence[str],
-        side: int = 640,
         min_confidence: float = DEFAULT_THRESHOLD,
         max_overlap: float = 0.7,
     ):
@@ -33,7 +38,8 @@ class OnnxModel:
         options.intra_op_num_threads = 1
         self.session = onnxruntime.InferenceSession(network, options)
         self.class_names = class_names
-        self.side = side
+        side = self.session.get_inputs()[0].shape[-1]
+        self.side = side if isinstance(side, int) else _USUAL_SIDE
         self.min_confidence = min_confidence
         self.max_overlap = max_overlap
 
@@ -58,6 +64,22 @@ class OnnxModel:
         ]
 
 
+def onnx_detector(
+    network: bytes, class_names: Sequence[str], threshold: float = DEFAULT_THRESHOLD
+) -> Detector:
+    """A detector for the image job that sends the network's file to each executor once."""
+    if len(network) > MAX_SHIPPED_BYTES:
+        raise ValueError("install so large a network on the executors, and give OnnxModel its path")
+
+    def detect(photos: Photos) -> DataFrame:
+        shipped = photos.files.sparkSession.sparkContext.broadcast(network)
+        return detect_objects(
+            photos, lambda: OnnxModel(shipped.value, class_names, threshold), threshold
+        )
+
+    return detect
+
+
 def _resize(pixels: np.ndarray, height: int, width: int) -> np.ndarray:
     """Bilinear resizing, one axis after the other."""
     values = pixels.astype(np.float32)

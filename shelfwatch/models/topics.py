@@ -1 +1,114 @@
-"""Topics."""
+"""Discovering topics in message texts without a keyword list, and following them by week.
+
+Ads are a few words of subject amid greetings and sales talk, which drowns the usual topic models.
+So the subject words are singled out first, and a topic is a group of them that occur together.
+"""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.stat import Correlation
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfwatch.functions.dates import week_start
+from shelfwatch.functions.numbers import total
+from shelfwatch.functions.text import distinct_terms, without_handles_and_links
+from shelfwatch.operators.joins import join_summary
+from shelfwatch.operators.staging import dated
+from shelfwatch.session import checkpoint_table
+
+# The size of the model, and so of all that leaves the cluster.
+VOCABULARY_SIZE = 1_000
+# A word must be in this share of the messages, and in this many, to name a topic.
+MIN_SHARE = 0.005
+MIN_MESSAGES = 5
+# By how many standard deviations a subject word's use differs between channels more than by chance.
+MIN_UNEVENNESS = 5.0
+# Words whose presence in a message correlates this much are of one topic.
+MIN_CORRELATION = 0.4
+
+LABEL_TERMS = 5
+NO_TOPIC = "(no topic)"
+
+
+def subject_terms(messages: DataFrame) -> list[str]:
+    """The frequent ``terms`` that say what a message is about, commonest first.
+
+    Sales talk is the same everywhere and never stands alone. So a subject is a word that some
+    channels use far more than others (a chi-square test), or that mostly occurs without any such.
+    """
+    sizes = messages.groupBy("channel_name").agg(F.count("*").alias("channel_messages"))
+    channels, count = sizes.agg(F.count("*"), total("channel_messages")).first()
+    uses = messages.select("channel_name", F.explode("terms").alias("term"))
+    squares = F.sum(F.pow("count", 2) / F.col("channel_messages"))
+    frequent = (
+        join_summary(uses.groupBy("channel_name", "term").count(), sizes, ["channel_name"])
+        .groupBy("term")
+        .agg(F.sum("count").alias("uses"), squares.alias("squares"))
+        .where(F.col("uses") >= max(MIN_MESSAGES, MIN_SHARE * count))
+        .orderBy(F.desc("uses"), "term")
+        .take(VOCABULARY_SIZE)
+    )
+    by_chance = channels + MIN_UNEVENNESS * math.sqrt(2 * channels)
+    uneven = {row.term for row in frequent if row.squares * count / row.uses - row.uses > by_chance}
+    alone = dict(
+        messages.where(~F.exists("terms", lambda term: term.isin(uneven)))
+        .select(F.explode("terms").alias("term"))
+        .where(F.col("term").isin([row.term for row in frequent]))
+        .groupBy("term")
+        .count()
+        .collect()
+    )
+    return [term for term, uses, _ in frequent if term in uneven or 2 * alone.get(term, 0) > uses]
+
+
+def group_terms(messages: DataFrame, terms: Sequence[str]) -> list[list[str]]:
+    """Split ``terms`` into topics, joining those that tend to be in the same messages."""
+    if len(terms) < 2:
+        return [[term] for term in terms]
+    encoder = CountVectorizerModel.from_vocabulary(list(terms), "terms", "presence")
+    matrix = Correlation.corr(encoder.transform(messages), "presence").first()[0].toArray()
+    groups = np.arange(len(terms))
+    for pair in np.argwhere(np.triu(matrix >= MIN_CORRELATION, 1)):
+        groups[groups == groups[pair].max()] = groups[pair].min()
+    return [[terms[index] for index in np.flatnonzero(groups == g)] for g in np.unique(groups)]
+
+
+def topic_trends(staged: DataFrame) -> DataFrame:
+    """Each discovered topic's ``posts``, ``channels`` and ``share`` of all posts, per week.
+
+    Every dated text counts once, for the topic of its rarest subject word; topic 0 has those
+    without any. ``top_terms`` names a topic by its commonest words.
+    """
+    text = F.col("message_text")
+    messages = checkpoint_table(
+        dated(staged.where(text != "")).select(
+            "channel_name",
+            week_start(F.col("message_date")).alias("week_start"),
+            distinct_terms(without_handles_and_links(text)).alias("terms"),
+        )
+    )
+    terms = subject_terms(messages)
+    topics = group_terms(messages, terms)
+    number_of = {term: number for number, topic in enumerate(topics, 1) for term in topic}
+    labels = [NO_TOPIC, *(" ".join(topic[:LABEL_TERMS]) for topic in topics)]
+
+    vocabulary = F.lit(terms).cast("array<string>")
+    subjects = F.filter("terms", lambda term: term.isin(terms))
+    rarest = F.array_max(F.transform(subjects, lambda term: F.array_position(vocabulary, term)))
+    topic = F.lit([0, *map(number_of.get, terms)])[F.coalesce(rarest, F.lit(0))]
+    return (
+        messages.groupBy(topic.alias("topic"), "week_start")
+        .agg(F.count("*").alias("posts"), F.count_distinct("channel_name").alias("channels"))
+        .select(
+            "topic",
+            F.lit(labels)[F.col("topic")].alias("top_terms"),
+            "week_start",
+            "posts",
+            "channels",
+            (F.col("posts") / F.sum("posts").over(Window.partitionBy("week_start"))).alias("share"),
+        )
+    )

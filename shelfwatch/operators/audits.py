@@ -33,8 +33,10 @@ def duplicate_record_ids(records: DataFrame) -> DataFrame:
 
 
 def orphan_detections(detections: DataFrame, raw: DataFrame) -> DataFrame:
-    """The detection rows whose message is unknown, never reaches the fact or is another channel's."""
-    messages = raw.select("message_id", "message_date", F.col("channel_name").alias("message_channel"))
+    """The detection rows whose message is unknown, is not in the fact or is another channel's."""
+    messages = raw.select(
+        "message_id", "message_date", F.col("channel_name").alias("message_channel")
+    )
     channel = F.col("message_channel")
     problem = (
         F.when(channel.isNull(), "no_message")

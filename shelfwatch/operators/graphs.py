@@ -40,7 +40,7 @@ def page_rank(
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of each ``node``: the least node that the two columns of ``edges`` link it to.
+    """The ``component`` of each ``node``: the least node that two-column ``edges`` link it to.
 
     The least node itself has no row. Alternates the large-star and small-star steps of Kiveris et
     al., "Connected Components in MapReduce and Beyond" (2014), which never add edges and need few

@@ -29,10 +29,10 @@ def image_keys(images: DataFrame) -> DataFrame:
 
 
 def enrich_images(detected: DataFrame, rules: ImageRules = DEFAULT_RULES) -> DataFrame:
-    """One result per image: category, medical flag, counts, and its best and all kept detections."""
+    """One result per image: category, medical flag, counts, best and all kept detections."""
     kept = F.col("detections")
-    images = image_keys(detected).withColumn("detections", D.filter_confidence(kept, rules.threshold))
-    return images.select(
+    images = detected.withColumn("detections", D.filter_confidence(kept, rules.threshold))
+    return image_keys(images).select(
         "image_path",
         "channel",
         "message_id",
@@ -76,7 +76,7 @@ def flat_results(results: DataFrame) -> DataFrame:
 
 
 def detected_objects(detected: DataFrame, rules: ImageRules = DEFAULT_RULES) -> DataFrame:
-    """One row per kept detection, with its place in the detector's list and its image's category."""
+    """One row per kept detection, with its place in the given list and its image's category."""
     kept = D.filter_confidence(F.col("detections"), rules.threshold)
     images = image_keys(detected).withColumn("_kept", kept)
     objects = images.withColumn("image_category", D.image_category(F.col("_kept"), rules)).select(

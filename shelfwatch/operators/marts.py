@@ -40,7 +40,9 @@ def dim_channels(staged: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def dim_dates(rows: DataFrame, first: str = "message_date", last: str = "message_date") -> DataFrame:
+def dim_dates(
+    rows: DataFrame, first: str = "message_date", last: str = "message_date"
+) -> DataFrame:
     """One row per calendar day from the least of column ``first`` to the greatest of ``last``."""
     days = F.sequence(calendar_day(F.min(first)), calendar_day(F.max(last)))
     day = F.col("date_full")

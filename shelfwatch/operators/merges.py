@@ -23,20 +23,11 @@ def landable_records(records: DataFrame) -> DataFrame:
     return named.withColumn("lake_day", lake_day(F.col("message_date")))
 
 
-def new_first_copies(
-    existing: DataFrame, incoming: DataFrame, order: Sequence[str], key: Sequence[str] = LAKE_KEY
-) -> DataFrame:
-    """The first incoming row of each key that ``existing`` lacks."""
-    return first_per_key(incoming, key, order).join(
-        existing.select(*key).distinct(), list(key), "left_anti"
-    )
-
-
 def merge_keep_first(
     existing: DataFrame, incoming: DataFrame, order: Sequence[str], key: Sequence[str] = LAKE_KEY
 ) -> DataFrame:
     """``existing`` and the first incoming row of each new key. Nothing that exists changes."""
-    added = new_first_copies(existing, incoming, order, key)
+    added = without_keys(first_per_key(incoming, key, order), existing.select(*key))
     return existing.unionByName(added.select(*existing.columns))
 
 

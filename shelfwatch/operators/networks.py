@@ -25,7 +25,7 @@ def channel_influence(raw: DataFrame, iterations: int = 20, damping: float = 0.8
     messages = _named_messages(raw).withColumn("source", ascii_lower(F.col("channel_name")))
     nodes = messages.select(F.col("source").alias("node")).distinct()
     mentions = (
-        messages.select("source", F.explode(mentioned_handles(F.col("message_text"))).alias("handle"))
+        messages.withColumn("handle", F.explode(mentioned_handles(F.col("message_text"))))
         .select("source", ascii_lower(F.col("handle")).alias("target"))
         .where(F.col("source") != F.col("target"))
         .distinct()
@@ -56,7 +56,7 @@ def reseller_networks(raw: DataFrame, min_length: int = MIN_AD_LENGTH) -> DataFr
         .agg(F.min("channel_name").alias("least_poster"), F.count("*").alias("posters"))
         .where(F.col("posters") > 1)
     )
-    links = join_summary(posters, shared_ads, ["ad"], "inner").select("channel_name", "least_poster")
+    links = join_summary(posters, shared_ads, ["ad"], "inner").drop("ad", "posters")
     components = connected_components(links).withColumnRenamed("node", "channel_name")
     channels = (
         messages.groupBy("channel_name")

@@ -22,12 +22,12 @@ def price_quotes(
     rows: DataFrame, products: Sequence[str] = PRODUCTS, text: str = "message_text"
 ) -> DataFrame:
     """The product mentions whose text has a ``price``. It applies to every product mentioned."""
-    quotes = product_mentions(rows.withColumn("price", quoted_price(F.col(text))), products, text)
-    return quotes.where(F.col("price").isNotNull())
+    priced = rows.withColumn("price", quoted_price(F.col(text)))
+    return product_mentions(priced, products, text, having="price")
 
 
-def _stock_notices(staged: DataFrame, products: Sequence[str]) -> DataFrame:
-    return product_mentions(staged.withColumn("state", stock_state(F.col("message_text"))), products)
+def _with_state(staged: DataFrame) -> DataFrame:
+    return staged.withColumn("state", stock_state(F.col("message_text")))
 
 
 def product_prices(staged: DataFrame, products: Sequence[str] = PRODUCTS) -> DataFrame:
@@ -47,7 +47,7 @@ def product_prices(staged: DataFrame, products: Sequence[str] = PRODUCTS) -> Dat
 def product_availability(staged: DataFrame, products: Sequence[str] = PRODUCTS) -> DataFrame:
     """Per product and channel, its mentions and how many say that it is in or out of stock."""
     return (
-        _stock_notices(staged, products)
+        product_mentions(_with_state(staged), products)
         .groupBy(*OFFER_KEY)
         .agg(
             F.count("*").alias("mentions"),
@@ -66,7 +66,8 @@ def current_offers(
     cluster-wide numbering by product and price instead of a window per product.
     """
     quotes = price_quotes(staged.where(F.col("message_date") <= utc_literal(as_of)), products)
-    latest = last_per_key(quotes.select(*OFFER_KEY, *POSTING_ORDER, "price"), OFFER_KEY, POSTING_ORDER)
+    quotes = quotes.select(*OFFER_KEY, *POSTING_ORDER, "price")
+    latest = last_per_key(quotes, OFFER_KEY, POSTING_ORDER)
     offers = number_rows(latest, ["product", "price", "channel_name"], "_number")
     spans = offers.groupBy("product").agg(
         F.min("_number").alias("_first"), F.max("_number").alias("_last")
@@ -112,8 +113,8 @@ def price_history(staged: DataFrame, products: Sequence[str] = PRODUCTS) -> Data
 
 
 def stock_out_spells(staged: DataFrame, products: Sequence[str] = PRODUCTS) -> DataFrame:
-    """Each run of out-of-stock notices for a product in a channel, and when it was back, if ever."""
-    notices = _stock_notices(dated(staged), products).where(F.col("state").isNotNull())
+    """Each run of out-of-stock notices for a product in a channel, and when it came back."""
+    notices = product_mentions(_with_state(dated(staged)), products, having="state")
     since, back = F.col("message_date"), F.col("following.message_date")
     return (
         runs(notices, OFFER_KEY, POSTING_ORDER, "state")

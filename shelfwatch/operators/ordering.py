@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.session import checkpoint
+from shelfwatch.session import checkpoint, checkpoint_table
 
 TOP_SALTS = 1024
 
@@ -76,7 +76,9 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str)
 
     Rows are cut into even ranges of keys and order, so a hot group spreads over many tasks.
     """
-    ranged = rows.select(*keys, *order, value).repartitionByRange(*keys, *order)
+    # Finding the ranges takes a pass of its own, which shouldn't repeat the work behind the rows.
+    narrow = checkpoint_table(rows.select(*keys, *order, value))
+    ranged = narrow.repartitionByRange(*keys, *order)
     chunks = checkpoint(ranged.withColumn("_chunk", F.spark_partition_id()))
     placed = _with_neighbours(chunks, keys, order, F.struct(value))
     starts = placed.where(~F.col("previous").eqNullSafe(F.struct(value))).select(

@@ -17,17 +17,25 @@ MAX_TOP_PRODUCTS = 50
 
 
 def product_mentions(
-    rows: DataFrame, products: Sequence[str] = PRODUCTS, text: str = "message_text"
+    rows: DataFrame,
+    products: Sequence[str] = PRODUCTS,
+    text: str = "message_text",
+    having: str | None = None,
 ) -> DataFrame:
     """A copy of each row for every product that its text contains, ignoring ASCII case.
 
     Adds ``product`` and its ``list_place`` from 1. Products also match inside words, so
     'multivitamin' mentions Vitamin too. The text is folded once, however long the list.
+
+    Rows in which the column ``having`` is null are passed over. A filter would do the same, but
+    Spark would push it down and work out a computed column a second time.
     """
     if not products or len(set(products)) != len(products):
         raise ValueError("products must be a non-empty list without repeats")
     folded, words = fold_case(F.col(text), products)
     tests = F.array(*(F.col("_folded").contains(word) for word in words))
+    if having:
+        tests = F.when(F.col(having).isNotNull(), tests)
     return (
         rows.withColumn("_folded", folded)
         .select(*rows.columns, F.posexplode(tests).alias("_index", "_mentioned"))

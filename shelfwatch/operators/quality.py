@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch import vocabulary
 from shelfwatch.functions.dates import utc_literal
+from shelfwatch.functions.text import sql_text
 from shelfwatch.operators.joins import without_keys
 from shelfwatch.operators.staging import dated
 
@@ -114,7 +115,7 @@ def check_views(staged: DataFrame) -> DataFrame:
 
 
 def message_check_failures(staged: DataFrame, as_of: datetime) -> DataFrame:
-    """One row per message and failed check. Counters only matter in messages that reach the fact."""
+    """One row per message and failed check. Undated messages' counters aren't checked."""
     undated = _breaks("not_null", "message_date")
     failed = {
         "null_date": undated,
@@ -135,7 +136,8 @@ def _label_failures(rows: DataFrame, tests: Sequence[tuple[Column, Column]]) ->
 
 
 def _label(check: Check) -> Column:
-    return F.struct(*(F.lit(value).alias(name) for name, value in check._asdict().items()))
+    parts = (f"{sql_text(value)} AS {name}" for name, value in check._asdict().items())
+    return F.expr(f"struct({', '.join(parts)})")
 
 
 def failing_rows(

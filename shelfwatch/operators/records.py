@@ -49,13 +49,13 @@ def parse_lake_files(files: DataFrame) -> DataFrame:
     elements = parsed.select(*others, "_elements", problem.alias("problem")).select(
         *others, "problem", F.posexplode_outer("_elements").alias("record_index", "_element")
     )
-    objects = elements.withColumn("_members", F.try_variant_get("_element", "$", _MEMBERS))
+    objects = elements.withColumn("_members", F.from_json("_element", _MEMBERS))
     values = {
         "record_index": F.col("record_index"),
         **{name: _field(F.col("_members")[name], *kind) for name, kind in FIELD_TYPES.items()},
-        "raw_data": F.to_json("_element"),
+        "raw_data": F.col("_element"),
     }
-    is_object = F.col("_members").isNotNull()
+    is_object = F.col("_element").startswith("{")
     record = [F.when(is_object, value).alias(name) for name, value in values.items()]
     return objects.select(*others, *record, "problem")
 

@@ -7,16 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch import vocabulary
-from shelfwatch.functions.text import Rules, sql_text
+from shelfwatch.functions.text import DOTTED_I, Rules, sql_text
 
 # The name is tested before it is trimmed, so a name of spaces stays and becomes ''.
 _IS_VALID = "message_id IS NOT NULL AND channel_name <> ''"
 
 
 def _channel_type_sql(column: str, rules: Rules) -> str:
+    folded = f"lower(replace({column}, '{DOTTED_I}', 'i'))"
     cases = []
     for label, words in rules.items():
-        tests = " OR ".join(f"contains(lower({column}), {sql_text(word)})" for word in words)
+        tests = " OR ".join(f"contains({folded}, {sql_text(word)})" for word in words)
         cases.append(f"WHEN {tests} THEN {sql_text(label)}")
     return f"CASE {' '.join(cases)} ELSE {sql_text(vocabulary.OTHER_CHANNEL_TYPE)} END"
 

@@ -53,9 +53,10 @@ def engagement_cube(facts: DataFrame, channels: DataFrame, dates: DataFrame) ->
         .groupBy("channel_key", "post_month", "content_category")
         .agg(*sums)
     )
+    types = channels.select("channel_key", "channel_type")
     sides = ["channel_type", "post_month", "content_category"]
     return (
-        join_summary(months, channels.select("channel_key", "channel_type"), ["channel_key"], "inner")
+        join_summary(months, types, ["channel_key"], "inner")
         .cube(*sides)
         .agg(F.count_distinct("channel_key").alias("channels"), *sums)
         .fillna(SUBTOTAL, sides)
@@ -100,7 +101,9 @@ def view_growth(fetches: DataFrame) -> DataFrame:
         .select(*POST_KEY, "fetch_seq", "fetched_at", "views")
         .distinct()
     )
-    seconds = seconds_between(F.min_by("fetched_at", "fetch_seq"), F.max_by("fetched_at", "fetch_seq"))
+    seconds = seconds_between(
+        F.min_by("fetched_at", "fetch_seq"), F.max_by("fetched_at", "fetch_seq")
+    )
     posts = readings.groupBy(*POST_KEY).agg(
         F.count("*").alias("fetches"),
         F.min_by("views", "fetch_seq").alias("first_views"),

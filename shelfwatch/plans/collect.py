@@ -15,13 +15,17 @@ from shelfwatch.operators.collection import (
 )
 from shelfwatch.sources.lake import write_lake, write_snapshot
 
+# How many of a channel's newest posts a collection and a snapshot take by default.
+COLLECTED = 500
+IN_SNAPSHOT = 100
+
 
 def collect_channels(
     lists: DataFrame,
     fetches: DataFrame,
     images: DataFrame,
     lake: str,
-    limit: int = 500,
+    limit: int = COLLECTED,
     link_marker: str = LINK_MARKER,
 ) -> int:
     """Land the newest ``limit`` posts of every listed channel, and return how many were new.
@@ -34,7 +38,9 @@ def collect_channels(
     return write_lake(records, lake, order=["fetch_seq"])
 
 
-def snapshot_channels(fetches: DataFrame, lake: str, as_of: datetime, limit: int = 100) -> int:
+def snapshot_channels(
+    fetches: DataFrame, lake: str, as_of: datetime, limit: int = IN_SNAPSHOT
+) -> int:
     """File each channel's newest posts, as known at ``as_of``, under that date; count them.
 
     A later snapshot of the same date replaces it. Since :func:`collect_channels` keeps first

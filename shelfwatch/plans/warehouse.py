@@ -32,6 +32,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.exports = f"{self.folder}/exports"
         self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
@@ -53,6 +54,8 @@ class Warehouse:
 
     def adopt(self, name: str, path: str) -> "Warehouse":
         """Start one of those two tables from existing Parquet data, which stays untouched."""
+        if name not in BASE_TABLES:
+            raise ValueError(f"only {' and '.join(BASE_TABLES)} can be adopted, not {name!r}")
         self.table(name).adopt(path, BASE_TABLES[name])
         return self
 

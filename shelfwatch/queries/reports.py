@@ -12,6 +12,11 @@ def message_stats(spark: SparkSession, dataset: str) -> DataFrame:
     return reports.message_stats(raw_messages(spark, dataset))
 
 
+def channel_counts(spark: SparkSession, dataset: str) -> DataFrame:
+    """The number of messages of each channel, as reported after a load."""
+    return reports.channel_counts(raw_messages(spark, dataset))
+
+
 def channel_summary(spark: SparkSession, dataset: str) -> DataFrame:
     """All channels ranked by their number of messages."""
     return reports.channel_summary(raw_messages(spark, dataset))
@@ -22,6 +27,16 @@ def channel_activity(spark: SparkSession, dataset: str) -> DataFrame:
     return reports.channel_activity(raw_messages(spark, dataset), CHANNEL, TODAY)
 
 
+def channel_daily_activity(spark: SparkSession, dataset: str) -> DataFrame:
+    """One channel's last week by day, without reading its older messages."""
+    return reports.channel_daily_activity(raw_messages(spark, dataset), CHANNEL, TODAY)
+
+
+def channel_activity_summary(spark: SparkSession, dataset: str) -> DataFrame:
+    """One channel's all-time figures."""
+    return reports.channel_activity_summary(raw_messages(spark, dataset), CHANNEL)
+
+
 def daily_trends(spark: SparkSession, dataset: str) -> DataFrame:
     """Messages and average views per day of the last week."""
     return reports.daily_trends(raw_messages(spark, dataset), TODAY)

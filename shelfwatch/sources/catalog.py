@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.functions.text import sql_text
-from shelfwatch.sources.tables import Table
+from shelfwatch.sources.tables import Table, is_live
+
+_KINDS = {"EXTERNAL": "table", "VIEW": "view"}
 
 
 def _identifier(name: str) -> str:
@@ -21,7 +23,7 @@ def select_sql(table: Table) -> str:
         for column in struct
     )
     return " UNION ALL ".join(
-        f"SELECT {columns} FROM parquet.{_identifier(segment.folder)} WHERE {version.live_condition}"
+        f"SELECT {columns} FROM parquet.{_identifier(segment.folder)} WHERE {is_live([segment])}"
         for segment in version.segments
     )
 
@@ -43,44 +45,43 @@ class Database:
         return self.spark.table(self._qualified(name))
 
     def kind(self, name: str) -> str | None:
-        """'table' or 'view', or ``None`` if nothing is published under the name."""
-        if not self.spark.catalog.tableExists(self._qualified(name)):
+        """'table' or 'view', or ``None`` if nothing is published under the name.
+
+        A managed table is an error: it is somebody else's, and the catalog would delete its files.
+        """
+        target = self._qualified(name)
+        if not self.spark.catalog.tableExists(target):
             return None
-        is_view = self.spark.catalog.getTable(self._qualified(name)).tableType == "VIEW"
-        return "view" if is_view else "table"
+        table_type = self.spark.catalog.getTable(target).tableType
+        if table_type not in _KINDS:
+            raise ValueError(f"{target} is a managed table; publish in another database")
+        return _KINDS[table_type]
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view."""
         if self.kind(name) == "table":
-            self._withdraw(name)
+            self.spark.sql(f"DROP TABLE {self._qualified(name)}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {query}")
 
     def publish_table(self, name: str, table: Table) -> None:
-        """Point ``name`` at a stored table's newest version, in one step for its readers.
+        """Point ``name`` at a stored table's newest version.
 
         A catalog table is one whole folder. After a partial update the rows lie in several, and
         are published as a view over them rather than copied.
         """
-        struct, segments = table.read().schema, table.version().segments
+        rows, segments = table.read(), table.version().segments
         if len(segments) != 1 or segments[0].retired_files:
             self.publish_view(name, select_sql(table))
             return
         target, location = self._qualified(name), sql_text(segments[0].folder)
         kind = self.kind(name)
-        if kind == "table" and self.read(name).dtypes == table.read().dtypes:
+        if kind == "table" and self.read(name).dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {target} SET LOCATION {location}")
             return
         if kind:
-            self._withdraw(name)
-        self.spark.sql(f"CREATE TABLE {target} ({struct.toDDL()}) USING parquet LOCATION {location}")
-
-    def _withdraw(self, name: str) -> None:
-        """Take a name out of the catalog, unless that would delete its files."""
-        target = self._qualified(name)
-        table_type = self.spark.catalog.getTable(target).tableType
-        if table_type not in ("VIEW", "EXTERNAL"):
-            raise ValueError(f"{target} is a managed table; publish in another database")
-        self.spark.sql(f"DROP {'VIEW' if table_type == 'VIEW' else 'TABLE'} {target}")
+            self.spark.sql(f"DROP {kind} {target}")
+        columns = rows.schema.toDDL()
+        self.spark.sql(f"CREATE TABLE {target} ({columns}) USING parquet LOCATION {location}")
 
     def _qualified(self, name: str) -> str:
         return f"{_identifier(self.name)}.{_identifier(name)}"

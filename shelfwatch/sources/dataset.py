@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwatch import schemas
 from shelfwatch.session import scratch_folder
 from shelfwatch.sources.file_tree import spread, write_files
+from shelfwatch.sources.storage import as_pattern
 
 TABLES = {
     "channel_lists": schemas.CHANNEL_LISTS,
@@ -39,8 +40,7 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a dataset as a stream of its files, in batches that suit the cluster's size."""
     batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    return reader.parquet(as_pattern(table_path(folder, name)))
 
 
 def unpack_lake(spark: SparkSession, folder: str) -> str:

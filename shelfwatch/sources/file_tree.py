@@ -9,7 +9,7 @@ the root. Tasks only move bytes; whatever looks inside a file is a Spark express
 import math
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from urllib.parse import quote
@@ -74,7 +74,7 @@ def list_folders(folders: DataFrame, root: str, max_depth: int | None = None) ->
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
-    """Add each listed file's bytes as ``content``. Files are spread evenly, whatever their folder."""
+    """Add each listed file's bytes as ``content``. Files spread evenly, whatever their folder."""
     spark = files.sparkSession
     work = files.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(work / BYTES_PER_TASK))
@@ -112,12 +112,16 @@ def _open_root(root: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, _, path = root.partition(":")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), path
-    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, '/:@')}")
+    scheme = _ARROW_SCHEMES.get(scheme, scheme)
+    return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(path, safe='/:@')}")
 
 
-def _request_pool(system: arrow_fs.FileSystem) -> ThreadPoolExecutor:
-    """Threads that hide the latency of a remote store."""
-    return ThreadPoolExecutor(1 if system.type_name == "local" else REQUESTS_PER_TASK)
+def _for_each(system: arrow_fs.FileSystem, request: Callable, *arguments: Iterable) -> list:
+    """Map a request over its arguments; on a remote store in threads, which hide its latency."""
+    if system.type_name == "local":
+        return list(map(request, *arguments))
+    with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+        return list(pool.map(request, *arguments))
 
 
 def _walk(root: str, max_depth: int | None, budget: int, batches: Batches) -> Batches:
@@ -168,11 +172,10 @@ def _read(root: str, batches: Batches) -> Batches:
         with system.open_input_file(f"{base}/{path}") as stream:
             return stream.read()
 
-    with _request_pool(system) as pool:
-        for batch in batches:
-            for part in _slices_by_size(batch):
-                contents = list(pool.map(fetch, part.column("file_path").to_pylist()))
-                yield part.append_column("content", pa.array(contents, pa.binary()))
+    for batch in batches:
+        for part in _slices_by_size(batch):
+            contents = _for_each(system, fetch, part["file_path"].to_pylist())
+            yield part.append_column("content", pa.array(contents, pa.binary()))
 
 
 def _store(root: str, batches: Batches) -> Batches:
@@ -187,13 +190,12 @@ def _store(root: str, batches: Batches) -> Batches:
         if in_place:
             system.move(draft, target)
 
-    with _request_pool(system) as pool:
-        for batch in batches:
-            contents = dict(zip(batch["file_path"].to_pylist(), batch["content"].to_pylist()))
-            for folder in {posixpath.dirname(path) for path in contents}:
-                if ".." in folder.split("/"):
-                    raise ValueError(f"folder {folder!r} lies outside {root}")
-                if in_place:
-                    system.create_dir(f"{base}/{folder}")
-            list(pool.map(put, contents, contents.values()))
-            yield batch.drop_columns("content")
+    for batch in batches:
+        contents = dict(zip(batch["file_path"].to_pylist(), batch["content"].to_pylist()))
+        for folder in {posixpath.dirname(path) for path in contents}:
+            if ".." in folder.split("/"):
+                raise ValueError(f"folder {folder!r} lies outside {root}")
+            if in_place:
+                system.create_dir(f"{base}/{folder}")
+        _for_each(system, put, contents, contents.values())
+        yield batch.drop_columns("content")

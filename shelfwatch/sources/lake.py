@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import UNKNOWN_DAY, calendar_day, utc_literal
 from shelfwatch.operators.joins import join_summary, with_keys, without_keys
-from shelfwatch.operators.merges import landable_records, new_first_copies
+from shelfwatch.operators.merges import LAKE_KEY, landable_records
+from shelfwatch.operators.ordering import first_per_key
 from shelfwatch.operators.records import (
     lake_records,
     parse_lake_files,
@@ -115,9 +116,11 @@ def write_lake(records: DataFrame, root: str, order: Sequence[str] = ("record_se
     in ``order``. Only the files of the incoming days and channels are read, and none is changed,
     so a stopped run loses nothing and can be repeated.
     """
-    incoming = checkpoint_table(landable_records(records))
-    landed = with_lake_day(lake_records(parse_lake(_files_of(incoming, root), root)))
-    new = checkpoint_table(new_first_copies(landed, incoming, order))
+    new = checkpoint_table(first_per_key(landable_records(records), LAKE_KEY, order))
+    files = _files_of(new, root)
+    if not files.isEmpty():
+        landed = with_lake_day(lake_records(parse_lake(files, root)))
+        new = checkpoint_table(without_keys(new, landed.select(*LAKE_KEY)))
     append_records(new, root)
     count = new.count()
     logger.info("landed %d new records in %s", count, root)
@@ -129,7 +132,9 @@ def write_snapshot(records: DataFrame, root: str, as_of: datetime) -> int:
     day = calendar_day(utc_literal(as_of)).cast("string")
     snapshot = checkpoint_table(records.withColumn("lake_day", day))
     replace_records(snapshot, root)
-    return snapshot.count()
+    count = snapshot.count()
+    logger.info("filed a snapshot of %d records in %s", count, root)
+    return count
 
 
 def append_records(records: DataFrame, root: str) -> None:
@@ -168,7 +173,9 @@ def _file_path(part: Column) -> Column:
 
 def _files_of(records: DataFrame, root: str) -> DataFrame:
     """The files that the lake has now for the records' days and channels."""
-    listed = file_tree.list_folders(records.select("lake_day").distinct(), root, max_depth=1)
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    days = records.select("lake_day").distinct().repartition(cores)
+    listed = file_tree.list_folders(days, root, max_depth=1)
     files = _json_files(listed).withColumn("stem", F.substring_index("file_path", ".", 1))
     return with_keys(files, records.select(_file_stem().alias("stem"))).drop("stem")
 

@@ -5,6 +5,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def as_pattern(path: str) -> str:
+    """A pattern that matches just ``path``.
+
+    A file stream refuses the path of a single file or of a missing folder, but not a pattern.
+    """
+    parent, slash, name = path.rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
+
 class StoragePath:
     """A file or folder on any file system that Spark itself can read."""
 

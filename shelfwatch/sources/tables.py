@@ -10,7 +10,7 @@ showing the version that it was read from.
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,11 +48,15 @@ class Version:
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema)
 
-    @property
-    def live_condition(self) -> str:
-        """SQL that leaves out retired files. Spark applies it to the listing, not to the rows."""
-        retired = [sql_text(name) for segment in self.segments for name in segment.retired_files]
-        return f"_metadata.file_name NOT IN ({', '.join(retired)})" if retired else "true"
+
+def is_live(segments: Iterable[Segment]) -> str:
+    """SQL that leaves out retired files. Spark applies it to the listing, not to the rows."""
+    return f"NOT {_is_one_of(name for segment in segments for name in segment.retired_files)}"
+
+
+def _is_one_of(file_names: Iterable[str]) -> str:
+    names = ", ".join(map(sql_text, file_names))
+    return f"_metadata.file_name IN ({names})" if names else "false"
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -153,9 +157,8 @@ class Table:
         part = self._scan(version, small)
         touched = self._files_with_keys(version, large, keys, computed_keys or {})
         if touched:
-            names = ", ".join(sql_text(name) for files in touched.values() for name in files)
-            chosen = self._scan(version, large).where(f"_metadata.file_name IN ({names})")
-            part = part.unionByName(chosen)
+            is_touched = _is_one_of(name for files in touched.values() for name in files)
+            part = part.unionByName(self._scan(version, large).where(is_touched))
         kept = [_retire(segment, touched.get(segment.folder, {})) for segment in large]
         rows = change(part).to(version.struct)
         if self.cluster_by is not None:
@@ -193,7 +196,7 @@ class Table:
         if not segments:
             return no_rows(self.spark, version.struct)
         folders = [segment.folder for segment in segments]
-        return self.spark.read.schema(version.struct).parquet(*folders).where(version.live_condition)
+        return self.spark.read.schema(version.struct).parquet(*folders).where(is_live(segments))
 
     def _write(self, rows: DataFrame) -> Segment:
         folder = f"{self.folder}/data/{uuid.uuid4().hex}"

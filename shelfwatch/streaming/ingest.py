@@ -10,17 +10,12 @@ from shelfwatch import schemas
 from shelfwatch.functions.dates import utc_literal
 from shelfwatch.operators.joins import with_keys, without_keys
 from shelfwatch.operators.ordering import last_per_key
-from shelfwatch.operators.records import (
-    coerce_records,
-    lake_records,
-    parse_lake_files,
-    reject_invalid,
-)
+from shelfwatch.operators.records import coerce_records, lake_records, reject_invalid
 from shelfwatch.plans.load import record_problems
 from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.session import checkpoint_table, run_together
 from shelfwatch.sources.lake import FILE_ORDER, is_day_file, list_lake, parse_lake
-from shelfwatch.sources.storage import StoragePath
+from shelfwatch.sources.storage import StoragePath, as_pattern
 from shelfwatch.streaming.runner import CATCH_UP, StreamOptions, start_stream
 
 FILES_PER_BATCH = 100_000
@@ -35,10 +30,13 @@ def _hidden_from_stream(path: Column) -> Column:
 
 
 def watch_lake(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The lake's day files as a stream. A path is read once, so a changed file needs a new name."""
+    """A stream of the lake's new day files: ``file_path``, ``size_bytes`` and ``modified_at``.
+
+    A path comes once, so a changed file needs a new name.
+    """
     root = StoragePath(spark, root).qualified()
     files = spark.readStream.load(
-        f"{root}/*",
+        as_pattern(root),
         "binaryFile",
         "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
         recursiveFileLookup=True,
@@ -54,7 +52,6 @@ def watch_lake(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_
         path.alias("file_path"),
         F.col("length").alias("size_bytes"),
         modified_at.alias("modified_at"),
-        "content",
     )
 
 
@@ -75,11 +72,12 @@ def ingest_incremental(
     """
     warehouse.table("raw_messages").create_if_absent(schemas.RAW_MESSAGES)
 
-    def load(parsed: DataFrame) -> None:
+    def load(files: DataFrame) -> None:
         if arrivals is not None:
             times = arrivals.select("file_path", F.col("modified_at").alias("arrived_at"))
-            parsed = parsed.join(times, "file_path", "left")
-            parsed = parsed.withColumn("modified_at", F.coalesce("arrived_at", "modified_at"))
+            files = files.join(times, "file_path", "left")
+            files = files.withColumn("modified_at", F.coalesce("arrived_at", "modified_at"))
+        parsed = checkpoint_table(parse_lake(files, lake))
         accepted, refused = reject_invalid(lake_records(parsed))
         run_together(
             warehouse.spark,
@@ -91,10 +89,10 @@ def ingest_incremental(
     hidden = (F.col("size_bytes") == 0) | _hidden_from_stream(F.col("file_path"))
     waiting = without_keys(list_lake(warehouse.spark, lake).where(hidden), taken.read())
     if not waiting.isEmpty():
-        load(checkpoint_table(parse_lake(waiting, lake)))
+        load(waiting)
         taken.append(waiting.select("file_path"))
-    parsed = parse_lake_files(watch_lake(warehouse.spark, lake, files_per_batch))
-    return start_stream(warehouse, "ingest_lake", parsed, lambda batch, _: load(batch), options)
+    new_files = watch_lake(warehouse.spark, lake, files_per_batch)
+    return start_stream(warehouse, "ingest_lake", new_files, lambda batch, _: load(batch), options)
 
 
 def _upsert(warehouse: Warehouse, incoming: DataFrame) -> None:

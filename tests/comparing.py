@@ -22,10 +22,17 @@ def open_dataset(dataset: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(dataset, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
+def sql_rows(name: str, dataset: Path | str) -> list[tuple]:
+    """The rows that a query's SQL gives on a dataset."""
+    with open_dataset(dataset) as connection:
+        return connection.sql(cross_check_sql(name)).fetchall()
+
+
 def _comparable(column: str, value: object) -> object:
     if column in JSON_COLUMNS and isinstance(value, str):
         try:
@@ -56,7 +63,8 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     for found_row, wanted_row in zip(found, wanted):
         assert len(found_row) == len(wanted_row)
         assert all(map(_same, found_row, wanted_row)), f"found {found_row}, expected {wanted_row}"
-    assert len(found) == len(wanted), f"unmatched rows: {found[len(wanted):] or wanted[len(found):]}"
+    assert not found[len(wanted) :], "unexpected rows"
+    assert not wanted[len(found) :], "missing rows"
 
 
 def assert_matches_sql(result: DataFrame, name: str, dataset: Path | str) -> None:

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.session import build_session, session_settings
+from shelfwatch.sources import tables
+from tests.awkward import awkward_tables
+from tests.building import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +33,18 @@ def datasets() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small dataset full of nulls, ties, repeats, hot keys and odd names."""
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture
+def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Update even a tiny stored table file by file, as a large one would be."""
+    monkeypatch.setattr(tables, "COMPACTION_BYTES", 0)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
