@@ -12,13 +12,13 @@ from shelfwatch import vocabulary
 from shelfwatch.functions.dates import calendar_day, utc_literal
 from shelfwatch.operators.joins import join_summary
 from shelfwatch.operators.staging import dated, stage_messages
-from shelfwatch.session import checkpoint_table
+from shelfwatch.session import checkpoint, checkpoint_table
 
 # A channel's reach is its mean with this many average posts added, which steadies small channels.
 PRIOR_POSTS = 1
 
 
-def _post_features() -> list[Column]:
+def _post_features() -> Column:
     text, posted = F.lower("message_text"), F.col("message_date")
     words = [word for words in vocabulary.CONTENT_CATEGORIES.values() for word in words]
     words += [product.lower() for product in vocabulary.PRODUCTS]
@@ -31,7 +31,7 @@ def _post_features() -> list[Column]:
         F.cos(time_of_day),
         *(text.contains(word) for word in words),
     ]
-    return [feature.cast("double") for feature in features]
+    return F.array(*(feature.cast("float") for feature in features))
 
 
 def predict_views(raw: DataFrame, cutoff: date) -> DataFrame:
@@ -41,32 +41,38 @@ def predict_views(raw: DataFrame, cutoff: date) -> DataFrame:
     text. An unseen channel has average reach. Messages with unknown or negative views are left
     out. Sums are exact and weights are rounded, so the outcome doesn't depend on partitioning.
     """
-    messages = dated(stage_messages(raw.where(F.col("views") >= 0))).withColumns(
-        {
-            "account": F.lower(F.btrim("channel_name", F.lit("@\t "))),
-            "log_views": F.log1p("views").cast("decimal(12, 9)"),
-        }
+    messages = checkpoint_table(
+        dated(stage_messages(raw.where(F.col("views") >= 0))).select(
+            "message_id",
+            "channel_name",
+            "views",
+            (F.col("message_date") >= utc_literal(cutoff)).alias("is_new"),
+            F.lower(F.btrim("channel_name", F.lit("@\t "))).alias("account"),
+            _post_features().alias("features"),
+        )
     )
-    is_new = F.col("message_date") >= utc_literal(cutoff)
-    accounts = checkpoint_table(
-        messages.where(~is_new)
+    log_views = F.log1p("views").cast("decimal(12, 9)")
+    accounts = (
+        messages.where("NOT is_new")
         .groupBy("account")
-        .agg(F.sum("log_views").alias("view_sum"), F.count("*").alias("posts"))
+        .agg(F.sum(log_views).alias("view_sum"), F.count("*").alias("posts"))
     )
     mean = float(accounts.agg(F.sum("view_sum") / F.sum("posts")).first()[0] or 0)
     reach = (F.col("view_sum") - mean * F.col("posts")) / (F.col("posts") + PRIOR_POSTS)
-    features = [F.coalesce(reach, F.lit(0.0)), *_post_features()]
-    known = join_summary(messages, accounts, ["account"])
+    known = join_summary(messages, accounts, ["account"]).withColumn(
+        "features", F.array_append("features", F.coalesce(reach, F.lit(0)).cast("float"))
+    )
 
     prediction = F.lit(mean)
     if mean > 0:
-        training = known.where(~is_new).select(
-            array_to_vector(F.array(*features)).alias("features"), F.col("log_views").alias("label")
+        examples = known.where("NOT is_new").select(
+            array_to_vector("features").alias("features"), log_views.alias("label")
         )
-        model = LinearRegression(solver="normal", regParam=0.01).fit(training)
-        weights = [round(float(weight), 6) for weight in model.coefficients]
-        terms = (feature * weight for feature, weight in zip(features, weights))
-        prediction = F.greatest(sum(terms, F.lit(round(model.intercept, 6))), F.lit(0.0))
-    return known.where(is_new).select(
+        model = LinearRegression(solver="normal", regParam=0.01).fit(checkpoint(examples))
+        weights = F.lit([round(float(weight), 6) for weight in model.coefficients])
+        terms = F.zip_with("features", weights, lambda feature, weight: feature * weight)
+        line = F.aggregate(terms, F.lit(round(model.intercept, 6)), lambda a, b: a + b)
+        prediction = F.greatest(line, F.lit(0.0))
+    return known.where("is_new").select(
         "message_id", "channel_name", "views", prediction.alias("predicted_log_views")
     )

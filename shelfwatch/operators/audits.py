@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.json_values import json_type, object_members
 from shelfwatch.functions.numbers import total
+from shelfwatch.functions.text import mentioned_handles
 from shelfwatch.schemas import RECORD_FIELDS
 
 
@@ -91,6 +92,38 @@ def raw_data_key_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def channel_list_gaps(entries: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The handles on which the collector's lists and the fetched posts disagree.
+
+    ``problem`` is 'no_posts' for a listed handle that yields nothing, 'unlisted' for a channel that
+    is fetched but on no list, and 'only_mentioned' for one that posts point to and that is neither.
+    ``entries`` are parsed lists. Handles are compared exactly, as the collector does.
+    """
+    mentions = fetches.select(
+        F.explode(mentioned_handles(F.col("post_text"))).alias("handle"), "channel_name"
+    )
+    listed, fetched, mentioned = (
+        rows.groupBy(F.col(handle).alias("handle")).agg(F.count_distinct(counted).alias(name))
+        for rows, handle, counted, name in (
+            (entries, "handle", "list_id", "lists"),
+            (fetches, "channel_name", "post_id", "posts"),
+            (mentions, "handle", "channel_name", "mentioned_by"),
+        )
+    )
+    problem = (
+        F.when(F.col("lists") > 0, "no_posts")
+        .when(F.col("posts") > 0, "unlisted")
+        .otherwise("only_mentioned")
+    )
+    return (
+        listed.join(fetched, "handle", "full")
+        .join(mentioned, "handle", "full")
+        .fillna(0)
+        .where((F.col("lists") == 0) | (F.col("posts") == 0))
+        .withColumn("problem", problem)
+    )
+
+
 def reconcile_channels(
     landed: DataFrame, raw: DataFrame, facts: DataFrame, image_facts: DataFrame
 ) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import iso_text, utc_literal
 from shelfwatch.functions.keys import PHOTO_FOLDER, photo_path
-from shelfwatch.operators.joins import with_keys
 from shelfwatch.operators.ordering import last_per_key, top_per_group
 
 POST_KEY = ("channel_name", "post_id")
@@ -65,14 +64,16 @@ def latest_per_channel(
     """
     if limit < 1:
         raise ValueError(f"limit must be at least 1, not {limit}")
-    if channels is not None:
-        fetches = with_keys(fetches, channels.select("channel_name"))
     posts = latest_fetches(fetches)
     if before:
         posts = posts.where(F.col("posted_at") < utc_literal(before))
     if after:
         posts = posts.where(F.col("posted_at") > utc_literal(after))
-    return top_per_group(posts, ["channel_name"], [F.desc("post_id")], limit)
+    newest = top_per_group(posts, ["channel_name"], [F.desc("post_id")], limit)
+    if channels is None:
+        return newest
+    # By now the posts are few per channel and already partitioned for this join.
+    return newest.join(channels.select("channel_name").distinct(), "channel_name")
 
 
 def attach_media(posts: DataFrame, images: DataFrame, folder: str = PHOTO_FOLDER) -> DataFrame:

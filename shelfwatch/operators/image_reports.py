@@ -84,6 +84,25 @@ def objects_by_channel(results: DataFrame) -> DataFrame:
     )
 
 
+def detector_agreement(results: DataFrame, detections: DataFrame) -> DataFrame:
+    """How new results compare with what was last loaded for the same images, by pair of categories.
+
+    Much disagreement says that the images which only the old detector has seen are worth rescoring.
+    """
+    key = image_key().alias("image_key")
+    loaded = last_per_key(detections.select("*", key), ["image_key"], LOAD_ORDER).alias("old")
+    return (
+        loaded.join(results.select("*", key).alias("new"), "image_key")
+        .groupBy(F.col("old.category").alias("loaded_category"), "new.category")
+        .agg(
+            F.count("*").alias("images"),
+            F.count_if(F.expr("new.is_medical AND NOT old.is_medical")).alias("became_medical"),
+            F.count_if(F.expr("old.is_medical AND NOT new.is_medical")).alias("ceased_medical"),
+            F.avg(F.expr("double(new.total_detections) - old.total_detections")).alias("avg_gain"),
+        )
+    )
+
+
 def engagement_by_image_category(image_facts: DataFrame) -> DataFrame:
     """Average views and engagement per kind of image. An image counts once, as last loaded."""
     measured = ["category_label", "channel_key", "views", "total_engagement"]

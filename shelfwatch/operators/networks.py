@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.dates import seconds_between
 from shelfwatch.functions.text import ascii_lower, mentioned_handles
 from shelfwatch.operators.graphs import connected_components, page_rank
 from shelfwatch.operators.joins import join_summary, with_keys
+from shelfwatch.operators.ordering import first_per_key
+from shelfwatch.operators.staging import dated
 from shelfwatch.session import checkpoint_table
 
 # Shorter texts, such as greetings, are equal by chance and link nobody.
@@ -13,8 +16,13 @@ MIN_AD_LENGTH = 100
 
 
 def _named_messages(raw: DataFrame) -> DataFrame:
-    messages = raw.select(F.trim("channel_name").alias("channel_name"), "message_text")
-    return messages.where(F.col("channel_name") != "")
+    return raw.withColumn("channel_name", F.trim("channel_name")).where(F.col("channel_name") != "")
+
+
+def _ads(raw: DataFrame, min_length: int) -> DataFrame:
+    """Long messages with the SHA-256 of their whole text as ``ad``, so no text is shuffled."""
+    long_enough = _named_messages(raw).where(F.length("message_text") >= min_length)
+    return long_enough.withColumn("ad", F.unhex(F.sha2("message_text", 256)))
 
 
 def channel_influence(raw: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -42,15 +50,10 @@ def channel_influence(raw: DataFrame, iterations: int = 20, damping: float = 0.8
 def reseller_networks(raw: DataFrame, min_length: int = MIN_AD_LENGTH) -> DataFrame:
     """Group channels that are linked, over any number of steps, by posting the very same ad.
 
-    A network is named after its least channel. Ads are compared by the SHA-256 of their whole
-    text, and each poster is linked to just the ad's least poster, never to all the others.
+    A network is named after its least channel. Each poster of an ad is linked to just its least
+    poster, never to all the others.
     """
-    messages = _named_messages(raw)
-    posters = checkpoint_table(
-        messages.where(F.length("message_text") >= min_length)
-        .select(F.unhex(F.sha2("message_text", 256)).alias("ad"), "channel_name")
-        .distinct()
-    )
+    posters = checkpoint_table(_ads(raw, min_length).select("ad", "channel_name").distinct())
     shared_ads = (
         posters.groupBy("ad")
         .agg(F.min("channel_name").alias("least_poster"), F.count("*").alias("posters"))
@@ -59,7 +62,8 @@ def reseller_networks(raw: DataFrame, min_length: int = MIN_AD_LENGTH) -> DataFr
     links = join_summary(posters, shared_ads, ["ad"], "inner").drop("ad", "posters")
     components = connected_components(links).withColumnRenamed("node", "channel_name")
     channels = (
-        messages.groupBy("channel_name")
+        _named_messages(raw)
+        .groupBy("channel_name")
         .count()
         .join(components, "channel_name", "left")
         .withColumn("network", F.coalesce("component", "channel_name"))
@@ -70,3 +74,24 @@ def reseller_networks(raw: DataFrame, min_length: int = MIN_AD_LENGTH) -> DataFr
     return join_summary(channels, networks, ["network"]).select(
         "channel_name", "network", "network_channels", "network_messages"
     )
+
+
+def ad_origins(raw: DataFrame, min_length: int = MIN_AD_LENGTH) -> DataFrame:
+    """Who copies whom: per ``origin`` and copying channel, the ads copied and the mean delay.
+
+    An ad's origin is the channel that posted it first, the least name among equals. Undated
+    messages don't count.
+    """
+    firsts = checkpoint_table(
+        dated(_ads(raw, min_length))
+        .groupBy("ad", "channel_name")
+        .agg(F.min("message_date").alias("posted_at"))
+    )
+    origins = first_per_key(firsts, ["ad"], ["posted_at", "channel_name"])
+    delay = seconds_between(F.col("originated_at"), F.col("posted_at")).cast("double")
+    return (
+        join_summary(firsts, origins.toDF("ad", "origin", "originated_at"), ["ad"], "inner")
+        .where(F.col("channel_name") != F.col("origin"))
+        .groupBy("origin", "channel_name")
+        .agg(F.count("*").alias("ads"), (F.avg(delay) / 3600).alias("avg_delay_hours"))
+    )

@@ -12,6 +12,7 @@ from shelfwatch.operators.joins import join_summary
 from shelfwatch.operators.ordering import last_per_key, number_rows, runs
 from shelfwatch.operators.products import product_mentions
 from shelfwatch.operators.staging import dated
+from shelfwatch.session import checkpoint_table
 from shelfwatch.vocabulary import PRODUCTS
 
 OFFER_KEY = ("product", "channel_name")
@@ -99,6 +100,24 @@ def _per_product(summary: DataFrame) -> DataFrame:
     return F.broadcast(summary)
 
 
+def price_outliers(
+    staged: DataFrame, products: Sequence[str] = PRODUCTS, factor: float = 4.0
+) -> DataFrame:
+    """The quotes more than ``factor`` times above or below their product's usual price.
+
+    They point to typing errors, to a delivery fee taken for the price, or to doubtful goods. The
+    usual price is the geometric mean of the product's quotes above 0, which few outliers can move.
+    """
+    quotes = price_quotes(staged, products).select(*OFFER_KEY, "message_id", "price")
+    quotes = checkpoint_table(quotes).where(F.col("price") > 0)
+    usual = quotes.groupBy("product").agg(F.exp(F.avg(F.log("price"))).alias("usual_price"))
+    return (
+        quotes.join(_per_product(usual), "product")
+        .withColumn("ratio", F.col("price") / F.col("usual_price"))
+        .where(~F.col("ratio").between(1 / factor, factor))
+    )
+
+
 def price_history(staged: DataFrame, products: Sequence[str] = PRODUCTS) -> DataFrame:
     """The periods during which a channel's price for a product held. The last one is open."""
     return runs(price_quotes(dated(staged), products), OFFER_KEY, POSTING_ORDER, "price").select(

@@ -1,6 +1,6 @@
 """Order-dependent operators in which no task has to hold a whole group or a whole table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,45 +14,34 @@ TOP_SALTS = 1024
 _ROW_BITS = 33
 
 
-def _one_per_key(
-    pick: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*rows.columns)
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row that is least in ``order``. A task sends on one row per key."""
-    return _one_per_key(F.min_by, rows, keys, order)
-
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row that is greatest in ``order``. A task sends on one row per key."""
-    return _one_per_key(F.max_by, rows, keys, order)
-
-
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, name: str = "place"
 ) -> DataFrame:
-    """Each group's first ``limit`` rows, numbered from 1 in ``place``.
+    """Each group's first ``limit`` rows, numbered from 1 in the column ``name``.
 
-    For a small limit Spark already cuts every task's share of a group before the shuffle. It
-    doesn't for a large one, so then each group is first cut in salted parts.
+    A hot group never reaches one task whole. For a small limit Spark cuts every task's share of a
+    group before the shuffle (``WindowGroupLimit``); for a large one, salted parts are cut first.
     """
 
     def cut(candidates: DataFrame, *parts: Column) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys, *parts).orderBy(*order))
-        return candidates.withColumn("place", place).where(F.col("place") <= limit)
+        return candidates.withColumn(name, place).where(F.col(name) <= limit)
 
-    if limit >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(TOP_SALTS))).drop("place")
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(TOP_SALTS))).drop(name)
     return cut(rows)
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row that is least in ``order``. A task sends on only one row per key."""
+    return top_per_group(rows, keys, [F.asc(name) for name in order], 1, "_place").drop("_place")
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row that is greatest in ``order``. A task sends on only one row per key."""
+    return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_place").drop("_place")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``, as a ``bigint`` column ``name``.
 

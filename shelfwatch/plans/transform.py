@@ -1,7 +1,7 @@
 """The transformation jobs: build the star schema, or bring it up to date after a batch."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,33 +86,40 @@ def refresh_marts(warehouse: Warehouse, records: DataFrame, as_of: datetime) ->
     """Upsert arriving records by id, and update the stored marts from the changed messages.
 
     Only their facts and their channels are worked out anew. The marts end up as a rebuild would
-    leave them, but for ``updated_at`` of untouched facts. The raw table is written last: until then
-    it still tells which channels the messages are leaving, so a stopped update can be run again.
+    leave them, but for ``updated_at`` of untouched facts. A stopped update can be run again: once
+    the raw table has changed, ``stale_channels`` still tells which channels the messages have left.
     """
     if not warehouse.table("fct_messages").exists():
         build_message_marts(warehouse, as_of)
-    raw = warehouse.read("raw_messages")
+    raw, stale = warehouse.table("raw_messages"), warehouse.table("stale_channels")
     incoming = admit_records(warehouse, records)
-    before = checkpoint_table(with_keys(raw, incoming.select("message_id")))
+    before = checkpoint_table(raw.lookup(incoming.select("message_id")))
     after = checkpoint_table(upsert_messages(before, incoming, ARRIVAL_ORDER))
-    ids = after.select("message_id")
-
-    def update_dimensions() -> None:
-        channels = stage_messages(before.unionByName(after)).select("channel_name")
-        messages = with_keys(stage_messages(without_keys(raw, ids).unionByName(after)), channels)
-        others = without_keys(warehouse.read("dim_channels"), channels)
-        updated = others.unionByName(marts.dim_channels(messages, as_of))
-        stamped = updated.withColumn("updated_at", utc_literal(as_of))
-        warehouse.table("dim_channels").overwrite(stamped)
+    stale.append(stage_messages(before.unionByName(after)).select("channel_name").distinct())
+
+    def update_messages_and_dimensions() -> None:
+        raw.replace(after, after.select("message_id"))
+        _update_channels(warehouse, stale.read(), as_of)
         _rebuild_dates(warehouse)
+        stale.clear()
+
+    update_facts = partial(_update_facts, warehouse, after, as_of)
+    run_together(warehouse.spark, update_messages_and_dimensions, update_facts)
+
+
+def _update_channels(warehouse: Warehouse, channels: DataFrame, as_of: datetime) -> None:
+    """A first or last post can't be subtracted, so the channels are summed up again."""
+    staged = stage_messages(warehouse.read("raw_messages"))
+    fresh = with_keys(marts.dim_channels(staged, as_of), channels)
+    others = without_keys(warehouse.read("dim_channels"), channels)
+    stamped = others.withColumn("updated_at", utc_literal(as_of))
+    warehouse.table("dim_channels").overwrite(fresh.unionByName(stamped))
 
-    def update_facts() -> None:
-        facts = marts.fct_messages(stage_messages(after), as_of)
-        warehouse.table("fct_messages").replace(facts, ids)
-        image_facts = warehouse.table("fct_image_detections")
-        if image_facts.exists():
-            detections = with_keys(warehouse.read("image_detections"), ids)
-            image_facts.replace(marts.fct_image_detections(detections, facts), ids)
 
-    run_together(warehouse.spark, update_dimensions, update_facts)
-    warehouse.table("raw_messages").replace(after, ids)
+def _update_facts(warehouse: Warehouse, changed: DataFrame, as_of: datetime) -> None:
+    ids, facts = changed.select("message_id"), marts.fct_messages(stage_messages(changed), as_of)
+    warehouse.table("fct_messages").replace(facts, ids)
+    image_facts = warehouse.table("fct_image_detections")
+    if image_facts.exists():
+        detections = with_keys(warehouse.read("image_detections"), ids)
+        image_facts.replace(marts.fct_image_detections(detections, facts), ids)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.operators.staging import stage_messages
 from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.session import scratch_folder
-from shelfwatch.sources.dataset import BYTES_PER_CORE_AND_BATCH, read_table, table_path
-from shelfwatch.sources.storage import StoragePath
+from shelfwatch.sources.dataset import read_table, table_path, table_size
+from shelfwatch.sources.file_tree import BYTES_PER_TASK
 from shelfwatch.streaming.runner import StreamOptions
 
 RUN_TIME = datetime(2026, 4, 1)
@@ -54,6 +54,5 @@ def new_database_name() -> str:
 
 def catch_up_with(spark: SparkSession, dataset: str, table: str) -> StreamOptions:
     """Options for reading a table to its end, with state partitions that suit its size."""
-    size = StoragePath(spark, table_path(dataset, table)).size()
-    partitions = math.ceil(size / BYTES_PER_CORE_AND_BATCH)
+    partitions = math.ceil(table_size(spark, dataset, table) / BYTES_PER_TASK)
     return StreamOptions(state_partitions=max(partitions, spark.sparkContext.defaultParallelism))

@@ -11,17 +11,13 @@ from shelfwatch.queries.defaults import RUN_TIME, new_warehouse, raw_messages
 from shelfwatch.queries.warehouse import fct_image_detections
 from shelfwatch.session import scratch_folder
 from shelfwatch.sources import exports, photos
-from shelfwatch.sources.dataset import read_table, unpack_photos
+from shelfwatch.sources.dataset import read_photos, read_table, unpack_photos
 
 
 def _detected(spark: SparkSession, dataset: str) -> DataFrame:
     return read_table(spark, dataset, "detector_outputs")
 
 
-def _photos(spark: SparkSession, dataset: str) -> photos.Photos:
-    return photos.Photos.in_table(read_table(spark, dataset, "image_files"))
-
-
 def scan_images(spark: SparkSession, dataset: str) -> DataFrame:
     """The images in the photo store, with the channel and message that their paths name."""
     return photos.scan_images(spark, unpack_photos(spark, dataset))
@@ -29,12 +25,12 @@ def scan_images(spark: SparkSession, dataset: str) -> DataFrame:
 
 def decode_images(spark: SparkSession, dataset: str) -> DataFrame:
     """Every image's real format, whether it decodes, and its size and brightness."""
-    return photos.decode_images(_photos(spark, dataset))
+    return photos.decode_images(read_photos(spark, dataset))
 
 
 def unscored_images(spark: SparkSession, dataset: str) -> DataFrame:
     """The stored images that still need the detector, and why."""
-    files = _photos(spark, dataset).files.select("image_path", "modified_at")
+    files = images.only_images(read_table(spark, dataset, "image_files").drop("content"))
     scored = read_table(spark, dataset, "image_detections")
     return images.unscored_images(files, scored, _detected(spark, dataset))
 
@@ -44,7 +40,7 @@ def detect_objects(spark: SparkSession, dataset: str) -> DataFrame:
 
     A dataset holds no network, so the model is the colour detector, fitted to its recorded boxes.
     """
-    store = _photos(spark, dataset)
+    store = read_photos(spark, dataset)
     model = fit_colour_model(store, _detected(spark, dataset))
     objects = detection.detect_objects(store, lambda: model).select(
         "image_path", "readable", F.posexplode_outer("detections").alias("object_index", "found")
@@ -106,8 +102,7 @@ def replace_detections(spark: SparkSession, dataset: str) -> DataFrame:
 def detection_summary(spark: SparkSession, dataset: str) -> DataFrame:
     """The summary of an enrichment run, which is also exported as JSON."""
     results = images.enrich_images(_detected(spark, dataset))
-    exports.write_summary_json(results, scratch_folder(spark, "summary"))
-    return image_reports.detection_summary(results)
+    return exports.write_summary_json(results, scratch_folder(spark, "summary"))
 
 
 def image_analysis(spark: SparkSession, dataset: str) -> DataFrame:
@@ -130,6 +125,12 @@ def objects_by_channel(spark: SparkSession, dataset: str) -> DataFrame:
     return image_reports.objects_by_channel(images.enrich_images(_detected(spark, dataset)))
 
 
+def detector_agreement(spark: SparkSession, dataset: str) -> DataFrame:
+    """How the new detector's categories differ from the loaded ones of the same images."""
+    results = images.enrich_images(_detected(spark, dataset))
+    return image_reports.detector_agreement(results, read_table(spark, dataset, "image_detections"))
+
+
 def engagement_by_image_category(spark: SparkSession, dataset: str) -> DataFrame:
     """Average views and engagement per kind of image."""
     return image_reports.engagement_by_image_category(fct_image_detections(spark, dataset))

@@ -10,8 +10,7 @@ from shelfwatch.queries.defaults import (
     raw_messages,
     staged_messages,
 )
-from shelfwatch.sources.dataset import read_table
-from shelfwatch.sources.photos import Photos
+from shelfwatch.sources.dataset import read_photos, read_table
 
 
 def forecast_posting_volume(spark: SparkSession, dataset: str) -> DataFrame:
@@ -31,7 +30,7 @@ def classify_channels_from_text(spark: SparkSession, dataset: str) -> DataFrame:
 
 def categorize_images_from_pixels(spark: SparkSession, dataset: str) -> DataFrame:
     """The category of each recent photo, learned from the pixels of older, scored ones."""
-    photos = Photos.in_table(read_table(spark, dataset, "image_files"))
+    photos = read_photos(spark, dataset)
     detected = read_table(spark, dataset, "detector_outputs")
     return image_categories.categorize_from_pixels(photos, detected, PHOTO_CUTOFF)
 

@@ -23,6 +23,11 @@ def current_offers(spark: SparkSession, dataset: str) -> DataFrame:
     return offers.current_offers(staged_messages(spark, dataset), RUN_TIME)
 
 
+def price_outliers(spark: SparkSession, dataset: str) -> DataFrame:
+    """The quotes that lie far from their product's usual price."""
+    return offers.price_outliers(staged_messages(spark, dataset))
+
+
 def price_history(spark: SparkSession, dataset: str) -> DataFrame:
     """The periods during which a channel's price for a product held."""
     return offers.price_history(staged_messages(spark, dataset))
@@ -86,3 +91,8 @@ def channel_influence(spark: SparkSession, dataset: str) -> DataFrame:
 def reseller_networks(spark: SparkSession, dataset: str) -> DataFrame:
     """The groups of channels that post each other's ads."""
     return networks.reseller_networks(raw_messages(spark, dataset))
+
+
+def ad_origins(spark: SparkSession, dataset: str) -> DataFrame:
+    """Which channel copies whose ads, how often and how soon."""
+    return networks.ad_origins(raw_messages(spark, dataset))

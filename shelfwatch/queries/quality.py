@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.operators import audits
 from shelfwatch.plans import checks
 from shelfwatch.plans.transform import build_message_marts
+from shelfwatch.queries.collection import parse_channel_lists
 from shelfwatch.queries.defaults import RUN_TIME, new_warehouse, raw_messages
 from shelfwatch.sources.dataset import read_table
 from shelfwatch.sources.photos import with_sizes
@@ -40,6 +41,12 @@ def image_link_audit(spark: SparkSession, dataset: str) -> DataFrame:
     return audits.image_link_audit(raw_messages(spark, dataset), files)
 
 
+def channel_list_gaps(spark: SparkSession, dataset: str) -> DataFrame:
+    """Listed channels that yield no posts, and fetched or mentioned ones that are on no list."""
+    entries = parse_channel_lists(spark, dataset)
+    return audits.channel_list_gaps(entries, read_table(spark, dataset, "source_posts"))
+
+
 def raw_data_key_profile(spark: SparkSession, dataset: str) -> DataFrame:
     """The keys and value types in the raw JSON, to spot source fields that no column holds."""
     return audits.raw_data_key_profile(raw_messages(spark, dataset))

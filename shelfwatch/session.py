@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``Path`` for a path and its ``FileSystem``, for which PySpark has no interface."""
+    parsed = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return parsed, parsed.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -70,8 +77,7 @@ def temporary_scratch(spark: SparkSession, purpose: str) -> Iterator[str]:
     Scratch folders taken within the block lie inside it, so nothing read from them may outlive it.
     """
     folder = scratch_folder(spark, purpose)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    path, files = hadoop_path(spark, folder)
     files.mkdirs(path)
     outer = _scratch_parent.set(folder)
     try:
@@ -95,6 +101,16 @@ def checkpoint_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which then don't affect any other work."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block."""

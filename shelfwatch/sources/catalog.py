@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.functions.text import sql_text
-from shelfwatch.sources.tables import Table, is_live
+from shelfwatch.sources.tables import Table, is_live, no_rows_sql
 
 _KINDS = {"EXTERNAL": "table", "VIEW": "view"}
 
@@ -16,7 +16,7 @@ def select_sql(table: Table) -> str:
     """A query for the rows that a stored table holds now."""
     struct, version = table.read().schema, table.version()
     if not version.segments:
-        return f"SELECT inline(CAST(array() AS ARRAY<{struct.simpleString()}>))"
+        return no_rows_sql(struct)
     columns = ", ".join(
         f"CAST({_identifier(column.name)} AS {column.dataType.simpleString()})"
         f" AS {_identifier(column.name)}"

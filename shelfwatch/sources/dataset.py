@@ -4,12 +4,12 @@ The JSON lake and the photo store travel in it as tables with one row per file.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.session import scratch_folder
-from shelfwatch.sources.file_tree import spread, write_files
-from shelfwatch.sources.storage import as_pattern
+from shelfwatch.sources.file_tree import BYTES_PER_TASK, write_files
+from shelfwatch.sources.photos import Photos
+from shelfwatch.sources.storage import StoragePath, as_pattern
 
 TABLES = {
     "channel_lists": schemas.CHANNEL_LISTS,
@@ -23,7 +23,7 @@ TABLES = {
     "search_requests": schemas.SEARCH_REQUESTS,
 }
 
-BYTES_PER_CORE_AND_BATCH = 256 << 20
+TASKS_PER_CORE_AND_BATCH = 8
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,6 +31,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def table_size(spark: SparkSession, folder: str, name: str) -> int:
+    """The bytes that a table takes."""
+    return StoragePath(spark, table_path(folder, name)).size()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a dataset, with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
@@ -38,22 +43,38 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a dataset as a stream of its files, in batches that suit the cluster's size."""
-    batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+    batch_bytes = TASKS_PER_CORE_AND_BATCH * BYTES_PER_TASK * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(as_pattern(table_path(folder, name)))
 
 
+def read_photos(spark: SparkSession, folder: str) -> Photos:
+    """The images of a dataset's photo store, straight from its table."""
+    return Photos.in_table(_read_files(spark, folder, "image_files"))
+
+
 def unpack_lake(spark: SparkSession, folder: str) -> str:
     """Restore a dataset's JSON lake as a new folder tree and return its root."""
-    return _unpack(read_table(spark, folder, "lake_files"), "file_path")
+    return _unpack(_read_files(spark, folder, "lake_files"))
 
 
 def unpack_photos(spark: SparkSession, folder: str) -> str:
     """Restore a dataset's photo store as a new folder tree and return its root."""
-    return _unpack(read_table(spark, folder, "image_files"), "image_path")
+    files = _read_files(spark, folder, "image_files")
+    return _unpack(files.withColumnRenamed("image_path", "file_path"))
+
+
+def _read_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of files, shared out among all cores unless its size sees to that.
+
+    Small files pack so tightly that a single split of their table can mean minutes of file work.
+    """
+    files, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    is_small = table_size(spark, folder, name) < cores * BYTES_PER_TASK
+    return files.repartition(cores, files.columns[0]) if is_small else files
 
 
-def _unpack(files: DataFrame, path_column: str) -> str:
+def _unpack(files: DataFrame) -> str:
     root = scratch_folder(files.sparkSession, "unpacked")
-    write_files(spread(files.select(F.col(path_column).alias("file_path"), "content")), root)
+    write_files(files, root)
     return root

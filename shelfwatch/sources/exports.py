@@ -1,10 +1,11 @@
 """Image results as CSV and JSON. An export is a folder of part files and replaces the last one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.operators.image_reports import detection_summary
+from shelfwatch.session import checkpoint
 from shelfwatch.sources.storage import StoragePath
 from shelfwatch.sources.tables import no_rows
 from shelfwatch.vocabulary import IMAGE_CATEGORIES
@@ -18,6 +19,16 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _KEEP_NULLS = {"ignoreNullFields": "false"}
+# What Spark writes into an output folder: parts, markers, and their checksums.
+_WRITTEN_BY_SPARK = ("part-", ".part-", "_", "._")
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier export at ``path``, but nothing that Spark didn't write."""
+    names = StoragePath(rows.sparkSession, path).names()
+    if not all(name.startswith(_WRITTEN_BY_SPARK) for name in names):
+        raise FileExistsError(f"{path} holds something other than an earlier export")
+    return rows.write.mode("overwrite")
 
 
 def detections_csv(results: DataFrame, path: str, simple: bool = False) -> None:
@@ -35,12 +46,12 @@ def detections_csv(results: DataFrame, path: str, simple: bool = False) -> None:
             F.to_json("top_objects", _KEEP_NULLS).alias("top_objects_json"),
         ]
     table = results.select("message_id", "channel", *cells)
-    table.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
+    _replacing(table, path).options(**CSV_OPTIONS).csv(path)
 
 
 def write_detections_json(results: DataFrame, path: str) -> None:
     """Write results with their nested fields, one JSON object per line."""
-    results.write.options(**_KEEP_NULLS).json(path, mode="overwrite")
+    _replacing(results, path).options(**_KEEP_NULLS).json(path)
 
 
 def read_detections_json(
@@ -56,14 +67,19 @@ def read_detections_json(
     return spark.read.json(path, schema, multiLine=source.is_file(), mode="FAILFAST")
 
 
-def write_summary_json(results: DataFrame, path: str) -> None:
-    """Write the run's summary as one JSON object, with a map of the categories that occur."""
+def write_summary_json(results: DataFrame, path: str) -> DataFrame:
+    """Write the run's summary as one JSON object and return it as a row.
+
+    The object has a map of the categories that occur, where the row has a column for each.
+    """
+    summary = checkpoint(detection_summary(results))
     counts = F.map_from_arrays(F.lit(list(IMAGE_CATEGORIES)), F.array(*IMAGE_CATEGORIES))
-    summary = detection_summary(results).select(
+    nested = summary.select(
         "total_images_processed",
         F.map_filter(counts, lambda _, images: images > 0).alias("categories"),
         "medical_images",
         "total_detections",
         "avg_detections_per_image",
     )
-    summary.write.json(path, mode="overwrite")
+    _replacing(nested, path).json(path)
+    return summary

@@ -29,6 +29,9 @@ BYTES_PER_BATCH = 32 << 20
 OPEN_COST_BYTES = 64 << 10
 REQUESTS_PER_TASK = 16
 
+# Where one of Spark's own sources reads a tree, these let a task take more than 32 of its files.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES)}
+
 _ENTRIES = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ, is_folder BOOLEAN"
 _ARROW_ENTRIES = pa.schema(
     {
@@ -83,15 +86,6 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
     return files.repartition(tasks, "file_path").mapInArrow(read, schema)
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Give every core a share of a table of files, unless it has enough partitions already.
-
-    Small files pack so tightly that a single split of their table can mean minutes of file work.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
-
-
 def write_files(files: DataFrame, root: str) -> int:
     """Write each row's ``content`` at its ``file_path`` and return the number of rows."""
     return store_files(files.select("file_path", "content"), root).count()

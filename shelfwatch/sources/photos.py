@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.functions.keys import IMAGE_EXTENSIONS, path_extension
 from shelfwatch.operators.images import image_keys, only_images
-from shelfwatch.session import scratch_folder, session_settings, temporary_scratch
+from shelfwatch.session import scratch_folder, side_session, temporary_scratch
 from shelfwatch.sources import file_tree
 from shelfwatch.sources.storage import StoragePath
 from shelfwatch.sources.tables import no_rows
@@ -27,7 +27,7 @@ SIGNATURES = {"jpeg": "FFD8FF", "png": "89504E47", "gif": "47494638", "bmp": "42
 PICTURES_PER_READ = 1_000_000
 
 _DECODE_SETTINGS = {
-    "spark.sql.files.openCostInBytes": str(file_tree.OPEN_COST_BYTES),
+    **file_tree.SMALL_FILE_SETTINGS,
     # The image source builds a row encoder per file; generating its code costs more than decoding.
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
@@ -66,9 +66,9 @@ class Photos:
         return Photos(change(self.files), self.root)
 
     def contents(self) -> DataFrame:
-        """The rows with their ``content``, spread over the cluster."""
+        """The rows with their ``content``."""
         if self.root is None:
-            return file_tree.spread(self.files)
+            return self.files
         files = self.files.withColumn("file_path", F.col("image_path"))
         return file_tree.read_files(files, self.root).drop("file_path")
 
@@ -144,10 +144,10 @@ def _measure_folders(
 ) -> DataFrame:
     sources = [source for source in sources if StoragePath(spark, source).exists()]
     measure = partial(_measure_batches, make_measure, to_arrow_schema(schema))
-    with session_settings(spark, _DECODE_SETTINGS):
-        for source in sources:
-            pictures = spark.read.load(source, "image", recursiveFileLookup=True).select("image.*")
-            pictures.mapInArrow(measure, schema).write.parquet(target, mode="append")
+    decoder = side_session(spark, _DECODE_SETTINGS)
+    for source in sources:
+        pictures = decoder.read.load(source, "image", recursiveFileLookup=True).select("image.*")
+        pictures.mapInArrow(measure, schema).write.parquet(target, mode="append")
     return spark.read.schema(schema).parquet(target) if sources else no_rows(spark, schema)
 
 

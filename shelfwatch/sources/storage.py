@@ -1,9 +1,12 @@
 """Small file operations through the cluster's own Hadoop file systems and credentials."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+from shelfwatch.session import hadoop_path
+
 
 def as_pattern(path: str) -> str:
     """A pattern that matches just ``path``.
@@ -18,9 +21,7 @@ class StoragePath:
     """A file or folder on any file system that Spark itself can read."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path, self._files = hadoop_path(spark, path)
 
     def qualified(self) -> str:
         """The path with its scheme and authority, so that it means the same on every machine."""
@@ -36,6 +37,11 @@ class StoragePath:
         """The bytes of the file, or of everything below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def names(self) -> Iterator[str]:
+        """The names in the folder, or the file's own; none if nothing is there."""
+        for status in self._files.listStatus(self._path) if self.exists() else ():
+            yield status.getPath().getName()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

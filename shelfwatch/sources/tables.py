@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.functions.text import sql_text
 from shelfwatch.operators.joins import with_keys, without_keys
+from shelfwatch.sources.file_tree import list_files
 from shelfwatch.sources.storage import StoragePath
 
 # Folders are folded into the next update, smallest first, up to this many bytes. That keeps
@@ -59,11 +60,15 @@ def _is_one_of(file_names: Iterable[str]) -> str:
     return f"_metadata.file_name IN ({names})" if names else "false"
 
 
+def no_rows_sql(schema: StructType | str) -> str:
+    """A query without rows, which the optimizer knows to be empty."""
+    ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+    return f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{ddl}>>)) LIMIT 0"
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in struct]
-    return spark.range(0).select(*nulls).limit(0)
+    """An empty DataFrame with the given columns."""
+    return spark.sql(no_rows_sql(schema))
 
 
 class Table:
@@ -108,6 +113,11 @@ class Table:
         version = self._existing_version()
         return self._scan(version, version.segments)
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys``. Only files that hold one are read whole."""
+        part, _ = self._take_part(self._existing_version(), keys, {})
+        return with_keys(part, keys)
+
     def create_if_absent(self, schema: StructType | str) -> "Table":
         """Create the table without rows, unless it exists."""
         if not self.exists():
@@ -128,6 +138,11 @@ class Table:
         """Make ``rows`` the table's whole content."""
         self._commit(self.version(), rows.schema, [self._write(rows)])
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        version = self._existing_version()
+        self._commit(version, version.struct, [])
+
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows`` or none."""
         version = self.create_if_absent(rows.schema).version()
@@ -153,19 +168,38 @@ class Table:
         the table's own or given in ``computed_keys``. ``change`` must hand on the other rows.
         """
         version = self._existing_version()
-        small, large = _split_for_compaction(version.segments)
-        part = self._scan(version, small)
-        touched = self._files_with_keys(version, large, keys, computed_keys or {})
-        if touched:
-            is_touched = _is_one_of(name for files in touched.values() for name in files)
-            part = part.unionByName(self._scan(version, large).where(is_touched))
-        kept = [_retire(segment, touched.get(segment.folder, {})) for segment in large]
+        part, kept = self._take_part(version, keys, computed_keys or {})
         rows = change(part).to(version.struct)
         if self.cluster_by is not None:
             clustered = rows.withColumn("_cluster", self.cluster_by).hint("rebalance", "_cluster")
             rows = clustered.drop("_cluster")
         self._commit(version, version.struct, [*kept, self._write(rows)], batch_id)
 
+    def superseded_files(self) -> DataFrame:
+        """The table's own files that its newest version doesn't use, for a retention job.
+
+        Has their ``file_path`` below ``<folder>/data``, ``size_bytes`` and ``modified_at``. A write
+        that is under way shows here too, so only files older than the longest job may be removed.
+        """
+        version = self._existing_version()
+        folders = [segment.folder.rpartition("/")[2] for segment in version.segments]
+        retired = [name for segment in version.segments for name in segment.retired_files]
+        folder, name = (F.substring_index("file_path", "/", end) for end in (1, -1))
+        files = list_files(self.spark, f"{self.folder}/data")
+        return files.where(~folder.isin(folders) | name.isin(retired))
+
+    def _take_part(
+        self, version: Version, keys: DataFrame, computed_keys: Mapping[str, Column]
+    ) -> tuple[DataFrame, list[Segment]]:
+        """The rows of the small folders and of the files that hold a key, and what remains."""
+        small, large = _split_for_compaction(version.segments)
+        part = self._scan(version, small)
+        touched = self._files_with_keys(version, large, keys, computed_keys)
+        if touched:
+            is_touched = _is_one_of(name for files in touched.values() for name in files)
+            part = part.unionByName(self._scan(version, large).where(is_touched))
+        return part, [_retire(segment, touched.get(segment.folder, {})) for segment in large]
+
     def _files_with_keys(
         self,
         version: Version,
@@ -173,7 +207,10 @@ class Table:
         keys: DataFrame,
         computed_keys: Mapping[str, Column],
     ) -> dict[str, dict[str, int]]:
-        """Names and sizes of the files that hold a key, by folder. Reads only the key columns."""
+        """Names and sizes of the files that hold a key, by folder.
+
+        Reads only the key columns, and collects no more than the file index of any scan holds.
+        """
         if not segments:
             return {}
         wanted = [computed_keys.get(name, F.col(name)).alias(name) for name in keys.columns]

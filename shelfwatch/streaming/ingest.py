@@ -13,7 +13,8 @@ from shelfwatch.operators.ordering import last_per_key
 from shelfwatch.operators.records import coerce_records, lake_records, reject_invalid
 from shelfwatch.plans.load import record_problems
 from shelfwatch.plans.warehouse import Warehouse
-from shelfwatch.session import checkpoint_table, run_together
+from shelfwatch.session import checkpoint_table, run_together, side_session
+from shelfwatch.sources.file_tree import SMALL_FILE_SETTINGS
 from shelfwatch.sources.lake import FILE_ORDER, is_day_file, list_lake, parse_lake
 from shelfwatch.sources.storage import StoragePath, as_pattern
 from shelfwatch.streaming.runner import CATCH_UP, StreamOptions, start_stream
@@ -35,7 +36,10 @@ def watch_lake(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_
     A path comes once, so a changed file needs a new name.
     """
     root = StoragePath(spark, root).qualified()
-    files = spark.readStream.load(
+    # By default Spark looks at each new file in a task of its own.
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    files = side_session(spark, SMALL_FILE_SETTINGS | settings).readStream.load(
         as_pattern(root),
         "binaryFile",
         "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",

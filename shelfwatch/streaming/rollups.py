@@ -54,7 +54,7 @@ class Rollup:
         if self.current.has_batch(batch_id):
             return
         keys = rows.select(*self.key)
-        displaced = checkpoint_table(with_keys(self.current.read(), keys))
+        displaced = checkpoint_table(self.current.lookup(keys))
         latest = checkpoint_table(last_per_key(displaced.unionByName(rows), self.key, self.order))
         if not self.totals.has_batch(batch_id):
             change = self._contributions(latest, 1).unionByName(self._contributions(displaced, -1))

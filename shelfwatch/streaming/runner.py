@@ -33,10 +33,6 @@ def _stream_settings(spark: SparkSession, options: StreamOptions) -> dict[str, s
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Spark would look at each new file in a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
-            str(spark.sparkContext.defaultParallelism)
-        ),
     }
     settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
     if options.state_partitions:
@@ -68,7 +64,7 @@ def start_stream(
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(store_and_apply).trigger(**trigger)
-    with session_settings(spark, _stream_settings(spark, options)):
+    with session_settings(rows.sparkSession, _stream_settings(spark, options)):
         return writer.start(checkpointLocation=f"{warehouse.folder}/checkpoints/{name}")
 
 

@@ -6,6 +6,7 @@ import os
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.detections import ImageRules
@@ -15,7 +16,7 @@ from shelfwatch.queries import images as queries
 from shelfwatch.sources import exports, photos
 from shelfwatch.sources.dataset import read_table
 from shelfwatch.sources.photos import Photos
-from tests.building import NOW, found, frame, picture, png, write_tree
+from tests.building import NOW, found, frame, picture, png, read_tree, write_tree
 from tests.comparing import assert_rows, sql_rows
 from tests.faults import stopped_before_writing
 
@@ -169,6 +170,14 @@ def test_exports_replace_earlier_ones_and_survive_reading_back(spark, tmp_path):
     }
 
 
+def test_export_replaces_nothing_but_an_export(spark, tmp_path):
+    write_tree(tmp_path, {"notes.txt": "keep"})
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            exports.write_detections_json(spark.range(1), str(path))
+    assert read_tree(tmp_path) == {"notes.txt": b"keep"}
+
+
 def test_results_load_whole_and_replace_or_append(warehouse, tmp_path, large_tables):
     def load(file, mode, days=0):
         return enrich.load_detections(warehouse, str(tmp_path / file), NOW + timedelta(days), mode)

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 
 from shelfwatch.sources import file_tree, lake
 from tests.building import NOW, arrival, at, frame, read_tree, record, write_tree
@@ -26,6 +27,19 @@ def test_large_tree_is_listed_in_passes_and_read_in_slices(spark, tmp_path, monk
     assert_rows(contents.select("file_path", "content"), files.items())
 
 
+def test_task_that_dies_while_writing_is_repeated_harmlessly(spark, tmp_path):
+    def die_at_first_attempt(batches):
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("executor lost for the test")
+            yield batch
+
+    files = spark.range(6, numPartitions=2).selectExpr("'a/' || id AS file_path", "'x' AS content")
+    stored = file_tree.store_files(files, str(tmp_path))
+    assert stored.mapInArrow(die_at_first_attempt, stored.schema).count() == 6
+    assert read_tree(tmp_path) == {f"a/{number}": b"x" for number in range(6)}
+
+
 def test_files_cannot_be_written_outside_the_root(spark, tmp_path):
     files = spark.createDataFrame([("a/../../b", "text")], "file_path STRING, content STRING")
     with pytest.raises(Exception, match="lies outside"):

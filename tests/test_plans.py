@@ -61,9 +61,22 @@ def test_top_rows_need_no_full_sort(plan, name):
     assert "TakeOrderedAndProject" in plan(name) and "Exchange" not in plan(name)
 
 
-@pytest.mark.parametrize("name", ["search_batch", "backfill_channel_posts"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "search_batch",
+        "backfill_channel_posts",
+        "normalize_posts",
+        "pending_media",
+        "engagement_by_image_category",
+        "product_image_objects",
+        "detector_agreement",
+        "ad_origins",
+    ],
+)
 def test_groups_are_cut_before_their_shuffle(plan, name):
-    assert re.search(r"WindowGroupLimit .* Partial", plan(name))
+    text = plan(name)
+    assert len(re.findall(r"WindowGroupLimit .* Partial", text)) == text.count("Window [") > 0
 
 
 def test_each_json_text_is_parsed_once(plan):

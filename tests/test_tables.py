@@ -88,6 +88,14 @@ def test_adopted_file_is_never_written(spark, tmp_path, large_tables):
     assert read_tree(source) == before
 
 
+def test_superseded_files_are_those_no_longer_read(spark, table, large_tables):
+    assert table.superseded_files().isEmpty()
+    table.replace(labelled(spark, 0, 1, "new"), spark.range(1))
+    (file,) = table.superseded_files().collect()
+    rows = spark.read.parquet(f"{table.folder}/data/{file.file_path}")
+    assert_rows(rows, [(number, "old") for number in range(10)])
+
+
 def test_missing_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
