@@ -13,6 +13,7 @@ from shelfwatch.functions.dates import (
     week_start,
 )
 from shelfwatch.operators.collection import POST_KEY
+from shelfwatch.operators.copies import distinct_rows
 from shelfwatch.operators.joins import join_summary
 
 SUBTOTAL = "All"
@@ -128,10 +129,11 @@ def posting_slots(fetches: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
 
     Posts of one slot are always of one session, so :func:`posting_sessions` needs no more.
     """
-    events = fetches.where(F.col("posted_at").isNotNull()).select(*POST_KEY, "posted_at").distinct()
+    events = fetches.where(F.col("posted_at").isNotNull()).select(*POST_KEY, "posted_at")
     slot = F.window("posted_at", f"{gap.total_seconds()} seconds")
     return (
-        events.groupBy("channel_name", slot)
+        distinct_rows(events)
+        .groupBy("channel_name", slot)
         .agg(
             F.min("posted_at").alias("first_post"),
             F.max("posted_at").alias("last_post"),

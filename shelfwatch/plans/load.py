@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,7 +108,8 @@ def _load(
         if read > rejected:
             table.update(incoming.select(*key), lambda rows: merge(rows, incoming, order, key))
 
-    run_together(warehouse.spark, store, lambda: record_problems(warehouse, parsed, refused))
+    set_aside = partial(record_problems, warehouse, table.name, parsed, refused)
+    run_together(warehouse.spark, store, set_aside)
     rows = table.read()
     report = LoadReport(read, rejected, corrupt, rows.count(), channel_counts(rows), changes)
     logger.info("loaded %d records; the table has %d rows", read - rejected, report.table_rows)
@@ -116,13 +118,17 @@ def _load(
     return report
 
 
-def record_problems(warehouse: Warehouse, parsed: DataFrame, refused: DataFrame) -> None:
-    """Store what was wrong with the parsed files, in place of what earlier loads found in them."""
-    files = parsed.select("file_path")
-    rejected = refused.select(*FILE_ORDER, "reason", "raw_data")
+def record_problems(
+    warehouse: Warehouse, target: str, parsed: DataFrame, refused: DataFrame
+) -> None:
+    """Store what kept parsed files from table ``target``, in place of earlier findings in them."""
+    loading = F.lit(target).alias("target")
+    files = parsed.select(loading, "file_path")
+    unreadable = unreadable_files(parsed).select(loading, "*")
+    rejected = refused.select(loading, *FILE_ORDER, "reason", "raw_data")
     run_together(
         warehouse.spark,
-        lambda: warehouse.table("unreadable_files").replace(unreadable_files(parsed), files),
+        lambda: warehouse.table("unreadable_files").replace(unreadable, files),
         lambda: warehouse.table("rejected_lake_records").replace(rejected, files),
     )
 

@@ -49,7 +49,7 @@ _IN_PLACE_WRITERS = ("local", "hdfs")
 Batches = Iterator[pa.RecordBatch]
 
 
-def list_files(spark: SparkSession, root: str, max_depth: int | None = None) -> DataFrame:
+def list_files(spark: SparkSession, root: str, max_depth: float = math.inf) -> DataFrame:
     """``file_path``, ``size_bytes`` and ``modified_at`` of the files below ``root``.
 
     With ``max_depth``, only files under at most that many folders. A missing root has no files.
@@ -58,7 +58,7 @@ def list_files(spark: SparkSession, root: str, max_depth: int | None = None) ->
     return list_folders(top, root, max_depth)
 
 
-def list_folders(folders: DataFrame, root: str, max_depth: int | None = None) -> DataFrame:
+def list_folders(folders: DataFrame, root: str, max_depth: float = math.inf) -> DataFrame:
     """Like :func:`list_files`, but only below the folders that the one column of ``folders`` names.
 
     A task descends until it has seen its share of entries and hands back the folders it hasn't
@@ -118,7 +118,7 @@ def _for_each(system: arrow_fs.FileSystem, request: Callable, *arguments: Iterab
         return list(pool.map(request, *arguments))
 
 
-def _walk(root: str, max_depth: int | None, budget: int, batches: Batches) -> Batches:
+def _walk(root: str, max_depth: float, budget: int, batches: Batches) -> Batches:
     system, base = _open_root(root)
     found_folders: list[str] = []
 
@@ -133,7 +133,7 @@ def _walk(root: str, max_depth: int | None, budget: int, batches: Batches) -> Ba
                 path = posixpath.join(folder, entry.base_name)
                 if entry.is_file:
                     rows.append((path, entry.size, entry.mtime_ns // 1000, False))
-                elif max_depth is None or path.count("/") < max_depth:
+                elif entry.type == arrow_fs.FileType.Directory and path.count("/") < max_depth:
                     found_folders.append(path)
             yield _entry_batch(rows)
 

@@ -5,6 +5,7 @@ enough for a task by splitting a busy channel's day into parts.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -48,7 +49,7 @@ def list_lake(
     spark: SparkSession, root: str, day: date | str | None = None, recursive: bool = False
 ) -> DataFrame:
     """The JSON files of all day folders, or of one; with ``recursive``, those at any depth."""
-    max_depth = None if recursive else 1
+    max_depth = math.inf if recursive else 1
     if day is None:
         files = file_tree.list_files(spark, root, max_depth)
     else:
@@ -59,7 +60,11 @@ def list_lake(
 
 
 def parse_lake(files: DataFrame, root: str) -> DataFrame:
-    """Read and parse listed files. See :func:`shelfwatch.operators.records.parse_lake_files`."""
+    """Read and parse listed files. See :func:`shelfwatch.operators.records.parse_lake_files`.
+
+    Spark takes the outcome to be as small as the listing, and might broadcast it. Store it with
+    :func:`shelfwatch.session.checkpoint_table` before a join, so that its real size is known.
+    """
     return parse_lake_files(file_tree.read_files(files, root))
 
 
@@ -120,7 +125,7 @@ def write_lake(records: DataFrame, root: str, order: Sequence[str] = ("record_se
     files = _files_of(new, root)
     if not files.isEmpty():
         landed = with_lake_day(lake_records(parse_lake(files, root)))
-        new = checkpoint_table(without_keys(new, landed.select(*LAKE_KEY)))
+        new = checkpoint_table(without_keys(new, checkpoint_table(landed.select(*LAKE_KEY))))
     append_records(new, root)
     count = new.count()
     logger.info("landed %d new records in %s", count, root)

@@ -38,17 +38,35 @@ class Segment:
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of after one write."""
+    """What a table consists of after one write.
+
+    A table that is derived from another can note in ``source_version`` how far it has followed it.
+    """
 
     number: int
     schema: dict
     segments: list[Segment]
-    batch_id: int | None = None
+    source_version: int | None = None
 
     @property
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    def to_json(self, table_folder: str) -> str:
+        """The table's own folders are named relative to it, so that it can be moved or copied."""
+        stored = asdict(self)
+        for segment in stored["segments"]:
+            segment["folder"] = segment["folder"].removeprefix(f"{table_folder}/")
+        return json.dumps(stored)
+
+    @classmethod
+    def from_json(cls, text: str, table_folder: str) -> "Version":
+        stored = json.loads(text)
+        for segment in stored["segments"]:
+            if ":/" not in segment["folder"]:
+                segment["folder"] = f"{table_folder}/{segment['folder']}"
+        return cls(**stored | {"segments": [Segment(**segment) for segment in stored["segments"]]})
+
 
 def is_live(segments: Iterable[Segment]) -> str:
     """SQL that leaves out retired files. Spark applies it to the listing, not to the rows."""
@@ -81,11 +99,15 @@ class Table:
     def __init__(self, spark: SparkSession, folder: str, cluster_by: Column | None = None):
         self.spark = spark
         self.folder = StoragePath(spark, folder).qualified()
+        self.name = self.folder.rpartition("/")[2]
         self.cluster_by = cluster_by
         self._newest: Version | None = None
 
     def version(self) -> Version | None:
-        """The newest version, or ``None`` if the table doesn't exist."""
+        """The newest version, or ``None`` if the table doesn't exist.
+
+        Versions are numbered without gaps, so a few probes find the last of any number of them.
+        """
         known = number = self._newest.number if self._newest else 0
         stride = 1
         while stride:
@@ -95,18 +117,16 @@ class Table:
             else:
                 stride //= 2
         if number > known:
-            stored = json.loads(self._version_file(number).read_text())
-            segments = [Segment(**segment) for segment in stored.pop("segments")]
-            self._newest = Version(segments=segments, **stored)
+            self._newest = Version.from_json(self._version_file(number).read_text(), self.folder)
         return self._newest
 
     def exists(self) -> bool:
         return self.version() is not None
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the stream that writes this table has already applied the batch."""
+    def next_version(self) -> int:
+        """The number of the version that the next write will add."""
         version = self.version()
-        return version is not None and version.batch_id is not None and version.batch_id >= batch_id
+        return version.number + 1 if version else 1
 
     def read(self) -> DataFrame:
         """The rows of the newest version. Raises ``FileNotFoundError`` if there is none."""
@@ -149,10 +169,10 @@ class Table:
         added = self._write(rows.to(version.struct))
         self._commit(version, version.struct, [*version.segments, added])
 
-    def replace(self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None) -> None:
+    def replace(self, rows: DataFrame, keys: DataFrame) -> None:
         """Remove the rows that agree with a row of ``keys`` in its columns, and add ``rows``."""
         self.create_if_absent(rows.schema).update(
-            keys, lambda stored: without_keys(stored, keys).unionByName(rows), batch_id=batch_id
+            keys, lambda stored: without_keys(stored, keys).unionByName(rows)
         )
 
     def update(
@@ -160,7 +180,7 @@ class Table:
         keys: DataFrame,
         change: Callable[[DataFrame], DataFrame],
         computed_keys: Mapping[str, Column] | None = None,
-        batch_id: int | None = None,
+        source_version: int | None = None,
     ) -> None:
         """Pass a part of the table through ``change`` and store the outcome in its place.
 
@@ -173,7 +193,7 @@ class Table:
         if self.cluster_by is not None:
             clustered = rows.withColumn("_cluster", self.cluster_by).hint("rebalance", "_cluster")
             rows = clustered.drop("_cluster")
-        self._commit(version, version.struct, [*kept, self._write(rows)], batch_id)
+        self._commit(version, version.struct, [*kept, self._write(rows)], source_version)
 
     def superseded_files(self) -> DataFrame:
         """The table's own files that its newest version doesn't use, for a retention job.
@@ -245,14 +265,12 @@ class Table:
         base: Version | None,
         schema: StructType,
         segments: list[Segment],
-        batch_id: int | None = None,
+        source_version: int | None = None,
     ) -> None:
         """Add the version after ``base``. Fails if another writer has added it meanwhile."""
-        if base and batch_id is None:
-            batch_id = base.batch_id
         number = base.number + 1 if base else 1
-        version = Version(number, schema.toNullable().jsonValue(), segments, batch_id)
-        self._version_file(number).create_text(json.dumps(asdict(version)))
+        version = Version(number, schema.toNullable().jsonValue(), segments, source_version)
+        self._version_file(number).create_text(version.to_json(self.folder))
         self._newest = version
 
     def _existing_version(self) -> Version:

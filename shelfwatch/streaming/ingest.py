@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch import schemas
 from shelfwatch.functions.dates import utc_literal
-from shelfwatch.operators.joins import with_keys, without_keys
+from shelfwatch.operators.joins import without_keys
 from shelfwatch.operators.ordering import last_per_key
 from shelfwatch.operators.records import coerce_records, lake_records, reject_invalid
 from shelfwatch.plans.load import record_problems
@@ -33,7 +33,7 @@ def _hidden_from_stream(path: Column) -> Column:
 def watch_lake(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the lake's new day files: ``file_path``, ``size_bytes`` and ``modified_at``.
 
-    A path comes once, so a changed file needs a new name.
+    A path comes once, so a file must appear whole, and a changed one needs a new name.
     """
     root = StoragePath(spark, root).qualified()
     # By default Spark looks at each new file in a task of its own.
@@ -86,7 +86,7 @@ def ingest_incremental(
         run_together(
             warehouse.spark,
             lambda: _upsert(warehouse, coerce_records(accepted, F.col("modified_at"))),
-            lambda: record_problems(warehouse, parsed, refused),
+            lambda: record_problems(warehouse, "raw_messages", parsed, refused),
         )
 
     taken = warehouse.table("ingest_hidden_files").create_if_absent("file_path STRING")
@@ -96,7 +96,7 @@ def ingest_incremental(
         load(waiting)
         taken.append(waiting.select("file_path"))
     new_files = watch_lake(warehouse.spark, lake, files_per_batch)
-    return start_stream(warehouse, "ingest_lake", new_files, lambda batch, _: load(batch), options)
+    return start_stream(warehouse, "ingest_lake", new_files, load, options)
 
 
 def _upsert(warehouse: Warehouse, incoming: DataFrame) -> None:
@@ -109,7 +109,7 @@ def _upsert(warehouse: Warehouse, incoming: DataFrame) -> None:
     ids = incoming.select("message_id")
     arrived = incoming.select("message_id", *POSITION)
     positions = warehouse.table("ingest_positions").create_if_absent(arrived.schema)
-    known = with_keys(positions.read(), ids)
+    known = positions.lookup(ids)
 
     def merge(stored: DataFrame) -> DataFrame:
         fields = [name for name in stored.columns if name not in ("message_id", "scraped_at")]

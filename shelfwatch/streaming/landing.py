@@ -27,11 +27,11 @@ def land_posts(
     firsts = warehouse.table("first_posts").create_if_absent(records.schema)
     landed_seq = F.col("landed_seq")
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        landed = firsts.read().select(*LAKE_KEY, F.col("fetch_seq").alias("landed_seq"))
+    def apply_batch(batch: DataFrame) -> None:
+        landed = firsts.lookup(batch.select(*LAKE_KEY)).withColumnRenamed("fetch_seq", "landed_seq")
         winners = checkpoint_table(
             first_per_key(batch, LAKE_KEY, ["fetch_seq"])
-            .join(with_keys(landed, batch.select(*LAKE_KEY)), list(LAKE_KEY), "left")
+            .join(landed.select(*LAKE_KEY, landed_seq), list(LAKE_KEY), "left")
             .where(landed_seq.isNull() | (F.col("fetch_seq") < landed_seq))
         )
         corrected = winners.where(landed_seq.isNotNull()).select("lake_day", "channel_name")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.functions.dates import parse_utc
 from shelfwatch.functions.keys import photo_path
 from shelfwatch.operators.collection import POST_KEY
-from shelfwatch.operators.joins import with_keys
+from shelfwatch.operators.copies import distinct_rows
 from shelfwatch.operators.offers import OFFER_KEY, price_quotes
 from shelfwatch.operators.products import product_mentions
 from shelfwatch.operators.records import rejection_reason
@@ -45,7 +45,7 @@ def track_product_mentions(
             "channel_name",
             F.explode(F.array("post_id", F.lit(None))).alias("post_id"),
         )
-        .distinct()
+        .transform(distinct_rows)
     )
     counts = marks.groupBy(*key).agg(
         F.count("post_id").alias("posts"), F.count_if(F.col("post_id").isNull()).alias("channels")
@@ -91,10 +91,10 @@ def track_posting_sessions(
     sessions = warehouse.table("posting_sessions")
     sessions.create_if_absent(posting_sessions(slots.read(), gap).schema)
 
-    def apply_batch(updated: DataFrame, _: int) -> None:
+    def apply_batch(updated: DataFrame) -> None:
         slots.replace(updated, updated.select("channel_name", "slot_start"))
         channels = updated.select("channel_name")
-        sessions.replace(posting_sessions(with_keys(slots.read(), channels), gap), channels)
+        sessions.replace(posting_sessions(slots.lookup(channels), gap), channels)
 
     return start_stream(warehouse, "posting_sessions", updates, apply_batch, options)
 
@@ -152,7 +152,7 @@ def track_load_quality(
     firsts = (
         records.withColumn("posted_at", parse_utc(F.col("message_date")))
         .select("record_seq", "landed_at", *(flag.alias(name) for name, flag in flags.items()))
-        .dropDuplicates(["record_seq"])
+        .transform(distinct_rows)
     )
     counted = ["deliveries", *flags]
     hours = (

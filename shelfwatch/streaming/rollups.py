@@ -46,24 +46,23 @@ class Rollup:
         rows = self.current.create_if_absent(row_schema).read()
         self.totals.create_if_absent(self._add_up(self._contributions(rows, 1)).schema)
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Fold in a batch. Each table records the batch's id with its change, and takes it once.
+    def apply(self, rows: DataFrame) -> None:
+        """Fold in a batch. Folding it in again displaces its own rows, and so changes nothing.
 
         The totals go first, as their change is worked out from the rows that are still current.
+        They note the version that they anticipate, in case the job stops between the two writes.
         """
-        if self.current.has_batch(batch_id):
-            return
         keys = rows.select(*self.key)
         displaced = checkpoint_table(self.current.lookup(keys))
         latest = checkpoint_table(last_per_key(displaced.unionByName(rows), self.key, self.order))
-        if not self.totals.has_batch(batch_id):
+        if self.totals.version().source_version != self.current.next_version():
             change = self._contributions(latest, 1).unionByName(self._contributions(displaced, -1))
             self.totals.update(
                 change.select(*self.groups),
                 lambda stored: self._add_up(stored.select(*change.columns).unionByName(change)),
-                batch_id=batch_id,
+                source_version=self.current.next_version(),
             )
-        self.current.replace(latest, keys, batch_id)
+        self.current.replace(latest, keys)
 
     def _contributions(self, rows: DataFrame, sign: int) -> DataFrame:
         return rows.select(
@@ -117,7 +116,7 @@ def track_image_results(
     rollup = Rollup(
         current=warehouse.table("enriched_images"),
         key=["image_path"],
-        order=["batch_id"],
+        order=["arrival"],
         totals=warehouse.table("image_report"),
         groups={"channel": F.col("channel"), "category": F.col("category")},
         measures={
@@ -129,16 +128,16 @@ def track_image_results(
         },
     )
 
-    def with_views(results: DataFrame, batch_id: int) -> DataFrame:
+    def with_views(results: DataFrame) -> DataFrame:
         messages = with_keys(warehouse.read("raw_messages"), results.select("message_id"))
         views = messages.select("message_id", "views", F.lit(True).alias("is_matched"))
         matched = results.join(views, "message_id", "left").fillna({"is_matched": False})
-        return matched.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        return matched.withColumn("arrival", F.lit(rollup.current.next_version()).cast("bigint"))
 
-    def apply_batch(results: DataFrame, batch_id: int) -> None:
-        rollup.apply(with_views(results, batch_id), batch_id)
+    def apply_batch(results: DataFrame) -> None:
+        rollup.apply(with_views(results))
 
     results = enrich_images(detected, rules)
     warehouse.ensure_tables()
-    rollup.create_tables(with_views(no_rows(warehouse.spark, results.schema), 0).schema)
+    rollup.create_tables(with_views(no_rows(warehouse.spark, results.schema)).schema)
     return start_stream(warehouse, "image_report", results, apply_batch, options)

@@ -44,10 +44,10 @@ def start_stream(
     warehouse: Warehouse,
     name: str,
     rows: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
+    apply_batch: Callable[[DataFrame], None],
     options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
-    """Pass the new and updated ``rows`` of every non-empty batch, and its id, to ``apply_batch``.
+    """Pass the new and updated ``rows`` of every non-empty batch to ``apply_batch``.
 
     Progress and state are kept under ``checkpoints/<name>`` in the warehouse. A batch is stored
     before it is applied, so using it several times neither reads the source nor updates the state
@@ -55,12 +55,12 @@ def start_stream(
     """
     spark = warehouse.spark
 
-    def store_and_apply(batch: DataFrame, batch_id: int) -> None:
+    def store_and_apply(batch: DataFrame, _batch_id: int) -> None:
         with temporary_scratch(spark, name) as folder:
             batch.write.parquet(f"{folder}/batch")
             stored = spark.read.schema(batch.schema).parquet(f"{folder}/batch")
             if not stored.isEmpty():
-                apply_batch(stored, batch_id)
+                apply_batch(stored)
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(store_and_apply).trigger(**trigger)
@@ -78,7 +78,7 @@ def keep_current(
     """Mirror a streaming aggregate in table ``name``, writing only the keys that a batch moved."""
     table = warehouse.table(name).create_if_absent(result.schema)
 
-    def upsert(updated: DataFrame, _: int) -> None:
+    def upsert(updated: DataFrame) -> None:
         table.replace(updated, updated.select(*key))
 
     return start_stream(warehouse, name, result, upsert, options)

@@ -13,10 +13,10 @@ def stopped_before_writing(table_name: str) -> Iterator[None]:
     """The block must die when it has written new files for the table, but not yet its version."""
     commit = Table._commit
 
-    def dying_commit(table, base, schema, segments, batch_id=None):
-        if segments and table.folder.endswith(f"/{table_name}"):
+    def dying_commit(table, base, schema, segments, source_version=None):
+        if segments and table.name == table_name:
             raise RuntimeError("stopped for the test")
-        commit(table, base, schema, segments, batch_id)
+        commit(table, base, schema, segments, source_version)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "_commit", dying_commit)

@@ -29,7 +29,8 @@ def test_load_reports_sets_aside_and_can_be_repeated(warehouse, tmp_path):
     assert_rows(report.rows_per_channel, [("shop", 1)])
     rejected = warehouse.read("rejected_lake_records").select("record_index", "reason")
     assert_rows(rejected, [(2, "null_id"), (3, "long_channel")])
-    assert_rows(warehouse.read("unreadable_files"), [("2026-03-30/b.json", "invalid_json", 2)])
+    unreadable = "raw_messages", "2026-03-30/b.json", "invalid_json", 2
+    assert_rows(warehouse.read("unreadable_files"), [unreadable])
 
     moved = record(1, message_date="2026-01-01", views=None)
     write_tree(tmp_path / "lake", {"2026-03-30/b.json": [moved], "2026-03-31/a.json": [record(9)]})

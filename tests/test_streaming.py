@@ -120,7 +120,8 @@ def test_ingest_survives_disorder_and_a_crash(spark, warehouse, awkward, tmp_pat
     run()
     messages = warehouse.read("raw_messages").drop("raw_data")
     assert_matches_sql(messages, "ingest_lake_stream", awkward)
-    assert_matches_sql(warehouse.read("unreadable_files"), "corrupt_lake_files", awkward)
+    unreadable = warehouse.read("unreadable_files").drop("target")
+    assert_matches_sql(unreadable, "corrupt_lake_files", awkward)
 
     before = read_tree(warehouse.folder)
     run()
@@ -154,6 +155,16 @@ def test_late_post_joins_two_sessions_of_a_running_stream(spark, warehouse, tmp_
         query.stop()
 
 
+def test_totals_stay_right_when_a_finished_batch_is_replayed(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path, "source_posts")
+    inbox.deliver([fetch(1, 1, views=5)])
+    apply = rollups.Rollup.apply
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(rollups.Rollup, "apply", lambda *batch: [apply(*batch) for _ in range(2)])
+        rollups.track_channel_activity(warehouse, inbox.stream).awaitTermination()
+    assert_rows(warehouse.read("channel_activity").select("posts", "total_views"), [(1, 5)])
+
+
 def test_rescored_image_leaves_its_earlier_category(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path, "detector_outputs")
     for name in ("person", "box"):

@@ -1,5 +1,6 @@
 """Stored tables and their publication in the catalog."""
 
+import shutil
 import uuid
 
 import pytest
@@ -96,6 +97,12 @@ def test_superseded_files_are_those_no_longer_read(spark, table, large_tables):
     assert_rows(rows, [(number, "old") for number in range(10)])
 
 
+def test_copied_table_reads_its_own_files(spark, tmp_path):
+    Table(spark, str(tmp_path / "original")).overwrite(spark.range(3))
+    copy = Table(spark, str(shutil.copytree(tmp_path / "original", tmp_path / "copy"))).read()
+    assert copy.count() == 3 and all("/copy/" in file for file in copy.inputFiles())
+
+
 def test_missing_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
