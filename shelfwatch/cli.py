@@ -139,9 +139,10 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     """The daily run: load, enrich, rebuild and check."""
     detected = _read(spark, args.detected, "detector_outputs") if args.detected else None
     warehouse, rules = Warehouse(spark, args.warehouse), ImageRules(args.threshold)
-    _show(
-        refresh.refresh_warehouse(warehouse, args.lake, detected, args.database, args.as_of, rules)
+    totals = refresh.refresh_warehouse(
+        warehouse, args.lake, detected, args.database, args.as_of, rules, args.day
     )
+    _show(totals)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -178,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     add("enrich", _enrich, "photos warehouse detected network classes threshold skip-scored as-of")
     add("build", _build, "warehouse database as-of")
     add("check", _check, "warehouse as-of")
-    add("refresh", _refresh, "lake warehouse detected threshold database as-of")
+    add("refresh", _refresh, "lake warehouse day detected threshold database as-of")
     add("export", _export, "warehouse url table")
     add("query", _query, "name dataset output")
     commands.add_parser("list", help="List the named queries.")

@@ -92,7 +92,10 @@ def _overlap(first: Column, second: Column) -> Column:
 
 
 def fit_colour_model(photos: Photos, detected: DataFrame) -> ColourModel:
-    """Learn each class's median colour from the regions that lie under its recorded boxes."""
+    """Learn each class's median colour from the regions that lie under its recorded boxes.
+
+    The model, and so all that is collected, is one row per class of the recording detector.
+    """
 
     def regions(pixels: np.ndarray) -> dict:
         return {"regions": colour_regions(pixels)}

@@ -33,6 +33,9 @@ def run_checks(
     models: Mapping[str, DataFrame], as_of: datetime, store: Table, checks: Sequence[Check] = CHECKS
 ) -> CheckReport:
     """Run all checks in one job, and replace the content of ``store`` with their failing rows."""
+    missing = sorted({check.model for check in checks} - set(models))
+    if missing:
+        raise ValueError(f"can't check {', '.join(missing)} before the star schema is built")
     store.overwrite(quality.failing_rows(models, as_of, checks))
     results = quality.check_results(store.read(), checks)
     failures = results.where(F.col("status") == "fail").select(*Check._fields, "failures").collect()

@@ -119,8 +119,8 @@ def enrich_photo_store(
 ) -> int:
     """Run a detector once over the photos below a folder, export and load the results; count them.
 
-    With ``skip_scored``, only over those that are new or have changed since they were loaded.
-    Without photos nothing is written.
+    With ``skip_scored``, only over those that are new or have changed since they were loaded; the
+    exports then hold just these. Without photos nothing is written.
     """
     photos = Photos.in_folder(warehouse.spark, image_folder)
     if skip_scored and warehouse.table("image_detections").exists():

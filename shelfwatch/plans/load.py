@@ -145,15 +145,19 @@ def admit_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return coerce_records(quarantine_records(warehouse, records), F.col("landed_at"))
 
 
+def upsert_admitted(
+    warehouse: Warehouse, incoming: DataFrame, key: Sequence[str] = MESSAGE_KEY
+) -> None:
+    """Upsert the outcome of :func:`admit_records` into ``raw_messages``."""
+    merge = partial(merges.upsert_messages, incoming=incoming, order=ARRIVAL_ORDER, key=key)
+    warehouse.table("raw_messages").update(incoming.select(*key), merge)
+
+
 def upsert_records(
     warehouse: Warehouse, records: DataFrame, key: Sequence[str] = MESSAGE_KEY
 ) -> DataFrame:
     """Upsert arriving records into ``raw_messages``, and return what that did to each key."""
-    table = warehouse.table("raw_messages").create_if_absent(schemas.RAW_MESSAGES)
+    before = warehouse.table("raw_messages").create_if_absent(schemas.RAW_MESSAGES).read()
     incoming = admit_records(warehouse, records)
-    changes = merges.upsert_changes(table.read(), incoming, ARRIVAL_ORDER, key)
-    table.update(
-        incoming.select(*key),
-        lambda rows: merges.upsert_messages(rows, incoming, ARRIVAL_ORDER, key),
-    )
-    return changes
+    upsert_admitted(warehouse, incoming, key)
+    return merges.upsert_changes(before, incoming, ARRIVAL_ORDER, key)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.dates import calendar_day, utc_literal
 from shelfwatch.operators import marts
 from shelfwatch.operators.joins import with_keys, without_keys
-from shelfwatch.operators.merges import upsert_messages
+from shelfwatch.operators.merges import MESSAGE_KEY
+from shelfwatch.operators.ordering import last_per_key
 from shelfwatch.operators.staging import stage_messages, staging_view_sql
-from shelfwatch.plans.load import ARRIVAL_ORDER, admit_records
+from shelfwatch.plans.load import ARRIVAL_ORDER, admit_records, upsert_admitted
 from shelfwatch.plans.warehouse import MARTS, Warehouse
 from shelfwatch.session import checkpoint_table, run_together
 from shelfwatch.sources.catalog import Database, select_sql
@@ -91,19 +92,20 @@ def refresh_marts(warehouse: Warehouse, records: DataFrame, as_of: datetime) ->
     """
     if not warehouse.table("fct_messages").exists():
         build_message_marts(warehouse, as_of)
-    raw, stale = warehouse.table("raw_messages"), warehouse.table("stale_channels")
     incoming = admit_records(warehouse, records)
-    before = checkpoint_table(raw.lookup(incoming.select("message_id")))
-    after = checkpoint_table(upsert_messages(before, incoming, ARRIVAL_ORDER))
-    stale.append(stage_messages(before.unionByName(after)).select("channel_name").distinct())
+    changed = checkpoint_table(last_per_key(incoming, MESSAGE_KEY, ARRIVAL_ORDER).drop("raw_data"))
+    replaced = warehouse.table("raw_messages").lookup(changed.select(*MESSAGE_KEY))
+    moving = stage_messages(replaced).unionByName(stage_messages(changed))
+    stale = warehouse.table("stale_channels")
+    stale.append(moving.select("channel_name").distinct())
 
     def update_messages_and_dimensions() -> None:
-        raw.replace(after, after.select("message_id"))
+        upsert_admitted(warehouse, incoming)
         _update_channels(warehouse, stale.read(), as_of)
         _rebuild_dates(warehouse)
         stale.clear()
 
-    update_facts = partial(_update_facts, warehouse, after, as_of)
+    update_facts = partial(_update_facts, warehouse, changed, as_of)
     run_together(warehouse.spark, update_messages_and_dimensions, update_facts)
 
 

@@ -10,7 +10,7 @@ from shelfwatch.sources.tables import Table
 BASE_TABLES = {"raw_messages": schemas.RAW_MESSAGES, "image_detections": schemas.IMAGE_DETECTIONS}
 MARTS = ("dim_channels", "dim_dates", "fct_messages", "fct_image_detections")
 
-# For the tables that grow with the messages, the day by which updates file rows together.
+# For the tables that grow with the messages, the day by which rows are grouped into files.
 _CLUSTER_DAYS = {
     "raw_messages": "date(message_date)",
     "serving_messages": "date(message_date)",

@@ -92,8 +92,8 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 class Table:
     """A table in a folder of its own.
 
-    Updates file rows together that agree in ``cluster_by``. A day is a good choice: most changes
-    concern recent days, and so leave the files of all other days alone.
+    An update puts rows with the same ``cluster_by`` value in the same files. A day is a good
+    choice: most changes concern recent days, and so leave the files of all other days alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cluster_by: Column | None = None):

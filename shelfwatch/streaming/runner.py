@@ -1,5 +1,6 @@
 """Starting a stream whose batches are written to a warehouse."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.session import session_settings, temporary_scratch
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -55,12 +58,13 @@ def start_stream(
     """
     spark = warehouse.spark
 
-    def store_and_apply(batch: DataFrame, _batch_id: int) -> None:
+    def store_and_apply(batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(spark, name) as folder:
             batch.write.parquet(f"{folder}/batch")
             stored = spark.read.schema(batch.schema).parquet(f"{folder}/batch")
-            if not stored.isEmpty():
+            if count := stored.count():
                 apply_batch(stored)
+        logger.info("%s: batch %d brought %d new or updated rows", name, batch_id, count)
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(store_and_apply).trigger(**trigger)
