@@ -5,6 +5,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
 UNKNOWN_DAY = "unknown"
 
 # A well-formed date: YYYY-MM-DD, optionally with a time, which may have a fraction and a zone.

@@ -22,7 +22,8 @@ _CLUSTER_DAYS = {
     "latest_posts": "date(posted_at)",
     "channel_activity": "post_day",
     "photo_arrivals": "date(posted_at)",
-    "posting_slots": "date(slot_start)",
+    "posting_slots": "date(first_post)",
+    "posting_sessions": "date(session_start)",
 }
 
 

@@ -65,7 +65,10 @@ def list_folders(folders: DataFrame, root: str, max_depth: float = math.inf) ->
     reached, which the next pass spreads over the cluster. The listing is taken now and stored.
     """
     spark = folders.sparkSession
-    walk = partial(_walk, StoragePath(spark, root).qualified(), max_depth, ENTRIES_PER_TASK)
+    top = StoragePath(spark, root)
+    walk = partial(_walk, top.qualified(), max_depth, ENTRIES_PER_TASK)
+    if not top.exists():
+        return folders.mapInArrow(walk, _ENTRIES).drop("is_folder").limit(0)
     passes = []
     while True:
         entries = checkpoint_table(folders.mapInArrow(walk, _ENTRIES))

@@ -1,13 +1,13 @@
 """Incremental loading: upsert only the lake files that haven't been loaded yet."""
 
-from datetime import datetime
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch import schemas
-from shelfwatch.functions.dates import utc_literal
+from shelfwatch.functions.dates import EPOCH, utc_literal
 from shelfwatch.operators.joins import without_keys
 from shelfwatch.operators.ordering import last_per_key
 from shelfwatch.operators.records import coerce_records, lake_records, reject_invalid
@@ -30,13 +30,12 @@ def _hidden_from_stream(path: Column) -> Column:
     return path.rlike(r"(\A|/)[_.]")
 
 
-def watch_lake(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of the lake's new day files: ``file_path``, ``size_bytes`` and ``modified_at``.
+def _json_file_stream(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
+    """Spark's file stream, set up for small files: by default each would get a task of its own.
 
-    A path comes once, so a file must appear whole, and a changed one needs a new name.
+    A source keeps the settings of the session that made it. A view hands it over to the caller's
+    session, where the query then runs and can be monitored.
     """
-    root = StoragePath(spark, root).qualified()
-    # By default Spark looks at each new file in a task of its own.
     cores = str(spark.sparkContext.defaultParallelism)
     settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     files = side_session(spark, SMALL_FILE_SETTINGS | settings).readStream.load(
@@ -49,9 +48,24 @@ def watch_lake(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_
         # By default Spark ignores a file that is a week older than the newest it has seen.
         maxFileAge="36500d",
     )
+    view = f"lake_files_{uuid.uuid4().hex}"
+    files.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def watch_lake(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of the lake's new day files: ``file_path``, ``size_bytes`` and ``modified_at``.
+
+    A path comes once, so a file must appear whole, and a changed one needs a new name.
+    """
+    root = StoragePath(spark, root).qualified()
+    files = _json_file_stream(spark, root, files_per_batch)
     path = F.substr("path", F.lit(len(root) + 2))
-    epoch = utc_literal(datetime(1970, 1, 1))
-    modified_at = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
+    microseconds = F.unix_micros("modificationTime")
+    modified_at = F.timestamp_add("MICROSECOND", microseconds, utc_literal(EPOCH))
     return files.where(is_day_file(path) & ~_hidden_from_stream(path)).select(
         path.alias("file_path"),
         F.col("length").alias("size_bytes"),

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.functions.dates import parse_utc
 from shelfwatch.functions.keys import photo_path
+from shelfwatch.operators import sessions
 from shelfwatch.operators.collection import POST_KEY
 from shelfwatch.operators.copies import distinct_rows
 from shelfwatch.operators.offers import OFFER_KEY, price_quotes
 from shelfwatch.operators.products import product_mentions
 from shelfwatch.operators.records import rejection_reason
-from shelfwatch.operators.trends import SESSION_GAP, posting_sessions, posting_slots
 from shelfwatch.plans.warehouse import Warehouse
+from shelfwatch.session import checkpoint_table
 from shelfwatch.streaming.runner import CATCH_UP, StreamOptions, keep_current, start_stream
 from shelfwatch.vocabulary import PRODUCTS
 
@@ -78,23 +79,26 @@ def track_latest_prices(
 def track_posting_sessions(
     warehouse: Warehouse,
     fetches: DataFrame,
-    gap: timedelta = SESSION_GAP,
+    gap: timedelta = sessions.SESSION_GAP,
     options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Keep ``posting_sessions``: each channel's bursts of posts with no silence above ``gap``.
 
-    The state is kept per channel and time slot, so a busy channel spreads over all tasks. Sessions
-    are joined anew from the slots of a batch's channels, which lets a late post merge two of them.
+    The stream sums up posts per time slot. Only the sessions next to a batch's slots are then
+    joined anew from their slots, which lets a late post merge two of them.
     """
-    updates = posting_slots(fetches, gap)
+    updates = sessions.posting_slots(fetches, gap)
     slots = warehouse.table("posting_slots").create_if_absent(updates.schema)
-    sessions = warehouse.table("posting_sessions")
-    sessions.create_if_absent(posting_sessions(slots.read(), gap).schema)
+    result = warehouse.table("posting_sessions")
+    result.create_if_absent(sessions.posting_sessions(slots.read(), gap).schema)
 
     def apply_batch(updated: DataFrame) -> None:
-        slots.replace(updated, updated.select("channel_name", "slot_start"))
-        channels = updated.select("channel_name")
-        sessions.replace(posting_sessions(slots.lookup(channels), gap), channels)
+        keys = updated.select(*sessions.SLOT_KEY)
+        slots.replace(updated, keys)
+        reopened = checkpoint_table(sessions.sessions_near(result.read(), updated, gap))
+        needed = sessions.with_slots(reopened, gap).select(*sessions.SLOT_KEY).unionByName(keys)
+        joined = sessions.posting_sessions(slots.lookup(needed), gap)
+        result.replace(joined, reopened.select(*sessions.SESSION_KEY))
 
     return start_stream(warehouse, "posting_sessions", updates, apply_batch, options)
 

@@ -3,6 +3,7 @@
 import os
 import random
 from contextlib import nullcontext
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +15,16 @@ from shelfwatch.sources.lake import read_landed
 from shelfwatch.streaming import ingest, landing, monitors, rollups
 from shelfwatch.streaming.runner import StreamOptions
 from tests.awkward import awkward_tables
-from tests.building import arrow_table, at, fetch, found, read_tree, record, write_tree
+from tests.building import (
+    arrow_table,
+    at,
+    fetch,
+    found,
+    read_tree,
+    record,
+    write_dataset,
+    write_tree,
+)
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.faults import stopped_before_writing
 
@@ -37,6 +47,14 @@ class Inbox:
         draft.rename(self.folder / f"{number}.parquet")
 
 
+def wait_for_batch(query, batch_id, seconds=120):
+    for _ in range(seconds):
+        if any(done.batchId == batch_id and done.numInputRows for done in query.recentProgress):
+            return
+        query.awaitTermination(1)
+    pytest.fail(f"batch {batch_id} did not finish")
+
+
 def shuffled_halves(table):
     rows = awkward_tables()[table]
     random.Random(1).shuffle(rows)
@@ -138,6 +156,31 @@ def test_ingest_goes_by_file_time_and_takes_very_old_files(warehouse, tmp_path):
     assert_rows(messages, [(2, at("2020-01-01"))])
 
 
+def test_running_ingest_belongs_to_the_callers_session_and_sees_a_new_lake(warehouse, tmp_path):
+    options = StreamOptions(every="100 milliseconds")
+    query = ingest.ingest_incremental(warehouse, str(tmp_path / "lake"), options=options)
+    try:
+        assert query.id in [active.id for active in warehouse.spark.streams.active]
+        write_tree(tmp_path / "draft", {"day/a.json": [record(1)]})
+        (tmp_path / "draft").rename(tmp_path / "lake")
+        wait_for_batch(query, 0)
+        assert warehouse.read("raw_messages").count() == 1
+    finally:
+        query.stop()
+
+
+def test_sessions_of_many_small_batches_equal_those_of_one(spark, warehouse, tmp_path):
+    chance, start = random.Random(1), at("2026-03-30 20:00")
+    times = [start + timedelta(minutes=5 * chance.randrange(300)) for _ in range(80)]
+    posts = [fetch(number, number, posted_at=time) for number, time in enumerate(times)]
+    inbox = Inbox(spark, tmp_path, "source_posts")
+    for part in range(4):
+        inbox.deliver(posts[part::4])
+    monitors.track_posting_sessions(warehouse, inbox.stream, options=OPTIONS).awaitTermination()
+    dataset = write_dataset(tmp_path / "dataset", {"source_posts": posts})
+    assert_matches_sql(warehouse.read("posting_sessions"), "stream_posting_sessions", dataset)
+
+
 def test_late_post_joins_two_sessions_of_a_running_stream(spark, warehouse, tmp_path):
     times = [at("2026-03-30 23:30"), at("2026-03-31 00:30"), at("2026-03-31 00:00")]
     posts = [fetch(number, number, posted_at=time) for number, time in enumerate(times)]
@@ -146,10 +189,10 @@ def test_late_post_joins_two_sessions_of_a_running_stream(spark, warehouse, tmp_
     query = monitors.track_posting_sessions(warehouse, inbox.stream, options=options)
     try:
         inbox.deliver(posts[:2])
-        query.processAllAvailable()
+        wait_for_batch(query, 0)
         assert warehouse.read("posting_sessions").count() == 2
         inbox.deliver(posts[2:])
-        query.processAllAvailable()
+        wait_for_batch(query, 1)
         assert_rows(warehouse.read("posting_sessions"), [("shop", times[0], times[1], 3)])
     finally:
         query.stop()
