@@ -13,7 +13,7 @@ from shelfwatch.functions.detections import DEFAULT_RULES, ImageRules
 from shelfwatch.models.detection import Detector
 from shelfwatch.operators import image_reports, images, merges
 from shelfwatch.plans.warehouse import Warehouse
-from shelfwatch.session import checkpoint_table, run_together
+from shelfwatch.session import checkpoint_table, run_together, temporary_scratch
 from shelfwatch.sources import exports
 from shelfwatch.sources.photos import Photos
 from shelfwatch.sources.tables import no_rows
@@ -104,7 +104,8 @@ def enrich_and_load(
     rules: ImageRules = DEFAULT_RULES,
 ) -> int:
     """Export the results of detector outputs and load them; return the number of images."""
-    export_results(detected, output, rules)
+    with temporary_scratch(warehouse.spark, "enrich"):
+        export_results(detected, output, rules)
     return load_detections(warehouse, ExportPaths(output).json, as_of)
 
 

@@ -14,7 +14,7 @@ from shelfwatch.operators.ordering import last_per_key
 from shelfwatch.operators.staging import stage_messages, staging_view_sql
 from shelfwatch.plans.load import ARRIVAL_ORDER, admit_records, upsert_admitted
 from shelfwatch.plans.warehouse import MARTS, Warehouse
-from shelfwatch.session import checkpoint_table, run_together
+from shelfwatch.session import checkpoint_table, run_together, temporary_scratch
 from shelfwatch.sources.catalog import Database, select_sql
 
 
@@ -92,7 +92,11 @@ def refresh_marts(warehouse: Warehouse, records: DataFrame, as_of: datetime) ->
     """
     if not warehouse.table("fct_messages").exists():
         build_message_marts(warehouse, as_of)
-    incoming = admit_records(warehouse, records)
+    with temporary_scratch(warehouse.spark, "refresh"):
+        _apply_changes(warehouse, admit_records(warehouse, records), as_of)
+
+
+def _apply_changes(warehouse: Warehouse, incoming: DataFrame, as_of: datetime) -> None:
     changed = checkpoint_table(last_per_key(incoming, MESSAGE_KEY, ARRIVAL_ORDER).drop("raw_data"))
     replaced = warehouse.table("raw_messages").lookup(changed.select(*MESSAGE_KEY))
     moving = stage_messages(replaced).unionByName(stage_messages(changed))

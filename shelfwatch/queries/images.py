@@ -11,7 +11,7 @@ from shelfwatch.queries.defaults import RUN_TIME, new_warehouse, raw_messages
 from shelfwatch.queries.warehouse import fct_image_detections
 from shelfwatch.session import scratch_folder
 from shelfwatch.sources import exports, photos
-from shelfwatch.sources.dataset import read_photos, read_table, unpack_photos
+from shelfwatch.sources.dataset import read_photos, read_table, unpacked_photos
 
 
 def _detected(spark: SparkSession, dataset: str) -> DataFrame:
@@ -20,7 +20,8 @@ def _detected(spark: SparkSession, dataset: str) -> DataFrame:
 
 def scan_images(spark: SparkSession, dataset: str) -> DataFrame:
     """The images in the photo store, with the channel and message that their paths name."""
-    return photos.scan_images(spark, unpack_photos(spark, dataset))
+    with unpacked_photos(spark, dataset) as root:
+        return photos.scan_images(spark, root)
 
 
 def decode_images(spark: SparkSession, dataset: str) -> DataFrame:
@@ -67,8 +68,8 @@ def enrich_photo_store(spark: SparkSession, dataset: str) -> DataFrame:
     """A new detection table after the whole image job has run on the outside detector's answers."""
     warehouse = new_warehouse(spark, dataset)
     detector = detection.recorded_detector(_detected(spark, dataset))
-    output = scratch_folder(spark, "exports")
-    enrich.enrich_photo_store(warehouse, unpack_photos(spark, dataset), detector, output, RUN_TIME)
+    with unpacked_photos(spark, dataset) as root:
+        enrich.enrich_photo_store(warehouse, root, detector, warehouse.exports, RUN_TIME)
     detections = warehouse.ensure_tables().read("image_detections")
     return detections.select(
         "image_path",

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.queries.defaults import catch_up_with, new_warehouse
 from shelfwatch.session import scratch_folder
-from shelfwatch.sources.dataset import read_table, stream_table, unpack_lake
+from shelfwatch.sources.dataset import read_table, stream_table, unpacked_lake
 from shelfwatch.sources.lake import read_landed
 from shelfwatch.streaming import ingest, landing, monitors, rollups
 
@@ -30,7 +30,8 @@ def ingest_lake_stream(spark: SparkSession, dataset: str) -> DataFrame:
     """A new raw table after the lake's files have been upserted as they arrived."""
     warehouse = new_warehouse(spark, dataset)
     arrivals = read_table(spark, dataset, "lake_files")
-    ingest.ingest_incremental(warehouse, unpack_lake(spark, dataset), arrivals).awaitTermination()
+    with unpacked_lake(spark, dataset) as lake:
+        ingest.ingest_incremental(warehouse, lake, arrivals).awaitTermination()
     return warehouse.read("raw_messages").drop("raw_data")
 
 

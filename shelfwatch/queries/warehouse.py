@@ -12,7 +12,7 @@ from shelfwatch.queries.defaults import (
     staged_messages,
 )
 from shelfwatch.session import scratch_folder
-from shelfwatch.sources.dataset import read_table, unpack_lake
+from shelfwatch.sources.dataset import read_table, unpacked_lake
 
 
 def stage_messages(spark: SparkSession, dataset: str) -> DataFrame:
@@ -59,13 +59,10 @@ def refresh_marts_incrementally(spark: SparkSession, dataset: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, dataset: str) -> DataFrame:
     """The counts of a daily run: load, image enrichment, rebuild and checks."""
-    return refresh.refresh_warehouse(
-        new_warehouse(spark, dataset, "raw_messages", "image_detections"),
-        lake=unpack_lake(spark, dataset),
-        detected=read_table(spark, dataset, "detector_outputs"),
-        database=new_database_name(),
-        as_of=RUN_TIME,
-    )
+    warehouse = new_warehouse(spark, dataset, "raw_messages", "image_detections")
+    detected = read_table(spark, dataset, "detector_outputs")
+    with unpacked_lake(spark, dataset) as lake:
+        return refresh.refresh_warehouse(warehouse, lake, detected, new_database_name(), RUN_TIME)
 
 
 def collect_to_marts(spark: SparkSession, dataset: str) -> DataFrame:

@@ -76,22 +76,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a new scratch folder, and remove it when the block ends.
-
-    Scratch folders taken within the block lie inside it, so nothing read from them may outlive it.
-    """
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new scratch folder, and remove it when the block ends."""
     folder = scratch_folder(spark, purpose)
     path, files = hadoop_path(spark, folder)
     files.mkdirs(path)
-    outer = _scratch_parent.set(folder)
     try:
         yield folder
     finally:
-        _scratch_parent.reset(outer)
         files.delete(path, True)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Keep a block's scratch folders in one temporary folder. Nothing in them outlives it."""
+    with temporary_folder(spark, purpose) as folder:
+        outer = _scratch_parent.set(folder)
+        try:
+            yield folder
+        finally:
+            _scratch_parent.reset(outer)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

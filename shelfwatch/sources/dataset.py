@@ -3,10 +3,13 @@
 The JSON lake and the photo store travel in it as tables with one row per file.
 """
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch import schemas
-from shelfwatch.session import scratch_folder
+from shelfwatch.session import temporary_folder
 from shelfwatch.sources.file_tree import BYTES_PER_TASK, write_files
 from shelfwatch.sources.photos import Photos
 from shelfwatch.sources.storage import StoragePath, as_pattern
@@ -53,13 +56,13 @@ def read_photos(spark: SparkSession, folder: str) -> Photos:
     return Photos.in_table(_read_files(spark, folder, "image_files"))
 
 
-def unpack_lake(spark: SparkSession, folder: str) -> str:
-    """Restore a dataset's JSON lake as a new folder tree and return its root."""
+def unpacked_lake(spark: SparkSession, folder: str) -> AbstractContextManager[str]:
+    """The root of a dataset's JSON lake, restored as a folder tree for the length of a block."""
     return _unpack(_read_files(spark, folder, "lake_files"))
 
 
-def unpack_photos(spark: SparkSession, folder: str) -> str:
-    """Restore a dataset's photo store as a new folder tree and return its root."""
+def unpacked_photos(spark: SparkSession, folder: str) -> AbstractContextManager[str]:
+    """The root of a dataset's photo store, restored as a folder tree for the length of a block."""
     files = _read_files(spark, folder, "image_files")
     return _unpack(files.withColumnRenamed("image_path", "file_path"))
 
@@ -74,7 +77,8 @@ def _read_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return files.repartition(cores, files.columns[0]) if is_small else files
 
 
-def _unpack(files: DataFrame) -> str:
-    root = scratch_folder(files.sparkSession, "unpacked")
-    write_files(files, root)
-    return root
+@contextmanager
+def _unpack(files: DataFrame) -> Iterator[str]:
+    with temporary_folder(files.sparkSession, "unpacked") as root:
+        write_files(files, root)
+        yield root

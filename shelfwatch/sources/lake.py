@@ -23,7 +23,7 @@ from shelfwatch.operators.records import (
     unreadable_files,
 )
 from shelfwatch.schemas import RECORD_FIELDS
-from shelfwatch.session import checkpoint_table
+from shelfwatch.session import checkpoint_table, temporary_scratch
 from shelfwatch.sources import file_tree
 
 logger = logging.getLogger(__name__)
@@ -121,13 +121,14 @@ def write_lake(records: DataFrame, root: str, order: Sequence[str] = ("record_se
     in ``order``. Only the files of the incoming days and channels are read, and none is changed,
     so a stopped run loses nothing and can be repeated.
     """
-    new = checkpoint_table(first_per_key(landable_records(records), LAKE_KEY, order))
-    files = _files_of(new, root)
-    if not files.isEmpty():
-        landed = with_lake_day(lake_records(parse_lake(files, root)))
-        new = checkpoint_table(without_keys(new, checkpoint_table(landed.select(*LAKE_KEY))))
-    append_records(new, root)
-    count = new.count()
+    with temporary_scratch(records.sparkSession, "landing"):
+        new = checkpoint_table(first_per_key(landable_records(records), LAKE_KEY, order))
+        files = _files_of(new, root)
+        if not files.isEmpty():
+            landed = with_lake_day(lake_records(parse_lake(files, root)))
+            new = checkpoint_table(without_keys(new, checkpoint_table(landed.select(*LAKE_KEY))))
+        append_records(new, root)
+        count = new.count()
     logger.info("landed %d new records in %s", count, root)
     return count
 
@@ -135,9 +136,10 @@ def write_lake(records: DataFrame, root: str, order: Sequence[str] = ("record_se
 def write_snapshot(records: DataFrame, root: str, as_of: datetime) -> int:
     """File records under the run's date, replacing what it held for their channels; count them."""
     day = calendar_day(utc_literal(as_of)).cast("string")
-    snapshot = checkpoint_table(records.withColumn("lake_day", day))
-    replace_records(snapshot, root)
-    count = snapshot.count()
+    with temporary_scratch(records.sparkSession, "snapshot"):
+        snapshot = checkpoint_table(records.withColumn("lake_day", day))
+        replace_records(snapshot, root)
+        count = snapshot.count()
     logger.info("filed a snapshot of %d records in %s", count, root)
     return count
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.functions.keys import IMAGE_EXTENSIONS, path_extension
 from shelfwatch.operators.images import image_keys, only_images
-from shelfwatch.session import scratch_folder, side_session, temporary_scratch
+from shelfwatch.session import scratch_folder, side_session, temporary_folder
 from shelfwatch.sources import file_tree
 from shelfwatch.sources.storage import StoragePath
 from shelfwatch.sources.tables import no_rows
@@ -120,7 +120,7 @@ def measure_pictures(photos: Photos, make_measure: Callable[[], Measure], ddl: s
     )
     schema = StructType.fromDDL(f"_digest STRING, readable BOOLEAN, {ddl}")
     folder = scratch_folder(spark, "pictures")
-    with temporary_scratch(spark, "decode") as copies:
+    with temporary_folder(spark, "decode") as copies:
         index = file_tree.store_files(named, copies).drop("file_path")
         index.write.parquet(f"{folder}/index")
         sources = [f"{copies}/{number}" for number in range(reads)]

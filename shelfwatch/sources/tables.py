@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -234,15 +235,12 @@ class Table:
         if not segments:
             return {}
         wanted = [computed_keys.get(name, F.col(name)).alias(name) for name in keys.columns]
-        file = F.struct(
-            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
-            "_metadata.file_name",
-            "_metadata.file_size",
-        )
+        file = F.struct("_metadata.file_path", "_metadata.file_name", "_metadata.file_size")
         located = self._scan(version, segments).select(*wanted, file.alias("_file"))
         folders = {segment.folder for segment in segments}
         touched: dict[str, dict[str, int]] = {}
-        for path, name, size in with_keys(located, keys).select("_file.*").distinct().collect():
+        for uri, name, size in with_keys(located, keys).select("_file.*").distinct().collect():
+            path = unquote(uri)
             folder = path if path in folders else path.rpartition("/")[0]
             if folder not in folders:
                 raise ValueError(f"{path} lies in none of the folders of table {self.folder}")

@@ -13,7 +13,7 @@ from shelfwatch.operators.ordering import last_per_key
 from shelfwatch.operators.records import coerce_records, lake_records, reject_invalid
 from shelfwatch.plans.load import record_problems
 from shelfwatch.plans.warehouse import Warehouse
-from shelfwatch.session import checkpoint_table, run_together, side_session
+from shelfwatch.session import checkpoint_table, run_together, side_session, temporary_scratch
 from shelfwatch.sources.file_tree import SMALL_FILE_SETTINGS
 from shelfwatch.sources.lake import FILE_ORDER, is_day_file, list_lake, parse_lake
 from shelfwatch.sources.storage import StoragePath, as_pattern
@@ -105,10 +105,11 @@ def ingest_incremental(
 
     taken = warehouse.table("ingest_hidden_files").create_if_absent("file_path STRING")
     hidden = (F.col("size_bytes") == 0) | _hidden_from_stream(F.col("file_path"))
-    waiting = without_keys(list_lake(warehouse.spark, lake).where(hidden), taken.read())
-    if not waiting.isEmpty():
-        load(waiting)
-        taken.append(waiting.select("file_path"))
+    with temporary_scratch(warehouse.spark, "hidden-files"):
+        waiting = without_keys(list_lake(warehouse.spark, lake).where(hidden), taken.read())
+        if not waiting.isEmpty():
+            load(waiting)
+            taken.append(waiting.select("file_path"))
     new_files = watch_lake(warehouse.spark, lake, files_per_batch)
     return start_stream(warehouse, "ingest_lake", new_files, load, options)
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfwatch.operators.joins import join_summary, with_keys, without_keys
 from shelfwatch.queries.index import all_queries
 from shelfwatch.session import session_settings
+from shelfwatch.sources.lake import scan_lake
+from tests.building import record, write_tree
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -79,8 +81,9 @@ def test_groups_are_cut_before_their_shuffle(plan, name):
     assert len(re.findall(r"WindowGroupLimit .* Partial", text)) == text.count("Window [") > 0
 
 
-def test_each_json_text_is_parsed_once(plan):
-    assert plan("scan_lake_records").count("from_json(StructField") == 1
+def test_each_json_text_is_parsed_once(spark, tmp_path, explain, plan):
+    records = scan_lake(spark, write_tree(tmp_path, {"day/a.json": [record(1)]}))
+    assert explain(records).count("from_json(StructField") == 1
     assert plan("raw_data_key_profile").count("from_json(") == 1
 
 
