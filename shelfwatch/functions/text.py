@@ -19,8 +19,9 @@ DOTTED_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
 # The only two characters outside ASCII whose lower case holds an ASCII letter.
 _ASCII_LOOKALIKES = ("\N{KELVIN SIGN}", DOTTED_I)
 
-# An amount such as 1,250.50. It never gives digits back, so long digit runs take linear time.
-_AMOUNT = r"(?<![0-9])[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?+"
+# An amount such as 1,250.50. It starts only at a first digit and never gives digits back, so even
+# a long run of them takes linear time.
+_AMOUNT = r"[0-9](?<![0-9]{2})[0-9]*+(?:,[0-9]{3})*+(?:\.[0-9]++)?+"
 
 
 def sql_text(text: str) -> str:
@@ -29,8 +30,9 @@ def sql_text(text: str) -> str:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and leave every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Lower-case A to Z only. A text that is all ASCII can take the much faster ``lower``."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
 def fold_case(text: Column, keywords: Sequence[str]) -> tuple[Column, list[str]]:
@@ -70,8 +72,8 @@ def stock_state(text: Column, rules: Rules = vocabulary.STOCK_STATES) -> Column:
 def quoted_price(text: Column, currencies: Sequence[str] = vocabulary.CURRENCIES) -> Column:
     """The first amount that a currency follows: 1250 for '1,250 Birr', null for 'ETB 300'."""
     currency = "|".join(re.escape(word) for word in currencies)
-    amount = F.regexp_extract(text, rf"({_AMOUNT}) *+(?i:{currency})", 1)
-    return F.replace(amount, F.lit(","), F.lit("")).try_cast("double")
+    amount = F.regexp_substr(text, F.lit(rf"{_AMOUNT}(?= *+(?i:{currency}))"))
+    return F.replace(amount, F.lit(","), F.lit("")).cast("double")
 
 
 def matches_search(folded: Column, query: str) -> Column:
@@ -92,9 +94,8 @@ def matches_search(folded: Column, query: str) -> Column:
 
 
 def distinct_terms(text: Column, min_letters: int = 4) -> Column:
-    """The different runs of at least ``min_letters`` letters in a text, ASCII in lower case."""
-    runs = F.regexp_extract_all(ascii_lower(text), F.lit(rf"\p{{L}}{{{min_letters},}}"), 0)
-    return F.array_distinct(runs)
+    """The different runs of at least ``min_letters`` letters in a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"\p{{L}}{{{min_letters},}}"), 0))
 
 
 def mentioned_handles(text: Column) -> Column:
@@ -102,6 +103,6 @@ def mentioned_handles(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("@([A-Za-z0-9_]+)"), 1)
 
 
-def without_handles_and_links(text: Column) -> Column:
-    """A text without the parts that name a channel or a shop rather than a subject."""
-    return F.regexp_replace(text, r"@\w+|(?i:https?)://\S+", " ")
+def plain_words(text: Column, min_letters: int = 4) -> Column:
+    """A text's different words in lower case, without the ``@names`` and links of channels."""
+    return distinct_terms(F.regexp_replace(F.lower(text), r"@\w+|https?://\S+", " "), min_letters)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwatch import vocabulary
 from shelfwatch.functions.dates import utc_literal
 from shelfwatch.functions.numbers import total
-from shelfwatch.functions.text import distinct_terms, without_handles_and_links
+from shelfwatch.functions.text import plain_words
 from shelfwatch.session import checkpoint_table
 
 TRADES = tuple(vocabulary.CHANNEL_TYPES)
@@ -18,7 +18,7 @@ SMOOTHING = 1.0
 
 
 def _words(staged: DataFrame) -> DataFrame:
-    terms = distinct_terms(without_handles_and_links(F.col("message_text")), min_letters=3)
+    terms = plain_words(F.col("message_text"), min_letters=3)
     return staged.select("channel_name", "channel_type", F.explode(terms).alias("word"))
 
 

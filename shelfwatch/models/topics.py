@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import week_start
 from shelfwatch.functions.numbers import total
-from shelfwatch.functions.text import distinct_terms, without_handles_and_links
+from shelfwatch.functions.text import plain_words
 from shelfwatch.operators.joins import join_summary
 from shelfwatch.operators.staging import dated
 from shelfwatch.session import checkpoint_table
@@ -88,7 +88,7 @@ def topic_trends(staged: DataFrame) -> DataFrame:
         dated(staged.where(text != "")).select(
             "channel_name",
             week_start(F.col("message_date")).alias("week_start"),
-            distinct_terms(without_handles_and_links(text)).alias("terms"),
+            plain_words(text).alias("terms"),
         )
     )
     terms = subject_terms(messages)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import calendar_day, month_label
-from shelfwatch.functions.text import distinct_terms
+from shelfwatch.functions.text import ascii_lower, distinct_terms
 from shelfwatch.operators.collection import POST_KEY
 from shelfwatch.operators.staging import channel_type, dated, valid_messages
 
@@ -67,6 +67,7 @@ def frequent_terms(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     Counts are exact. Each task sums its own words first, so common ones make no hot key.
     """
     texts = raw.where(F.col("message_text") != "")
-    terms = texts.select(F.explode(distinct_terms(F.col("message_text"))).alias("term"))
+    words = distinct_terms(ascii_lower(F.col("message_text")))
+    terms = texts.select(F.explode(words).alias("term"))
     share = F.try_divide("messages", texts.agg(F.count("*")).scalar())
     return terms.groupBy("term").agg(F.count("*").alias("messages")).where(share >= min_share)

@@ -23,6 +23,8 @@ from shelfwatch.session import checkpoint_table
 from shelfwatch.sources.storage import StoragePath
 
 ENTRIES_PER_TASK = 50_000
+# What opening a folder costs, as the entries that could be listed in the same time.
+FOLDER_COST_ENTRIES = 50
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_BATCH = 32 << 20
 # What opening a file costs, as the bytes that could be read in the same time.
@@ -129,7 +131,7 @@ def _walk(root: str, max_depth: float, budget: int, batches: Batches) -> Batches
         nonlocal budget
         selector = arrow_fs.FileSelector(posixpath.join(base, folder), allow_not_found=True)
         entries = system.get_file_info(selector)
-        budget -= 1 + len(entries)
+        budget -= FOLDER_COST_ENTRIES + len(entries)
         for start in range(0, len(entries), ENTRIES_PER_TASK):
             rows = []
             for entry in entries[start : start + ENTRIES_PER_TASK]:

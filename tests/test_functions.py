@@ -45,7 +45,7 @@ def test_content_category_matches_inside_words(expect):
 
 
 def test_price_is_the_first_amount_before_a_currency(expect):
-    cases = {"1,250 Birr": 1250, "x60 for 42.50ETB or 9 birr": 42.5, "1,25 birr": 25}
+    cases = {"1,250 Birr": 1250, "x60 for 42.50ETB or 9 birr": 42.5, "1,25 birr": 25, "007etb": 7}
     expect(text.quoted_price, {**cases, "ETB 300": None, "9" * 100_000: None, None: None})
 
 
