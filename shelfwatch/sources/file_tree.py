@@ -7,11 +7,15 @@ the root. Tasks only move bytes; whatever looks inside a file is a Spark express
 """
 
 import math
+import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial, reduce
+from itertools import islice
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -51,6 +55,13 @@ _IN_PLACE_WRITERS = ("local", "hdfs")
 Batches = Iterator[pa.RecordBatch]
 
 
+class _Entry(NamedTuple):
+    path: str
+    size: int | None
+    modified_microseconds: int | None
+    is_folder: bool
+
+
 def list_files(spark: SparkSession, root: str, max_depth: float = math.inf) -> DataFrame:
     """``file_path``, ``size_bytes`` and ``modified_at`` of the files below ``root``.
 
@@ -123,34 +134,48 @@ def _for_each(system: arrow_fs.FileSystem, request: Callable, *arguments: Iterab
         return list(pool.map(request, *arguments))
 
 
+def _entries(system: arrow_fs.FileSystem, folder: str) -> Iterator[_Entry]:
+    """A folder's files and folders. A mounted one is streamed, since it may hold any number."""
+    if system.type_name != "local":
+        for info in system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True)):
+            yield _Entry(info.base_name, info.size, (info.mtime_ns or 0) // 1000, not info.is_file)
+    elif os.path.exists(folder):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                # A draft that another writer is just renaming is gone by the time it is examined.
+                with suppress(FileNotFoundError):
+                    stat = entry.stat()
+                    yield _Entry(entry.name, stat.st_size, stat.st_mtime_ns // 1000, entry.is_dir())
+
+
 def _walk(root: str, max_depth: float, budget: int, batches: Batches) -> Batches:
     system, base = _open_root(root)
     found_folders: list[str] = []
 
     def list_folder(folder: str) -> Batches:
         nonlocal budget
-        selector = arrow_fs.FileSelector(posixpath.join(base, folder), allow_not_found=True)
-        entries = system.get_file_info(selector)
-        budget -= FOLDER_COST_ENTRIES + len(entries)
-        for start in range(0, len(entries), ENTRIES_PER_TASK):
-            rows = []
-            for entry in entries[start : start + ENTRIES_PER_TASK]:
-                path = posixpath.join(folder, entry.base_name)
-                if entry.is_file:
-                    rows.append((path, entry.size, entry.mtime_ns // 1000, False))
-                elif entry.type == arrow_fs.FileType.Directory and path.count("/") < max_depth:
+        budget -= FOLDER_COST_ENTRIES
+        entries = _entries(system, posixpath.join(base, folder))
+        while page := list(islice(entries, ENTRIES_PER_TASK)):
+            budget -= len(page)
+            files = []
+            for entry in page:
+                path = posixpath.join(folder, entry.path)
+                if not entry.is_folder:
+                    files.append(entry._replace(path=path))
+                elif path.count("/") < max_depth:
                     found_folders.append(path)
-            yield _entry_batch(rows)
+            yield _entry_batch(files)
 
     for batch in batches:
         for folder in batch.column(0).to_pylist():
             yield from list_folder(folder)
     while found_folders and budget > 0:
         yield from list_folder(found_folders.pop())
-    yield _entry_batch([(folder, None, None, True) for folder in found_folders])
+    yield _entry_batch([_Entry(folder, None, None, True) for folder in found_folders])
 
 
-def _entry_batch(rows: list[tuple]) -> pa.RecordBatch:
+def _entry_batch(rows: list[_Entry]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ARROW_ENTRIES)))
 
 

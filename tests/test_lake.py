@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.fs as arrow_fs
 import pytest
 from pyspark import TaskContext
 
@@ -27,6 +28,18 @@ def test_large_tree_is_listed_in_passes_and_read_in_slices(spark, tmp_path, monk
     assert_rows(contents.select("file_path", "content"), files.items())
 
 
+def test_remote_store_is_listed_read_and_written_alike(spark, tmp_path, monkeypatch):
+    def open_as_remote(root):
+        return arrow_fs.SubTreeFileSystem("/", arrow_fs.LocalFileSystem()), root[len("file:/") :]
+
+    monkeypatch.setattr(file_tree, "_open_root", open_as_remote)
+    root = write_tree(tmp_path, {"a/b/old": b"", "top": b"1"})
+    file_tree.write_files(spark.sql("SELECT 'a/new' AS file_path, '2' AS content"), root)
+    contents = file_tree.read_files(file_tree.list_files(spark, root), root)
+    expected = [("a/b/old", b""), ("top", b"1"), ("a/new", b"2")]
+    assert_rows(contents.select("file_path", "content"), expected)
+
+
 def test_task_that_dies_while_writing_is_repeated_harmlessly(spark, tmp_path):
     def die_at_first_attempt(batches):
         for batch in batches:
