@@ -104,11 +104,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_table(rows: DataFrame) -> DataFrame:
+def checkpoint_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: readers prune columns and joins see real sizes."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
