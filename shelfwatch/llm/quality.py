@@ -55,7 +55,15 @@ def _ends_sentence(lines: Lines) -> np.ndarray:
     return matches(ends, _SENTENCE_END)
 
 
+def _prose_words(lines: Lines) -> np.ndarray:
+    """The words of a line that has no sign of junk. Enough of them outweigh any neighbours."""
+    odd_chars = lines.digits + lines.capitals + lines.punctuation
+    is_plain = (10 * lines.symbols < lines.words) & (4 * odd_chars < lines.word_chars)
+    return is_plain * (lines.words - lines.repeat_words)
+
+
 _MEASURES = (
+    _Measure(_prose_words, (NOTICE_WORDS, 60), (0, -3, -6)),
     _Measure(lambda lines: lines.words, (3, 8, 20, 50), (0.5, 0, -0.5, -1, -1.5)),
     _Measure(lambda lines: lines.word_chars / lines.words, (2, 15), (2, 0, 2)),
     _Measure(lambda lines: lines.symbols / lines.words, (0, 0.1, 0.25), (0, 0, 1, 5)),
@@ -106,7 +114,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_docs: int = 2000) ->
     is_boilerplate = in_bad_document | lines.is_duplicate | _is_notice(lines)
     line_labels = np.where(is_boilerplate, BOILERPLATE, CONTENT)
     examples = crf.Examples(np.arange(len(line_labels)), line_labels, lines.offsets)
-    mixed = examples.spliced(run_lengths=(2, 4, 8), runs_per_sequence=4)
+    mixed = examples.spliced(run_lengths=(1, 2, 4), runs_per_sequence=8)
     return LineModel(*crf.fit(_features(lines), mixed, LineModel.prior(), penalty=20.0))
 
 

@@ -40,6 +40,13 @@ def test_a_doubtful_line_goes_with_its_neighbours(spark):
     assert row.kept and 0.85 < row.content_share < 0.95
 
 
+def test_a_paragraph_between_repeated_lines_stays_content(spark, dataset):
+    docs, known = (queries.read_table(spark, dataset, name) for name in ("documents", "labels"))
+    framed = documents(spark, [f"{prose(6, 1)}\n{prose(90, 2)}\n{prose(6, 1)}"])
+    (row,) = quality.judge_quality(framed, quality.fit_line_model(docs, known)).collect()
+    assert row.line_is_content[1] and row.kept
+
+
 def test_content_share_and_base_rules_decide(spark):
     links = "\n".join(prose(12, n).replace(" ", " | ") for n in range(9))
     texts = [prose(50, 1), prose(49, 1), f"{prose(30, 1)} " * 2, f"{prose(60, 1000)}\n{links}"]
