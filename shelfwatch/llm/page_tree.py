@@ -40,6 +40,7 @@ _FURNITURE_WORDS = frozenset(
     " navigation newsletter notice pagination popup promo related replies search share sidebar"
     " social sponsor sponsored subscribe".split()
 )
+_STORY_WORDS = frozenset("article content entry post story".split())
 _MAIN_MARKS = {"main": MAIN, "article": ARTICLE, "articlebody": ARTICLE}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -63,6 +64,7 @@ class Element:
     node: int
     parent: int
     role: int
+    holds_title: bool = False
     holds_main: bool = False
     children: Counter[str] = field(default_factory=Counter)
 
@@ -168,7 +170,8 @@ class PageTree:
         role = max(_MAIN_MARKS.get(mark, UNMARKED) for mark in marks)
         if role and "comment" not in words:
             return role
-        is_header = (tag == "header" or "header" in words) and not self._depth_of("article")
+        of_story = self._depth_of("article", "main") or not _STORY_WORDS.isdisjoint(words)
+        is_header = "header" in (tag, *words) and not of_story
         if is_header or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
             return FURNITURE
         return UNMARKED
@@ -196,11 +199,13 @@ class PageTree:
             chars[number] += len(text)
         for number in range(len(self.elements) - 1, 0, -1):
             element = self.elements[number]
+            parent = self.elements[element.parent]
             chars[element.parent] += chars[number]
-            if element.holds_main or element.role == MAIN or element.tag == "h1":
-                self.elements[element.parent].holds_main = True
+            is_main = element.role == MAIN or (element.role == ARTICLE and element.holds_title)
+            parent.holds_main |= is_main or element.holds_main
+            parent.holds_title |= element.tag == "h1" or element.holds_title
         for element, own_chars in zip(self.elements[1:], chars[1:]):
-            is_wrapper = element.holds_main and 2 * own_chars > chars[0]
+            is_wrapper = element.holds_main or (element.holds_title and 2 * own_chars > chars[0])
             own = max(element.role, UNMARKED) if is_wrapper else element.role
             above = self.elements[element.parent].role
             element.role = FURNITURE if FURNITURE in (own, above) else max(own, above)

@@ -189,7 +189,8 @@ def kept_texts(branches: Sequence[Branch], min_importance: float = MIN_IMPORTANC
             continue
         branch.held_chars += branch.chars
         branch.held_mass += branch.chars * branch.text_importance
-        if branch.is_title:
+        # A heading that all pages share names the site.
+        if branch.is_title and branch.text_importance > min_importance:
             branch.title_mass = branch.held_mass
         if branch.parent >= 0:
             parent = branches[branch.parent]

@@ -32,6 +32,12 @@ SINGLE_PAGES = {
     "<div><h1>Title</h1><p>The story of this page.</div><div><article>Teaser</article></div>": (
         "Title The story of this page."
     ),
+    "<div class=has-sidebar><article><h1>T</h1>short</article></div><footer>A longer footer": (
+        "T short"
+    ),
+    "<div class=siteHeader>Site</div><div class=post-header><h2>Title</h2></div><p>Text": (
+        "Title Text"
+    ),
     "<article><table><tr><td>a<td>b<tr><td>c</table></article>": "a b c",
     "<div>" * 3000 + "deep": "deep",
 }
@@ -56,7 +62,7 @@ def test_template_goes_by_entropy_alone(spark, as_on_a_cluster):
     notice, promotion = prose(200, 1000), prose(30, 1001)
 
     def page(number):
-        side = f"<div><p>{notice}</p><div>Visit {number}</div></div>"
+        side = f"<div><h1>Shop</h1><p>{notice}</p><div>Visit {number}</div></div>"
         return f"{side}<div><p>{prose(20, number)}<div>{promotion}</div><p>{number}</div>{side}"
 
     rows = [(f"https://Shop.example/{number}", page(number)) for number in range(6)]
