@@ -7,6 +7,27 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _END_MARK = "end of document 6c1f0b7e"
 _QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
 
+_NUMBER_MARK = "number 6c1f0b7e "
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_INTEGER = r"-?[0-9]{1,19}+(?![0-9.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![ \t\r\n]*+:)"
+# Each match starts where the last one ended, so it always knows what lies within a string.
+_NEXT_FRAGILE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_SHORT_INTEGER})*+)({_NUMBER})'
+
+
+def shield_numbers(text: Column) -> Column:
+    """JSON in which every number but a short integer has become a marked string.
+
+    Spark's parser would round such a number to a double, or refuse a whole text for a long one.
+    """
+    return F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def restore_numbers(text: Column) -> Column:
+    """A part of a text of :func:`shield_numbers`, with its numbers as they were written."""
+    restored = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]+)"', "$1")
+    return F.when(text.contains(_NUMBER_MARK), restored).otherwise(text)
+
 
 def _parse_whole(text: Column, ddl: str) -> Column:
     """``text`` as ``ddl`` if all of it is one JSON value of that type, else null.
@@ -60,12 +81,13 @@ def json_type(value: Column) -> Column:
 def typed_value(value: Column, ddl: str) -> Column:
     """A variant as STRING, BOOLEAN, INT or BIGINT; null if it has another type or doesn't fit.
 
-    Nothing is converted, except that an integer may be quoted.
+    Nothing is converted, except that an integer may be quoted. A shielded number is no string.
     """
-    found = F.schema_of_variant(value)
-    if ddl in ("STRING", "BOOLEAN"):
+    found, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "STRING")
+    if ddl == "BOOLEAN":
         fits = found == ddl
+    elif ddl == "STRING":
+        fits = (found == ddl) & ~text.startswith(_NUMBER_MARK)
     else:
-        quoted = F.try_variant_get(value, "$", "STRING").rlike(r"\A[+-]?[0-9]+\z")
-        fits = (found == "BIGINT") | ((found == "STRING") & quoted)
+        fits = (found == "BIGINT") | ((found == "STRING") & text.rlike(r"\A[+-]?[0-9]+\z"))
     return F.when(fits, F.try_variant_get(value, "$", ddl))

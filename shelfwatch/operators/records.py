@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import parse_utc, utc_literal
-from shelfwatch.functions.json_values import array_elements, is_json, typed_value
+from shelfwatch.functions.json_values import (
+    array_elements,
+    is_json,
+    restore_numbers,
+    shield_numbers,
+    typed_value,
+)
 from shelfwatch.schemas import RECORD_FIELDS
 
 MAX_CHANNEL_LENGTH = 100
@@ -37,9 +43,9 @@ def parse_lake_files(files: DataFrame) -> DataFrame:
     """
     others = [name for name in files.columns if name != "content"]
     text = F.col("_text")
-    parsed = files.select(
-        *others, F.try_validate_utf8(F.col("content").cast("string")).alias("_text")
-    ).withColumn("_elements", array_elements(text))
+    content = shield_numbers(F.try_validate_utf8(F.col("content").cast("string")))
+    parsed = files.select(*others, content.alias("_text"))
+    parsed = parsed.withColumn("_elements", array_elements(text))
     problem = F.when(
         F.col("_elements").isNull(),
         F.when(text.rlike(r"\A[ \t\r\n]*\z"), "empty")
@@ -53,7 +59,7 @@ def parse_lake_files(files: DataFrame) -> DataFrame:
     values = {
         "record_index": F.col("record_index"),
         **{name: _field(F.col("_members")[name], *kind) for name, kind in FIELD_TYPES.items()},
-        "raw_data": F.col("_element"),
+        "raw_data": restore_numbers(F.col("_element")),
     }
     is_object = F.col("_element").startswith("{")
     record = [F.when(is_object, value).alias(name) for name, value in values.items()]
@@ -70,9 +76,10 @@ def lake_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("record_index").isNotNull()).drop("problem")
 
 
-def unreadable_files(parsed: DataFrame) -> DataFrame:
+def unreadable_files(parsed: DataFrame, *carried: str) -> DataFrame:
     """The files among the rows of :func:`parse_lake_files` that aren't one valid JSON array."""
-    return parsed.where(F.col("problem").isNotNull()).select("file_path", "problem", "size_bytes")
+    unreadable = parsed.where(F.col("problem").isNotNull())
+    return unreadable.select("file_path", "problem", "size_bytes", *carried)
 
 
 def coerce_records(records: DataFrame, loaded_at: Column | datetime) -> DataFrame:
