@@ -1,114 +1,162 @@
 """Discovering topics in message texts without a keyword list, and following them by week.
 
 Ads are a few words of subject amid greetings and sales talk, which drowns the usual topic models.
-So the subject words are singled out first, and a topic is a group of them that occur together.
+So the subject words are singled out first, and a topic is a group of them that occur together and
+can carry a message on their own. Words and topics stay in tables, however many there are.
 """
 
 import math
-from collections.abc import Sequence
+from functools import partial, reduce
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import week_start
 from shelfwatch.functions.numbers import total
 from shelfwatch.functions.text import plain_words
+from shelfwatch.operators.graphs import connected_components
 from shelfwatch.operators.joins import join_summary
+from shelfwatch.operators.ordering import number_rows, top_per_group
 from shelfwatch.operators.staging import dated
-from shelfwatch.session import checkpoint_table
+from shelfwatch.session import checkpoint_table, keep_outcome
 
-# The size of the model, and so of all that leaves the cluster.
-VOCABULARY_SIZE = 1_000
-# A word must be in this share of the messages, and in this many, to name a topic.
 MIN_SHARE = 0.005
 MIN_MESSAGES = 5
 # By how many standard deviations a subject word's use differs between channels more than by chance.
 MIN_UNEVENNESS = 5.0
-# Words whose presence in a message correlates this much are of one topic.
+# Words whose presence in a message correlates this much are of one group.
 MIN_CORRELATION = 0.4
+# What all channels post alike is a subject from so many words on. Less is a notice of the shop.
+MIN_SHARED_TERMS = 4
+# A group must be the only one in some share of its messages, as a size or a brand hardly ever is.
+# Those go first, so that the goods which they accompany then stand alone.
+MIN_ALONE_SHARES = (0.02, 0.3)
 
 LABEL_TERMS = 5
 NO_TOPIC = "(no topic)"
 
 
-def subject_terms(messages: DataFrame) -> list[str]:
-    """The frequent ``terms`` that say what a message is about, commonest first.
+def topic_trends(staged: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+    """Each discovered topic's ``posts``, ``channels`` and ``share`` of all posts, per week.
 
-    Sales talk is the same everywhere and never stands alone. So a subject is a word that some
-    channels use far more than others (a chi-square test), or that mostly occurs without any such.
+    A word can name a topic if it is in ``min_share`` of the texts and in ``MIN_MESSAGES`` of them;
+    lower the share to find rarer topics. Every dated text counts once, for the topic whose words
+    weigh most in it, rare words more than common ones. Topic 0 has the texts without any.
+    ``top_terms`` names a topic by its commonest words.
     """
-    sizes = messages.groupBy("channel_name").agg(F.count("*").alias("channel_messages"))
-    channels, count = sizes.agg(F.count("*"), total("channel_messages")).first()
-    uses = messages.select("channel_name", F.explode("terms").alias("term"))
-    squares = F.sum(F.pow("count", 2) / F.col("channel_messages"))
-    frequent = (
-        join_summary(uses.groupBy("channel_name", "term").count(), sizes, ["channel_name"])
-        .groupBy("term")
-        .agg(F.sum("count").alias("uses"), squares.alias("squares"))
-        .where(F.col("uses") >= max(MIN_MESSAGES, MIN_SHARE * count))
-        .orderBy(F.desc("uses"), "term")
-        .take(VOCABULARY_SIZE)
-    )
-    by_chance = channels + MIN_UNEVENNESS * math.sqrt(2 * channels)
-    uneven = {row.term for row in frequent if row.squares * count / row.uses - row.uses > by_chance}
-    alone = dict(
-        messages.where(~F.exists("terms", lambda term: term.isin(uneven)))
-        .select(F.explode("terms").alias("term"))
-        .where(F.col("term").isin([row.term for row in frequent]))
-        .groupBy("term")
-        .count()
-        .collect()
-    )
-    return [term for term, uses, _ in frequent if term in uneven or 2 * alone.get(term, 0) > uses]
+    return keep_outcome(staged.sparkSession, "topics", partial(_topic_trends, staged, min_share))
 
 
-def group_terms(messages: DataFrame, terms: Sequence[str]) -> list[list[str]]:
-    """Split ``terms`` into topics, joining those that tend to be in the same messages."""
-    if len(terms) < 2:
-        return [[term] for term in terms]
-    encoder = CountVectorizerModel.from_vocabulary(list(terms), "terms", "presence")
-    matrix = Correlation.corr(encoder.transform(messages), "presence").first()[0].toArray()
-    groups = np.arange(len(terms))
-    for pair in np.argwhere(np.triu(matrix >= MIN_CORRELATION, 1)):
-        groups[groups == groups[pair].max()] = groups[pair].min()
-    return [[terms[index] for index in np.flatnonzero(groups == g)] for g in np.unique(groups)]
-
-
-def topic_trends(staged: DataFrame) -> DataFrame:
-    """Each discovered topic's ``posts``, ``channels`` and ``share`` of all posts, per week.
-
-    Every dated text counts once, for the topic of its rarest subject word; topic 0 has those
-    without any. ``top_terms`` names a topic by its commonest words.
-    """
+def _topic_trends(staged: DataFrame, min_share: float) -> DataFrame:
     text = F.col("message_text")
     messages = checkpoint_table(
         dated(staged.where(text != "")).select(
+            F.monotonically_increasing_id().alias("post"),
             "channel_name",
             week_start(F.col("message_date")).alias("week_start"),
             plain_words(text).alias("terms"),
         )
     )
-    terms = subject_terms(messages)
-    topics = group_terms(messages, terms)
-    number_of = {term: number for number, topic in enumerate(topics, 1) for term in topic}
-    labels = [NO_TOPIC, *(" ".join(topic[:LABEL_TERMS]) for topic in topics)]
-
-    vocabulary = F.lit(terms).cast("array<string>")
-    subjects = F.filter("terms", lambda term: term.isin(terms))
-    rarest = F.array_max(F.transform(subjects, lambda term: F.array_position(vocabulary, term)))
-    topic = F.lit([0, *map(number_of.get, terms)])[F.coalesce(rarest, F.lit(0))]
+    uses = messages.select("post", "channel_name", F.explode("terms").alias("term"))
+    sizes = messages.groupBy("channel_name").agg(F.count("*").alias("channel_messages"))
+    channels, count = sizes.agg(F.count("*"), total("channel_messages")).first()
+
+    frequent = _frequent_terms(uses, sizes, channels, count, min_share)
+    terms = _keep_topics(uses, _group_terms(uses, _subject_terms(uses, frequent), count))
+    weight = F.round(F.sum(F.log(count / F.col("uses"))), 9).alias("weight")
+    weights = uses.join(terms, "term").groupBy("post", "group").agg(weight)
+    best = weights.groupBy("post").agg(F.max(F.struct("weight", "group"))["group"].alias("group"))
     return (
-        messages.groupBy(topic.alias("topic"), "week_start")
+        messages.join(best, "post", "left")
+        .groupBy("group", "week_start")
         .agg(F.count("*").alias("posts"), F.count_distinct("channel_name").alias("channels"))
+        .join(_labels(terms), "group", "left")
         .select(
-            "topic",
-            F.lit(labels)[F.col("topic")].alias("top_terms"),
+            F.coalesce("topic", F.lit(0)).cast("int").alias("topic"),
+            F.coalesce("top_terms", F.lit(NO_TOPIC)).alias("top_terms"),
             "week_start",
             "posts",
             "channels",
             (F.col("posts") / F.sum("posts").over(Window.partitionBy("week_start"))).alias("share"),
         )
     )
+
+
+def _frequent_terms(
+    uses: DataFrame, sizes: DataFrame, channels: int, count: int, min_share: float
+) -> DataFrame:
+    """Each frequent ``term``, its ``uses``, and whether a chi-square test finds it ``uneven``."""
+    squares = F.sum(F.pow("count", 2) / F.col("channel_messages"))
+    chi_square = squares * count / F.sum("count") - F.sum("count")
+    by_chance = channels + MIN_UNEVENNESS * math.sqrt(2 * channels)
+    return checkpoint_table(
+        join_summary(uses.groupBy("channel_name", "term").count(), sizes, ["channel_name"])
+        .groupBy("term")
+        .agg(F.sum("count").alias("uses"), (chi_square > by_chance).alias("uneven"))
+        .where(F.col("uses") >= max(MIN_MESSAGES, min_share * count))
+    )
+
+
+def _subject_terms(uses: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The frequent terms that may say what a message is about.
+
+    Sales talk is the same everywhere and never stands alone. So a subject is a word that some
+    channels use far more than others, or that mostly occurs without any such.
+    """
+    in_offer = F.max("uneven").over(Window.partitionBy("post"))
+    return checkpoint_table(
+        uses.join(frequent, "term")
+        .withColumn("in_offer", in_offer)
+        .groupBy(frequent.columns)
+        .agg(F.count_if("in_offer").alias("offers"))
+        .where(F.col("uneven") | (2 * F.col("offers") < F.col("uses")))
+        .drop("offers")
+    )
+
+
+def _group_terms(uses: DataFrame, subjects: DataFrame, count: int) -> DataFrame:
+    """Add each term's ``group``: the least term that correlations link it to."""
+    held = uses.join(subjects, "term").groupBy("post")
+    pairs = (
+        held.agg(F.sort_array(F.collect_list(F.struct("term", "uses"))).alias("held"))
+        .select("held", F.posexplode("held").alias("place", "a"))
+        .select("a", F.explode(F.slice("held", 1, F.col("place"))).alias("b"))
+        .groupBy("a", "b")
+        .count()
+    )
+    both, a, b = (F.col(name) / max(count, 1) for name in ("count", "a.uses", "b.uses"))
+    correlated = both - a * b >= MIN_CORRELATION * F.sqrt(a * (1 - a) * b * (1 - b))
+    links = pairs.where(correlated).select("a.term", "b.term").toDF("a", "b")
+    grouped = subjects.join(connected_components(links).toDF("term", "group"), "term", "left")
+    return checkpoint_table(grouped.withColumn("group", F.coalesce("group", "term")))
+
+
+def _keep_topics(uses: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The terms of the groups that are neither short notices nor mere additions to other groups."""
+    is_subject = F.max("uneven") | (F.count("*") >= MIN_SHARED_TERMS)
+    groups = grouped.groupBy("group").agg(is_subject.alias("is_subject")).where("is_subject")
+    candidates = checkpoint_table(join_summary(grouped, groups, ["group"], "left_semi"))
+    return reduce(partial(_standing_alone, uses), MIN_ALONE_SHARES, candidates)
+
+
+def _standing_alone(uses: DataFrame, candidates: DataFrame, min_share: float) -> DataFrame:
+    independent = (
+        uses.join(candidates, "term")
+        .groupBy("post")
+        .agg(F.collect_set("group").alias("groups"))
+        .select(F.explode("groups").alias("group"), (F.size("groups") == 1).alias("is_alone"))
+        .groupBy("group")
+        .agg((F.count_if("is_alone") / F.count("*")).alias("alone_share"))
+        .where(F.col("alone_share") >= min_share)
+    )
+    return checkpoint_table(join_summary(candidates, independent, ["group"], "left_semi"))
+
+
+def _labels(terms: DataFrame) -> DataFrame:
+    """Each group's ``top_terms``, and its number as a ``topic``, by its commonest word."""
+    leading = top_per_group(terms, ["group"], [F.desc("uses"), F.asc("term")], LABEL_TERMS)
+    words = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    labelled = leading.groupBy("group").agg(
+        F.array_join(words, " ").alias("top_terms"), F.max("uses").alias("uses")
+    )
+    return number_rows(labelled, [F.desc("uses"), "group"], "topic")

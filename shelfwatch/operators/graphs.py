@@ -1,10 +1,13 @@
 """Graph algorithms as repeated joins. Every iteration is stored in the shared folder."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.numbers import total
 from shelfwatch.operators.joins import join_summary
-from shelfwatch.session import checkpoint, checkpoint_table
+from shelfwatch.session import checkpoint, checkpoint_table, keep_outcome
 
 
 def page_rank(
@@ -15,6 +18,11 @@ def page_rank(
     ``edges`` holds distinct pairs of ``source`` and ``target``, both among the nodes. A node
     without outgoing edges spreads its score over all nodes, so the scores add up to 1.
     """
+    compute = partial(_page_rank, nodes, edges, iterations, damping)
+    return keep_outcome(nodes.sparkSession, "ranks", compute)
+
+
+def _page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     edges = checkpoint_table(edges)
     incoming = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("in_degree"))
     outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("out_degree"))
@@ -22,19 +30,24 @@ def page_rank(
     degrees = checkpoint_table(degrees)
     size = max(degrees.count(), 1)
     shares = degrees.select(F.col("node").alias("source"), "out_degree")
-    links = checkpoint_table(edges.join(shares, "source"))
+    # Cached in the order of the join, so that no round shuffles or sorts the links again.
+    links = edges.join(shares, "source").repartition("source").sortWithinPartitions("source")
+    links.cache()
 
     # A score is a part that all nodes have alike, plus what the node received over its edges.
     common = 1 / size
     received = degrees.select(F.col("node").alias("source"), F.lit(0.0).alias("amount")).limit(0)
     for _ in range(iterations):
         score = common + F.coalesce("amount", F.lit(0.0))
+        passed_on = Observation()
         received = checkpoint(
             links.join(received, "source", "left")
             .groupBy(F.col("target").alias("source"))
             .agg((damping * F.sum(score / F.col("out_degree"))).alias("amount"))
+            .observe(passed_on, total("amount").alias("amount"))
         )
-        common = (1 - (received.agg(F.sum("amount")).first()[0] or 0)) / size
+        common = (1 - passed_on.get["amount"]) / size
+    links.unpersist()
     scored = degrees.join(received.withColumnRenamed("source", "node"), "node", "left")
     return scored.withColumn("score", common + F.coalesce("amount", F.lit(0.0))).drop("amount")
 

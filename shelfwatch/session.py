@@ -1,5 +1,7 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -20,6 +22,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Even a small write can be hundreds of day files, which one task would open one by one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # By default every day folder of a table is listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A run compiles hundreds of stages, and a stream the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column makes building a plan several times slower.
@@ -56,7 +62,7 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -64,6 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfwatch-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -112,6 +119,15 @@ def checkpoint_table(rows: DataFrame, compression: str | None = None) -> DataFra
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def keep_outcome(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove everything else that it stored on the way."""
+    folder = scratch_folder(spark, purpose)
+    with temporary_scratch(spark, f"{purpose}-steps"):
+        rows = compute()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which then don't affect any other work."""
     session = spark.newSession()
@@ -144,7 +160,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Waits for all of them, then returns their results or raises the first error.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         in_this_job = inheritable_thread_target(spark)
         running = [pool.submit(in_this_job(copy_context().run), step) for step in steps]
     return [step.result() for step in running]
