@@ -30,11 +30,13 @@ def detection_summary(results: DataFrame) -> DataFrame:
 
 
 def image_analysis(detections: DataFrame) -> DataFrame:
-    """The detection table's rows and medical rows per category, and its total."""
+    """The detection table's rows and medical rows per category, commonest first, and its total."""
     categories = detections.groupBy("category").agg(
         F.count("*").alias("images"), F.count_if("is_medical").alias("medical_images")
     )
-    return categories.withColumn("total_images", detections.agg(F.count("*")).scalar())
+    all_images = F.sum("images").over(Window.partitionBy())
+    counted = categories.coalesce(1).withColumn("total_images", all_images)
+    return counted.orderBy(F.desc("images"), "category")
 
 
 def confidence_threshold_sweep(

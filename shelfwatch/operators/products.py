@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import week_start
 from shelfwatch.functions.numbers import rounded_mean
-from shelfwatch.functions.text import fold_case
+from shelfwatch.functions.text import fold_case, sql_text
 from shelfwatch.operators.arguments import require_between
 from shelfwatch.operators.reports import of_channel
 from shelfwatch.operators.staging import dated
@@ -33,18 +33,15 @@ def product_mentions(
     if not products or len(set(products)) != len(products):
         raise ValueError("products must be a non-empty list without repeats")
     folded, words = fold_case(F.col(text), products)
-    tests = F.array(*(F.col("_folded").contains(word) for word in words))
+    tests = (f"if(contains(_folded, {sql_text(word)}), {n}, 0)" for n, word in enumerate(words, 1))
+    places = F.expr(f"array_remove(array({', '.join(tests)}), 0)")
     if having:
-        tests = F.when(F.col(having).isNotNull(), tests)
+        places = F.when(F.col(having).isNotNull(), places)
+    product = f"elt(list_place, {', '.join(map(sql_text, products))})"
     return (
         rows.withColumn("_folded", folded)
-        .select(*rows.columns, F.posexplode(tests).alias("_index", "_mentioned"))
-        .where("_mentioned")
-        .select(
-            *rows.columns,
-            F.lit(list(products))[F.col("_index")].alias("product"),
-            (F.col("_index") + 1).alias("list_place"),
-        )
+        .select(*rows.columns, F.explode(places).alias("list_place"))
+        .select(*rows.columns, F.expr(product).alias("product"), "list_place")
     )
 
 
@@ -56,6 +53,9 @@ def _rank_products(mentions: DataFrame, keys: Sequence[str], limit: int) -> Data
         rounded_mean(F.col("views")).alias("avg_views"),
         rounded_mean(F.col("forwards")).alias("avg_forwards"),
     )
+    if not keys:
+        # So few rows are ranked where they are added up, which spares a shuffle.
+        counted = counted.coalesce(1)
     ranking = Window.partitionBy(*keys).orderBy(F.desc("mentions"), "list_place")
     whole_group = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return counted.select(

@@ -1,7 +1,8 @@
 """Reports on volume, activity and media use.
 
 They read the message table uncleaned: names are compared exactly, means skip null views, and a
-null ``has_media`` counts as false. Each is a single scan.
+null ``has_media`` counts as false. Each is a single scan. Where the result has one row per day, a
+single task adds up the partial sums and orders them, which spares a second shuffle.
 """
 
 from datetime import date
@@ -94,6 +95,7 @@ def daily_trends(raw: DataFrame, today: date, days: int = 7) -> DataFrame:
     every_day = Window.partitionBy()
     return (
         _per_day(trailing_days(raw, today, days))
+        .coalesce(1)
         .withColumn("period_messages", F.sum("messages").over(every_day))
         .orderBy("post_day")
     )
@@ -130,7 +132,7 @@ def channel_activity(raw: DataFrame, channel: str, today: date, days: int = 7) -
     all_time = Window.partitionBy()
     has_day = F.col("post_day").isNotNull()
     average = rounded_ratio(F.sum("view_sum").over(all_time), F.sum("view_count").over(all_time))
-    report = groups.select(
+    report = groups.coalesce(1).select(
         "post_day",
         F.when(has_day, F.col("messages")).otherwise(0).alias("messages"),
         F.when(has_day, F.try_divide("view_sum", "view_count")).alias("avg_views"),
