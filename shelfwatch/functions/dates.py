@@ -1,6 +1,6 @@
 """Dates and times. Every time is a ``timestamp_ntz`` in UTC, whatever the session's zone."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,11 +16,25 @@ _WELL_FORMED = (
 )
 
 
+def _in_utc(moment: date | datetime) -> date | datetime:
+    if isinstance(moment, datetime) and moment.tzinfo:
+        return moment.astimezone(timezone.utc).replace(tzinfo=None)
+    return moment
+
+
 def utc_literal(moment: date | datetime) -> Column:
     """A Python date or time as a column. A time without a zone is taken to be UTC."""
-    if isinstance(moment, datetime) and moment.tzinfo:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(_in_utc(moment).isoformat()).cast("timestamp_ntz")
+
+
+def stamp_of(moment: datetime) -> int:
+    """A time as microseconds since 1970, a form that suits file names."""
+    return (_in_utc(moment) - EPOCH) // timedelta(microseconds=1)
+
+
+def from_stamp(stamp: Column) -> Column:
+    """The time that :func:`stamp_of` stands for."""
+    return F.timestamp_add("MICROSECOND", stamp, utc_literal(EPOCH))
 
 
 def _written_time(text: Column) -> Column:

@@ -12,10 +12,9 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.dates import UNKNOWN_DAY, calendar_day, utc_literal
+from shelfwatch.functions.dates import UNKNOWN_DAY, calendar_day, from_stamp, stamp_of, utc_literal
 from shelfwatch.operators.joins import join_summary, with_keys, without_keys
-from shelfwatch.operators.merges import LAKE_KEY, landable_records
-from shelfwatch.operators.ordering import first_per_key
+from shelfwatch.operators.merges import LAKE_KEY, landable_records, merge_keep_first
 from shelfwatch.operators.records import (
     lake_records,
     parse_lake_files,
@@ -35,6 +34,10 @@ FILE_ORDER = ("file_path", "record_index")
 
 _GROUP = ("lake_day", "channel_name")
 
+# A part is a number, or a hash of the content that in a snapshot follows the time of the run.
+_NUMBERED_ENDING = r"\.[0-9]+\.json\z"
+_HASHED_ENDING = r"\.(?:([0-9]{1,18})-)?[0-9a-f]{24}\.json\z"
+
 
 def is_day_file(path: Column) -> Column:
     """Whether a path below the root is that of a JSON file in exactly one folder."""
@@ -46,19 +49,39 @@ def _json_files(files: DataFrame) -> DataFrame:
 
 
 def list_lake(
-    spark: SparkSession, root: str, day: date | str | None = None, recursive: bool = False
+    spark: SparkSession,
+    root: str,
+    day: date | str | None = None,
+    recursive: bool = False,
+    inventory: DataFrame | None = None,
 ) -> DataFrame:
-    """The JSON files of all day folders, or of one; with ``recursive``, those at any depth."""
-    max_depth = math.inf if recursive else 1
-    if day is None:
-        files = file_tree.list_files(spark, root, max_depth)
+    """The JSON files of all day folders, or of one; with ``recursive``, those at any depth.
+
+    One task lists one folder. Where that is too slow, pass the store's own ``inventory`` of
+    ``file_path`` below the root, ``size_bytes`` and ``modified_at``, and nothing is listed.
+    """
+    folder = day if day in (None, UNKNOWN_DAY) else date.fromisoformat(str(day)).isoformat()
+    if inventory is None:
+        start = spark.range(1, numPartitions=1).select(F.lit(folder or "").alias("folder"))
+        files = file_tree.list_folders(start, root, math.inf if recursive else 1)
     else:
-        name = day if day == UNKNOWN_DAY else date.fromisoformat(str(day)).isoformat()
-        folder = spark.range(1, numPartitions=1).select(F.lit(name).alias("folder"))
-        files = file_tree.list_folders(folder, root, max_depth)
+        files = inventory.select("file_path", "size_bytes", "modified_at")
+        files = files.where(F.col("file_path").startswith(f"{folder}/" if folder else ""))
     return _json_files(files) if recursive else files.where(is_day_file(F.col("file_path")))
 
 
+def list_snapshots(spark: SparkSession, root: str, first_run: int, last_run: int) -> DataFrame:
+    """The files of the snapshots from ``first_run`` to ``last_run``, each with its ``run``.
+
+    A run is the stamp of its time. Only the folders of the runs' days are listed.
+    """
+    days = F.sequence(*(calendar_day(from_stamp(F.lit(run))) for run in (first_run, last_run)))
+    folders = spark.range(1, numPartitions=1).select(F.explode(days.cast("array<string>")))
+    run = F.regexp_extract("file_path", _HASHED_ENDING, 1).try_cast("bigint")
+    files = file_tree.list_folders(folders, root, max_depth=1).withColumn("run", run)
+    return files.where(F.col("run").between(first_run, last_run))
+
+
 def parse_lake(files: DataFrame, root: str) -> DataFrame:
     """Read and parse listed files. See :func:`shelfwatch.operators.records.parse_lake_files`.
 
@@ -73,9 +96,11 @@ def scan_lake(spark: SparkSession, root: str) -> DataFrame:
     return lake_records(parse_lake(list_lake(spark, root), root))
 
 
-def scan_lake_date(spark: SparkSession, root: str, day: date | str) -> DataFrame:
+def scan_lake_date(
+    spark: SparkSession, root: str, day: date | str, inventory: DataFrame | None = None
+) -> DataFrame:
     """The records in one day's folder, whatever their own dates. No other folder is touched."""
-    return lake_records(parse_lake(list_lake(spark, root, day), root))
+    return lake_records(parse_lake(list_lake(spark, root, day, inventory=inventory), root))
 
 
 def scan_lake_recursive(spark: SparkSession, root: str) -> DataFrame:
@@ -122,11 +147,17 @@ def write_lake(records: DataFrame, root: str, order: Sequence[str] = ("record_se
     so a stopped run loses nothing and can be repeated.
     """
     with temporary_scratch(records.sparkSession, "landing"):
-        new = checkpoint_table(first_per_key(landable_records(records), LAKE_KEY, order))
-        files = _files_of(new, root)
+        incoming = checkpoint_table(landable_records(records))
+        landed, files = incoming.limit(0), _files_of(incoming, root).drop("stem").distinct()
         if not files.isEmpty():
-            landed = with_lake_day(lake_records(parse_lake(files, root)))
-            new = checkpoint_table(without_keys(new, checkpoint_table(landed.select(*LAKE_KEY))))
+            keys = with_lake_day(lake_records(parse_lake(files, root))).select(*LAKE_KEY)
+            landed = landed.unionByName(checkpoint_table(keys), allowMissingColumns=True)
+        merged = merge_keep_first(
+            landed.withColumn("is_new", F.lit(False)),
+            incoming.withColumn("is_new", F.lit(True)),
+            order,
+        )
+        new = checkpoint_table(merged.where("is_new"))
         append_records(new, root)
         count = new.count()
     logger.info("landed %d new records in %s", count, root)
@@ -138,7 +169,7 @@ def write_snapshot(records: DataFrame, root: str, as_of: datetime) -> int:
     day = calendar_day(utc_literal(as_of)).cast("string")
     with temporary_scratch(records.sparkSession, "snapshot"):
         snapshot = checkpoint_table(records.withColumn("lake_day", day))
-        replace_records(snapshot, root)
+        replace_records(snapshot, root, run=stamp_of(as_of))
         count = snapshot.count()
     logger.info("filed a snapshot of %d records in %s", count, root)
     return count
@@ -149,42 +180,67 @@ def append_records(records: DataFrame, root: str) -> None:
 
     A file is named after its content, so writing the same records again adds nothing.
     """
-    part = F.substring(F.sha2("content", 256), 1, 24)
-    file_tree.write_files(_as_files(records).withColumn("file_path", _file_path(part)), root)
+    file_tree.write_files(_as_files(records).withColumn("file_path", _file_path()), root)
 
 
-def replace_records(records: DataFrame, root: str) -> None:
+def replace_records(records: DataFrame, root: str, run: int | None = None) -> None:
     """Make records the whole content of their ``lake_day`` and channel.
 
-    The new files come first. Earlier ones of other names are then overwritten by empty arrays, so
-    a stopped run may leave a record twice until it is repeated.
+    The new files come first, named after their content and the ``run``, so that incremental loads
+    see them as new. Earlier ones are then overwritten by empty arrays; a stopped run may leave a
+    record twice until it is repeated.
     """
     earlier = _files_of(records, root).where(F.col("size_bytes") > len("[]"))
-    part = F.nullif(F.col("part"), F.lit(0)).cast("string")
-    files = _as_files(records).select(_file_path(part).alias("file_path"), "content")
+    files = _as_files(records).select(_file_path(run).alias("file_path"), "content")
     written = checkpoint_table(file_tree.store_files(files, root))
-    file_tree.write_files(without_keys(earlier, written).withColumn("content", F.lit("[]")), root)
+    replaced = without_keys(_truly_owned(earlier, root), written)
+    file_tree.write_files(replaced.withColumn("content", F.lit("[]")), root)
+
+
+def _plain_stem() -> Column:
+    return F.concat_ws("/", "lake_day", "channel_name")
 
 
 def _file_stem() -> Column:
     """``<day>/<channel>``. A name that no file system should be trusted with becomes its hash."""
     name = F.col("channel_name")
-    hashed = F.concat(F.lit("channel~"), F.md5(name))
-    label = F.when(name.rlike(r"\A[A-Za-z0-9_@-]{1,100}\z"), name).otherwise(hashed)
-    return F.concat_ws("/", "lake_day", label)
+    hashed = F.concat("lake_day", F.lit("/channel~"), F.md5(name))
+    return F.when(name.rlike(r"\A[A-Za-z0-9_@-]{1,100}\z"), _plain_stem()).otherwise(hashed)
 
 
-def _file_path(part: Column) -> Column:
+def _file_path(run: int | None = None) -> Column:
+    part = F.concat_ws("-", F.lit(run).cast("string"), F.substring(F.sha2("content", 256), 1, 24))
     return F.concat_ws(".", _file_stem(), part, F.lit("json"))
 
 
 def _files_of(records: DataFrame, root: str) -> DataFrame:
-    """The files that the lake has now for the records' days and channels."""
+    """The files whose names fit the records' days and channels, each with the ``stem`` that fits.
+
+    Other writers use a channel's plain name, whatever its characters.
+    """
     cores = records.sparkSession.sparkContext.defaultParallelism
     days = records.select("lake_day").distinct().repartition(cores)
-    listed = file_tree.list_folders(days, root, max_depth=1)
-    files = _json_files(listed).withColumn("stem", F.substring_index("file_path", ".", 1))
-    return with_keys(files, records.select(_file_stem().alias("stem"))).drop("stem")
+    listed = _json_files(file_tree.list_folders(days, root, max_depth=1))
+    endings = (r"\.json\z", rf"{_NUMBERED_ENDING}|{_HASHED_ENDING}|\.json\z")
+    stems = F.array_distinct(F.array(*(F.regexp_replace("file_path", end, "") for end in endings)))
+    wanted = records.select(F.explode(F.array(_plain_stem(), _file_stem())).alias("stem"))
+    return with_keys(listed.withColumn("stem", F.explode(stems)), wanted)
+
+
+def _truly_owned(files: DataFrame, root: str) -> DataFrame:
+    """The paths of :func:`_files_of` that aren't another channel's.
+
+    ``shop.1.json`` is a part of 'shop', unless it holds a record of a channel 'shop.1'.
+    """
+    path = F.col("file_path")
+    numbered, clear = files.where(path.rlike(_NUMBERED_ENDING)), ~path.rlike(_NUMBERED_ENDING)
+    if numbered.isEmpty():
+        return files.select(path)
+    named_in_full = F.max(path.eqNullSafe(F.concat(_plain_stem(), F.lit(".json"))))
+    fits_in_full = path == F.concat("stem", F.lit(".json"))
+    judged = with_lake_day(parse_lake(numbered, root)).groupBy(path, "stem")
+    owned = judged.agg((named_in_full == fits_in_full).alias("is_owned")).where("is_owned")
+    return files.where(clear).select(path).union(checkpoint_table(owned.select(path)))
 
 
 def _as_files(records: DataFrame) -> DataFrame:

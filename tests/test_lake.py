@@ -134,4 +134,49 @@ def test_snapshot_replaces_only_its_day_and_channels(spark, tmp_path):
 def test_snapshot_day_is_that_in_utc(spark, tmp_path):
     records = arrivals(spark, arrival(1, 1))
     lake.write_snapshot(records, str(tmp_path), at("2026-04-01T01:00+03:00"))
-    assert list(read_tree(tmp_path)) == ["2026-03-31/shop.json"]
+    (path,) = read_tree(tmp_path)
+    assert path.startswith("2026-03-31/shop.")
+
+
+def test_files_under_plain_odd_names_are_merged_and_replaced(spark, tmp_path):
+    names = ["my.shop", "my shop", "ጤና"]
+    files = {f"2026-03-30/{name}.json": [record(1, channel_name=name)] for name in [*names, "my"]}
+    root = write_tree(tmp_path, files | {"2026-03-30/ጤና.2.json": [record(2, channel_name="ጤና")]})
+    again = [arrival(0, 2, channel_name="ጤና"), *(arrival(1, 1, channel_name=n) for n in names)]
+    assert lake.write_lake(arrivals(spark, *again), root) == 0
+    fresh = arrivals(spark, *(arrival(1, 3, channel_name=name) for name in names))
+    lake.write_snapshot(fresh, root, at("2026-03-30"))
+    expected = [(1, "my"), *((3, name) for name in names)]
+    assert_rows(landed(spark, root, "channel_name").drop("lake_day"), expected)
+
+
+@pytest.mark.parametrize("channel, left", [("shop", [1]), ("shop.1", [2]), ("shop.2", [1, 2])])
+def test_numbered_file_belongs_to_the_channel_of_its_records(spark, tmp_path, channel, left):
+    files = {"shop.1.json": [record(1, channel_name="shop.1")], "shop.2.json": [record(2)]}
+    write_tree(tmp_path / "2026-04-01", files)
+    lake.write_snapshot(arrivals(spark, arrival(1, 3, channel_name=channel)), str(tmp_path), NOW)
+    assert_rows(landed(spark, tmp_path).drop("lake_day"), zip([*left, 3]))
+
+
+def test_numbers_stay_as_written_and_are_no_texts(spark, tmp_path):
+    objects = [
+        '{"message_id":1,"price":12345678901234567.89,"more":[-0.10,1E+2],"message_text":"1.50"}',
+        '{"message_id":2,"message_text":1e400,"note":"a \\"2.5\\" \\\\","views":2.0}',
+        f'{{"message_id":3,"views":{"9" * 1200}}}',
+    ]
+    invalid = {"day/b.json": "[{1.5: 2}]", "day/c.json": "[01.5]"}
+    root = write_tree(tmp_path, {"day/a.json": f"[{', '.join(objects)}]", **invalid})
+    scanned = lake.scan_lake(spark, root).orderBy("message_id")
+    assert [(row.message_text, row.views, row.raw_data) for row in scanned.collect()] == list(
+        zip(["1.50", None, ""], [0, None, None], objects)
+    )
+    assert_rows(lake.corrupt_lake_files(spark, root).select("problem"), [("invalid_json",)] * 2)
+
+
+def test_day_is_taken_from_an_inventory_without_listing(spark, tmp_path, monkeypatch):
+    files = {"2026-03-30/a.json": [record(1)], "2026-03-31/a.json": [record(2)]}
+    root = write_tree(tmp_path, files)
+    inventory = file_tree.list_files(spark, root)
+    monkeypatch.delattr(file_tree, "_walk")
+    scanned = lake.scan_lake_date(spark, root, "2026-03-30", inventory)
+    assert_rows(scanned.select("message_id"), [(1,)])
