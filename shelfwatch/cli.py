@@ -10,11 +10,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch import schemas
 from shelfwatch.functions.detections import DEFAULT_THRESHOLD, ImageRules
 from shelfwatch.models import detection
 from shelfwatch.models.onnx_model import onnx_detector
 from shelfwatch.operators.collection import LINK_MARKER
-from shelfwatch.plans import checks, collect, enrich, load, refresh, transform
+from shelfwatch.plans import checks, collect, enrich, load, refresh, reporting, transform
+from shelfwatch.plans.counters import refresh_post_counters
 from shelfwatch.plans.export import export_messages
 from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.queries.index import all_queries
@@ -40,7 +42,12 @@ OPTIONS = {
     "classes": {"type": Path, "help": "the network's class names, one per line"},
     "threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "least confidence"},
     "skip-scored": {"action": "store_true", "help": "leave out photos that are already loaded"},
-    "limit": {"type": int, "help": "posts per channel"},
+    "inventory": {"help": "table of the folder's files, which is then not listed"},
+    "limit": {"type": int, "help": "posts per channel, or rows of a report"},
+    "report": {"required": True, "choices": reporting.REPORTS, "help": "the report"},
+    "channel": {"help": "report on this channel only"},
+    "days": {"type": int, "help": "length of a report's period"},
+    "query": {"help": "what to search for"},
     "link-marker": {"default": LINK_MARKER, "help": "what precedes a channel's name in a link"},
     "as-of": {"type": datetime.fromisoformat, "help": "the run's time in UTC; by default now"},
     "day": {"help": "load only this day's folder"},
@@ -59,10 +66,32 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(path)
 
 
+def _inventory(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    return spark.read.schema(schemas.INVENTORY).parquet(args.inventory) if args.inventory else None
+
+
+def _scoring(spark: SparkSession, args: Arguments) -> enrich.PhotoScoring:
+    if args.detected:
+        detector = detection.recorded_detector(_read(spark, args.detected, "detector_outputs"))
+    elif args.network and args.classes:
+        classes = args.classes.read_text(encoding="utf-8").splitlines()
+        detector = onnx_detector(args.network.read_bytes(), classes, args.threshold)
+    else:
+        raise SystemExit("give either --detected, or --network and --classes")
+    return enrich.PhotoScoring(args.photos, detector, args.skip_scored, _inventory(spark, args))
+
+
 def _show(result: DataFrame) -> None:
     result.show(ROWS_SHOWN, truncate=60)
 
 
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
 def _collect(spark: SparkSession, args: Arguments) -> None:
     """Land the newest posts of the listed channels in the lake."""
     collect.collect_channels(
@@ -81,14 +110,21 @@ def _snapshot(spark: SparkSession, args: Arguments) -> None:
     collect.snapshot_channels(posts, args.lake, args.as_of, args.limit)
 
 
+def _cycle(spark: SparkSession, args: Arguments) -> None:
+    """Take a snapshot and load it, so that new posts and fresh counters reach the raw table."""
+    warehouse, posts = Warehouse(spark, args.warehouse), _read(spark, args.posts, "source_posts")
+    refresh_post_counters(warehouse, posts, args.lake, args.as_of, args.limit)
+
+
 def _adopt(spark: SparkSession, args: Arguments) -> None:
-    """Start raw_messages or image_detections from existing Parquet data, without copying it."""
+    """Start raw_messages or image_detections as a copy of existing Parquet data."""
     Warehouse(spark, args.warehouse).adopt(args.table, args.source)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Upsert the lake, or one day of it, into the raw table."""
-    report = load.load_messages(Warehouse(spark, args.warehouse), args.lake, args.as_of, args.day)
+    warehouse, inventory = Warehouse(spark, args.warehouse), _inventory(spark, args)
+    report = load.load_messages(warehouse, args.lake, args.as_of, args.day, inventory=inventory)
     _show(report.rows_per_channel)
 
 
@@ -106,17 +142,9 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _enrich(spark: SparkSession, args: Arguments) -> None:
     """Classify the stored photos with a network or with recorded outputs, and load the results."""
-    if args.detected:
-        detector = detection.recorded_detector(_read(spark, args.detected, "detector_outputs"))
-    elif args.network and args.classes:
-        classes = args.classes.read_text(encoding="utf-8").splitlines()
-        detector = onnx_detector(args.network.read_bytes(), classes, args.threshold)
-    else:
-        raise SystemExit("give either --detected, or --network and --classes")
     warehouse, rules = Warehouse(spark, args.warehouse), ImageRules(args.threshold)
-    enrich.enrich_photo_store(
-        warehouse, args.photos, detector, warehouse.exports, args.as_of, rules, args.skip_scored
-    )
+    scoring = _scoring(spark, args)
+    enrich.enrich_photo_store(warehouse, scoring, warehouse.exports, args.as_of, rules)
 
 
 def _build(spark: SparkSession, args: Arguments) -> None:
@@ -126,6 +154,26 @@ def _build(spark: SparkSession, args: Arguments) -> None:
     _show(transform.describe_models(database))
 
 
+def _update(spark: SparkSession, args: Arguments) -> None:
+    """Bring the marts up to date for the days that loads have changed."""
+    transform.refresh_marts(Warehouse(spark, args.warehouse), args.as_of)
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Make the stored tables readable by name in SQL. Later loads keep them current."""
+    Warehouse(spark, args.warehouse).publish(args.database)
+
+
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Answer a report from the warehouse; the exit status is 1 if the call is refused."""
+    parameters = {name: getattr(args, name) for name in reporting.PARAMETER_TYPES}
+    warehouse = Warehouse(spark, args.warehouse)
+    answer = reporting.answer_report(warehouse, args.report, args.as_of, **parameters)
+    if answer.rows is None:
+        raise SystemExit(answer.reason)
+    _deliver(answer.rows, args)
+
+
 def _check(spark: SparkSession, args: Arguments) -> None:
     """Run the data checks; the exit status is 1 if any fails."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -137,10 +185,13 @@ def _check(spark: SparkSession, args: Arguments) -> None:
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """The daily run: load, enrich, rebuild and check."""
-    detected = _read(spark, args.detected, "detector_outputs") if args.detected else None
+    if args.photos:
+        images = _scoring(spark, args)
+    else:
+        images = _read(spark, args.detected, "detector_outputs") if args.detected else None
     warehouse, rules = Warehouse(spark, args.warehouse), ImageRules(args.threshold)
     totals = refresh.refresh_warehouse(
-        warehouse, args.lake, detected, args.database, args.as_of, rules, args.day
+        warehouse, args.lake, images, args.database, args.as_of, rules, args.day
     )
     _show(totals)
 
@@ -153,11 +204,7 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run one of the named queries on a dataset."""
-    result = all_queries()[args.name](spark, args.dataset)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(all_queries()[args.name](spark, args.dataset), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -165,21 +212,29 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(name: str, run: Callable, options: str, **defaults: object) -> None:
+        """An option that ends in '?' may be left out here, though other commands need it."""
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in options.split():
-            command.add_argument(f"--{option}", **OPTIONS[option])
+            relaxed = {"required": False} if option.endswith("?") else {}
+            option = option.removesuffix("?")
+            command.add_argument(f"--{option}", **OPTIONS[option] | relaxed)
         command.set_defaults(run=run, as_of=datetime.now(timezone.utc), **defaults)
 
+    scoring = "detected network classes threshold skip-scored inventory"
     add("collect", _collect, "lists posts photos lake limit link-marker", limit=collect.COLLECTED)
     add("snapshot", _snapshot, "posts lake limit as-of", limit=collect.IN_SNAPSHOT)
+    add("cycle", _cycle, "posts lake warehouse limit as-of", limit=collect.IN_SNAPSHOT)
     add("adopt", _adopt, "warehouse table source")
-    add("load", _load, "lake warehouse day as-of")
+    add("load", _load, "lake warehouse day inventory as-of")
     add("load-serving", _load_serving, "lake warehouse as-of")
     add("ingest", _ingest, "lake warehouse every")
-    add("enrich", _enrich, "photos warehouse detected network classes threshold skip-scored as-of")
+    add("enrich", _enrich, f"photos warehouse {scoring} as-of")
     add("build", _build, "warehouse database as-of")
+    add("update", _update, "warehouse as-of")
+    add("publish", _publish, "warehouse database")
+    add("report", _report, "warehouse report channel days limit query as-of output")
     add("check", _check, "warehouse as-of")
-    add("refresh", _refresh, "lake warehouse day detected threshold database as-of")
+    add("refresh", _refresh, f"lake warehouse day photos? {scoring} database as-of")
     add("export", _export, "warehouse url table")
     add("query", _query, "name dataset output")
     commands.add_parser("list", help="List the named queries.")

@@ -1,5 +1,6 @@
 """Surrogate keys, and the keys that an image's path carries."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -24,6 +25,11 @@ def surrogate_key(*parts: Column) -> Column:
     return F.md5(F.concat_ws("-", *texts))
 
 
+def date_key(day: str) -> str:
+    """The surrogate key of one day, given as ``YYYY-MM-DD``."""
+    return hashlib.md5(day.encode()).hexdigest()
+
+
 def photo_path(channel: Column, post_id: Column, folder: str = PHOTO_FOLDER) -> Column:
     """Where a post's photo is stored: ``<folder>/<channel>/<id>.jpg``."""
     return F.concat(F.lit(f"{folder}/"), channel, F.lit("/"), post_id.cast("string"), F.lit(".jpg"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwatch import schemas
 from shelfwatch.functions.detections import DEFAULT_THRESHOLD, filter_confidence
 from shelfwatch.operators.merges import image_key
-from shelfwatch.sources.photos import Measure, Photos, decode_images, measure_pictures
+from shelfwatch.sources.photos import Measure, Photos, check_readable, measure_pictures
 
 logger = logging.getLogger(__name__)
 
@@ -71,15 +71,20 @@ def recorded_detector(outputs: DataFrame) -> Detector:
     """A detector that answers with what an outside one has reported for the same path.
 
     Backslashes are read as slashes, and of several such rows the least path counts. A photo without
-    a row has no detections, and neither has one that doesn't decode.
+    a row has no detections, and neither has one that doesn't decode. Only photos for which objects
+    were reported are decoded.
     """
     answers = outputs.groupBy(image_key().alias("image_key")).agg(
         F.min_by("detections", "image_path").alias("detections")
     )
 
+    def with_answers(files: DataFrame) -> DataFrame:
+        reported = answers.where(F.size("detections") > 0)
+        return files.join(reported, image_key() == F.col("image_key"))
+
     def detect(photos: Photos) -> DataFrame:
-        answered = decode_images(photos).join(answers, image_key() == F.col("image_key"), "left")
-        detections = F.when(F.col("readable"), F.col("detections"))
-        return answered.select("image_path", detections.alias("detections"))
+        answered = check_readable(photos.transform(with_answers)).where("readable")
+        found = answered.select("image_path", "detections")
+        return photos.files.select("image_path").join(found, "image_path", "left")
 
     return detect

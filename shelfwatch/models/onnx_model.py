@@ -18,11 +18,14 @@ MAX_SHIPPED_BYTES = 512 << 20
 
 
 class OnnxModel:
-    """A single-shot detection network. Needs ``onnxruntime`` on the executors.
+    """A detection network that takes 1 x 3 x height x width RGB values from 0 to 1.
 
-    Its input is 1 x 3 x side x side RGB values from 0 to 1. Its output is 1 x (4 + classes) x
-    boxes: each box's centre, width and height in input pixels, then a score per class.
-    ``network`` is the file's bytes, or its path on the executor.
+    Its output tells which of two kinds it is. One takes a picture at its own size and gives boxes
+    x 6: the corners, confidence and class of each finished box. A bare single-shot network takes a
+    square and gives 1 x (4 + classes) x boxes: each candidate's centre, width and height in input
+    pixels, then a score per class; its overlapping boxes are thinned out here.
+
+    ``network`` is the file's bytes, or its path on the executor, which needs ``onnxruntime``.
     """
 
     def __init__(
@@ -44,6 +47,19 @@ class OnnxModel:
         self.max_overlap = max_overlap
 
     def __call__(self, pixels: np.ndarray) -> list[Detection]:
+        if len(self.session.get_outputs()[0].shape) == 3:
+            return self._select_candidates(pixels)
+        return [
+            Detection(int(class_id), self.class_names[int(class_id)], confidence, box)
+            for *box, confidence, class_id in self._run(pixels).tolist()
+            if confidence >= self.min_confidence
+        ]
+
+    def _run(self, pixels: np.ndarray) -> np.ndarray:
+        planes = pixels.transpose(2, 0, 1)[None].astype(np.float32) / 255
+        return self.session.run(None, {self.session.get_inputs()[0].name: planes})[0]
+
+    def _select_candidates(self, pixels: np.ndarray) -> list[Detection]:
         height, width = pixels.shape[:2]
         scale = self.side / max(height, width)
         resized = _resize(pixels, max(1, round(height * scale)), max(1, round(width * scale)))
@@ -51,8 +67,7 @@ class OnnxModel:
         canvas = np.full((self.side, self.side, 3), _MARGIN_GREY, np.float32)
         canvas[top : top + resized.shape[0], left : left + resized.shape[1]] = resized
 
-        feed = {self.session.get_inputs()[0].name: canvas.transpose(2, 0, 1)[None] / 255}
-        candidates = self.session.run(None, feed)[0][0].T
+        candidates = self._run(canvas)[0].T
         candidates = candidates[candidates[:, 4:].max(axis=1) >= self.min_confidence]
         classes, scores = candidates[:, 4:].argmax(axis=1), candidates[:, 4:].max(axis=1)
         centres, halves = candidates[:, :2] - (left, top), candidates[:, 2:4] / 2

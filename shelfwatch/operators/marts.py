@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwatch import vocabulary
 from shelfwatch.functions.dates import calendar_day, utc_literal
 from shelfwatch.functions.keys import surrogate_key
-from shelfwatch.functions.numbers import rounded_mean, rounded_ratio, total
+from shelfwatch.functions.numbers import rounded_ratio, total
 from shelfwatch.functions.text import content_category
 from shelfwatch.operators.staging import dated
 
@@ -18,16 +18,35 @@ SECONDS_PER_DAY = 86_400
 _NAME_WIDTH = 9
 
 
+def _channel_sums(staged: DataFrame, *keys: Column) -> DataFrame:
+    return staged.groupBy("channel_name", "channel_type", *keys).agg(
+        F.min("message_date").alias("first_post_date"),
+        F.max("message_date").alias("last_post_date"),
+        F.count("*").alias("posts"),
+        F.sum("views").alias("views"),
+    )
+
+
+def channel_days(staged: DataFrame) -> DataFrame:
+    """Per channel and ``post_day``, what its dimension row is added up from."""
+    return _channel_sums(staged, calendar_day(F.col("message_date")).alias("post_day"))
+
+
 def dim_channels(staged: DataFrame, as_of: datetime) -> DataFrame:
     """One row per channel with its type, life span, volume and average views.
 
     ``days_active`` counts whole 24-hour periods from first to last post, plus one.
     """
-    channels = staged.groupBy("channel_name", "channel_type").agg(
-        F.min("message_date").alias("first_post_date"),
-        F.max("message_date").alias("last_post_date"),
-        F.count("*").alias("total_posts"),
-        rounded_mean(F.col("views")).alias("avg_views"),
+    return channels_of_days(_channel_sums(staged), as_of)
+
+
+def channels_of_days(sums: DataFrame, as_of: datetime) -> DataFrame:
+    """The channel dimension from :func:`channel_days`, which spares a scan of the messages."""
+    channels = sums.groupBy("channel_name", "channel_type").agg(
+        F.min("first_post_date").alias("first_post_date"),
+        F.max("last_post_date").alias("last_post_date"),
+        F.sum("posts").alias("total_posts"),
+        rounded_ratio(F.sum("views"), F.sum("posts")).alias("avg_views"),
     )
     span = F.col("last_post_date") - F.col("first_post_date")
     days = F.extract(F.lit("DAY"), span).cast("bigint") + 1

@@ -1,10 +1,14 @@
-"""Data checks. A check returns its offending rows, and passes if there are none."""
+"""Data checks, which pass if no row offends.
+
+A check on single rows is the condition that the offending ones meet, so that many share one scan.
+The others return the offending rows.
+"""
 
 import operator
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +18,7 @@ from shelfwatch import vocabulary
 from shelfwatch.functions.dates import utc_literal
 from shelfwatch.functions.text import sql_text
 from shelfwatch.operators.joins import without_keys
-from shelfwatch.operators.staging import dated
+from shelfwatch.session import checkpoint_table
 
 
 class Check(NamedTuple):
@@ -63,65 +67,55 @@ DIMENSIONS = {"channel_key": "dim_channels", "date_key": "dim_dates"}
 CHANNEL_TYPES = (*vocabulary.CHANNEL_TYPES, vocabulary.OTHER_CHANNEL_TYPE)
 
 
-def _breaks(rule: str, column: str, as_of: datetime | None = None) -> Column:
-    """Whether a row breaks one of the rules that look at a single row."""
-    value = F.col(column)
-    if rule == "not_null":
-        return value.isNull()
-    if rule in ("min_zero", "positive_views"):
-        return value < 0
-    if rule == "accepted_values":
-        return ~value.isin(*CHANNEL_TYPES)
-    if rule == "no_future":
-        return value > utc_literal(as_of)
-    raise ValueError(f"unknown rule {rule!r}")
+def check_not_null(column: str) -> Column:
+    """Rows in which the column is null."""
+    return F.col(column).isNull()
 
 
-def check_not_null(rows: DataFrame, column: str) -> DataFrame:
-    """The rows in which the column is null."""
-    return rows.where(_breaks("not_null", column))
+def check_range(column: str, min_value: float = 0) -> Column:
+    """Rows whose value is below the minimum. Null passes."""
+    return F.col(column) < min_value
 
 
-def check_unique(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that occur more than once, with their ``occurrences``."""
-    values = rows.where(F.col(column).isNotNull()).groupBy(column)
-    return values.agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1)
-
+def check_views(column: str = "views") -> Column:
+    """Messages with negative views. Zero passes."""
+    return check_range(column)
 
-def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """The child rows whose non-null ``column`` is no ``field`` value of the parent."""
-    referring = child.where(F.col(column).isNotNull())
-    return without_keys(referring, parent.select(F.col(field).alias(column)))
 
+def check_channel_types(column: str = "channel_type") -> Column:
+    """Channels whose type is none of the known ones. Null passes."""
+    return ~F.col(column).isin(*CHANNEL_TYPES)
 
-def check_range(rows: DataFrame, column: str, min_value: float = 0) -> DataFrame:
-    """The rows whose value is below the minimum. Null passes."""
-    return rows.where(F.col(column) < min_value)
 
+def check_no_future(as_of: datetime, column: str = "message_date") -> Column:
+    """Messages dated after the run time."""
+    return F.col(column) > utc_literal(as_of)
 
-def check_channel_types(channels: DataFrame) -> DataFrame:
-    """The channels whose type is none of the known ones. Null passes."""
-    return channels.where(_breaks("accepted_values", "channel_type"))
 
+def check_unique(rows: DataFrame, column: str) -> DataFrame:
+    """The non-null values that occur more than once, with their ``occurrences``."""
+    values = rows.where(F.col(column).isNotNull()).groupBy(column)
+    return values.agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1)
 
-def check_no_future(staged: DataFrame, as_of: datetime) -> DataFrame:
-    """The messages dated after the run time."""
-    return staged.where(_breaks("no_future", "message_date", as_of))
 
+def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """The child rows whose non-null ``column`` is no ``field`` value of the parent.
 
-def check_views(staged: DataFrame) -> DataFrame:
-    """The dated messages with negative views."""
-    return check_range(dated(staged), "views")
+    The distinct values are tested first. If all pass, as usual, no row is shuffled or read again.
+    """
+    values = child.select(column).dropna().distinct()
+    unknown = without_keys(values, parent.select(F.col(field).alias(column)))
+    return child.join(checkpoint_table(unknown), column, "left_semi").select(child.columns)
 
 
 def message_check_failures(staged: DataFrame, as_of: datetime) -> DataFrame:
     """One row per message and failed check. Undated messages' counters aren't checked."""
-    undated = _breaks("not_null", "message_date")
+    undated = check_not_null("message_date")
     failed = {
         "null_date": undated,
-        "future_date": _breaks("no_future", "message_date", as_of),
-        "negative_views": ~undated & _breaks("min_zero", "views"),
-        "negative_forwards": ~undated & _breaks("min_zero", "forwards"),
+        "future_date": check_no_future(as_of),
+        "negative_views": ~undated & check_views(),
+        "negative_forwards": ~undated & check_range("forwards"),
     }
     rows = _label_failures(staged, [(F.lit(name), broken) for name, broken in failed.items()])
     shown = ["message_id", "channel_name", "message_date", "views", "forwards"]
@@ -147,6 +141,13 @@ def failing_rows(
 
     All checks on single rows of a model share one scan of it.
     """
+    row_rules = {
+        "not_null": check_not_null,
+        "min_zero": check_range,
+        "positive_views": check_views,
+        "accepted_values": check_channel_types,
+        "no_future": partial(check_no_future, as_of),
+    }
     found = []
     row_tests = defaultdict(list)
     for check in checks:
@@ -160,7 +161,7 @@ def failing_rows(
         else:
             # The fact keeps only the day of a message, so times are checked on its staged rows.
             model = "stage_messages" if check.rule == "no_future" else check.model
-            row_tests[model].append((_label(check), _breaks(check.rule, column, as_of)))
+            row_tests[model].append((_label(check), row_rules[check.rule](column)))
     found += [_label_failures(models[model], tests) for model, tests in row_tests.items()]
     return reduce(DataFrame.unionByName, map(_as_json, found))
 

@@ -52,9 +52,9 @@ def stage_messages(raw: DataFrame, rules: Rules = vocabulary.CHANNEL_TYPES) -> D
     return valid_messages(raw).selectExpr(*_staged_columns(rules))
 
 
-def staging_view_sql(raw_query: str, rules: Rules = vocabulary.CHANNEL_TYPES) -> str:
-    """:func:`stage_messages` as SQL over a query for the raw messages."""
-    return f"SELECT {', '.join(_staged_columns(rules))} FROM ({raw_query}) WHERE {_IS_VALID}"
+def staging_view_sql(raw_table: str, rules: Rules = vocabulary.CHANNEL_TYPES) -> str:
+    """:func:`stage_messages` as SQL over the catalog table of the raw messages."""
+    return f"SELECT {', '.join(_staged_columns(rules))} FROM {raw_table} WHERE {_IS_VALID}"
 
 
 def dated(messages: DataFrame) -> DataFrame:

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import quality
 from shelfwatch.operators.quality import CHECKS, Check
-from shelfwatch.operators.staging import stage_messages
-from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -44,9 +42,8 @@ def run_checks(
     return CheckReport(results, sorted(Check(*check) for *check, _ in failures))
 
 
-def store_message_failures(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+def store_message_failures(staged: DataFrame, as_of: datetime, store: Table) -> DataFrame:
     """Store and return the messages that fail a row-level check, filed by check."""
-    failures = quality.message_check_failures(stage_messages(warehouse.read("raw_messages")), as_of)
-    store = warehouse.table("message_check_failures")
+    failures = quality.message_check_failures(staged, as_of)
     store.overwrite(failures.hint("rebalance", "check_name").sortWithinPartitions("check_name"))
     return store.read()

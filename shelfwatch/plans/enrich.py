@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwatch import schemas
 from shelfwatch.functions.detections import DEFAULT_RULES, ImageRules
 from shelfwatch.models.detection import Detector
-from shelfwatch.operators import image_reports, images, merges
+from shelfwatch.operators import images, merges
 from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.session import checkpoint_table, run_together, temporary_scratch
 from shelfwatch.sources import exports
@@ -85,9 +85,10 @@ def load_detections(
     rows = merges.detection_rows(results, as_of, last_id)
     count = rows.count()
     if count and mode == "append":
-        table.append(rows)
+        table.replace(rows, rows.select("detection_id"), found=rows)
     elif count:
         table.update(
+            rows,
             rows.select(merges.image_key().alias("image_key")),
             lambda stored: merges.replace_detections(stored, rows),
             computed_keys={"image_key": merges.image_key()},
@@ -109,35 +110,39 @@ def enrich_and_load(
     return load_detections(warehouse, ExportPaths(output).json, as_of)
 
 
+@dataclass(frozen=True)
+class PhotoScoring:
+    """A ``detector`` and the ``folder`` of photos to run it on.
+
+    With ``skip_scored`` it runs only on those that are new or have changed since they were loaded.
+    With an ``inventory`` of the folder, nothing is listed.
+    """
+
+    folder: str
+    detector: Detector
+    skip_scored: bool = False
+    inventory: DataFrame | None = None
+
+
 def enrich_photo_store(
     warehouse: Warehouse,
-    image_folder: str,
-    detector: Detector,
+    scoring: PhotoScoring,
     output: str,
     as_of: datetime,
     rules: ImageRules = DEFAULT_RULES,
-    skip_scored: bool = False,
 ) -> int:
-    """Run a detector once over the photos below a folder, export and load the results; count them.
+    """Run the detector once over the photos, export and load the results, and count them.
 
-    With ``skip_scored``, only over those that are new or have changed since they were loaded; the
-    exports then hold just these. Without photos nothing is written.
+    The exports hold just the photos that were scored. Without any, nothing is written.
     """
-    photos = Photos.in_folder(warehouse.spark, image_folder)
-    if skip_scored and warehouse.table("image_detections").exists():
-        scored = warehouse.read("image_detections")
-        waiting = no_rows(warehouse.spark, schemas.DETECTOR_OUTPUTS)
-        photos = photos.transform(lambda files: images.unscored_images(files, scored, waiting))
-    if photos.files.isEmpty():
-        logger.warning("found no images to score in %s", image_folder)
-        return 0
-    return enrich_and_load(warehouse, detector(photos), output, as_of, rules)
-
-
-def report_images(warehouse: Warehouse) -> DataFrame:
-    """Images per category in ``image_detections``; no rows and a notice if the table is missing."""
-    table = warehouse.table("image_detections")
-    if table.exists():
-        return image_reports.image_analysis(table.read())
-    logger.warning("there is no detection table yet; run the image job first")
-    return image_reports.image_analysis(no_rows(warehouse.spark, schemas.IMAGE_DETECTIONS))
+    spark = warehouse.spark
+    with temporary_scratch(spark, "photos"):
+        photos = Photos.in_folder(spark, scoring.folder, inventory=scoring.inventory)
+        if scoring.skip_scored and warehouse.table("image_detections").exists():
+            scored = warehouse.read("image_detections")
+            waiting = no_rows(spark, schemas.DETECTOR_OUTPUTS)
+            photos = photos.transform(lambda files: images.unscored_images(files, scored, waiting))
+        if photos.files.isEmpty():
+            logger.warning("found no images to score in %s", scoring.folder)
+            return 0
+        return enrich_and_load(warehouse, scoring.detector(photos), output, as_of, rules)

@@ -26,7 +26,7 @@ from shelfwatch.operators.records import (
 )
 from shelfwatch.operators.reports import channel_counts
 from shelfwatch.plans.warehouse import Warehouse
-from shelfwatch.session import checkpoint_table, run_together
+from shelfwatch.session import checkpoint, checkpoint_table, run_together, temporary_scratch
 from shelfwatch.sources.lake import FILE_ORDER, list_lake, parse_lake, with_lake_day
 from shelfwatch.sources.tables import Table
 
@@ -39,14 +39,14 @@ Merge = Callable[[DataFrame, DataFrame, Sequence[str], Sequence[str]], DataFrame
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load of the lake did. The DataFrames cost nothing unless they are used."""
+    """What a load of the lake did. ``changes`` is there only if it was asked for."""
 
     records_read: int
     records_rejected: int
     corrupt_files: int
     table_rows: int
     rows_per_channel: DataFrame
-    changes: DataFrame
+    changes: DataFrame | None
 
     @property
     def records_loaded(self) -> int:
@@ -60,15 +60,19 @@ def load_messages(
     day: date | str | None = None,
     order: Sequence[str] = FILE_ORDER,
     key: Sequence[str] = MESSAGE_KEY,
+    inventory: DataFrame | None = None,
+    with_changes: bool = False,
 ) -> LoadReport:
     """Upsert the lake's day folders, or only that of ``day``, into ``raw_messages``.
 
     A key's last record in ``order`` wins. New keys get ``as_of`` as ``scraped_at``; known ones
-    keep theirs. A missing or empty lake loads nothing.
+    keep theirs. A missing or empty lake loads nothing. With an ``inventory`` nothing is listed.
     """
     table = warehouse.table("raw_messages").create_if_absent(schemas.RAW_MESSAGES)
-    parsed = parse_lake(list_lake(warehouse.spark, lake, day), lake)
-    return _load(warehouse, table, parsed, as_of, merges.upsert_messages, order, key)
+    with temporary_scratch(warehouse.spark, "load"):
+        parsed = parse_lake(list_lake(warehouse.spark, lake, day, inventory=inventory), lake)
+        merge = merges.upsert_messages
+        return _load(warehouse, table, parsed, as_of, merge, order, key, with_changes=with_changes)
 
 
 def load_serving_table(
@@ -79,8 +83,10 @@ def load_serving_table(
     Every loaded row gets ``as_of`` as ``scraped_at``. Channel names may be of any length.
     """
     table = warehouse.table("serving_messages").create_if_absent(schemas.SERVING_MESSAGES)
-    parsed = parse_lake(list_lake(warehouse.spark, lake, recursive=True), lake)
-    return _load(warehouse, table, parsed, as_of, merges.replace_messages, FILE_ORDER, key, None)
+    with temporary_scratch(warehouse.spark, "load"):
+        parsed = parse_lake(list_lake(warehouse.spark, lake, recursive=True), lake)
+        merge = merges.replace_messages
+        return _load(warehouse, table, parsed, as_of, merge, FILE_ORDER, key, None)
 
 
 def _load(
@@ -92,6 +98,7 @@ def _load(
     order: Sequence[str],
     key: Sequence[str],
     max_channel_length: int | None = MAX_CHANNEL_LENGTH,
+    with_changes: bool = False,
 ) -> LoadReport:
     parsed = checkpoint_table(parsed)
     is_record = F.col("record_index").isNotNull()
@@ -102,11 +109,14 @@ def _load(
     ).first()
     accepted, refused = reject_invalid(lake_records(parsed), max_channel_length)
     incoming = coerce_records(with_lake_day(accepted), as_of)
-    changes = merges.upsert_changes(table.read(), incoming, order, key)
+    changes = None
+    if with_changes:
+        changes = checkpoint(merges.upsert_changes(table.read(), incoming, order, key))
 
     def store() -> None:
         if read > rejected:
-            table.update(incoming.select(*key), lambda rows: merge(rows, incoming, order, key))
+            keys = incoming.select(*key)
+            table.update(incoming, keys, lambda stored: merge(stored, incoming, order, key))
 
     set_aside = partial(record_problems, warehouse, table.name, parsed, refused)
     run_together(warehouse.spark, store, set_aside)
@@ -124,8 +134,8 @@ def record_problems(
     """Store what kept parsed files from table ``target``, in place of earlier findings in them."""
     loading = F.lit(target).alias("target")
     files = parsed.select(loading, "file_path")
-    unreadable = unreadable_files(parsed).select(loading, "*")
-    rejected = refused.select(loading, *FILE_ORDER, "reason", "raw_data")
+    unreadable = unreadable_files(parsed, "modified_at").select(loading, "*")
+    rejected = refused.select(loading, *FILE_ORDER, "reason", "raw_data", "modified_at")
     run_together(
         warehouse.spark,
         lambda: warehouse.table("unreadable_files").replace(unreadable, files),
@@ -133,31 +143,26 @@ def record_problems(
     )
 
 
-def quarantine_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Store refused arriving records whole in ``rejected_records``, and return the others."""
-    accepted, refused = reject_invalid(records)
+def quarantine_records(warehouse: Warehouse, records: DataFrame) -> None:
+    """Store the arriving records that the raw table refuses, whole, in ``rejected_records``."""
+    _, refused = reject_invalid(records)
     warehouse.table("rejected_records").replace(refused.distinct(), refused.select(*ARRIVAL_ORDER))
-    return accepted
-
-
-def admit_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Arriving records that pass the quarantine, as raw messages first loaded when they landed."""
-    return coerce_records(quarantine_records(warehouse, records), F.col("landed_at"))
-
-
-def upsert_admitted(
-    warehouse: Warehouse, incoming: DataFrame, key: Sequence[str] = MESSAGE_KEY
-) -> None:
-    """Upsert the outcome of :func:`admit_records` into ``raw_messages``."""
-    merge = partial(merges.upsert_messages, incoming=incoming, order=ARRIVAL_ORDER, key=key)
-    warehouse.table("raw_messages").update(incoming.select(*key), merge)
 
 
 def upsert_records(
     warehouse: Warehouse, records: DataFrame, key: Sequence[str] = MESSAGE_KEY
 ) -> DataFrame:
-    """Upsert arriving records into ``raw_messages``, and return what that did to each key."""
-    before = warehouse.table("raw_messages").create_if_absent(schemas.RAW_MESSAGES).read()
-    incoming = admit_records(warehouse, records)
-    upsert_admitted(warehouse, incoming, key)
+    """Upsert arriving records into ``raw_messages``, and return what that did to each key.
+
+    A new message counts as first loaded when it landed. Refused records go to the quarantine.
+    """
+    table = warehouse.table("raw_messages").create_if_absent(schemas.RAW_MESSAGES)
+    before = table.read()
+    incoming = coerce_records(reject_invalid(records)[0], F.col("landed_at"))
+    merge = partial(merges.upsert_messages, incoming=incoming, order=ARRIVAL_ORDER, key=key)
+    run_together(
+        warehouse.spark,
+        lambda: table.update(incoming, incoming.select(*key), merge),
+        lambda: quarantine_records(warehouse, records),
+    )
     return merges.upsert_changes(before, incoming, ARRIVAL_ORDER, key)

@@ -1,4 +1,8 @@
-"""The transformation jobs: build the star schema, or bring it up to date after a batch."""
+"""The transformation jobs: build the star schema, or bring it up to date after some loads.
+
+Each mart notes how many writes of the base tables it has taken in. So a refresh knows which days
+have changed, whatever loaded them, and one that was stopped picks up where it was.
+"""
 
 from datetime import datetime
 from functools import partial, reduce
@@ -6,126 +10,144 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.dates import calendar_day, utc_literal
+from shelfwatch.functions.dates import calendar_day
+from shelfwatch.functions.keys import date_key
+from shelfwatch.functions.numbers import total
 from shelfwatch.operators import marts
-from shelfwatch.operators.joins import with_keys, without_keys
-from shelfwatch.operators.merges import MESSAGE_KEY
-from shelfwatch.operators.ordering import last_per_key
-from shelfwatch.operators.staging import stage_messages, staging_view_sql
-from shelfwatch.plans.load import ARRIVAL_ORDER, admit_records, upsert_admitted
-from shelfwatch.plans.warehouse import MARTS, Warehouse
-from shelfwatch.session import checkpoint_table, run_together, temporary_scratch
-from shelfwatch.sources.catalog import Database, select_sql
-
-
-def build_message_marts(warehouse: Warehouse, as_of: datetime, by_channel: bool = False) -> None:
-    """Rebuild both dimensions and then the message fact from ``raw_messages``."""
-    staged = stage_messages(warehouse.ensure_tables().read("raw_messages"))
-    warehouse.table("dim_channels").overwrite(marts.dim_channels(staged, as_of))
-    _rebuild_dates(warehouse)
-    warehouse.table("fct_messages").overwrite(marts.fct_messages(staged, as_of, by_channel))
-
-
-def _rebuild_dates(warehouse: Warehouse) -> None:
-    warehouse.table("dim_dates").overwrite(marts.dates_of_channels(warehouse.read("dim_channels")))
+from shelfwatch.operators.joins import with_keys
+from shelfwatch.operators.staging import stage_messages
+from shelfwatch.plans.warehouse import BASE_TABLES, PUBLISHED, Warehouse
+from shelfwatch.session import checkpoint_table, temporary_scratch
+from shelfwatch.sources.catalog import Database
+from shelfwatch.sources.tables import Table, day_name
 
 
 def build_star_schema(
     warehouse: Warehouse, database: str, as_of: datetime, by_channel: bool = False
 ) -> Database:
-    """Rebuild the four marts, and publish them and the staging view in ``database``.
+    """Rebuild the four marts, and publish them, staging and the base tables in ``database``.
 
-    Nothing is published before all four are written, so a failed build raises its error while
+    No mart is published before all four are written, so a failed build raises its error while
     readers keep the last good one. Pass ``by_channel`` if messages are keyed by channel and id.
     """
-    build_message_marts(warehouse, as_of, by_channel)
-    detections, facts = warehouse.read("image_detections"), warehouse.read("fct_messages")
-    image_facts = marts.fct_image_detections(detections, facts, by_channel)
-    warehouse.table("fct_image_detections").overwrite(image_facts)
-    return publish_models(warehouse, database)
+    _MartUpdate(warehouse.ensure_tables(), as_of, by_channel, rebuild=True).run()
+    return warehouse.publish(database)
 
 
-def publish_models(warehouse: Warehouse, database: str) -> Database:
-    """Publish staging as a view and the stored marts as they are now, creating the database."""
-    target = Database(warehouse.spark, database).create_if_absent(f"{warehouse.folder}/catalog")
-    raw_query = select_sql(warehouse.table("raw_messages"))
-    target.publish_view("stage_messages", staging_view_sql(raw_query))
-    for name in MARTS:
-        if warehouse.table(name).exists():
-            target.publish_table(name, warehouse.table(name))
-    return target
+def refresh_marts(warehouse: Warehouse, as_of: datetime, by_channel: bool = False) -> None:
+    """Work out the marts anew for the days that loads have changed, and republish them.
+
+    They end up as a rebuild would leave them, but for ``updated_at`` in the facts of other days.
+    A mart that doesn't exist yet is built whole.
+    """
+    _MartUpdate(warehouse.ensure_tables(), as_of, by_channel, rebuild=False).run()
+    warehouse.publish()
+
+
+class _MartUpdate:
+    """One pass over the marts, against the base tables as they are at its start."""
+
+    def __init__(self, warehouse: Warehouse, as_of: datetime, by_channel: bool, rebuild: bool):
+        self.warehouse = warehouse
+        self.as_of = as_of
+        self.by_channel = by_channel
+        self.rebuild = rebuild
+        self.sources = {name: warehouse.table(name).pointer() for name in BASE_TABLES}
+        self.progress = {name: pointer.writes for name, pointer in self.sources.items()}
+
+    def run(self) -> None:
+        self._update_dimensions()
+        self._update_message_facts()
+        self._update_image_facts()
+
+    def _stale_days(self, mart: Table, source: str) -> list[str] | None:
+        """The days of a base table that the mart hasn't taken in; ``None`` stands for all."""
+        if self.rebuild or not mart.exists():
+            return None
+        return self.sources[source].days_changed_after(mart.pointer().follows[source])
+
+    def _staged(self, days: list[str] | None) -> DataFrame:
+        return stage_messages(self.warehouse.table("raw_messages").read(days))
+
+    def _update_dimensions(self) -> None:
+        """A first or last post can't be subtracted, so channels are summed up from their days."""
+        sums = self.warehouse.table("channel_days")
+        days = self._stale_days(sums, "raw_messages")
+        rows = marts.channel_days(self._staged(days))
+        if days is not None:
+            rows = rows.union(sums.read().where(~day_name("post_day").isin(days)))
+        sums.overwrite(rows, follows=self.progress)
+        channels = self.warehouse.table("dim_channels")
+        channels.overwrite(marts.channels_of_days(sums.read(), self.as_of))
+        self.warehouse.table("dim_dates").overwrite(marts.dates_of_channels(channels.read()))
+
+    def _update_message_facts(self) -> None:
+        facts = self.warehouse.table("fct_messages")
+        days = self._stale_days(facts, "raw_messages")
+        rows = marts.fct_messages(self._staged(days), self.as_of, self.by_channel)
+        facts.overwrite(rows, days and list(map(date_key, days)), self.progress)
+
+    def _update_image_facts(self) -> None:
+        """Redo the detections of changed days, and those whose message was or is in such a day."""
+        image_facts, facts, detections = map(
+            self.warehouse.table, ("fct_image_detections", "fct_messages", "image_detections")
+        )
+        joined = partial(marts.fct_image_detections, facts=facts.read(), by_channel=self.by_channel)
+        load_days = self._stale_days(image_facts, "image_detections")
+        if load_days is None:
+            image_facts.overwrite(joined(detections.read()), follows=self.progress)
+            return
+        date_keys = list(map(date_key, self._stale_days(image_facts, "raw_messages")))
+        was_stale = F.col("date_key").isin(date_keys) | day_name(detections.day).isin(load_days)
+        affected = [
+            image_facts.read().where(was_stale),
+            detections.read(load_days),
+            with_keys(detections.read(), facts.read(date_keys).select("message_id")),
+        ]
+        with temporary_scratch(self.warehouse.spark, "refresh"):
+            ids = reduce(DataFrame.union, (rows.select("detection_id") for rows in affected))
+            ids = checkpoint_table(ids)
+            fresh = checkpoint_table(joined(with_keys(detections.read(), ids)))
+            image_facts.update(fresh, ids, lambda _: fresh, follows=self.progress)
 
 
 def describe_models(database: Database) -> DataFrame:
     """Each published model's kind and its numbers of rows, channels and days."""
     channel, day = F.col("channel_key"), F.col("date_key")
     counted = {
-        "stage_messages": (F.col("channel_name"), calendar_day(F.col("message_date"))),
-        "dim_channels": (channel, None),
-        "dim_dates": (None, day),
-        "fct_messages": (channel, day),
-        "fct_image_detections": (channel, day),
+        "stage_messages": {
+            "channels": F.col("channel_name"),
+            "days": calendar_day(F.col("message_date")),
+        },
+        "dim_channels": {"channels": channel},
+        "dim_dates": {"days": day},
+        "fct_messages": {"channels": channel, "days": day},
+        "fct_image_detections": {"channels": channel, "days": day},
     }
 
-    def distinct(values: Column | None) -> Column:
-        return F.lit(None).cast("bigint") if values is None else F.count_distinct(values)
-
-    rows = [
-        database.read(model).agg(
+    def describe(model: str, keys: dict[str, Column]) -> DataFrame:
+        groups = database.read(model).groupBy(*(key.alias(name) for name, key in keys.items()))
+        return groups.count().agg(
             F.lit(model).alias("model"),
             F.lit(database.kind(model)).alias("kind"),
-            F.count("*").alias("row_count"),
-            distinct(channels).alias("channels"),
-            distinct(days).alias("days"),
+            total("count").alias("row_count"),
+            *(F.count_distinct(name).alias(name) for name in keys),
         )
-        for model, (channels, days) in counted.items()
-    ]
-    return reduce(DataFrame.unionByName, rows)
 
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(union, map(describe, counted, counted.values()))
 
-def refresh_marts(warehouse: Warehouse, records: DataFrame, as_of: datetime) -> None:
-    """Upsert arriving records by id, and update the stored marts from the changed messages.
 
-    Only their facts and their channels are worked out anew. The marts end up as a rebuild would
-    leave them, but for ``updated_at`` of untouched facts. A stopped update can be run again: once
-    the raw table has changed, ``stale_channels`` still tells which channels the messages have left.
-    """
-    if not warehouse.table("fct_messages").exists():
-        build_message_marts(warehouse, as_of)
-    with temporary_scratch(warehouse.spark, "refresh"):
-        _apply_changes(warehouse, admit_records(warehouse, records), as_of)
-
-
-def _apply_changes(warehouse: Warehouse, incoming: DataFrame, as_of: datetime) -> None:
-    changed = checkpoint_table(last_per_key(incoming, MESSAGE_KEY, ARRIVAL_ORDER).drop("raw_data"))
-    replaced = warehouse.table("raw_messages").lookup(changed.select(*MESSAGE_KEY))
-    moving = stage_messages(replaced).unionByName(stage_messages(changed))
-    stale = warehouse.table("stale_channels")
-    stale.append(moving.select("channel_name").distinct())
-
-    def update_messages_and_dimensions() -> None:
-        upsert_admitted(warehouse, incoming)
-        _update_channels(warehouse, stale.read(), as_of)
-        _rebuild_dates(warehouse)
-        stale.clear()
-
-    update_facts = partial(_update_facts, warehouse, changed, as_of)
-    run_together(warehouse.spark, update_messages_and_dimensions, update_facts)
-
-
-def _update_channels(warehouse: Warehouse, channels: DataFrame, as_of: datetime) -> None:
-    """A first or last post can't be subtracted, so the channels are summed up again."""
-    staged = stage_messages(warehouse.read("raw_messages"))
-    fresh = with_keys(marts.dim_channels(staged, as_of), channels)
-    others = without_keys(warehouse.read("dim_channels"), channels)
-    stamped = others.withColumn("updated_at", utc_literal(as_of))
-    warehouse.table("dim_channels").overwrite(fresh.unionByName(stamped))
-
-
-def _update_facts(warehouse: Warehouse, changed: DataFrame, as_of: datetime) -> None:
-    ids, facts = changed.select("message_id"), marts.fct_messages(stage_messages(changed), as_of)
-    warehouse.table("fct_messages").replace(facts, ids)
-    image_facts = warehouse.table("fct_image_detections")
-    if image_facts.exists():
-        detections = with_keys(warehouse.read("image_detections"), ids)
-        image_facts.replace(marts.fct_image_detections(detections, facts), ids)
+def describe_published(database: Database) -> DataFrame:
+    """What a reader of each published name sees: its rows, distinct message ids and views."""
+
+    def describe(name: str) -> str:
+        columns = database.read(name).columns
+        ids = "count(DISTINCT message_id)" if "message_id" in columns else "bigint(NULL)"
+        views = "coalesce(sum(views), 0)" if "views" in columns else "bigint(NULL)"
+        return (
+            f"SELECT '{name}' AS object_name, count(*) AS row_count, {ids} AS message_ids,"
+            f" {views} AS total_views FROM {database.qualified(name)}"
+        )
+
+    return database.spark.sql(" UNION ALL ".join(map(describe, PUBLISHED)))

@@ -1,26 +1,35 @@
-"""The warehouse: one folder with every table that the jobs keep."""
+"""The warehouse: one folder with every table that the jobs keep, and their names in SQL."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwatch import schemas
-from shelfwatch.operators.staging import stage_messages
+from shelfwatch.operators.staging import stage_messages, staging_view_sql
+from shelfwatch.session import run_together
+from shelfwatch.sources.catalog import Database
+from shelfwatch.sources.storage import StoragePath
 from shelfwatch.sources.tables import Table
 
 BASE_TABLES = {"raw_messages": schemas.RAW_MESSAGES, "image_detections": schemas.IMAGE_DETECTIONS}
 MARTS = ("dim_channels", "dim_dates", "fct_messages", "fct_image_detections")
+PUBLISHED = (*BASE_TABLES, "stage_messages", *MARTS)
 
-# For the tables that grow with the messages, the day by which rows are grouped into files.
-_CLUSTER_DAYS = {
+# For the tables that grow with the messages, the day by which they are partitioned.
+_DAYS = {
     "raw_messages": "date(message_date)",
     "serving_messages": "date(message_date)",
     "image_detections": "date(processed_at)",
     "fct_messages": "date_key",
     "fct_image_detections": "date_key",
+    "rejected_records": "date(landed_at)",
+    "rejected_lake_records": "date(modified_at)",
+    "unreadable_files": "date(modified_at)",
     "ingest_positions": "date(modified_at)",
     "first_posts": "lake_day",
     "latest_posts": "date(posted_at)",
     "channel_activity": "post_day",
+    "enriched_images": "post_day",
     "photo_arrivals": "date(posted_at)",
     "posting_slots": "date(first_post)",
     "posting_sessions": "date(session_start)",
@@ -34,14 +43,11 @@ class Warehouse:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.exports = f"{self.folder}/exports"
-        self._tables: dict[str, Table] = {}
+        self._database_file = StoragePath(spark, f"{self.folder}/database.txt")
 
     def table(self, name: str) -> Table:
         """The table of that name, which need not exist yet."""
-        if name not in self._tables:
-            day = F.expr(_CLUSTER_DAYS[name]) if name in _CLUSTER_DAYS else None
-            self._tables[name] = Table(self.spark, f"{self.folder}/{name}", cluster_by=day)
-        return self._tables[name]
+        return Table(self.spark, f"{self.folder}/{name}", _DAYS.get(name), self._republish_base)
 
     def read(self, name: str) -> DataFrame:
         """The rows that a table has now."""
@@ -54,13 +60,43 @@ class Warehouse:
         return self
 
     def adopt(self, name: str, path: str) -> "Warehouse":
-        """Start one of those two tables from existing Parquet data, which stays untouched."""
+        """Start one of those two tables as a copy of existing Parquet data."""
         if name not in BASE_TABLES:
             raise ValueError(f"only {' and '.join(BASE_TABLES)} can be adopted, not {name!r}")
-        self.table(name).adopt(path, BASE_TABLES[name])
+        if self.table(name).exists():
+            raise FileExistsError(f"{self.folder} already has a table {name}")
+        self.table(name).overwrite(self.spark.read.schema(BASE_TABLES[name]).parquet(path))
         return self
 
     def models(self) -> dict[str, DataFrame]:
         """Staging and the stored marts, by name."""
         marts = {name: self.read(name) for name in MARTS if self.table(name).exists()}
         return {"stage_messages": stage_messages(self.read("raw_messages")), **marts}
+
+    def database(self) -> Database | None:
+        """The catalog database in which the warehouse was last published, if any."""
+        if not self._database_file.exists():
+            return None
+        database = Database(self.spark, self._database_file.read_text())
+        return database.create_if_absent(f"{self.folder}/catalog")
+
+    def publish(self, name: str | None = None) -> Database | None:
+        """Publish the base tables, the staging view and the stored marts in a database.
+
+        Without a ``name``, in that of the last publication, if there was one. From then on every
+        write to a base table shows there at once, and so in the view.
+        """
+        if name:
+            self._database_file.replace_text(name)
+        database = self.database()
+        if database:
+            tables = map(self.ensure_tables().table, [*BASE_TABLES, *MARTS])
+            steps = [partial(database.publish_table, table) for table in tables if table.exists()]
+            run_together(self.spark, *steps)
+            staging = staging_view_sql(database.qualified("raw_messages"))
+            database.publish_view("stage_messages", staging)
+        return database
+
+    def _republish_base(self, table: Table) -> None:
+        if table.name in BASE_TABLES and (database := self.database()):
+            database.publish_table(table)

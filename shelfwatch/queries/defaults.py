@@ -1,16 +1,18 @@
 """The parameters with which the queries run, and the scratch space that they work in."""
 
-import math
 import uuid
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.models.detection import Detector
+from shelfwatch.models.onnx_model import onnx_detector
 from shelfwatch.operators.staging import stage_messages
 from shelfwatch.plans.warehouse import Warehouse
-from shelfwatch.session import scratch_folder
+from shelfwatch.session import run_together, scratch_folder
 from shelfwatch.sources.dataset import read_table, table_path, table_size
-from shelfwatch.sources.file_tree import BYTES_PER_TASK
+from shelfwatch.sources.file_tree import tasks_for
 from shelfwatch.streaming.runner import StreamOptions
 
 RUN_TIME = datetime(2026, 4, 1)
@@ -28,6 +30,20 @@ LINK_MARKER = "t.example/"
 CHANNEL = "quelvora_pharma"
 SEARCH_QUERY = "paracetamol"
 
+# A round of calls to the report job. The last two are to be refused.
+REPORT_CALLS = (
+    ("message_stats", {}),
+    ("top_products", {"channel": "brindavo_cosmetics", "limit": 3}),
+    ("channel_activity", {"channel": "Ostrevik_Medical", "days": 30}),
+    ("search_messages", {"query": "CRE_M", "channel": "brindavo_cosmetics", "limit": 25}),
+    ("visual_overall", {}),
+    ("visual_by_channel", {}),
+    ("daily_trends", {"days": 14}),
+    ("image_analysis", {}),
+    ("channel_activity", {"channel": "no_such_channel", "days": 7}),
+    ("top_products", {"limit": 51}),
+)
+
 
 def raw_messages(spark: SparkSession, dataset: str) -> DataFrame:
     """The dataset's raw message table."""
@@ -39,11 +55,19 @@ def staged_messages(spark: SparkSession, dataset: str) -> DataFrame:
     return stage_messages(raw_messages(spark, dataset))
 
 
+def dataset_detector(spark: SparkSession, dataset: str) -> Detector:
+    """The pretrained network that comes with the dataset; of several, that of the least id."""
+    model = read_table(spark, dataset, "detector_models").orderBy("model_id").first()
+    if model is None:
+        raise ValueError(f"{dataset} holds no network in detector_models")
+    return onnx_detector(bytes(model.content), model.class_names)
+
+
 def new_warehouse(spark: SparkSession, dataset: str, *adopted: str) -> Warehouse:
-    """A warehouse in the shared folder, in which the named tables start as the dataset's."""
+    """A warehouse in the shared folder, with copies of the named tables of the dataset."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    for name in adopted:
-        warehouse.adopt(name, table_path(dataset, name))
+    copies = (partial(warehouse.adopt, name, table_path(dataset, name)) for name in adopted)
+    run_together(spark, *copies)
     return warehouse
 
 
@@ -54,5 +78,4 @@ def new_database_name() -> str:
 
 def catch_up_with(spark: SparkSession, dataset: str, table: str) -> StreamOptions:
     """Options for reading a table to its end, with state partitions that suit its size."""
-    partitions = math.ceil(table_size(spark, dataset, table) / BYTES_PER_TASK)
-    return StreamOptions(state_partitions=max(partitions, spark.sparkContext.defaultParallelism))
+    return StreamOptions(state_partitions=tasks_for(spark, table_size(spark, dataset, table)))

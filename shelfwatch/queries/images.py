@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.models import detection
-from shelfwatch.models.colour_model import fit_colour_model
 from shelfwatch.operators import image_reports, images
 from shelfwatch.plans import enrich
-from shelfwatch.queries.defaults import RUN_TIME, new_warehouse, raw_messages
+from shelfwatch.queries.defaults import RUN_TIME, dataset_detector, new_warehouse, raw_messages
 from shelfwatch.queries.warehouse import fct_image_detections
 from shelfwatch.session import scratch_folder
 from shelfwatch.sources import exports, photos
-from shelfwatch.sources.dataset import read_photos, read_table, unpacked_photos
+from shelfwatch.sources.dataset import read_optional_table, read_photos, read_table, unpacked_photos
 
 
 def _detected(spark: SparkSession, dataset: str) -> DataFrame:
@@ -37,13 +36,8 @@ def unscored_images(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def detect_objects(spark: SparkSession, dataset: str) -> DataFrame:
-    """One row per object that a model finds in the pixels; one with nulls for an image without any.
-
-    A dataset holds no network, so the model is the colour detector, fitted to its recorded boxes.
-    """
-    store = read_photos(spark, dataset)
-    model = fit_colour_model(store, _detected(spark, dataset))
-    objects = detection.detect_objects(store, lambda: model).select(
+    """One row per object that the dataset's network finds; one with nulls for an image without."""
+    objects = dataset_detector(spark, dataset)(read_photos(spark, dataset)).select(
         "image_path", "readable", F.posexplode_outer("detections").alias("object_index", "found")
     )
     return objects.select(
@@ -69,7 +63,8 @@ def enrich_photo_store(spark: SparkSession, dataset: str) -> DataFrame:
     warehouse = new_warehouse(spark, dataset)
     detector = detection.recorded_detector(_detected(spark, dataset))
     with unpacked_photos(spark, dataset) as root:
-        enrich.enrich_photo_store(warehouse, root, detector, warehouse.exports, RUN_TIME)
+        scoring = enrich.PhotoScoring(root, detector)
+        enrich.enrich_photo_store(warehouse, scoring, warehouse.exports, RUN_TIME)
     detections = warehouse.ensure_tables().read("image_detections")
     return detections.select(
         "image_path",
@@ -107,8 +102,8 @@ def detection_summary(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def image_analysis(spark: SparkSession, dataset: str) -> DataFrame:
-    """The detection table's images and medical images per category."""
-    return enrich.report_images(new_warehouse(spark, dataset, "image_detections"))
+    """The detection table's images and medical images per category; none without that table."""
+    return image_reports.image_analysis(read_optional_table(spark, dataset, "image_detections"))
 
 
 def confidence_threshold_sweep(spark: SparkSession, dataset: str) -> DataFrame:

@@ -2,26 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import audits
+from shelfwatch.operators import audits, marts
 from shelfwatch.plans import checks
-from shelfwatch.plans.transform import build_message_marts
 from shelfwatch.queries.collection import parse_channel_lists
-from shelfwatch.queries.defaults import RUN_TIME, new_warehouse, raw_messages
+from shelfwatch.queries.defaults import RUN_TIME, new_warehouse, raw_messages, staged_messages
+from shelfwatch.session import checkpoint_table, run_together
 from shelfwatch.sources.dataset import read_table
 from shelfwatch.sources.photos import with_sizes
 
 
 def run_data_checks(spark: SparkSession, dataset: str) -> DataFrame:
     """The outcome of each of the 30 checks on staging and freshly built marts."""
-    warehouse = new_warehouse(spark, dataset, "raw_messages")
-    build_message_marts(warehouse, RUN_TIME)
-    report = checks.run_checks(warehouse.models(), RUN_TIME, warehouse.table("check_failures"))
-    return report.results
+    staged = staged_messages(spark, dataset)
+    channels, facts = run_together(
+        spark,
+        lambda: checkpoint_table(marts.dim_channels(staged, RUN_TIME)),
+        lambda: checkpoint_table(marts.fct_messages(staged, RUN_TIME)),
+    )
+    models = {
+        "stage_messages": staged,
+        "dim_channels": channels,
+        "dim_dates": checkpoint_table(marts.dates_of_channels(channels)),
+        "fct_messages": facts,
+    }
+    store = new_warehouse(spark, dataset).table("check_failures")
+    return checks.run_checks(models, RUN_TIME, store).results
 
 
 def message_check_failures(spark: SparkSession, dataset: str) -> DataFrame:
     """Every staged message that fails a row-level check, once per check."""
-    return checks.store_message_failures(new_warehouse(spark, dataset, "raw_messages"), RUN_TIME)
+    store = new_warehouse(spark, dataset).table("message_check_failures")
+    return checks.store_message_failures(staged_messages(spark, dataset), RUN_TIME, store)
 
 
 def duplicate_record_ids(spark: SparkSession, dataset: str) -> DataFrame:

@@ -1,9 +1,21 @@
 """The standing reports on messages, channels and products, and search."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.operators import products, reports, search
-from shelfwatch.queries.defaults import CHANNEL, SEARCH_QUERY, TODAY, raw_messages
+from shelfwatch.plans.reporting import answer_as_measures, answer_report
+from shelfwatch.queries.defaults import (
+    CHANNEL,
+    REPORT_CALLS,
+    SEARCH_QUERY,
+    TODAY,
+    new_warehouse,
+    raw_messages,
+)
+from shelfwatch.session import run_together
 from shelfwatch.sources.dataset import read_table
 
 
@@ -83,6 +95,18 @@ def search_batch(spark: SparkSession, dataset: str) -> DataFrame:
     return search.search_batch(raw_messages(spark, dataset), requests)
 
 
+def answer_report_calls(spark: SparkSession, dataset: str) -> DataFrame:
+    """The figures with which a stored warehouse answers ten calls, and the calls it refuses."""
+    warehouse = new_warehouse(spark, dataset, "raw_messages", "image_detections")
+
+    def answer(number: int, name: str, parameters: dict) -> DataFrame:
+        answered = answer_report(warehouse, name, TODAY, **parameters)
+        return answer_as_measures(spark, name, answered).select(F.lit(number).alias("call_no"), "*")
+
+    calls = (partial(answer, number, *call) for number, call in enumerate(REPORT_CALLS, 1))
+    return reduce(DataFrame.union, run_together(spark, *calls))
+
+
 def most_viewed(spark: SparkSession, dataset: str) -> DataFrame:
     """The five most viewed messages that have text."""
     return search.most_viewed(raw_messages(spark, dataset))

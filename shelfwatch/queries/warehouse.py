@@ -1,18 +1,21 @@
 """Staging, the star schema, and the runs that keep them up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.operators import marts
-from shelfwatch.plans import refresh, transform
+from shelfwatch.operators.images import only_images
+from shelfwatch.plans import enrich, load, refresh, transform
 from shelfwatch.queries.defaults import (
     LINK_MARKER,
     RUN_TIME,
+    dataset_detector,
     new_database_name,
     new_warehouse,
     staged_messages,
 )
-from shelfwatch.session import scratch_folder
-from shelfwatch.sources.dataset import read_table, unpacked_lake
+from shelfwatch.session import checkpoint_table, run_together, scratch_folder
+from shelfwatch.sources.dataset import read_table, unpacked_lake, unpacked_photos
 
 
 def stage_messages(spark: SparkSession, dataset: str) -> DataFrame:
@@ -51,8 +54,9 @@ def build_star_schema(spark: SparkSession, dataset: str) -> DataFrame:
 def refresh_marts_incrementally(spark: SparkSession, dataset: str) -> DataFrame:
     """Each channel and its fact totals after stored marts were updated from arriving records."""
     warehouse = new_warehouse(spark, dataset, "raw_messages")
-    transform.build_message_marts(warehouse, RUN_TIME)
-    transform.refresh_marts(warehouse, read_table(spark, dataset, "lake_records"), RUN_TIME)
+    transform.refresh_marts(warehouse, RUN_TIME)
+    load.upsert_records(warehouse, read_table(spark, dataset, "lake_records"))
+    transform.refresh_marts(warehouse, RUN_TIME)
     channels = warehouse.read("dim_channels").drop("channel_type", "days_active", "updated_at")
     return marts.channel_fact_totals(channels, warehouse.read("fct_messages"))
 
@@ -65,6 +69,51 @@ def refresh_warehouse(spark: SparkSession, dataset: str) -> DataFrame:
         return refresh.refresh_warehouse(warehouse, lake, detected, new_database_name(), RUN_TIME)
 
 
+def daily_run_with_detection(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each stored image's published fact after a daily run that also detects its objects."""
+    warehouse = new_warehouse(spark, dataset, "raw_messages", "image_detections")
+    with unpacked_lake(spark, dataset) as lake, unpacked_photos(spark, dataset) as photos:
+        scoring = enrich.PhotoScoring(photos, dataset_detector(spark, dataset))
+        counts = refresh.refresh_warehouse(warehouse, lake, scoring, new_database_name(), RUN_TIME)
+    totals = {measure: F.lit(total).cast("bigint") for measure, total in counts.collect()}
+    stored = only_images(read_table(spark, dataset, "image_files"))
+    facts = warehouse.database().read("fct_image_detections")
+    return facts.join(stored, "image_path", "left_semi").select(
+        "image_path",
+        "message_id",
+        "channel_key",
+        "date_key",
+        "total_engagement",
+        "image_category",
+        "is_medical",
+        "total_detections",
+        totals["fct_messages"].alias("message_facts"),
+        totals["fct_image_detections"].alias("image_facts"),
+        totals["checks_failed"].alias("checks_failed"),
+    )
+
+
+def publish_warehouse(spark: SparkSession, dataset: str) -> DataFrame:
+    """What SQL sees of the seven published names after a build, a load and a refresh."""
+    warehouse = new_warehouse(spark, dataset, "raw_messages", "image_detections")
+    database = transform.build_star_schema(warehouse, new_database_name(), RUN_TIME)
+
+    def measured(phase: str) -> DataFrame:
+        seen = transform.describe_published(database)
+        return checkpoint_table(seen.select(F.lit(phase).alias("phase"), "*"))
+
+    built = measured("built")
+    detected = read_table(spark, dataset, "detector_outputs")
+    run_together(
+        spark,
+        lambda: load.upsert_records(warehouse, read_table(spark, dataset, "lake_records")),
+        lambda: enrich.enrich_and_load(warehouse, detected, warehouse.exports, RUN_TIME),
+    )
+    loaded = measured("loaded")
+    transform.refresh_marts(warehouse, RUN_TIME)
+    return built.union(loaded).union(measured("refreshed"))
+
+
 def collect_to_marts(spark: SparkSession, dataset: str) -> DataFrame:
     """A first run from fetched posts to the marts, reconciled per channel."""
     return refresh.collect_to_marts(

@@ -29,6 +29,9 @@ LAKE_RECORDS = """
 
 LAKE_FILES = "file_path STRING, modified_at TIMESTAMP_NTZ, content STRING"
 
+# A listing of the files below a root, such as an object store's own inventory.
+INVENTORY = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
+
 SERVING_MESSAGES = """
     message_id BIGINT, channel_name STRING, message_date TIMESTAMP_NTZ, message_text STRING,
     has_media BOOLEAN, image_path STRING, views INT, forwards INT, replies INT,
@@ -41,6 +44,8 @@ SEARCH_REQUESTS = "request_id BIGINT, query_text STRING, channel_name STRING, ma
 
 IMAGE_FILES = "image_path STRING, modified_at TIMESTAMP_NTZ, content BINARY"
 
+DETECTOR_MODELS = "model_id BIGINT, model_name STRING, class_names ARRAY<STRING>, content BINARY"
+
 DETECTIONS = "ARRAY<STRUCT<class_id: INT, class: STRING, confidence: DOUBLE, bbox: ARRAY<DOUBLE>>>"
 
 DETECTOR_OUTPUTS = f"image_path STRING, detections {DETECTIONS}"

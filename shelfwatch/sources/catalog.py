@@ -1,33 +1,21 @@
 """Publishing stored tables and views in Spark's catalog, for readers who speak SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfwatch.functions.text import sql_text
-from shelfwatch.sources.tables import Table, is_live, no_rows_sql
+from shelfwatch.sources.tables import DAY_COLUMN, NO_DAY, Pointer, Table
 
 _KINDS = {"EXTERNAL": "table", "VIEW": "view"}
 
+# Properties of a published table: what it shows, and after how many of that table's writes.
+_SOURCE, _WRITES = "shelfwatch.source", "shelfwatch.writes"
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def select_sql(table: Table) -> str:
-    """A query for the rows that a stored table holds now."""
-    struct, version = table.read().schema, table.version()
-    if not version.segments:
-        return no_rows_sql(struct)
-    columns = ", ".join(
-        f"CAST({_identifier(column.name)} AS {column.dataType.simpleString()})"
-        f" AS {_identifier(column.name)}"
-        for column in struct
-    )
-    return " UNION ALL ".join(
-        f"SELECT {columns} FROM parquet.{_identifier(segment.folder)} WHERE {is_live([segment])}"
-        for segment in version.segments
-    )
-
-
 class Database:
     """A database of the catalog. It only points at files; it owns and deletes none."""
 
@@ -41,15 +29,19 @@ class Database:
         )
         return self
 
+    def qualified(self, name: str) -> str:
+        """How SQL refers to an object of the database."""
+        return f"{_identifier(self.name)}.{_identifier(name)}"
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self._qualified(name))
+        return self.spark.table(self.qualified(name))
 
     def kind(self, name: str) -> str | None:
         """'table' or 'view', or ``None`` if nothing is published under the name.
 
         A managed table is an error: it is somebody else's, and the catalog would delete its files.
         """
-        target = self._qualified(name)
+        target = self.qualified(name)
         if not self.spark.catalog.tableExists(target):
             return None
         table_type = self.spark.catalog.getTable(target).tableType
@@ -60,28 +52,62 @@ class Database:
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view."""
         if self.kind(name) == "table":
-            self.spark.sql(f"DROP TABLE {self._qualified(name)}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {query}")
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
-    def publish_table(self, name: str, table: Table) -> None:
-        """Point ``name`` at a stored table's newest version.
+    def publish_table(self, table: Table) -> None:
+        """Point an external table of the same name at a stored table's current folders.
 
-        A catalog table is one whole folder. After a partial update the rows lie in several, and
-        are published as a view over them rather than copied.
+        A table with days is partitioned by them: by its own column if it has one for the day, or
+        else by an added column ``day``. Only the days that changed since the last publication are
+        repointed, one by one. The name stays readable, and a stopped call can be repeated.
         """
-        rows, segments = table.read(), table.version().segments
-        if len(segments) != 1 or segments[0].retired_files:
-            self.publish_view(name, select_sql(table))
-            return
-        target, location = self._qualified(name), sql_text(segments[0].folder)
-        kind = self.kind(name)
-        if kind == "table" and self.read(name).dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {target} SET LOCATION {location}")
+        target, pointer = self.qualified(table.name), table.pointer()
+        source, kind = f"{table.folder} {pointer.columns}", self.kind(table.name)
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {target}").collect()) if kind else {}
+        shown = int(properties[_WRITES]) if properties.get(_SOURCE) == source else 0
+        if shown == pointer.writes:
             return
-        if kind:
-            self.spark.sql(f"DROP {kind} {target}")
-        columns = rows.schema.toDDL()
-        self.spark.sql(f"CREATE TABLE {target} ({columns}) USING parquet LOCATION {location}")
-
-    def _qualified(self, name: str) -> str:
-        return f"{_identifier(self.name)}.{_identifier(name)}"
+        if not shown:
+            if kind:
+                self.spark.sql(f"DROP {kind} {target}")
+            self.spark.sql(f"CREATE TABLE {target} {_definition(table, pointer)}")
+        noted = f"'{_SOURCE}' = {sql_text(source)}, '{_WRITES}' = '{pointer.writes}'"
+        for change in [*_repointing(table, pointer, shown), f"SET TBLPROPERTIES ({noted})"]:
+            self.spark.sql(f"ALTER TABLE {target} {change}")
+
+
+def _partition_column(table: Table, pointer: Pointer) -> str:
+    return table.day if table.day in StructType.fromDDL(pointer.columns).names else DAY_COLUMN
+
+
+def _definition(table: Table, pointer: Pointer) -> str:
+    if not table.day:
+        return f"({pointer.columns}) USING parquet {_location(table, pointer, NO_DAY)}"
+    column = _partition_column(table, pointer)
+    columns = pointer.columns if column == table.day else f"{pointer.columns}, {column} DATE"
+    return f"({columns}) USING parquet PARTITIONED BY ({column}) LOCATION {sql_text(table.folder)}"
+
+
+def _location(table: Table, pointer: Pointer, day: str) -> str:
+    return "LOCATION " + sql_text(f"{table.folder}/{pointer.folders[day]}")
+
+
+def _repointing(table: Table, pointer: Pointer, shown: int) -> list[str]:
+    """The ``ALTER TABLE`` clauses that bring a table from ``shown`` writes up to the pointer."""
+    if not table.day:
+        return [f"SET {_location(table, pointer, NO_DAY)}"]
+    column = _partition_column(table, pointer)
+    filled, emptied = [], []
+    for day in pointer.days_changed_after(shown):
+        partition = f"PARTITION ({column} = {'NULL' if day == NO_DAY else sql_text(day)})"
+        if day in pointer.folders:
+            filled.append((partition, _location(table, pointer, day)))
+        else:
+            emptied.append(partition)
+    clauses = [f"DROP IF EXISTS {', '.join(emptied)}"] if emptied else []
+    if filled:
+        clauses.append(f"ADD IF NOT EXISTS {' '.join(map(' '.join, filled))}")
+    if shown:
+        clauses += [f"{partition} SET {location}" for partition, location in filled]
+    return clauses

@@ -3,6 +3,7 @@
 The JSON lake and the photo store travel in it as tables with one row per file.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
@@ -10,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch import schemas
 from shelfwatch.session import temporary_folder
-from shelfwatch.sources.file_tree import BYTES_PER_TASK, write_files
+from shelfwatch.sources.file_tree import BYTES_PER_TASK, tasks_for, write_files
 from shelfwatch.sources.photos import Photos
 from shelfwatch.sources.storage import StoragePath, as_pattern
+from shelfwatch.sources.tables import no_rows
+
+logger = logging.getLogger(__name__)
 
 TABLES = {
     "channel_lists": schemas.CHANNEL_LISTS,
@@ -21,6 +25,7 @@ TABLES = {
     "lake_files": schemas.LAKE_FILES,
     "raw_messages": schemas.RAW_MESSAGES,
     "image_files": schemas.IMAGE_FILES,
+    "detector_models": schemas.DETECTOR_MODELS,
     "detector_outputs": schemas.DETECTOR_OUTPUTS,
     "image_detections": schemas.IMAGE_DETECTIONS,
     "search_requests": schemas.SEARCH_REQUESTS,
@@ -44,6 +49,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
+def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but a missing table gives a notice and no rows."""
+    if StoragePath(spark, table_path(folder, name)).exists():
+        return read_table(spark, folder, name)
+    logger.warning("%s has no table %s", folder, name)
+    return no_rows(spark, TABLES[name])
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a dataset as a stream of its files, in batches that suit the cluster's size."""
     batch_bytes = TASKS_PER_CORE_AND_BATCH * BYTES_PER_TASK * spark.sparkContext.defaultParallelism
@@ -68,13 +81,12 @@ def unpacked_photos(spark: SparkSession, folder: str) -> AbstractContextManager[
 
 
 def _read_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of files, shared out among all cores unless its size sees to that.
+    """A table of files, shared out by its size and among all cores at the least.
 
     Small files pack so tightly that a single split of their table can mean minutes of file work.
     """
-    files, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
-    is_small = table_size(spark, folder, name) < cores * BYTES_PER_TASK
-    return files.repartition(cores, files.columns[0]) if is_small else files
+    files = read_table(spark, folder, name)
+    return files.repartition(tasks_for(spark, table_size(spark, folder, name)), files.columns[0])
 
 
 @contextmanager

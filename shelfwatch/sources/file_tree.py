@@ -92,14 +92,21 @@ def list_folders(folders: DataFrame, root: str, max_depth: float = math.inf) ->
         folders = folders.repartition(4 * spark.sparkContext.defaultParallelism, "file_path")
 
 
-def read_files(files: DataFrame, root: str) -> DataFrame:
-    """Add each listed file's bytes as ``content``. Files spread evenly, whatever their folder."""
+def tasks_for(spark: SparkSession, size_bytes: int) -> int:
+    """The tasks among which to share out so many bytes: one for each core at the least."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size_bytes / BYTES_PER_TASK))
+
+
+def read_files(files: DataFrame, root: str, first_bytes: int | None = None) -> DataFrame:
+    """Add each listed file's bytes, or just its first ones, as ``content``.
+
+    Files spread evenly, whatever their folder.
+    """
     spark = files.sparkSession
-    work = files.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(work / BYTES_PER_TASK))
+    work = files.agg(F.sum(F.least("size_bytes", F.lit(first_bytes)) + OPEN_COST_BYTES)).first()[0]
     schema = files.withColumn("content", F.lit(None).cast("binary")).schema
-    read = partial(_read, StoragePath(spark, root).qualified())
-    return files.repartition(tasks, "file_path").mapInArrow(read, schema)
+    read = partial(_read, StoragePath(spark, root).qualified(), first_bytes)
+    return files.repartition(tasks_for(spark, work or 0), "file_path").mapInArrow(read, schema)
 
 
 def write_files(files: DataFrame, root: str) -> int:
@@ -189,12 +196,12 @@ def _slices_by_size(batch: pa.RecordBatch) -> Batches:
     yield batch.slice(start)
 
 
-def _read(root: str, batches: Batches) -> Batches:
+def _read(root: str, first_bytes: int | None, batches: Batches) -> Batches:
     system, base = _open_root(root)
 
     def fetch(path: str) -> bytes:
         with system.open_input_file(f"{base}/{path}") as stream:
-            return stream.read()
+            return stream.read(first_bytes)
 
     for batch in batches:
         for part in _slices_by_size(batch):

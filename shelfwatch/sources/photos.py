@@ -1,9 +1,9 @@
 """The photo store, and the way from its files to pixels."""
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -15,16 +15,17 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.functions.keys import IMAGE_EXTENSIONS, path_extension
 from shelfwatch.operators.images import image_keys, only_images
-from shelfwatch.session import scratch_folder, side_session, temporary_folder
+from shelfwatch.session import checkpoint_table, keep_outcome, scratch_folder, side_session
 from shelfwatch.sources import file_tree
 from shelfwatch.sources.storage import StoragePath
 from shelfwatch.sources.tables import no_rows
 
 # The first bytes of each picture format, in hex.
 SIGNATURES = {"jpeg": "FFD8FF", "png": "89504E47", "gif": "47494638", "bmp": "424D"}
+HEADER_BYTES = 33
 
 # Spark indexes the files of one read in one process, so pictures are decoded this many at a time.
-PICTURES_PER_READ = 1_000_000
+PICTURES_PER_READ = 200_000
 
 _DECODE_SETTINGS = {
     **file_tree.SMALL_FILE_SETTINGS,
@@ -33,6 +34,9 @@ _DECODE_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
+# Paths that Spark's file sources pass over or take for patterns.
+_UNREACHABLE_PATH = r"(\A|/)[_.][^/]*\z|[:*?\[\]{}\\]"
+
 # Takes a picture as a height x width x 3 array of RGB bytes and returns values by column name.
 Measure = Callable[[np.ndarray], Mapping[str, Any]]
 
@@ -50,10 +54,19 @@ class Photos:
 
     @classmethod
     def in_folder(
-        cls, spark: SparkSession, root: str, extensions: Sequence[str] = IMAGE_EXTENSIONS
+        cls,
+        spark: SparkSession,
+        root: str,
+        extensions: Sequence[str] = IMAGE_EXTENSIONS,
+        inventory: DataFrame | None = None,
     ) -> "Photos":
-        """The images at any depth below a folder, empty ones too. A missing folder has none."""
-        files = file_tree.list_files(spark, root).withColumnRenamed("file_path", "image_path")
+        """The images at any depth below a folder, empty ones too. A missing folder has none.
+
+        One task lists one folder. Where that is too slow, pass the store's own ``inventory`` of
+        ``file_path`` below the root, ``size_bytes`` and ``modified_at``, and nothing is listed.
+        """
+        files = file_tree.list_files(spark, root) if inventory is None else inventory
+        files = files.select(F.col("file_path").alias("image_path"), "size_bytes", "modified_at")
         return cls(only_images(files, extensions), root)
 
     @classmethod
@@ -65,12 +78,12 @@ class Photos:
         """The same store with its rows filtered or extended by ``change``."""
         return Photos(change(self.files), self.root)
 
-    def contents(self) -> DataFrame:
-        """The rows with their ``content``."""
+    def contents(self, first_bytes: int | None = None) -> DataFrame:
+        """The rows with their ``content``; from a folder, with ``first_bytes``, only so much."""
         if self.root is None:
             return self.files
         files = self.files.withColumn("file_path", F.col("image_path"))
-        return file_tree.read_files(files, self.root).drop("file_path")
+        return file_tree.read_files(files, self.root, first_bytes).drop("file_path")
 
 
 def with_sizes(files: DataFrame) -> DataFrame:
@@ -79,10 +92,13 @@ def with_sizes(files: DataFrame) -> DataFrame:
 
 
 def scan_images(
-    spark: SparkSession, root: str, extensions: Sequence[str] = IMAGE_EXTENSIONS
+    spark: SparkSession,
+    root: str,
+    extensions: Sequence[str] = IMAGE_EXTENSIONS,
+    inventory: DataFrame | None = None,
 ) -> DataFrame:
     """The images below a folder with the channel and message that their paths name."""
-    return image_keys(Photos.in_folder(spark, root, extensions).files).select(
+    return image_keys(Photos.in_folder(spark, root, extensions, inventory).files).select(
         "image_path",
         "channel",
         "message_id",
@@ -103,52 +119,96 @@ def measure_pictures(photos: Photos, make_measure: Callable[[], Measure], ddl: s
 
     ``make_measure`` is called once per task, which is where to load a model. The measured columns
     are null for a file that doesn't decode. The outcome is stored, so no use of it decodes again.
-
-    Spark's image source does the decoding, and it only reads files. So the chosen photos are put
-    in the shared folder under the hash of their bytes, where all copies of a photo become one file
-    and are measured once. Pixels are never shuffled.
     """
+    schema = StructType.fromDDL(f"origin STRING, {ddl}")
+    measure = partial(_measure_batches, make_measure, to_arrow_schema(schema))
+    return _decode(photos, lambda pictures: pictures.mapInArrow(measure, schema), schema)
+
+
+def check_readable(photos: Photos) -> DataFrame:
+    """Add ``image_format`` and whether each photo is ``readable``. No pixel leaves the JVM."""
+    schema = StructType.fromDDL("origin STRING")
+    return _decode(photos, lambda pictures: pictures.select("origin"), schema)
+
+
+def _decode(
+    photos: Photos, describe: Callable[[DataFrame], DataFrame], schema: StructType
+) -> DataFrame:
+    """Join each photo to what ``describe`` makes of its picture. Pixels are never shuffled."""
     spark = photos.files.sparkSession
-    reads = math.ceil(photos.files.count() / PICTURES_PER_READ) or 1
-    digest = F.col("_digest")
-    read = F.pmod(F.xxhash64(digest), F.lit(reads)).cast("string")
-    named = (
-        photos.contents()
-        .withColumn("image_format", image_format(F.col("content")))
-        .withColumn("_digest", F.sha2("content", 256))
-        .withColumn("file_path", F.concat_ws("/", read, F.substring(digest, 1, 1), digest))
-    )
-    schema = StructType.fromDDL(f"_digest STRING, readable BOOLEAN, {ddl}")
-    folder = scratch_folder(spark, "pictures")
-    with temporary_folder(spark, "decode") as copies:
-        index = file_tree.store_files(named, copies).drop("file_path")
-        index.write.parquet(f"{folder}/index")
-        sources = [f"{copies}/{number}" for number in range(reads)]
-        measured = _measure_folders(spark, sources, make_measure, schema, f"{folder}/measured")
-    return (
-        spark.read.schema(index.schema)
-        .parquet(f"{folder}/index")
-        .withColumn("_digest", F.when(F.col("image_format") != "unknown", digest))
-        .join(measured, "_digest", "left")
-        .fillna({"readable": False})
-        .drop("_digest")
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    decoder = side_session(spark, _DECODE_SETTINGS | settings)
+
+    def without_scheme(path: Column) -> Column:
+        return F.regexp_replace(path, r"\A[^/]*/+", "")
+
+    def decoded() -> DataFrame:
+        index, folder = _locate(photos), scratch_folder(spark, "described")
+        described = no_rows(spark, schema)
+        sources = index.select("_source").dropna().distinct().toLocalIterator()
+        while page := [source for (source,) in islice(sources, PICTURES_PER_READ)]:
+            pictures = decoder.read.load(page, "image").select("image.*")
+            describe(pictures.where("width > 0 AND height > 0")).write.parquet(folder, "append")
+            described = spark.read.schema(schema).parquet(folder)
+        origin = F.url_decode(F.replace("origin", F.lit("+"), F.lit("%2B")))
+        same = without_scheme(F.col("_source")) == without_scheme(origin)
+        joined = index.join(described, same, "left")
+        return joined.withColumn("readable", F.isnotnull("origin")).drop("_source", "origin")
+
+    return keep_outcome(spark, "pictures", decoded)
+
+
+def _locate(photos: Photos) -> DataFrame:
+    """Add ``image_format`` and, if it is a known one, the ``_source`` file to decode.
+
+    Spark's image source does the decoding, and it only reads files. Photos in a folder are read
+    where they lie. Only those in a table, and the few that it would skip or misread, are copied.
+    """
+    content = F.col("content")
+    if photos.root is None:
+        located = _copy_out(photos.files)
+    else:
+        needs_copy = F.col("image_path").rlike(_UNREACHABLE_PATH) | _is_deep_grey(content)
+        facts = {"image_format": image_format(content), "_needs_copy": needs_copy}
+        files = checkpoint_table(photos.contents(HEADER_BYTES).withColumns(facts).drop("content"))
+        root = StoragePath(files.sparkSession, photos.root).qualified()
+        source = F.concat(F.lit(f"{root}/"), "image_path")
+        located = files.where("NOT _needs_copy").withColumn("_source", source)
+        if not (odd := files.where("_needs_copy")).isEmpty():
+            located = located.unionByName(_copy_out(Photos(odd, photos.root).contents()))
+    known = F.when(F.col("image_format") != "unknown", F.col("_source"))
+    return located.withColumn("_source", known).drop("_needs_copy")
+
+
+def _copy_out(files: DataFrame) -> DataFrame:
+    """Write contents to the shared folder under their hashes, where equal ones become one file."""
+    spark = files.sparkSession
+    folder = StoragePath(spark, scratch_folder(spark, "copies")).qualified()
+    content, digest = F.col("content"), F.sha2("content", 256)
+    mended = F.when(_is_deep_grey(content), _as_grey_and_alpha(content))
+    named = files.withColumns(
+        {
+            "image_format": image_format(content),
+            "file_path": F.concat_ws("/", F.substring(digest, 1, 1), digest),
+            "content": mended.otherwise(content),
+        }
     )
+    stored = checkpoint_table(file_tree.store_files(named, folder))
+    source = F.concat(F.lit(f"{folder}/"), "file_path")
+    return stored.withColumn("_source", source).drop("file_path")
 
 
-def _measure_folders(
-    spark: SparkSession,
-    sources: Sequence[str],
-    make_measure: Callable[[], Measure],
-    schema: StructType,
-    target: str,
-) -> DataFrame:
-    sources = [source for source in sources if StoragePath(spark, source).exists()]
-    measure = partial(_measure_batches, make_measure, to_arrow_schema(schema))
-    decoder = side_session(spark, _DECODE_SETTINGS)
-    for source in sources:
-        pictures = decoder.read.load(source, "image", recursiveFileLookup=True).select("image.*")
-        pictures.mapInArrow(measure, schema).write.parquet(target, mode="append")
-    return spark.read.schema(schema).parquet(target) if sources else no_rows(spark, schema)
+def _is_deep_grey(content: Column) -> Column:
+    """Whether a PNG header says 16 bits of grey, of which Spark would keep the low eight."""
+    return (image_format(content) == "png") & (F.substring(content, 25, 2) == F.lit(b"\x10\x00"))
+
+
+def _as_grey_and_alpha(content: Column) -> Column:
+    """Such a PNG declared as 8 bits each of grey and alpha, so that its high bytes are the grey."""
+    header = F.concat(F.substring(content, 13, 12), F.lit(b"\x08\x04"), F.substring(content, 27, 3))
+    checksum = F.unhex(F.lpad(F.hex(F.crc32(header)), 8, "0"))
+    return F.overlay(content, F.concat(header, checksum), 13)
 
 
 def _measure_batches(
@@ -156,11 +216,7 @@ def _measure_batches(
 ) -> Iterator[pa.RecordBatch]:
     measure = make_measure()
     for batch in batches:
-        rows = []
-        for picture in batch.to_pylist():
-            if picture["width"] > 0 and picture["height"] > 0:
-                digest = picture["origin"].rpartition("/")[2]
-                rows.append({"_digest": digest, "readable": True, **measure(_rgb(picture))})
+        rows = [{"origin": row["origin"], **measure(_rgb(row))} for row in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 

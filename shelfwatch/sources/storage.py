@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from shelfwatch.session import hadoop_path
 
+_RENAMING_SCHEMES = ("file", "hdfs", "viewfs", "abfs", "abfss")
+
 
 def as_pattern(path: str) -> str:
     """A pattern that matches just ``path``.
@@ -21,6 +23,7 @@ class StoragePath:
     """A file or folder on any file system that Spark itself can read."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path, self._files = hadoop_path(spark, path)
 
     def qualified(self) -> str:
@@ -49,13 +52,22 @@ class StoragePath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create the file whole or not at all. Raises ``FileExistsError`` if it is there."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(self.qualified())
+    def replace_text(self, text: str) -> None:
+        """Create or replace the file in one step, so that a reader finds the old text or the new.
+
+        An object store does that with every write. Elsewhere a draft is renamed over the file.
+        """
+        scheme = self._files.getUri().getScheme()
+        # The raw file system keeps no checksum in a second file, which would be renamed apart.
+        files = self._files.getRawFileSystem() if scheme == "file" else self._files
+        renames = scheme in _RENAMING_SCHEMES
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft") if renames else self._path
+        stream = files.create(draft, True)
+        stream.write(text.encode())
+        stream.close()
+        if renames and not files.rename(draft, self._path):
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+            context.rename(draft, self._path, options)

@@ -1,294 +1,169 @@
-"""Stored Parquet tables that a stopped job leaves whole.
+"""Parquet tables, partitioned by day, that a stopped job leaves whole.
 
-Plain Parquet has no update. So a write puts its rows in a new folder, and only then adds a small
-version file that names the folders which make up the table and the files in them that no longer
-count. An update rewrites just the files that hold its keys, and a read stays a plain Parquet scan.
-
-A table has one writer at a time. Nothing is ever deleted or changed in place, so a DataFrame keeps
-showing the version that it was read from.
+A job writes the days that it changes to a new folder, and then switches the table's pointer: one
+small file that names the current folder of each day. Data files are never changed or removed, so a
+DataFrame keeps showing the rows that it was read from. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from urllib.parse import unquote
+from collections.abc import Callable, Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwatch.functions.text import sql_text
 from shelfwatch.operators.joins import with_keys, without_keys
-from shelfwatch.sources.file_tree import list_files
 from shelfwatch.sources.storage import StoragePath
 
-# Folders are folded into the next update, smallest first, up to this many bytes. That keeps
-# frequent small writes from piling up, and spares a small table the search for its keys.
-COMPACTION_BYTES = 128 << 20
-
-
-@dataclass(frozen=True)
-class Segment:
-    """The files of one write, less those that later updates have rewritten."""
+# Spark's name for the partition of nulls. It holds all rows of a table that has no days.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+DAY_COLUMN = "day"
 
-    folder: str
-    live_bytes: int
-    retired_files: list[str] = field(default_factory=list)
 
+class Pointer(NamedTuple):
+    """A table after so many ``writes``.
 
-@dataclass(frozen=True)
-class Version:
-    """What a table consists of after one write.
-
-    A table that is derived from another can note in ``source_version`` how far it has followed it.
+    ``folders`` has each day's place below the table, and ``changed_in`` the write that last changed
+    or emptied it. In ``follows`` a job notes how far the table has taken in its sources.
     """
 
-    number: int
-    schema: dict
-    segments: list[Segment]
-    source_version: int | None = None
-
-    @property
-    def struct(self) -> StructType:
-        return StructType.fromJson(self.schema)
-
-    def to_json(self, table_folder: str) -> str:
-        """The table's own folders are named relative to it, so that it can be moved or copied."""
-        stored = asdict(self)
-        for segment in stored["segments"]:
-            segment["folder"] = segment["folder"].removeprefix(f"{table_folder}/")
-        return json.dumps(stored)
+    writes: int
+    columns: str
+    folders: dict[str, str]
+    changed_in: dict[str, int]
+    follows: dict[str, int]
 
-    @classmethod
-    def from_json(cls, text: str, table_folder: str) -> "Version":
-        stored = json.loads(text)
-        for segment in stored["segments"]:
-            if ":/" not in segment["folder"]:
-                segment["folder"] = f"{table_folder}/{segment['folder']}"
-        return cls(**stored | {"segments": [Segment(**segment) for segment in stored["segments"]]})
+    def days_changed_after(self, writes: int) -> list[str]:
+        return [day for day, write in self.changed_in.items() if write > writes]
 
 
-def is_live(segments: Iterable[Segment]) -> str:
-    """SQL that leaves out retired files. Spark applies it to the listing, not to the rows."""
-    return f"NOT {_is_one_of(name for segment in segments for name in segment.retired_files)}"
-
-
-def _is_one_of(file_names: Iterable[str]) -> str:
-    names = ", ".join(map(sql_text, file_names))
-    return f"_metadata.file_name IN ({names})" if names else "false"
-
-
-def no_rows_sql(schema: StructType | str) -> str:
-    """A query without rows, which the optimizer knows to be empty."""
-    ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-    return f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{ddl}>>)) LIMIT 0"
+def day_name(day: str) -> Column:
+    """The name of the partition that the SQL expression ``day`` puts a row in."""
+    return F.coalesce(F.expr(day).cast("string"), F.lit(NO_DAY))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty DataFrame with the given columns."""
-    return spark.sql(no_rows_sql(schema))
+    """An empty DataFrame with the given columns, which the optimizer knows to be empty."""
+    ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{ddl}>>)) LIMIT 0")
 
 
 class Table:
     """A table in a folder of its own.
 
-    An update puts rows with the same ``cluster_by`` value in the same files. A day is a good
-    choice: most changes concern recent days, and so leave the files of all other days alone.
+    ``day`` is the SQL expression that partitions it; a table without one is always written whole.
+    ``on_switch`` is called whenever the pointer has moved.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, cluster_by: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        day: str | None = None,
+        on_switch: Callable[["Table"], None] = lambda table: None,
+    ):
         self.spark = spark
         self.folder = StoragePath(spark, folder).qualified()
         self.name = self.folder.rpartition("/")[2]
-        self.cluster_by = cluster_by
-        self._newest: Version | None = None
-
-    def version(self) -> Version | None:
-        """The newest version, or ``None`` if the table doesn't exist.
-
-        Versions are numbered without gaps, so a few probes find the last of any number of them.
-        """
-        known = number = self._newest.number if self._newest else 0
-        stride = 1
-        while stride:
-            if self._version_file(number + stride).exists():
-                number += stride
-                stride *= 2
-            else:
-                stride //= 2
-        if number > known:
-            self._newest = Version.from_json(self._version_file(number).read_text(), self.folder)
-        return self._newest
+        self.day = day
+        self._on_switch = on_switch
+        self._pointer_file = StoragePath(spark, f"{self.folder}/current.json")
 
     def exists(self) -> bool:
-        return self.version() is not None
-
-    def next_version(self) -> int:
-        """The number of the version that the next write will add."""
-        version = self.version()
-        return version.number + 1 if version else 1
+        return self._pointer_file.exists()
 
-    def read(self) -> DataFrame:
-        """The rows of the newest version. Raises ``FileNotFoundError`` if there is none."""
-        version = self._existing_version()
-        return self._scan(version, version.segments)
+    def pointer(self) -> Pointer:
+        """What the table consists of now. Raises ``FileNotFoundError`` if it doesn't exist."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.folder}")
+        return Pointer(**json.loads(self._pointer_file.read_text()))
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys``. Only files that hold one are read whole."""
-        part, _ = self._take_part(self._existing_version(), keys, {})
-        return with_keys(part, keys)
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some days. No folder of another day is listed."""
+        pointer = self.pointer()
+        wanted = pointer.folders if days is None else pointer.folders.keys() & days
+        paths = [f"{self.folder}/{pointer.folders[day]}" for day in sorted(wanted)]
+        if not paths:
+            return no_rows(self.spark, pointer.columns)
+        return self.spark.read.schema(pointer.columns).parquet(*paths)
 
     def create_if_absent(self, schema: StructType | str) -> "Table":
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._commit(None, no_rows(self.spark, schema).schema, [])
-        return self
-
-    def adopt(self, path: str, schema: StructType | str) -> "Table":
-        """Create the table from an unpartitioned Parquet file or folder, without copying it.
-
-        The table never writes there: updates go to its own folder.
-        """
-        source = StoragePath(self.spark, path)
-        segment = Segment(source.qualified(), source.size())
-        self._commit(None, no_rows(self.spark, schema).schema, [segment])
+            self._switch(no_rows(self.spark, schema).schema, {}, (), {})
         return self
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._commit(self.version(), rows.schema, [self._write(rows)])
-
-    def clear(self) -> None:
-        """Leave the table without rows."""
-        version = self._existing_version()
-        self._commit(version, version.struct, [])
-
-    def append(self, rows: DataFrame) -> None:
-        """Add all of ``rows`` or none."""
-        version = self.create_if_absent(rows.schema).version()
-        added = self._write(rows.to(version.struct))
-        self._commit(version, version.struct, [*version.segments, added])
-
-    def replace(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Remove the rows that agree with a row of ``keys`` in its columns, and add ``rows``."""
-        self.create_if_absent(rows.schema).update(
-            keys, lambda stored: without_keys(stored, keys).unionByName(rows)
-        )
+    def overwrite(
+        self,
+        rows: DataFrame,
+        days: Collection[str] | None = None,
+        follows: Mapping[str, int] | None = None,
+    ) -> None:
+        """Make ``rows`` the content of the whole table, or of ``days``, in which they must lie."""
+        folder = f"data/{uuid.uuid4().hex}"
+        path = f"{self.folder}/{folder}"
+        if self.day:
+            by_day = rows.withColumn(DAY_COLUMN, F.expr(self.day)).hint("rebalance", DAY_COLUMN)
+            by_day.write.partitionBy(DAY_COLUMN).parquet(path)
+            names = StoragePath(self.spark, path).names()
+            written = {name.partition("=")[2]: f"{folder}/{name}" for name in names if "=" in name}
+        else:
+            rows.write.parquet(path)
+            written = {NO_DAY: folder}
+        self._switch(rows.schema, written, days, follows or {})
 
     def update(
         self,
+        incoming: DataFrame,
         keys: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame],
+        found: DataFrame | None = None,
         computed_keys: Mapping[str, Column] | None = None,
-        source_version: int | None = None,
+        follows: Mapping[str, int] | None = None,
     ) -> None:
-        """Pass a part of the table through ``change`` and store the outcome in its place.
+        """Replace the rows that agree with a row of ``keys`` by what ``merge`` makes of them.
 
-        The part includes every row that agrees with a row of ``keys`` in its columns, which are
-        the table's own or given in ``computed_keys``. ``change`` must hand on the other rows.
+        Only their days and those of the ``incoming`` rows are rewritten. Finding them takes a scan
+        of the key columns, unless the caller has ``found`` those rows already. The columns of
+        ``keys`` are the table's own or given in ``computed_keys``.
         """
-        version = self._existing_version()
-        part, kept = self._take_part(version, keys, computed_keys or {})
-        rows = change(part).to(version.struct)
-        if self.cluster_by is not None:
-            clustered = rows.withColumn("_cluster", self.cluster_by).hint("rebalance", "_cluster")
-            rows = clustered.drop("_cluster")
-        self._commit(version, version.struct, [*kept, self._write(rows)], source_version)
 
-    def superseded_files(self) -> DataFrame:
-        """The table's own files that its newest version doesn't use, for a retention job.
+        def stored(days: Collection[str] | None = None) -> DataFrame:
+            return self.read(days).withColumns(dict(computed_keys or {}))
 
-        Has their ``file_path`` below ``<folder>/data``, ``size_bytes`` and ``modified_at``. A write
-        that is under way shows here too, so only files older than the longest job may be removed.
-        """
-        version = self._existing_version()
-        folders = [segment.folder.rpartition("/")[2] for segment in version.segments]
-        retired = [name for segment in version.segments for name in segment.retired_files]
-        folder, name = (F.substring_index("file_path", "/", end) for end in (1, -1))
-        files = list_files(self.spark, f"{self.folder}/data")
-        return files.where(~folder.isin(folders) | name.isin(retired))
-
-    def _take_part(
-        self, version: Version, keys: DataFrame, computed_keys: Mapping[str, Column]
-    ) -> tuple[DataFrame, list[Segment]]:
-        """The rows of the small folders and of the files that hold a key, and what remains."""
-        small, large = _split_for_compaction(version.segments)
-        part = self._scan(version, small)
-        touched = self._files_with_keys(version, large, keys, computed_keys)
-        if touched:
-            is_touched = _is_one_of(name for files in touched.values() for name in files)
-            part = part.unionByName(self._scan(version, large).where(is_touched))
-        return part, [_retire(segment, touched.get(segment.folder, {})) for segment in large]
-
-    def _files_with_keys(
-        self,
-        version: Version,
-        segments: Sequence[Segment],
-        keys: DataFrame,
-        computed_keys: Mapping[str, Column],
-    ) -> dict[str, dict[str, int]]:
-        """Names and sizes of the files that hold a key, by folder.
+        pointer, days = self.pointer(), None
+        if self.day and pointer.folders:
+            old = with_keys(stored(), keys) if found is None else found
+            both = old.select(day_name(self.day)).union(incoming.select(day_name(self.day)))
+            days = [day for (day,) in both.distinct().collect()]
+        part, schema = stored(days), StructType.fromDDL(pointer.columns)
+        merged = merge(with_keys(part, keys).select(schema.names)).to(schema)
+        self.overwrite(without_keys(part, keys).select(schema.names).union(merged), days, follows)
 
-        Reads only the key columns, and collects no more than the file index of any scan holds.
-        """
-        if not segments:
-            return {}
-        wanted = [computed_keys.get(name, F.col(name)).alias(name) for name in keys.columns]
-        file = F.struct("_metadata.file_path", "_metadata.file_name", "_metadata.file_size")
-        located = self._scan(version, segments).select(*wanted, file.alias("_file"))
-        folders = {segment.folder for segment in segments}
-        touched: dict[str, dict[str, int]] = {}
-        for uri, name, size in with_keys(located, keys).select("_file.*").distinct().collect():
-            path = unquote(uri)
-            folder = path if path in folders else path.rpartition("/")[0]
-            if folder not in folders:
-                raise ValueError(f"{path} lies in none of the folders of table {self.folder}")
-            touched.setdefault(folder, {})[name] = size
-        return touched
-
-    def _scan(self, version: Version, segments: Sequence[Segment]) -> DataFrame:
-        if not segments:
-            return no_rows(self.spark, version.struct)
-        folders = [segment.folder for segment in segments]
-        return self.spark.read.schema(version.struct).parquet(*folders).where(is_live(segments))
-
-    def _write(self, rows: DataFrame) -> Segment:
-        folder = f"{self.folder}/data/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        return Segment(folder, StoragePath(self.spark, folder).size())
+    def replace(self, rows: DataFrame, keys: DataFrame, found: DataFrame | None = None) -> None:
+        """Remove the rows that agree with a row of ``keys`` in its columns, and add ``rows``."""
+        self.create_if_absent(rows.schema).update(rows, keys, lambda _: rows, found)
 
-    def _commit(
+    def _switch(
         self,
-        base: Version | None,
         schema: StructType,
-        segments: list[Segment],
-        source_version: int | None = None,
+        written: Mapping[str, str],
+        days: Collection[str] | None,
+        follows: Mapping[str, int],
     ) -> None:
-        """Add the version after ``base``. Fails if another writer has added it meanwhile."""
-        number = base.number + 1 if base else 1
-        version = Version(number, schema.toNullable().jsonValue(), segments, source_version)
-        self._version_file(number).create_text(version.to_json(self.folder))
-        self._newest = version
-
-    def _existing_version(self) -> Version:
-        version = self.version()
-        if version is None:
-            raise FileNotFoundError(f"there is no table at {self.folder}")
-        return version
-
-    def _version_file(self, number: int) -> StoragePath:
-        return StoragePath(self.spark, f"{self.folder}/versions/{number:012d}.json")
-
-
-def _split_for_compaction(segments: Sequence[Segment]) -> tuple[list[Segment], list[Segment]]:
-    small, large, held = [], [], 0
-    for segment in sorted(segments, key=lambda segment: segment.live_bytes):
-        held += segment.live_bytes
-        (small if held <= COMPACTION_BYTES else large).append(segment)
-    return small, large
-
-
-def _retire(segment: Segment, files: Mapping[str, int]) -> Segment:
-    live_bytes = segment.live_bytes - sum(files.values())
-    return Segment(segment.folder, live_bytes, [*segment.retired_files, *files])
+        before = self.pointer() if self.exists() else Pointer(0, "", {}, {}, {})
+        replaced = set(before.folders if days is None else days)
+        kept = {day: folder for day, folder in before.folders.items() if day not in replaced}
+        if strays := sorted(kept.keys() & written):
+            raise ValueError(f"{self.name} got rows of days that were to stay: {strays}")
+        after = Pointer(
+            writes=before.writes + 1,
+            columns=schema.toNullable().toDDL(),
+            folders={**kept, **written},
+            changed_in=before.changed_in | dict.fromkeys([*replaced, *written], before.writes + 1),
+            follows={**before.follows, **follows},
+        )
+        self._pointer_file.replace_text(json.dumps(after._asdict(), indent=1, sort_keys=True))
+        self._on_switch(self)

@@ -1,84 +1,54 @@
-"""Incremental loading: upsert only the lake files that haven't been loaded yet."""
+"""Incremental loading: upsert only the lake files that haven't been loaded yet.
 
-import uuid
+A stream over the lake itself would index every file in one process and remember it for ever. So
+the executors look for new and changed files and announce them in a Parquet log, and the stream
+follows that log.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch import schemas
-from shelfwatch.functions.dates import EPOCH, utc_literal
-from shelfwatch.operators.joins import without_keys
+from shelfwatch.operators.joins import with_keys, without_keys
 from shelfwatch.operators.ordering import last_per_key
 from shelfwatch.operators.records import coerce_records, lake_records, reject_invalid
 from shelfwatch.plans.load import record_problems
 from shelfwatch.plans.warehouse import Warehouse
-from shelfwatch.session import checkpoint_table, run_together, side_session, temporary_scratch
-from shelfwatch.sources.file_tree import SMALL_FILE_SETTINGS
-from shelfwatch.sources.lake import FILE_ORDER, is_day_file, list_lake, parse_lake
+from shelfwatch.session import checkpoint_table, run_together, temporary_scratch
+from shelfwatch.sources.lake import FILE_ORDER, list_lake, parse_lake
 from shelfwatch.sources.storage import StoragePath, as_pattern
 from shelfwatch.streaming.runner import CATCH_UP, StreamOptions, start_stream
 
-FILES_PER_BATCH = 100_000
-
 # Which of two records of a message is the later one, whichever batch brings it.
 POSITION = ("modified_at", *FILE_ORDER)
 
 
-def _hidden_from_stream(path: Column) -> Column:
-    """Spark's file stream passes over names that start with '_' or '.'."""
-    return path.rlike(r"(\A|/)[_.]")
-
-
-def _json_file_stream(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
-    """Spark's file stream, set up for small files: by default each would get a task of its own.
-
-    A source keeps the settings of the session that made it. A view hands it over to the caller's
-    session, where the query then runs and can be monitored.
-    """
-    cores = str(spark.sparkContext.defaultParallelism)
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    files = side_session(spark, SMALL_FILE_SETTINGS | settings).readStream.load(
-        as_pattern(root),
-        "binaryFile",
-        "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
-        recursiveFileLookup=True,
-        pathGlobFilter="*.json",
-        maxFilesPerTrigger=files_per_batch,
-        # By default Spark ignores a file that is a week older than the newest it has seen.
-        maxFileAge="36500d",
-    )
-    view = f"lake_files_{uuid.uuid4().hex}"
-    files.createGlobalTempView(view)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+def _log_folder(warehouse: Warehouse) -> str:
+    return f"{warehouse.folder}/announced_files"
 
 
-def watch_lake(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of the lake's new day files: ``file_path``, ``size_bytes`` and ``modified_at``.
+def announce_files(warehouse: Warehouse, lake: str, inventory: DataFrame | None = None) -> None:
+    """Add the lake's day files to the log, unless it has them with the same size and time.
 
-    A path comes once, so a file must appear whole, and a changed one needs a new name.
+    An ``inventory``, such as a store's notifications of new objects, spares the listing.
     """
-    root = StoragePath(spark, root).qualified()
-    files = _json_file_stream(spark, root, files_per_batch)
-    path = F.substr("path", F.lit(len(root) + 2))
-    microseconds = F.unix_micros("modificationTime")
-    modified_at = F.timestamp_add("MICROSECOND", microseconds, utc_literal(EPOCH))
-    return files.where(is_day_file(path) & ~_hidden_from_stream(path)).select(
-        path.alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        modified_at.alias("modified_at"),
-    )
+    spark, log = warehouse.spark, _log_folder(warehouse)
+    with temporary_scratch(spark, "announce"):
+        files = list_lake(spark, lake, inventory=inventory)
+        if StoragePath(spark, log).exists():
+            announced = spark.read.schema(schemas.INVENTORY).parquet(log)
+            files = checkpoint_table(without_keys(files, announced))
+        if not files.isEmpty():
+            files.write.parquet(log, mode="append")
 
 
 def ingest_incremental(
     warehouse: Warehouse,
     lake: str,
     arrivals: DataFrame | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
     options: StreamOptions = CATCH_UP,
+    watch: bool = True,
 ) -> StreamingQuery:
     """Upsert each new file of the lake into ``raw_messages``, setting aside what can't be loaded.
 
@@ -86,32 +56,40 @@ def ingest_incremental(
     ``scraped_at`` is the time of the first file that brought it. A lake that was copied has lost
     its files' times; ``arrivals`` can give them back, as ``file_path`` and ``modified_at``.
 
-    The few files that a stream can't see, empty ones among them, are taken up at every start.
+    The lake is listed once at the start and, if the stream keeps running, once a trigger. Without
+    ``watch`` it never is, and whoever learns of new files calls :func:`announce_files`.
     """
+    spark = warehouse.spark
     warehouse.table("raw_messages").create_if_absent(schemas.RAW_MESSAGES)
-
-    def load(files: DataFrame) -> None:
-        if arrivals is not None:
-            times = arrivals.select("file_path", F.col("modified_at").alias("arrived_at"))
-            files = files.join(times, "file_path", "left")
-            files = files.withColumn("modified_at", F.coalesce("arrived_at", "modified_at"))
-        parsed = checkpoint_table(parse_lake(files, lake))
-        accepted, refused = reject_invalid(lake_records(parsed))
-        run_together(
-            warehouse.spark,
-            lambda: _upsert(warehouse, coerce_records(accepted, F.col("modified_at"))),
-            lambda: record_problems(warehouse, "raw_messages", parsed, refused),
-        )
-
-    taken = warehouse.table("ingest_hidden_files").create_if_absent("file_path STRING")
-    hidden = (F.col("size_bytes") == 0) | _hidden_from_stream(F.col("file_path"))
-    with temporary_scratch(warehouse.spark, "hidden-files"):
-        waiting = without_keys(list_lake(warehouse.spark, lake).where(hidden), taken.read())
-        if not waiting.isEmpty():
-            load(waiting)
-            taken.append(waiting.select("file_path"))
-    new_files = watch_lake(warehouse.spark, lake, files_per_batch)
-    return start_stream(warehouse, "ingest_lake", new_files, load, options)
+    log = spark.readStream.schema(schemas.INVENTORY).parquet(as_pattern(_log_folder(warehouse)))
+    # A row without a file makes a batch of every trigger, in which to look again.
+    ticks = spark.readStream.load(format="rate", numPartitions=1)
+    announced = log.unionByName(ticks.select(), allowMissingColumns=True)
+
+    def apply_batch(batch: DataFrame) -> None:
+        files = batch.dropna(subset="file_path")
+        if not files.isEmpty():
+            _load(warehouse, lake, files, arrivals)
+        if watch and options.every:
+            announce_files(warehouse, lake)
+
+    if watch:
+        announce_files(warehouse, lake)
+    return start_stream(warehouse, "ingest_lake", announced, apply_batch, options)
+
+
+def _load(warehouse: Warehouse, lake: str, files: DataFrame, arrivals: DataFrame | None) -> None:
+    if arrivals is not None:
+        times = arrivals.select("file_path", F.col("modified_at").alias("arrived_at"))
+        files = files.join(times, "file_path", "left")
+        files = files.withColumn("modified_at", F.coalesce("arrived_at", "modified_at"))
+    parsed = checkpoint_table(parse_lake(files, lake))
+    accepted, refused = reject_invalid(lake_records(parsed))
+    run_together(
+        warehouse.spark,
+        lambda: _upsert(warehouse, coerce_records(accepted, F.col("modified_at"))),
+        lambda: record_problems(warehouse, "raw_messages", parsed, refused),
+    )
 
 
 def _upsert(warehouse: Warehouse, incoming: DataFrame) -> None:
@@ -124,7 +102,7 @@ def _upsert(warehouse: Warehouse, incoming: DataFrame) -> None:
     ids = incoming.select("message_id")
     arrived = incoming.select("message_id", *POSITION)
     positions = warehouse.table("ingest_positions").create_if_absent(arrived.schema)
-    known = positions.lookup(ids)
+    known = checkpoint_table(with_keys(positions.read(), ids))
 
     def merge(stored: DataFrame) -> DataFrame:
         fields = [name for name in stored.columns if name not in ("message_id", "scraped_at")]
@@ -139,7 +117,6 @@ def _upsert(warehouse: Warehouse, incoming: DataFrame) -> None:
             .select("message_id", "last.*", "scraped_at")
         )
 
-    warehouse.table("raw_messages").update(ids, merge)
-    positions.update(
-        ids, lambda stored: last_per_key(stored.unionByName(arrived), ["message_id"], POSITION)
-    )
+    warehouse.table("raw_messages").update(incoming, ids, merge)
+    latest = last_per_key(known.unionByName(arrived), ["message_id"], POSITION)
+    positions.update(arrived, ids, lambda _: latest, found=known)

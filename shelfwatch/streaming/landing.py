@@ -28,7 +28,8 @@ def land_posts(
     landed_seq = F.col("landed_seq")
 
     def apply_batch(batch: DataFrame) -> None:
-        landed = firsts.lookup(batch.select(*LAKE_KEY)).withColumnRenamed("fetch_seq", "landed_seq")
+        stored = firsts.read([day for (day,) in batch.select("lake_day").distinct().collect()])
+        landed = stored.withColumnRenamed("fetch_seq", "landed_seq")
         winners = checkpoint_table(
             first_per_key(batch, LAKE_KEY, ["fetch_seq"])
             .join(landed.select(*LAKE_KEY, landed_seq), list(LAKE_KEY), "left")
@@ -38,8 +39,9 @@ def land_posts(
         new, keys = winners.drop("landed_seq"), winners.select(*LAKE_KEY)
         append_records(without_keys(new, corrected), lake)
         if not corrected.isEmpty():
-            everything = without_keys(firsts.read(), keys).unionByName(new)
+            everything = without_keys(stored, keys).unionByName(new)
             replace_records(checkpoint_table(with_keys(everything, corrected)), lake)
-        firsts.replace(new, keys)
+        # The day is a part of the key, so a displaced row lies where its successor does.
+        firsts.replace(new, keys, found=new)
 
     return start_stream(warehouse, "land_posts", records, apply_batch, options)

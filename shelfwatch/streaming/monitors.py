@@ -12,6 +12,7 @@ from shelfwatch.functions.keys import photo_path
 from shelfwatch.operators import sessions
 from shelfwatch.operators.collection import POST_KEY
 from shelfwatch.operators.copies import distinct_rows
+from shelfwatch.operators.joins import with_keys
 from shelfwatch.operators.offers import OFFER_KEY, price_quotes
 from shelfwatch.operators.products import product_mentions
 from shelfwatch.operators.records import rejection_reason
@@ -97,8 +98,8 @@ def track_posting_sessions(
         slots.replace(updated, keys)
         reopened = checkpoint_table(sessions.sessions_near(result.read(), updated, gap))
         needed = sessions.with_slots(reopened, gap).select(*sessions.SLOT_KEY).unionByName(keys)
-        joined = sessions.posting_sessions(slots.lookup(needed), gap)
-        result.replace(joined, reopened.select(*sessions.SESSION_KEY))
+        joined = checkpoint_table(sessions.posting_sessions(with_keys(slots.read(), needed), gap))
+        result.replace(joined, reopened.select(*sessions.SESSION_KEY), found=reopened)
 
     return start_stream(warehouse, "posting_sessions", updates, apply_batch, options)
 

@@ -50,19 +50,24 @@ class Rollup:
         """Fold in a batch. Folding it in again displaces its own rows, and so changes nothing.
 
         The totals go first, as their change is worked out from the rows that are still current.
-        They note the version that they anticipate, in case the job stops between the two writes.
+        They note the write that they anticipate, in case the job stops between the two.
         """
-        keys = rows.select(*self.key)
-        displaced = checkpoint_table(self.current.lookup(keys))
+        keys, coming = rows.select(*self.key), {self.current.name: self.next_write()}
+        displaced = checkpoint_table(with_keys(self.current.read(), keys))
         latest = checkpoint_table(last_per_key(displaced.unionByName(rows), self.key, self.order))
-        if self.totals.version().source_version != self.current.next_version():
+        if self.totals.pointer().follows != coming:
             change = self._contributions(latest, 1).unionByName(self._contributions(displaced, -1))
             self.totals.update(
+                change,
                 change.select(*self.groups),
                 lambda stored: self._add_up(stored.select(*change.columns).unionByName(change)),
-                source_version=self.current.next_version(),
+                follows=coming,
             )
-        self.current.replace(latest, keys)
+        self.current.replace(latest, keys, found=displaced)
+
+    def next_write(self) -> int:
+        """The number that the next write of the current rows will have."""
+        return self.current.pointer().writes + 1
 
     def _contributions(self, rows: DataFrame, sign: int) -> DataFrame:
         return rows.select(
@@ -130,9 +135,10 @@ def track_image_results(
 
     def with_views(results: DataFrame) -> DataFrame:
         messages = with_keys(warehouse.read("raw_messages"), results.select("message_id"))
-        views = messages.select("message_id", "views", F.lit(True).alias("is_matched"))
+        post_day = calendar_day(F.col("message_date")).alias("post_day")
+        views = messages.select("message_id", post_day, "views", F.lit(True).alias("is_matched"))
         matched = results.join(views, "message_id", "left").fillna({"is_matched": False})
-        return matched.withColumn("arrival", F.lit(rollup.current.next_version()).cast("bigint"))
+        return matched.withColumn("arrival", F.lit(rollup.next_write()).cast("bigint"))
 
     def apply_batch(results: DataFrame) -> None:
         rollup.apply(with_views(results))

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwatch.sources.dataset import TABLES
+from tests.networks import CLASSES, finished_network
 
 NOW = datetime(2026, 4, 1)
 
@@ -33,8 +34,10 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
 
 
 def write_dataset(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
-    """A dataset with the given rows, in which all other tables are empty."""
+    """A dataset with the given rows and a tiny network. All other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
+    network = {"model_id": 1, "class_names": CLASSES, "content": finished_network()}
+    tables = {"detector_models": [network], **tables}
     for name in TABLES:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
@@ -98,7 +101,8 @@ def png(pixels: np.ndarray) -> bytes:
         return struct.pack(">I", len(data)) + kind + data + checksum
 
     height, width, channels = pixels.shape
-    header = struct.pack(">IIBBBBB", width, height, 8, {1: 0, 3: 2, 4: 6}[channels], 0, 0, 0)
+    depth, colour_type = 8 * pixels.itemsize, {1: 0, 3: 2, 4: 6}[channels]
+    header = struct.pack(">IIBBBBB", width, height, depth, colour_type, 0, 0, 0)
     lines = zlib.compress(b"".join(b"\0" + line.tobytes() for line in pixels))
     chunks = [chunk(b"IHDR", header), chunk(b"IDAT", lines), chunk(b"IEND", b"")]
     return b"\x89PNG\r\n\x1a\n" + b"".join(chunks)

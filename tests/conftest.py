@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.session import build_session, session_settings
-from shelfwatch.sources import tables
 from tests.awkward import awkward_tables
 from tests.building import write_dataset
 
@@ -30,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def datasets() -> Path:
     """The folder that holds the datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -39,12 +40,6 @@ def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
-@pytest.fixture
-def large_tables(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Update even a tiny stored table file by file, as a large one would be."""
-    monkeypatch.setattr(tables, "COMPACTION_BYTES", 0)
-
-
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

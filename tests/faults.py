@@ -10,15 +10,15 @@ from shelfwatch.sources.tables import Table
 
 @contextmanager
 def stopped_before_writing(table_name: str) -> Iterator[None]:
-    """The block must die when it has written new files for the table, but not yet its version."""
-    commit = Table._commit
+    """The block must die when it has written new files for the table, but not yet its pointer."""
+    switch = Table._switch
 
-    def dying_commit(table, base, schema, segments, source_version=None):
-        if segments and table.name == table_name:
+    def dying_switch(table, schema, written, days, follows):
+        if written and table.name == table_name:
             raise RuntimeError("stopped for the test")
-        commit(table, base, schema, segments, source_version)
+        switch(table, schema, written, days, follows)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_commit", dying_commit)
+        patch.setattr(Table, "_switch", dying_switch)
         with pytest.raises(Exception, match="stopped for the test"):
             yield

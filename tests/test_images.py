@@ -6,14 +6,16 @@ import os
 from datetime import timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch import schemas
 from shelfwatch.functions.detections import ImageRules
 from shelfwatch.models.detection import Detection, detect_objects, model_detector, recorded_detector
 from shelfwatch.plans import enrich
 from shelfwatch.queries import images as queries
-from shelfwatch.sources import exports, photos
+from shelfwatch.sources import exports, file_tree, photos
 from shelfwatch.sources.dataset import read_table
 from shelfwatch.sources.photos import Photos
 from tests.building import NOW, found, frame, picture, png, read_tree, write_tree
@@ -51,6 +53,9 @@ def test_pictures_decode_whatever_their_name(spark, tmp_path, monkeypatch):
         "a/1.jpg": half_black,
         "_copy/1:1.bmp": half_black,
         "grey.png": png(picture((7,))),
+        "deep.png": png(np.full((2, 3, 1), 0xC801, ">u2")),
+        "_old/ጤና a+b%20.png": half_black,
+        "[a]/_1.png": half_black,
         "clear.png": png(picture((3, 6, 9, 0))),
         "cut.png": half_black[:5],
         "empty.gif": b"",
@@ -62,6 +67,9 @@ def test_pictures_decode_whatever_their_name(spark, tmp_path, monkeypatch):
         ("a/1.jpg", "png", True, 10, 4, 30.0),
         ("_copy/1:1.bmp", "png", True, 10, 4, 30.0),
         ("grey.png", "png", True, 48, 48, 7.0),
+        ("deep.png", "png", True, 3, 2, 200.0),
+        ("_old/ጤና a+b%20.png", "png", True, 10, 4, 30.0),
+        ("[a]/_1.png", "png", True, 10, 4, 30.0),
         ("clear.png", "png", True, 48, 48, 6.0),
         ("cut.png", "png", *unreadable),
         ("empty.gif", "unknown", *unreadable),
@@ -108,6 +116,17 @@ def test_recorded_detector_takes_the_least_path_of_a_readable_image(spark):
     assert_rows(detected.select("image_path", "detections.class"), expected)
 
 
+def test_listed_folder_is_decoded_in_place_and_in_the_jvm(spark, tmp_path, monkeypatch):
+    root = write_tree(tmp_path, {"a/1.png": png(picture()), "a/unlisted.png": png(picture())})
+    inventory = spark.createDataFrame([("a/1.png", 99, NOW)], schemas.INVENTORY)
+    for module, name in [(file_tree, "_walk"), (file_tree, "_store"), (photos, "_measure_batches")]:
+        monkeypatch.delattr(module, name)
+    outputs = [{"image_path": "a/1.png", "detections": [found("pill")]}]
+    detector = recorded_detector(frame(spark, "detector_outputs", outputs))
+    detected = detector(Photos.in_folder(spark, root, inventory=inventory))
+    assert_rows(detected.select("image_path", "detections.class"), [("a/1.png", ["pill"])])
+
+
 def test_photo_store_job_agrees_with_the_detector_outputs(spark, datasets):
     dataset = str(datasets / "sf0.001")
     readable = {row[0] for row in queries.decode_images(spark, dataset).where("readable").collect()}
@@ -124,10 +143,9 @@ def test_photo_store_job_can_skip_finished_work(warehouse, tmp_path):
     store, output = tmp_path / "photos", tmp_path / "exports"
 
     def run():
-        detector, rules = model_detector(stand_in_loader()), ImageRules(threshold=0.1)
-        return enrich.enrich_photo_store(
-            warehouse, str(store), detector, str(output), NOW, rules, skip_scored=True
-        )
+        detector = model_detector(stand_in_loader())
+        scoring = enrich.PhotoScoring(str(store), detector, skip_scored=True)
+        return enrich.enrich_photo_store(warehouse, scoring, str(output), NOW, ImageRules(0.1))
 
     assert run() == 0 and not any(tmp_path.iterdir())
     for name, colour in [("shop/1.png", RED), ("shop/cover.png", BLUE)]:
@@ -178,7 +196,7 @@ def test_export_replaces_nothing_but_an_export(spark, tmp_path):
     assert read_tree(tmp_path) == {"notes.txt": b"keep"}
 
 
-def test_results_load_whole_and_replace_or_append(warehouse, tmp_path, large_tables):
+def test_results_load_whole_and_replace_or_append(warehouse, tmp_path):
     def load(file, mode, days=0):
         return enrich.load_detections(warehouse, str(tmp_path / file), NOW + timedelta(days), mode)
 
@@ -195,6 +213,6 @@ def test_results_load_whole_and_replace_or_append(warehouse, tmp_path, large_tab
     assert_rows(rows, [(1, "a/2.jpg", 1), (3, "a/2.jpg", 1), (5, "a/1.jpg", 2)])
 
 
-def test_report_on_a_missing_table_is_a_notice(warehouse, caplog):
-    assert enrich.report_images(warehouse).isEmpty()
-    assert "no detection table" in caplog.text
+def test_report_on_a_missing_table_is_a_notice(spark, tmp_path, caplog):
+    assert queries.image_analysis(spark, str(tmp_path)).isEmpty()
+    assert "no table image_detections" in caplog.text

@@ -1,16 +1,30 @@
 """The load and export jobs. Damaged files are made up for the tests."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfwatch.operators.merges import merge_keep_first
 from shelfwatch.plans import load
+from shelfwatch.plans.counters import refresh_post_counters
 from shelfwatch.queries.defaults import new_warehouse
+from shelfwatch.session import temporary_scratch
 from shelfwatch.sources.database import in_process_database, read_jdbc, write_jdbc
 from shelfwatch.sources.dataset import read_table
-from tests.building import NOW, at, frame, message, record, write_tree
+from shelfwatch.sources.storage import StoragePath
+from tests.building import (
+    NOW,
+    at,
+    fetch,
+    frame,
+    message,
+    read_tree,
+    record,
+    write_dataset,
+    write_tree,
+)
 from tests.comparing import assert_rows, sql_rows
 from tests.faults import stopped_before_writing
 
@@ -30,7 +44,7 @@ def test_load_reports_sets_aside_and_can_be_repeated(warehouse, tmp_path):
     rejected = warehouse.read("rejected_lake_records").select("record_index", "reason")
     assert_rows(rejected, [(2, "null_id"), (3, "long_channel")])
     unreadable = "raw_messages", "2026-03-30/b.json", "invalid_json", 2
-    assert_rows(warehouse.read("unreadable_files"), [unreadable])
+    assert_rows(warehouse.read("unreadable_files").drop("modified_at"), [unreadable])
 
     moved = record(1, message_date="2026-01-01", views=None)
     write_tree(tmp_path / "lake", {"2026-03-30/b.json": [moved], "2026-03-31/a.json": [record(9)]})
@@ -46,7 +60,7 @@ def test_missing_lake_loads_nothing_but_creates_the_table(warehouse, tmp_path):
     assert warehouse.table("serving_messages").exists()
 
 
-def test_upserting_in_batches_equals_upserting_at_once(spark, awkward, large_tables):
+def test_upserting_in_batches_equals_upserting_at_once(spark, awkward):
     warehouse = new_warehouse(spark, awkward, "raw_messages")
     records = read_table(spark, awkward, "lake_records")
     for batch in ("record_seq < 70", "record_seq >= 70", "record_seq >= 70"):
@@ -56,6 +70,37 @@ def test_upserting_in_batches_equals_upserting_at_once(spark, awkward, large_tab
     assert warehouse.read("rejected_records").count() == len(sql_rows("rejected_records", awkward))
 
 
+def test_load_of_one_day_rewrites_only_the_days_of_its_messages(spark, warehouse, tmp_path):
+    given = [message(day, message_date=at(f"2026-03-{day}")) for day in range(20, 31)]
+    dataset = write_dataset(tmp_path / "dataset", {"raw_messages": given})
+    lake = write_tree(tmp_path / "lake", {"2026-03-30/shop.json": [record(21), record(99)]})
+    table = warehouse.adopt("raw_messages", f"{dataset}/raw_messages.parquet").table("raw_messages")
+    before = read_tree(dataset)
+    with temporary_scratch(spark, "test") as scratch:
+        load.load_messages(warehouse, lake, NOW)
+        assert not list(StoragePath(spark, scratch).names())
+    assert table.pointer().days_changed_after(1) == ["2026-03-21", "2026-03-30"]
+    assert_rows(table.read(["2026-03-21", "2026-03-30"]).select("message_id"), zip([21, 30, 99]))
+    assert read_tree(dataset) == before
+    with pytest.raises(FileExistsError):
+        warehouse.adopt("raw_messages", f"{dataset}/raw_messages.parquet")
+
+
+def test_counters_of_a_stopped_cycle_are_loaded_before_they_are_replaced(warehouse, tmp_path):
+    morning, evening = at("2026-03-31 06:00"), at("2026-03-31 18:00")
+    fetches = [fetch(1, 1, views=5, fetched_at=morning), fetch(2, 2, views=7, fetched_at=evening)]
+    posts = frame(warehouse.spark, "source_posts", fetches)
+    cycle = partial(refresh_post_counters, warehouse, posts, str(tmp_path / "lake"), limit=1)
+    with stopped_before_writing("raw_messages"):
+        cycle(morning)
+    for _ in range(2):
+        cycle(evening)
+        raw = warehouse.read("raw_messages").select("message_id", "views", "scraped_at")
+        assert_rows(raw, [(1, 5, morning), (2, 7, evening)])
+    with pytest.raises(ValueError, match="loaded already"):
+        cycle(morning)
+
+
 def test_keep_first_prefers_existing_then_earliest(spark):
     ddl = "id INT, seq INT"
     existing = spark.createDataFrame([(1, 9)], ddl)

@@ -2,15 +2,13 @@
 
 import math
 from collections import Counter
+from itertools import product
 from statistics import fmean
 
 from pyspark.sql import functions as F
 
 from shelfwatch.models import channel_types, topics, views
-from shelfwatch.models.colour_model import colour_regions, fit_colour_model
-from shelfwatch.models.detection import detect_objects
 from shelfwatch.models.image_categories import categorize_from_pixels
-from shelfwatch.operators.images import detected_objects
 from shelfwatch.operators.staging import stage_messages
 from shelfwatch.queries import learning
 from shelfwatch.queries.defaults import MESSAGE_CUTOFF, PHOTO_CUTOFF
@@ -87,36 +85,35 @@ def test_category_follows_pixels_and_not_the_photos_own_label(spark):
     assert_rows(result.drop("label"), [("3.png", "lifestyle"), ("4.png", "other")])
 
 
-def test_regions_are_the_blocks_of_a_picture():
-    blocks = [((200, 0, 0), (4, 6, 20, 30)), ((0, 0, 200), (20, 6, 30, 12))]
-    assert colour_regions(picture(blocks=blocks)) == [(list(box), list(rgb)) for rgb, box in blocks]
-
-
-def test_colour_model_agrees_with_the_outside_detector_on_unseen_photos(spark, datasets):
-    dataset = str(datasets / "sf0.01")
-    store = Photos.in_table(read_table(spark, dataset, "image_files"))
-    outputs = read_table(spark, dataset, "detector_outputs").where("detections IS NOT NULL")
-    is_new = F.expr(f"date(modified_at) >= '{PHOTO_CUTOFF}'")
-    model = fit_colour_model(store.transform(lambda files: files.where(~is_new)), outputs)
-    unseen = store.transform(lambda files: files.where(is_new).join(outputs, "image_path", "semi"))
-    ours, theirs = (
-        set(detected_objects(detected).select("image_path", "detected_class").collect())
-        for detected in (
-            detect_objects(unseen, lambda: model),
-            outputs.join(unseen.files.select("image_path"), "image_path", "semi"),
-        )
-    )
-    assert len(ours & theirs) >= 0.7 * max(len(ours), len(theirs)) > 100
-
-
 def test_topics_are_the_planted_subjects_and_not_the_sales_talk(spark):
     subjects = {"clinic": "knee brace", "chemist": "zinc syrup"}
     talk = ["good morning", "ring @someone today", "best price"]
     posts = [(channel, f"{text}, {line}") for channel, text in subjects.items() for line in talk]
-    posts = [*posts * 20, *[(channel, "drink water") for channel in subjects] * 5, ("clinic", "😀")]
+    shared = list(product(subjects, ["drink much water daily", "closed tomorrow"]))
+    posts = [*posts * 20, *shared * 5, *[("clinic", "knee brace, small")] * 15, ("clinic", "😀")]
     messages = [message(n, text, channel_name=channel) for n, (channel, text) in enumerate(posts)]
     messages += [message(-1, None), message(-2, "zinc syrup", message_date=None)]
     trends = topics.topic_trends(stage_messages(frame(spark, "raw_messages", messages)))
-    counts = [("brace knee", 60, 1), ("syrup zinc", 60, 1), ("drink water", 10, 2)]
-    expected = [(*row, row[1] / len(posts)) for row in [*counts, (topics.NO_TOPIC, 1, 1)]]
+    counts = [("brace knee", 75, 1), ("syrup zinc", 60, 1), ("daily drink much water", 10, 2)]
+    expected = [(*row, row[1] / len(posts)) for row in [*counts, (topics.NO_TOPIC, 11, 2)]]
     assert_rows(trends.select("top_terms", "posts", "channels", "share"), expected)
+
+
+def test_every_one_of_many_topics_is_found(spark):
+    """The last post has the rarest word of one topic, and three words of another."""
+    words = ["".join(letters) for letters in product("abcdefg", repeat=4)][:1500]
+    planted = [words[start : start + 10] for start in range(0, 1500, 10)]
+    posts = [" ".join(topic[: 10 - (n == 0)]) for topic in planted for n in range(9)]
+    posts.append(" ".join([planted[0][9], *planted[1][:3]]))
+    messages = [message(n, text, channel_name=f"c{n % 3}") for n, text in enumerate(posts)]
+    trends = topics.topic_trends(stage_messages(frame(spark, "raw_messages", messages)))
+    expected = [(" ".join(topic[:5]), 9 + (topic is planted[1])) for topic in planted]
+    assert_rows(trends.select("top_terms", "posts"), expected)
+
+
+def test_topics_of_the_dataset_are_goods_and_advice_and_not_filler(spark, datasets):
+    rows = learning.health_topic_trends(spark, str(datasets / "sf0.1")).collect()
+    words = {word for row in rows for word in row.top_terms.split()}
+    assert {"paracetamol", "glucose", "sunscreen", "rehydration", "sleep", "water"} <= words
+    assert words.isdisjoint({"also", "home", "rider", "thank", "lift", "morning", "birr", "stock"})
+    assert sum(row.posts for row in rows if row.topic) > 0.8 * sum(row.posts for row in rows)

@@ -39,6 +39,7 @@ def test_row_by_row_models_need_no_shuffle(plan, name):
     [
         ("top_products", "message_text views forwards"),
         ("product_prices", "message_id channel_name message_text"),
+        ("image_analysis", "category is_medical"),
         ("message_stats", "channel_name has_media views"),
         ("channel_activity", "channel_name message_date has_media views"),
         ("dim_channels", "message_id channel_name message_date views"),

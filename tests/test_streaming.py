@@ -5,21 +5,25 @@ import random
 from contextlib import nullcontext
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelfwatch.queries.defaults import new_warehouse
 from shelfwatch.sources.dataset import TABLES, read_table
-from shelfwatch.sources.lake import read_landed
+from shelfwatch.sources.lake import read_landed, write_snapshot
 from shelfwatch.streaming import ingest, landing, monitors, rollups
 from shelfwatch.streaming.runner import StreamOptions
 from tests.awkward import awkward_tables
 from tests.building import (
+    NOW,
+    arrival,
     arrow_table,
     at,
     fetch,
     found,
+    frame,
     read_tree,
     record,
     write_dataset,
@@ -102,7 +106,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_result_survives_disorder_and_a_crash(spark, awkward, tmp_path, large_tables, name):
+def test_result_survives_disorder_and_a_crash(spark, awkward, tmp_path, name):
     job, tables, result, written_last = JOBS[name]
     warehouse = new_warehouse(spark, awkward, "raw_messages")
 
@@ -138,12 +142,29 @@ def test_ingest_survives_disorder_and_a_crash(spark, warehouse, awkward, tmp_pat
     run()
     messages = warehouse.read("raw_messages").drop("raw_data")
     assert_matches_sql(messages, "ingest_lake_stream", awkward)
-    unreadable = warehouse.read("unreadable_files").drop("target")
+    unreadable = warehouse.read("unreadable_files").drop("target", "modified_at")
     assert_matches_sql(unreadable, "corrupt_lake_files", awkward)
 
-    before = read_tree(warehouse.folder)
+    def stored():
+        files = read_tree(warehouse.folder).items()
+        return {path: content for path, content in files if not path.startswith("checkpoints/")}
+
+    before = stored()
     run()
-    assert read_tree(warehouse.folder) == before
+    assert stored() == before
+
+
+def test_ingest_follows_snapshots_and_lists_the_lake_once_a_start(warehouse, tmp_path, monkeypatch):
+    lake, listings = str(tmp_path / "lake"), Mock(wraps=ingest.list_lake)
+    monkeypatch.setattr(ingest, "list_lake", listings)
+    for hour, views in [(6, {1: 10}), (12, {1: 50, 2: 5}), (18, {1: 10, 2: 5})]:
+        records = [arrival(1, message_id, views=count) for message_id, count in views.items()]
+        snapshot = frame(warehouse.spark, "lake_records", records)
+        write_snapshot(snapshot, lake, NOW.replace(hour=hour))
+        ingest.ingest_incremental(warehouse, lake).awaitTermination()
+        assert_rows(warehouse.read("raw_messages").select("message_id", "views"), views.items())
+    assert listings.call_count == 3
+    assert_rows(read_landed(warehouse.spark, lake).select("message_id", "views"), views.items())
 
 
 def test_ingest_goes_by_file_time_and_takes_very_old_files(warehouse, tmp_path):
@@ -163,7 +184,9 @@ def test_running_ingest_belongs_to_the_callers_session_and_sees_a_new_lake(wareh
         assert query.id in [active.id for active in warehouse.spark.streams.active]
         write_tree(tmp_path / "draft", {"day/a.json": [record(1)]})
         (tmp_path / "draft").rename(tmp_path / "lake")
-        wait_for_batch(query, 0)
+        for _ in range(120):
+            if query.awaitTermination(1) or not warehouse.read("raw_messages").isEmpty():
+                break
         assert warehouse.read("raw_messages").count() == 1
     finally:
         query.stop()

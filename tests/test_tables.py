@@ -2,25 +2,33 @@
 
 import shutil
 import uuid
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.sources.catalog import Database
-from shelfwatch.sources.tables import Table
-from tests.building import read_tree
+from shelfwatch.sources.tables import NO_DAY, Table
 from tests.comparing import assert_rows
 
+FIRST, SECOND, THIRD, FOURTH = (date(2026, 3, day) for day in (1, 2, 3, 4))
+STORED = [(1, FIRST, "old"), (2, SECOND, "old"), (3, SECOND, "old"), (4, THIRD, "old")]
 
-def labelled(spark, start, end, label, files=1):
-    return spark.range(start, end, numPartitions=files).withColumn("label", F.lit(label))
+
+def rows_of(spark, *rows):
+    return spark.createDataFrame(list(rows), "id BIGINT, posted DATE, label STRING")
+
+
+def put(table, *rows):
+    incoming = rows_of(table.spark, *rows)
+    table.replace(incoming, incoming.select("id"))
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    """Ids 0 to 39 in four files, in a folder whose name needs escaping in a URI."""
-    stored = Table(spark, str(tmp_path / "it's a+b %20"))
-    stored.overwrite(labelled(spark, 0, 40, "old", files=4))
+    """Three days, below a folder whose name needs escaping in a URI."""
+    stored = Table(spark, str(tmp_path / "it's a+b %20" / "things"), day="posted")
+    stored.overwrite(rows_of(spark, *STORED))
     return stored
 
 
@@ -29,72 +37,41 @@ def database(spark, tmp_path):
     return Database(spark, f"test_{uuid.uuid4().hex}").create_if_absent(str(tmp_path / "catalog"))
 
 
-def test_update_rewrites_only_the_files_that_hold_its_keys(spark, table, large_tables):
-    rows_written = []
-    for label in ("newer", "newest"):
-        rows = labelled(spark, 38, 42, label)
-        table.replace(rows, rows.select("id"))
-        rows_written.append(spark.read.parquet(table.version().segments[-1].folder).count())
-    reopened = Table(spark, table.folder)
-    assert_rows(reopened.read(), [(n, "old" if n < 38 else "newest") for n in range(42)])
-    # First the file of ids 30 to 39 with two added; then only the file of the four changed ids.
-    assert rows_written == [12, 4]
+def test_update_of_one_day_leaves_the_files_of_the_others_alone(table):
+    before = set(table.read().inputFiles())
+    put(table, (2, SECOND, "new"), (5, SECOND, "new"))
+    after = set(table.read().inputFiles())
+    assert before & after == {file for file in before if str(SECOND) not in file}
+    assert table.pointer().days_changed_after(1) == [str(SECOND)]
+    assert_rows(table.read([str(SECOND)]), [(2, SECOND, "new"), STORED[2], (5, SECOND, "new")])
 
 
-def test_small_writes_are_folded_together(spark, table):
-    table.append(labelled(spark, 40, 41, "added"))
-    table.replace(labelled(spark, 0, 1, "new"), spark.range(2))
-    assert len(table.version().segments) == 1
-    assert_rows(table.read().groupBy("label").count(), [("old", 38), ("added", 1), ("new", 1)])
+def test_moved_row_leaves_nothing_behind(table):
+    put(table, (1, FOURTH, "moved"), (2, None, "undated"))
+    assert_rows(table.read(), [(1, FOURTH, "moved"), (2, None, "undated"), *STORED[2:]])
+    assert sorted(table.pointer().folders) == [str(SECOND), str(THIRD), str(FOURTH), NO_DAY]
 
 
-def test_null_keys_are_replaced_like_any_other(spark, table, large_tables):
-    for label in ("first", "second"):
-        rows = spark.createDataFrame([(None, label)], "id BIGINT, label STRING")
-        table.replace(rows, rows.select("id"))
-    assert_rows(table.read().where("id IS NULL"), [(None, "second")])
+def test_pointer_grows_with_days_and_not_with_writes(table):
+    for label in "abc":
+        put(table, (None, THIRD, label))
+    assert_rows(table.read(), [*STORED, (None, THIRD, "c")])
+    assert len(table.pointer().folders) == len(table.pointer().changed_in) == 3
 
 
 def test_failed_write_leaves_the_table_whole(spark, table):
-    doomed = labelled(spark, 0, 40, "new", files=4).where(F.assert_true(F.col("id") < 39).isNull())
+    doomed = table.read().withColumn("label", F.assert_true(F.col("id") < 4).cast("string"))
     with pytest.raises(Exception, match="is not true"):
         table.overwrite(doomed)
-    assert_rows(Table(spark, table.folder).read(), [(n, "old") for n in range(40)])
+    with pytest.raises(ValueError, match="were to stay"):
+        table.overwrite(rows_of(spark, (9, FIRST, "stray")), days=[str(SECOND)])
+    assert_rows(table.read(), STORED)
 
 
-def test_readers_keep_their_version(spark, table):
+def test_readers_keep_their_rows(spark, table):
     earlier = table.read()
-    table.overwrite(labelled(spark, 0, 1, "new"))
-    assert (earlier.count(), table.read().count()) == (40, 1)
-
-
-def test_second_writer_is_refused(spark, table):
-    def change(rows):
-        Table(spark, table.folder).append(labelled(spark, 40, 41, "rival"))
-        return rows
-
-    with pytest.raises(FileExistsError):
-        table.update(spark.range(1), change)
-    assert table.read().count() == 41
-
-
-def test_adopted_file_is_never_written(spark, tmp_path, large_tables):
-    source = tmp_path / "source"
-    labelled(spark, 0, 3, "old").write.parquet(str(source))
-    before = read_tree(source)
-    (file,) = source.glob("*.parquet")
-    adopted = Table(spark, str(tmp_path / "table")).adopt(str(file), "id BIGINT, label STRING")
-    adopted.replace(labelled(spark, 0, 1, "new"), spark.range(1))
-    assert_rows(adopted.read(), [(0, "new"), (1, "old"), (2, "old")])
-    assert read_tree(source) == before
-
-
-def test_superseded_files_are_those_no_longer_read(spark, table, large_tables):
-    assert table.superseded_files().isEmpty()
-    table.replace(labelled(spark, 0, 1, "new"), spark.range(1))
-    (file,) = table.superseded_files().collect()
-    rows = spark.read.parquet(f"{table.folder}/data/{file.file_path}")
-    assert_rows(rows, [(number, "old") for number in range(10)])
+    table.overwrite(rows_of(spark, STORED[0]))
+    assert (earlier.count(), table.read().count()) == (4, 1)
 
 
 def test_copied_table_reads_its_own_files(spark, tmp_path):
@@ -108,22 +85,26 @@ def test_missing_table_cannot_be_read(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
-def test_catalog_follows_full_and_partial_updates(spark, table, database, large_tables):
+@pytest.mark.parametrize("day", ["posted", "date(posted)", None])
+def test_catalog_follows_full_and_partial_updates(spark, tmp_path, database, day):
+    table = Table(spark, str(tmp_path / "it's a+b %20" / "things"), day)
     changes = [
-        ("table", lambda: None),
-        ("table", lambda: table.overwrite(labelled(spark, 0, 20, "rebuilt", files=2))),
-        ("view", lambda: table.replace(labelled(spark, 0, 1, "patched"), spark.range(2))),
-        ("table", lambda: table.overwrite(spark.range(3))),
+        lambda: table.overwrite(rows_of(spark)),
+        lambda: table.overwrite(rows_of(spark, *STORED)),
+        lambda: [put(table, (1, None, "undated")), put(table, (4, FOURTH, "moved"))],
+        lambda: put(table, (1, None, "again")),
+        lambda: put(table, (1, SECOND, "dated")),
+        lambda: table.overwrite(table.read().withColumn("more", F.lit(1))),
     ]
-    for kind, change in changes:
+    for change in changes:
         change()
-        database.publish_table("things", table)
-        assert database.kind("things") == kind
-        assert_rows(database.read("things"), table.read().collect())
+        database.publish_table(table)
+        assert database.kind("things") == "table"
+        assert_rows(database.read("things").select(table.read().columns), table.read().collect())
 
 
 def test_managed_table_is_never_displaced(spark, table, database):
     table.read().write.saveAsTable(f"{database.name}.things")
     with pytest.raises(ValueError, match="managed"):
-        database.publish_table("things", table)
-    assert database.read("things").count() == 40
+        database.publish_table(table)
+    assert database.read("things").count() == 4
