@@ -5,7 +5,9 @@ training loaders map into memory.
 """
 
 import os
-from collections.abc import Iterator, Sequence
+import string
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -13,23 +15,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from shelfwatch.llm.batches import (
-    VOCABULARY_SLICE_BYTES,
-    concatenate_runs,
-    from_bytes,
-    offsets_of,
-    slices,
-    split_words,
-)
+from shelfwatch.llm.batches import concatenate_runs, from_bytes, offsets_of, slices, split_words
 
 ID_TYPE = np.dtype("<u4")
 
 # The library holds over a hundred bytes for each token that it returns.
 _CALL_BYTES = 1 << 14
 
-_PLAIN_WORD = r"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)$"
-_PROBE = "One two,  Three!?\nFOUR\tcafé. Übung:; it's 4.5% (six) seven#$%&* "
+_PUNCTUATION = "!#$%&*,.:;?"
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_PUNCTUATION}]*$"
+_PROBE = "One two,  Three!?\nFOUR\tcafé. Übung:; groß it's 4.5% (six) seven#$%&* "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,7 +46,9 @@ class TextEncoder:
     """Encodes texts without added special tokens, truncation or padding.
 
     A tokenizer that ignores case and white space, and parts letters from punctuation, is asked
-    only once for each distinct word. Any other gets whole texts.
+    only once for each distinct word; and plain words go straight to its model, as normalizing and
+    splitting them costs more than merging. A probe shows whether that is sound. If it isn't, the
+    tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -57,29 +57,51 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = pa.array([_PROBE])
-        self._by_word = next(self._encode_by_word(probe)) == self._encode_whole(probe)
+        splitter = self._tokenizer.pre_tokenizer or WhitespaceSplit()
+        self._spellings = [
+            "".join(part for part, _ in splitter.pre_tokenize_str(chr(code))) for code in range(256)
+        ]
+        probe = pa.array([_PROBE, *map(str, self._tokenizer.get_added_tokens_decoder().values())])
+        self._by_word = pa.concat_arrays(self._encode_by_word(probe)) == self._encode_whole(probe)
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The ids of non-null texts, in order, a few texts at a time."""
         if self._by_word:
-            for rows in slices(texts, VOCABULARY_SLICE_BYTES):
-                yield from self._encode_by_word(texts[rows])
-        else:
-            yield from (self._encode_whole(texts[rows]) for rows in slices(texts))
+            return self._encode_by_word(texts)
+        return (self._encode_whole(texts[rows]) for rows in slices(texts))
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[pa.Array]:
         words, indices, offsets = split_words(texts)
-        parted = pc.replace_substring_regex(words, _PLAIN_WORD, r"\1 \2", max_replacements=1)
-        simplified = pc.if_else(pc.equal(parted, words), words, pc.utf8_lower(parted))
-        parts, *runs = split_words(simplified)
-        word_ids = concatenate_runs(self._encode_whole(parts), *runs)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        plain = pc.utf8_lower(pc.if_else(is_plain, words, ""))
+        word_ids = pc.binary_join_element_wise(
+            _per_distinct(self._encode_plain, pc.ascii_rtrim(plain, _PUNCTUATION)),
+            _per_distinct(self._encode_plain, pc.utf8_ltrim(plain, _LETTERS)),
+            _per_distinct(self._encode_whole, pc.if_else(is_plain, "", words)),
+            b"",
+        )
         for rows in slices(texts):
             yield concatenate_runs(word_ids, indices, offsets[rows.start : rows.stop + 1])
 
+    def _encode_plain(self, parts: pa.Array) -> pa.Array:
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+
+        def ids_of(part: str) -> list[int]:
+            spelled = part if part.isascii() else part.translate(spellings)
+            return [token.id for token in tokenize(spelled)]
+
+        return _in_calls(lambda some: list(map(ids_of, some)), parts)
+
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        calls = (
-            self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            for rows in slices(texts, _CALL_BYTES)
-        )
-        return pa.concat_arrays([pack_ids([text.ids for text in call]) for call in calls])
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return _in_calls(lambda some: [text.ids for text in encode(some)], texts)
+
+
+def _per_distinct(encode: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    numbered = texts.dictionary_encode()
+    return encode(numbered.dictionary).take(numbered.indices)
+
+
+def _in_calls(encode: Callable[[list[str]], list[list[int]]], texts: pa.Array) -> pa.Array:
+    calls = (texts[rows].to_pylist() for rows in slices(texts, _CALL_BYTES))
+    return pa.concat_arrays([pack_ids(encode(some)) for some in calls])
