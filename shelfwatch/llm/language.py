@@ -27,6 +27,7 @@ from shelfwatch.llm.batches import (
 )
 from shelfwatch.llm.columns import unused_name, with_fields
 from shelfwatch.operators.ordering import top_per_group
+from shelfwatch.session import checkpoint_table
 
 UNDETERMINED = "und"
 
@@ -65,14 +66,12 @@ class LanguageModel(NamedTuple):
 def fit_language_model(docs: DataFrame, docs_per_language: int = 300) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of documents that have a label and a letter.
 
-    The sample is bounded: of each language the ``docs_per_language`` distinct texts of least hash,
-    and of each text one passage of ``PASSAGE_CHARS`` characters, placed by the same hash. Without
+    The sample is bounded: of each language at most ``docs_per_language`` distinct texts, and of
+    each text one passage of ``PASSAGE_CHARS`` characters, both chosen by the text's hash. Without
     such documents the model knows no language. Over ``MAX_LANGUAGES`` is a ``ValueError``.
     """
     sample = _sample_passages(docs, docs_per_language)
     languages = sorted(set(sample["lang"].to_pylist()))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"the documents have more than {MAX_LANGUAGES} values of lang")
     if not languages:
         return LanguageModel([], [], np.zeros(0), np.zeros(0))
     words, items, offsets, _ = _lettered_words(sample["passage"].combine_chunks())
@@ -122,9 +121,15 @@ def _sample_passages(docs: DataFrame, docs_per_language: int) -> pa.Table:
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1).cast("int")
     passage = F.substring(text_or_empty("text"), start + 1, PASSAGE_CHARS)
-    draws = labelled.select("lang", draw.alias("draw")).distinct()
-    chosen = top_per_group(draws, ["lang"], [F.col("draw")], docs_per_language)
-    chosen = chosen.limit((MAX_LANGUAGES + 1) * docs_per_language)
+    draws = checkpoint_table(labelled.select("lang", draw.alias("draw")).distinct())
+    counts = dict(draws.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"the documents have more than {MAX_LANGUAGES} values of lang")
+    # Each language is thinned to about twice its quota first, so no task ranks all its texts.
+    strides = F.lit([max(1, count // (2 * docs_per_language)) for count in counts.values()])
+    stride_of = F.map_from_arrays(F.lit(list(counts)), strides).cast("map<string, long>")
+    thinned = draws.where(F.col("draw") % stride_of[F.col("lang")] == 0)
+    chosen = top_per_group(thinned, ["lang"], [F.col("draw")], docs_per_language)
     passages = (
         labelled.select("lang", draw.alias("draw"), "text")
         .join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
