@@ -4,8 +4,7 @@ A labelling scores the sum of each position's emission for its label and of the
 between neighbouring labels (Lafferty, McCallum and Pereira, 2001).
 """
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -47,10 +46,7 @@ class Chains:
         lanes = np.argsort(np.argsort(-lengths, kind="stable"))
         steps = np.arange(offsets[-1]) - offsets[:-1].repeat(lengths)
         self._places = starts[steps] + lanes.repeat(lengths)
-        self._moves = [
-            (slice(before, before + count), slice(start, start + count))
-            for (before, start), count in zip(pairwise(starts.tolist()), going[1:].tolist())
-        ]
+        self._starts = starts
 
     def marginals(self, emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
         """The probability of each label at each position, by forward-backward."""
@@ -67,12 +63,12 @@ class Chains:
         """The labels of each sequence's best labelling. Ties go to the lower label."""
         best = self._by_step(emissions)
         origins = np.zeros(best.shape, np.intp)
-        for before, here in self._moves:
+        for before, here in self._moves():
             paths = best[before, :, None] + transitions
             origins[here] = paths.argmax(axis=1)
             best[here] += paths.max(axis=1)
         labels = best.argmax(axis=1)
-        for before, here in reversed(self._moves):
+        for before, here in self._moves(backwards=True):
             labels[before] = origins[np.arange(here.start, here.stop), labels[here]]
         return labels[self._places]
 
@@ -86,11 +82,11 @@ class Chains:
         moves = np.exp(transitions - transitions.max()).astype(beliefs.dtype)
         ones = np.ones((len(moves), 1), beliefs.dtype)
         beliefs /= beliefs @ ones
-        for before, here in self._moves:
+        for before, here in self._moves():
             step = beliefs[here]
             step *= beliefs[before] @ moves
             step /= step @ ones
-        for before, here in reversed(self._moves):
+        for before, here in self._moves(backwards=True):
             filtered = beliefs[before]
             surprise = beliefs[here] / (filtered @ moves)
             if counts is not None:
@@ -98,6 +94,13 @@ class Chains:
             filtered *= surprise @ moves.T
         return beliefs.take(self._places, axis=0)
 
+    def _moves(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
+        """For each step but the first, the positions that it continues and its own."""
+        steps = range(1, len(self._starts) - 1)
+        for step in reversed(steps) if backwards else steps:
+            before, start, stop = self._starts[step - 1 : step + 2].tolist()
+            yield slice(before, before + stop - start), slice(start, stop)
+
     def _by_step(self, rows: np.ndarray) -> np.ndarray:
         ordered = np.empty_like(rows)
         ordered[self._places] = rows

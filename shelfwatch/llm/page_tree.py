@@ -52,6 +52,8 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# No character has such a number, and Python refuses to convert the longest ones.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -115,7 +117,8 @@ class PageTree:
 
     def _text(self, raw: str) -> None:
         if raw:
-            self._pending.append(unescape(raw))
+            decodable = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)
+            self._pending.append(unescape(decodable))
             if self._in_link:
                 self._link_chars += len(self._pending[-1].strip())
 

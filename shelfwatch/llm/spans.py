@@ -4,9 +4,12 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.batches import text_or_empty
+
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 Span = tuple[str, int, int]
@@ -38,17 +41,21 @@ def uncovered(spans: Iterable[Span], cover: Iterable[Span], length: int) -> list
 def redact(text: Column, spans: Column) -> Column:
     """The text with ``[KIND]`` for each span. Spans come by start; overlapping ones merge."""
 
-    def cut(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        label = F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        added = F.when(span["start"] >= done["end"], label).otherwise("")
-        end = F.greatest(done["end"], span["end"])
-        return F.struct(F.concat(done["text"], added).alias("text"), end.alias("end"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(
-        spans, nothing, cut, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1))
-    )
+    def redacted(text: str, spans: list[dict]) -> str:
+        parts, position = [], 0
+        for span in spans:
+            if span["start"] >= position:
+                parts += [text[position : span["start"]], f"[{span['kind'].upper()}]"]
+            position = max(position, span["end"])
+        return "".join([*parts, text[position:]])
+
+    @F.arrow_udf("string")
+    def rewrite(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array((redacted(t.as_py(), s.as_py()) for t, s in zip(texts, spans)), pa.string())
+
+    # Only the texts that change are sent to Python.
+    has_spans = F.size(spans) > 0
+    return F.when(has_spans, rewrite(text_or_empty(F.when(has_spans, text)), spans)).otherwise(text)
 
 
 def span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:

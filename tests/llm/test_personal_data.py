@@ -74,6 +74,12 @@ def test_redaction_keeps_every_row_and_column(spark, as_on_a_cluster):
     assert sorted((row[:2] for row in redacted.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_a_long_list_of_addresses(spark):
+    docs = documents(spark, ["é ".join(f"u{n}@example.org" for n in range(30_000))])
+    (row,) = personal_data.redact_personal_data(docs).collect()
+    assert row.text == "é ".join(["[EMAIL]"] * 30_000)
+
+
 def test_no_documents(spark):
     assert marked(spark, []) == []
 

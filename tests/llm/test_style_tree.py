@@ -15,6 +15,7 @@ from tests.llm.corpus import column, prose, table
 SINGLE_PAGES = {
     None: "",
     "": "",
+    f"a&#{'9' * 5000};b": "a\N{REPLACEMENT CHARACTER}b",
     "just  text": "just text",
     "<p>a &amp;lt; b&nbsp;&#233;<p>un<b>bro</b>ken<br>line": "a &lt; b é unbroken line",
     "<title>t</title><script>'</p>'</script><!-- <p>x --><p title='a>b'>1 < 2": "1 < 2",
