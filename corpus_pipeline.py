@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes a session, the documents that the stage before kept, and the dataset folder.
+Each stage takes a session, the documents that the stage before kept, and the dataset folder. All
+but the last return their input's columns, extra ones too, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,34 +9,34 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.language import fit_language_model, keep_identified
 from shelfwatch.llm.personal_data import redact_personal_data
-from shelfwatch.llm.quality import fit_line_model, keep_quality
-from shelfwatch.llm.queries import is_held_out, packing_index, read_table
+from shelfwatch.llm.quality import keep_quality
+from shelfwatch.llm.queries import is_held_out, line_model, packing_index, read_table
 from shelfwatch.llm.simhash import drop_near_duplicates
 from shelfwatch.session import scratch_folder, temporary_scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or mostly boilerplate."""
-    return keep_quality(docs, fit_line_model(docs, read_table(spark, sf_dir, "labels")))
+    """Drop documents that are too short, repetitive or mostly boilerplate; null texts too."""
+    return keep_quality(docs, line_model(docs, sf_dir))
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no main language, and label the others with theirs."""
+    """Drop documents without letters or a main language, and label the others with theirs."""
     return keep_identified(docs, fit_language_model(docs.where(~is_held_out())))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies."""
+    """Keep one document of each group of copies, near copies and repeated rows."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders in the place of personal data."""
+    """Put placeholders in the place of personal data. Every row stays, and null stays null."""
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of the documents its place in a sequence."""
+    """Give every piece of the documents its place in a sequence. A null text is empty."""
     return packing_index(docs)
 
 

@@ -3,6 +3,8 @@
 Each query returns an audit record per row: counts, digests and decisions, not texts or ids.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from shelfwatch.llm import identifiers, secret_scan
 from shelfwatch.llm.language import fit_language_model, identify_languages
 from shelfwatch.llm.packing import cut_pieces, pack_pieces
 from shelfwatch.llm.personal_data import find_personal_data
-from shelfwatch.llm.quality import fit_line_model, judge_quality
+from shelfwatch.llm.quality import LineModel, fit_line_model, judge_quality
 from shelfwatch.llm.sentence_pieces import decode_documents, encode_documents, load_piece_model
 from shelfwatch.llm.sharding import assign_shards, record_size
 from shelfwatch.llm.simhash import near_duplicate_groups
@@ -18,6 +20,9 @@ from shelfwatch.llm.spans import span_report
 from shelfwatch.llm.style_tree import extract_main_text
 from shelfwatch.llm.token_ids import ID_TYPE, tokenizer_file
 from shelfwatch.sources.dataset import table_path
+from shelfwatch.sources.storage import StoragePath
+
+logger = logging.getLogger(__name__)
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -30,6 +35,14 @@ def read_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(dataset, name))
 
 
+def line_model(docs: DataFrame, dataset: str) -> LineModel:
+    """The line model that the dataset's ``labels`` teach; the prior if it has no such table."""
+    if not StoragePath(docs.sparkSession, table_path(dataset, "labels")).exists():
+        logger.warning("%s has no labels, so lines are judged by the prior alone", dataset)
+        return LineModel.prior()
+    return fit_line_model(docs, read_table(docs.sparkSession, dataset, "labels"))
+
+
 def is_held_out() -> Column:
     """Whether a document is in the third that the language model never learns from."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
@@ -115,7 +128,6 @@ def predicted_languages(spark: SparkSession, dataset: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, dataset: str) -> DataFrame:
     """Each document's word counts, its share of content, and whether it is kept."""
     docs = read_table(spark, dataset, "documents")
-    model = fit_line_model(docs, read_table(spark, dataset, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = judge_quality(docs, model)
+    judged = judge_quality(docs, line_model(docs, dataset))
     return judged.select("doc_id", *counts, "base_failed", "kept", "content_share")

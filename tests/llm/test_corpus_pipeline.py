@@ -20,8 +20,6 @@ DOCUMENTS = pa.schema(
 def write_dataset(folder, rows):
     records = [dict(zip(DOCUMENTS.names, row)) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, DOCUMENTS), folder / "documents.parquet")
-    no_labels = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}).empty_table()
-    pq.write_table(no_labels, folder / "labels.parquet")
     return str(folder)
 
 
@@ -63,6 +61,16 @@ def test_nothing_to_keep(spark, vocabularies, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_dataset(tmp_path, rows)).collect() == []
 
 
+@pytest.mark.parametrize(
+    "name, count", [("language_id", 6), ("near_dedup", 5), ("personal_data", 11), ("packing", 11)]
+)
+def test_later_stages_take_odd_rows_too(spark, vocabularies, tmp_path, name, count):
+    rows = [*((n, text, "north") for n, text in enumerate(ODD_TEXTS)), (3, "a", "north"), (None,)]
+    dataset = write_dataset(tmp_path, rows)
+    docs = spark.read.parquet(f"{dataset}/documents.parquet")
+    assert len(dict(corpus_pipeline.STAGES)[name](spark, docs, dataset).collect()) == count
+
+
 def test_dataset_keeps_most_documents_and_no_copies(spark, vocabularies, dataset, given):
     kept = {row.doc_id for row in corpus_pipeline.run(spark, dataset).collect()}
     assert len({given[doc_id]["text"] for doc_id in kept}) == len(kept) > 0.7 * len(given)
