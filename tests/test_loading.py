@@ -114,7 +114,8 @@ def connection(spark):
         yield connection
 
 
-def test_export_keeps_every_value_and_upserts(spark, connection):
+def test_export_keeps_every_value_and_upserts(spark, connection, monkeypatch):
+    monkeypatch.setattr("shelfwatch.sources.database.ROWS_PER_TRANSACTION", 1)
     odd = message(1, "😀ጤ'\n" * 20_000, message_date=at("2026-03-08 02:30:00.000001"))
     first = frame(spark, "raw_messages", [odd, message(2, "before")])
     second = frame(spark, "raw_messages", [message(2, None, views=None), message(2**62, "")])
