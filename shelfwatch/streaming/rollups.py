@@ -67,7 +67,7 @@ class Rollup:
 
     def next_write(self) -> int:
         """The number that the next write of the current rows will have."""
-        return self.current.pointer().writes + 1
+        return self.current.pointer().writes + 1 if self.current.exists() else 1
 
     def _contributions(self, rows: DataFrame, sign: int) -> DataFrame:
         return rows.select(

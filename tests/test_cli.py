@@ -4,8 +4,9 @@ import pytest
 
 from shelfwatch.cli import main
 from shelfwatch.queries.index import all_queries
-from tests.building import fetch, found, picture, png, write_dataset, write_tree
+from tests.building import at, fetch, found, picture, png, write_dataset, write_tree
 from tests.comparing import assert_rows
+from tests.networks import CLASSES, finished_network
 
 
 def test_jobs_run_one_after_the_other(warehouse, tmp_path):
@@ -31,6 +32,28 @@ def test_jobs_run_one_after_the_other(warehouse, tmp_path):
         main(["check", *target])
 
 
+def test_cycle_daily_run_and_report(warehouse, tmp_path):
+    fetches = [fetch(1, 1, post_text="cream", views=4, fetched_at=at("2026-03-31"))]
+    data = write_dataset(tmp_path / "data", {"source_posts": [*fetches, fetch(2, 1, views=9)]})
+    files = {"net.onnx": finished_network(), "names.txt": "\n".join(CLASSES)}
+    root = write_tree(tmp_path, files | {"photos/shop/1.png": png(picture((255, 255, 255)))})
+    target, lake = ("--warehouse", warehouse.folder), ("--lake", f"{root}/lake")
+    cycle = "cycle", *target, *lake, "--posts", f"{data}/source_posts.parquet", "--as-of"
+    network = "--network", f"{root}/net.onnx", "--classes", f"{root}/names.txt"
+    report = "report", *target, "--report", "top_products", "--channel", "shop", "--limit"
+
+    main([*cycle, "2026-03-31"])
+    main(["refresh", *target, *lake, *network, "--photos", f"{root}/photos", "--database", "daily"])
+    main([*report, "1", "--output", f"{root}/answer"])
+    assert_rows(warehouse.spark.read.parquet(f"{root}/answer"), [("Cream", 1, 1, 4.0, 0.0, 1)])
+    with pytest.raises(SystemExit, match="from 1 to 50"):
+        main([*report, "51"])
+    main([*cycle, "2026-04-01"])
+    main(["update", *target])
+    published = warehouse.spark.sql("SELECT image_category, views FROM daily.fct_image_detections")
+    assert_rows(published, [("promotional", 9)])
+
+
 def test_query_result_can_be_stored(spark, awkward, tmp_path):
     main(["query", "--name", "most_viewed", "--dataset", awkward, "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5
