@@ -22,8 +22,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Even a small write can be hundreds of day files, which one task would open one by one.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # By default every day folder of a table is listed by a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A run compiles hundreds of stages, and a stream the same ones for every batch.
@@ -138,6 +136,17 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows, to be computed in a :func:`side_session`."""
+    spark, view = rows.sparkSession, f"handed_over_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        return side_session(spark, settings).table(f"{database}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block. Blocks of different threads take turns."""

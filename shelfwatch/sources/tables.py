@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwatch.operators.joins import with_keys, without_keys
+from shelfwatch.session import with_settings
 from shelfwatch.sources.storage import StoragePath
 
 # Spark's name for the partition of nulls. It holds all rows of a table that has no days.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 DAY_COLUMN = "day"
 
+# Even a small write can be hundreds of day files, which one task would open one by one.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
 
 class Pointer(NamedTuple):
     """A table after so many ``writes``.
@@ -106,7 +110,7 @@ class Table:
         path = f"{self.folder}/{folder}"
         if self.day:
             by_day = rows.withColumn(DAY_COLUMN, F.expr(self.day)).hint("rebalance", DAY_COLUMN)
-            by_day.write.partitionBy(DAY_COLUMN).parquet(path)
+            with_settings(by_day, _WRITE_SETTINGS).write.partitionBy(DAY_COLUMN).parquet(path)
             names = StoragePath(self.spark, path).names()
             written = {name.partition("=")[2]: f"{folder}/{name}" for name in names if "=" in name}
         else:
