@@ -73,7 +73,7 @@ class Element:
     @property
     def is_container(self) -> bool:
         """Whether it divides a page, rather than being a paragraph, a heading or a list."""
-        return self.tag not in _TEXT_GROUPS
+        return self.tag == "tr" or self.tag not in _TEXT_GROUPS
 
     @property
     def style(self) -> int:

@@ -39,6 +39,7 @@ SINGLE_PAGES = {
     "<div class=siteHeader>Site</div><div class=post-header><h2>Title</h2></div><p>Text": (
         "Title Text"
     ),
+    "<table><tr><td>Offers<td><h1>Title</h1><p>The story.</table>": "Title The story.",
     "<article><table><tr><td>a<td>b<tr><td>c</table></article>": "a b c",
     "<div>" * 3000 + "deep": "deep",
 }
@@ -100,10 +101,21 @@ def test_hostile_pages_take_linear_time(unit):
     assert time.process_time() - start < 3
 
 
-def test_dataset_gives_the_articles(spark, dataset):
-    expected = {}
-    for page in pq.read_table(f"{dataset}/pages.parquet").to_pylist():
+@pytest.fixture(scope="module")
+def articles(dataset):
+    found = {}
+    for page in pq.read_table(f"{dataset}/pages.parquet").sort_by("page_id").to_pylist():
         article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        expected[page["page_id"]] = (page["url"], text, len(text))
-    assert {row[0]: row[1:] for row in queries.page_texts(spark, dataset).collect()} == expected
+        found[page["page_id"]] = (page["url"], text, len(text))
+    return found
+
+
+def test_dataset_gives_the_articles(spark, dataset, articles):
+    assert {row[0]: row[1:] for row in queries.page_texts(spark, dataset).collect()} == articles
+
+
+def test_dataset_gives_them_without_telling_tags_and_classes_too(spark, dataset, articles):
+    plain = F.regexp_replace("html", "<(/?)(nav|article|footer|div)[^>]*>", "<$1div>")
+    unmarked = queries.read_table(spark, dataset, "pages").withColumn("html", plain)
+    assert texts(unmarked) == [text for _, text, _ in articles.values()]
