@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.language import fit_language_model, keep_identified
+from shelfwatch.llm.packing import pack_pieces
 from shelfwatch.llm.personal_data import redact_personal_data
 from shelfwatch.llm.quality import keep_quality
-from shelfwatch.llm.queries import is_held_out, line_model, packing_index, read_table
+from shelfwatch.llm.queries import checksummed_pieces, is_held_out, line_model, read_table
 from shelfwatch.llm.simhash import drop_near_duplicates
 from shelfwatch.session import scratch_folder, temporary_scratch
 
@@ -36,8 +37,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of the documents its place in a sequence. A null text is empty."""
-    return packing_index(docs)
+    """Tokenize the documents, and place each piece of ids in a sequence. A null text is empty."""
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [

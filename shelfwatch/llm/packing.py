@@ -68,7 +68,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Pieces of equal ``length`` take their places by a hash of ``doc_id`` and ``piece``. Repeated
     rows each get a place. A null length, or one outside 1 to ``capacity``, is a ``ValueError``.
     """
-    pieces = checkpoint_table(pieces)
+    pieces = checkpoint_table(pieces, compression="zstd")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(pieces.groupBy(fitting).count().collect())
     if None in counts:

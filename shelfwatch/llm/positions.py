@@ -27,7 +27,8 @@ def with_totals_before(
     stored = checkpoint_table(
         ordered.withColumn(part, F.spark_partition_id())
         .withColumns({own[name]: weight.cast("long") for name, weight in weights.items()})
-        .withColumns({name: F.arrow_udf(_sums_before, "long")(own[name]) for name in weights})
+        .withColumns({name: F.arrow_udf(_sums_before, "long")(own[name]) for name in weights}),
+        compression="zstd",
     )
     found = stored.groupBy(part).agg(*map(F.sum, own.values())).collect()
     sums = np.zeros((max((row[0] for row in found), default=0) + 1, len(weights)), np.int64)

@@ -48,15 +48,15 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def packing_index(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in the sequences, with a checksum for its ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' pieces of at most 2,048 tokens, each with a checksum of its ids."""
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.select(*pieces.drop("ids").columns, F.crc32("ids").alias("ids_crc32"), "ids")
 
 
 def packed_pieces(spark: SparkSession, dataset: str) -> DataFrame:
     """All documents packed into sequences of at most 2,048 tokens, one row per piece."""
-    return packing_index(read_table(spark, dataset, "documents"))
+    return pack_pieces(checksummed_pieces(read_table(spark, dataset, "documents")).drop("ids"))
 
 
 def secret_findings(spark: SparkSession, dataset: str) -> DataFrame:
