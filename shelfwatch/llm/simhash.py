@@ -85,15 +85,14 @@ def drop_near_duplicates(
     decide, and of rows with the same id and text any one stays.
     """
     key, place = unused_name(docs, "_key"), unused_name(docs, "_place")
-    identity = F.struct(
-        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
-    )
-    keyed = docs.withColumn(key, identity)
-    hashed = keyed.select(key, simhash("text", shingle_words).alias("fingerprint"))
-    copies = _grouped_copies(hashed, F.col(key), max_distance)
-    keepers = copies.groupBy("component").agg(F.min("least").alias(key)).select(key)
+    # One plain string, so that the join can use the partitioning in which repeats were dropped.
+    keyed = docs.withColumn(key, F.concat_ws(":", "doc_id", F.xxhash64("text")))
+    hashed = keyed.select("doc_id", key, simhash("text", shingle_words).alias("fingerprint"))
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", key)
+    copies = _grouped_copies(hashed, order, max_distance)
+    keepers = copies.groupBy("component").agg(F.min("least")[key].alias(key)).select(key)
     once = top_per_group(keyed, [key], [F.col("doc_id")], 1, place)
-    return once.join(keepers, key, "left_semi").drop(key, place)
+    return once.join(keepers, key).drop(key, place)
 
 
 def fingerprint_links(
