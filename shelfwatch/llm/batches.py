@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 2 << 20
 
 # Work that is done once per distinct word pays off more the more text it sees together.
-VOCABULARY_SLICE_BYTES = 36 << 20
+VOCABULARY_SLICE_BYTES = 16 << 20
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -37,7 +37,9 @@ def streaming_udf(
     """An Arrow UDF that feeds a task's non-null strings or binaries to ``function`` in slices."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return function(batch[rows] for batch in batches for rows in slices(batch, slice_bytes))
+        yield from function(batch[rows] for batch in batches for rows in slices(batch, slice_bytes))
+        # The worker outlives the task, and Arrow's allocator would keep its peak until then.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, returns)
 
