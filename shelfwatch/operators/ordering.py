@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.session import checkpoint, checkpoint_table
@@ -48,9 +48,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     The rows are sorted across the cluster and stored. A row's number is its index in its partition
     plus the sizes of the partitions before, so only one count per partition is collected.
     """
-    ordered = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(ordered.groupBy(partition).count().collect())
+    partition, written = F.shiftright(name, _ROW_BITS).cast("int"), Observation()
+    # With a bin for every partition the histogram is exact, and it costs no job of its own.
+    bins = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    ordered = checkpoint(
+        rows.orderBy(*order)
+        .withColumn(name, F.monotonically_increasing_id())
+        .observe(written, F.histogram_numeric(partition, F.lit(bins)).alias("sizes"))
+    )
+    sizes = {index: int(size) for index, size in written.get["sizes"] or ()}
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[partition]
     return ordered.withColumn(name, start + F.col(name) % (1 << _ROW_BITS))

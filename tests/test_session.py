@@ -8,6 +8,7 @@ import pytest
 from shelfwatch import session
 from shelfwatch.session import SHARED_FOLDER_SETTING, session_settings
 from shelfwatch.sources.storage import StoragePath
+from tests.building import read_tree
 
 
 def test_cluster_without_a_shared_folder_is_refused():
@@ -39,3 +40,17 @@ def test_steps_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         session.run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+@pytest.mark.parametrize("renames_over_a_file", [True, False])
+def test_small_file_is_replaced_and_no_draft_stays(spark, tmp_path, renames_over_a_file):
+    pointer = StoragePath(spark, str(tmp_path / "pointer"))
+    if not renames_over_a_file:
+        # As on HDFS, a plain rename refuses to replace a file.
+        local = pointer._files.getRawFileSystem()
+        calls = {name: getattr(local, name) for name in ("create", "getUri", "getConf")}
+        refusing = SimpleNamespace(rename=lambda *paths: False, **calls)
+        pointer._files = SimpleNamespace(getRawFileSystem=lambda: refusing, **calls)
+    for text in ("first", "ጤና"):
+        pointer.replace_text(text)
+        assert read_tree(tmp_path) == {"pointer": text.encode()}
