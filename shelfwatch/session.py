@@ -111,19 +111,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: readers prune columns and joins see real sizes."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder, compression=compression)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"), compression)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
+    """Like :func:`checkpoint_table`, for a block. What else the block stores outlives it."""
+    with temporary_folder(rows.sparkSession, "draft") as folder:
+        yield _store(rows, f"{folder}/rows", compression)
 
 
 def keep_outcome(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and remove everything else that it stored on the way."""
     folder = scratch_folder(spark, purpose)
     with temporary_scratch(spark, f"{purpose}-steps"):
-        rows = compute()
-        rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+        return _store(compute(), folder)
+
+
+def _store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

@@ -27,6 +27,13 @@ def test_temporary_scratch_removes_only_what_it_made(spark):
     assert kept.count() == 3
 
 
+def test_temporary_table_goes_and_what_was_made_of_it_stays(spark):
+    with session.temporary_table(spark.range(3)) as draft:
+        files, kept = draft.inputFiles(), session.checkpoint_table(draft.where("id > 0"))
+    assert files and not any(StoragePath(spark, file).exists() for file in files)
+    assert kept.count() == 2
+
+
 def test_settings_are_restored(spark):
     changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.openCostInBytes": "1"}
     before = spark.conf.getAll
