@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch import vocabulary
 from shelfwatch.functions.dates import calendar_day, utc_literal
-from shelfwatch.operators.joins import join_summary
+from shelfwatch.operators.joins import join_salted
 from shelfwatch.operators.staging import dated, stage_messages
 from shelfwatch.session import checkpoint, checkpoint_table
 
@@ -52,14 +52,14 @@ def predict_views(raw: DataFrame, cutoff: date) -> DataFrame:
         )
     )
     log_views = F.log1p("views").cast("decimal(12, 9)")
-    accounts = (
+    accounts = checkpoint_table(
         messages.where("NOT is_new")
         .groupBy("account")
         .agg(F.sum(log_views).alias("view_sum"), F.count("*").alias("posts"))
     )
     mean = float(accounts.agg(F.sum("view_sum") / F.sum("posts")).first()[0] or 0)
     reach = (F.col("view_sum") - mean * F.col("posts")) / (F.col("posts") + PRIOR_POSTS)
-    known = join_summary(messages, accounts, ["account"]).withColumn(
+    known = join_salted(messages, accounts, ["account"], by="message_id").withColumn(
         "features", F.array_append("features", F.coalesce(reach, F.lit(0)).cast("float"))
     )
 

@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Salts are hashed to tasks, so it takes several for each to even them out.
+SALTS_PER_TASK = 16
+
 
 def _splittable(summary: DataFrame) -> DataFrame:
     """Make an aggregate enter a join through a shuffle of its own.
@@ -26,6 +29,19 @@ def join_summary(
     return rows.join(_splittable(summary), list(keys), how)
 
 
+def join_salted(rows: DataFrame, summary: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """A left :func:`join_summary` that deals each key's rows over all tasks, by column ``by``.
+
+    Adaptive execution splits a partition by its bytes. This is for narrow rows with much work to
+    follow. A row of ``summary`` is copied only for the salts that its key has, so ``rows`` is read
+    twice and should be stored.
+    """
+    salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(salts)))
+    copies = join_summary(salted.select(*keys, "_salt").distinct(), summary, keys, "inner")
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     wanted = _splittable(keys.distinct()).toDF(*(f"_key_{name}" for name in keys.columns))
     same = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]

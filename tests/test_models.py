@@ -40,6 +40,16 @@ def test_unseen_channel_gets_a_prediction_from_a_single_example(spark):
     assert math.isclose(row.predicted_log_views, math.log1p(10), abs_tol=1e-5)
 
 
+def test_predictions_of_a_busy_channel_are_shared_by_all_tasks(spark, as_on_a_cluster):
+    channels = ["busy" if number % 2 else f"shop{number}" for number in range(4000)]
+    messages = [message(number, channel_name=name) for number, name in enumerate(channels, 1)]
+    messages.append(message(9999, channel_name="busy", message_date=at("2026-01-01")))
+    predicted = views.predict_views(frame(spark, "raw_messages", messages), MESSAGE_CUTOFF)
+    rows = predicted.withColumn("task", F.spark_partition_id()).collect()
+    per_task = Counter(row.task for row in rows)
+    assert len(rows) == 4000 and len(per_task) == 8 and max(per_task.values()) < 0.2 * 4000
+
+
 def test_texts_tell_the_trade_of_most_channels(spark, datasets):
     rows = learning.classify_channels_from_text(spark, str(datasets / "sf0.01")).collect()
     assert {row.predicted_type for row in rows} == set(channel_types.TRADES)
