@@ -37,6 +37,11 @@ _DECODE_SETTINGS = {
 # Paths that Spark's file sources pass over or take for patterns.
 _UNREACHABLE_PATH = r"(\A|/)[_.][^/]*\z|[:*?\[\]{}\\]"
 
+# A PNG's bit depth and colour type for 16-bit grey, without and with alpha, and for the 8-bit
+# pixels of the same width. A copy that is declared as the latter has the grey in its first channel.
+_DEEP_GREY = {b"\x10\x00": b"\x08\x04", b"\x10\x04": b"\x08\x06"}
+_GREY_ENDING = ".grey"
+
 # Takes a picture as a height x width x 3 array of RGB bytes and returns values by column name.
 Measure = Callable[[np.ndarray], Mapping[str, Any]]
 
@@ -186,12 +191,13 @@ def _copy_out(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     folder = StoragePath(spark, scratch_folder(spark, "copies")).qualified()
     content, digest = F.col("content"), F.sha2("content", 256)
-    mended = F.when(_is_deep_grey(content), _as_grey_and_alpha(content))
+    is_grey = _is_deep_grey(content)
+    name = F.concat(digest, F.when(is_grey, _GREY_ENDING).otherwise(""))
     named = files.withColumns(
         {
             "image_format": image_format(content),
-            "file_path": F.concat_ws("/", F.substring(digest, 1, 1), digest),
-            "content": mended.otherwise(content),
+            "file_path": F.concat_ws("/", F.substring(digest, 1, 1), name),
+            "content": F.when(is_grey, _as_eight_bits(content)).otherwise(content),
         }
     )
     stored = checkpoint_table(file_tree.store_files(named, folder))
@@ -201,12 +207,14 @@ def _copy_out(files: DataFrame) -> DataFrame:
 
 def _is_deep_grey(content: Column) -> Column:
     """Whether a PNG header says 16 bits of grey, of which Spark would keep the low eight."""
-    return (image_format(content) == "png") & (F.substring(content, 25, 2) == F.lit(b"\x10\x00"))
+    return (image_format(content) == "png") & F.substring(content, 25, 2).isin(*_DEEP_GREY)
 
 
-def _as_grey_and_alpha(content: Column) -> Column:
-    """Such a PNG declared as 8 bits each of grey and alpha, so that its high bytes are the grey."""
-    header = F.concat(F.substring(content, 13, 12), F.lit(b"\x08\x04"), F.substring(content, 27, 3))
+def _as_eight_bits(content: Column) -> Column:
+    """Such a PNG declared as twice the channels, so that the grey's high bytes are one of them."""
+    declared = F.substring(content, 25, 2)
+    layout = F.coalesce(*(F.when(declared == deep, flat) for deep, flat in _DEEP_GREY.items()))
+    header = F.concat(F.substring(content, 13, 12), layout, F.substring(content, 27, 3))
     checksum = F.unhex(F.lpad(F.hex(F.crc32(header)), 8, "0"))
     return F.overlay(content, F.concat(header, checksum), 13)
 
@@ -224,7 +232,9 @@ def _rgb(picture: Mapping[str, Any]) -> np.ndarray:
     """Spark gives one grey channel, or blue, green, red and perhaps alpha."""
     shape = picture["height"], picture["width"], picture["nChannels"]
     pixels = np.frombuffer(picture["data"], np.uint8).reshape(shape)
-    return pixels[:, :, [0, 0, 0] if picture["nChannels"] == 1 else [2, 1, 0]]
+    if picture["nChannels"] == 1:
+        return pixels[:, :, [0, 0, 0]]
+    return pixels[:, :, [2, 2, 2] if picture["origin"].endswith(_GREY_ENDING) else [2, 1, 0]]
 
 
 def decode_images(photos: Photos) -> DataFrame:

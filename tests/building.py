@@ -94,14 +94,14 @@ def picture(colour=(250, 250, 250), blocks=(), width: int = 48, height: int = 48
 
 
 def png(pixels: np.ndarray) -> bytes:
-    """A grey, RGB or RGBA picture as a PNG file."""
+    """A grey or RGB picture, with or without alpha, as a PNG file."""
 
     def chunk(kind: bytes, data: bytes) -> bytes:
         checksum = struct.pack(">I", zlib.crc32(kind + data))
         return struct.pack(">I", len(data)) + kind + data + checksum
 
     height, width, channels = pixels.shape
-    depth, colour_type = 8 * pixels.itemsize, {1: 0, 3: 2, 4: 6}[channels]
+    depth, colour_type = 8 * pixels.itemsize, {1: 0, 2: 4, 3: 2, 4: 6}[channels]
     header = struct.pack(">IIBBBBB", width, height, depth, colour_type, 0, 0, 0)
     lines = zlib.compress(b"".join(b"\0" + line.tobytes() for line in pixels))
     chunks = [chunk(b"IHDR", header), chunk(b"IDAT", lines), chunk(b"IEND", b"")]

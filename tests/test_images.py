@@ -54,6 +54,7 @@ def test_pictures_decode_whatever_their_name(spark, tmp_path, monkeypatch):
         "_copy/1:1.bmp": half_black,
         "grey.png": png(picture((7,))),
         "deep.png": png(np.full((2, 3, 1), 0xC801, ">u2")),
+        "deep_clear.png": png(np.full((2, 3, 2), (0xC801, 0x4007), ">u2")),
         "_old/ጤና a+b%20.png": half_black,
         "[a]/_1.png": half_black,
         "clear.png": png(picture((3, 6, 9, 0))),
@@ -68,6 +69,7 @@ def test_pictures_decode_whatever_their_name(spark, tmp_path, monkeypatch):
         ("_copy/1:1.bmp", "png", True, 10, 4, 30.0),
         ("grey.png", "png", True, 48, 48, 7.0),
         ("deep.png", "png", True, 3, 2, 200.0),
+        ("deep_clear.png", "png", True, 3, 2, 200.0),
         ("_old/ጤና a+b%20.png", "png", True, 10, 4, 30.0),
         ("[a]/_1.png", "png", True, 10, 4, 30.0),
         ("clear.png", "png", True, 48, 48, 6.0),
