@@ -5,11 +5,14 @@ It knows no one language. It reads the forms that most of them share:
     name = "text"      "name": "text"     name: text       name := other + "text"
     name => 'text'     env["NAME"] = x    NAME=${OTHER}    name: str = "text"
     set_name("text")   define("NAME", x)  --name text      #define NAME "text"
-    <name>text</name>
+    <name>text</name>  key="NAME" value="text"             scheme://user:text@host
+
+A value may span lines, between triple quotes or as an indented block after ``|`` or ``>``.
 """
 
+import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][\w.-]*+"
@@ -32,11 +35,18 @@ _TARGET = re.compile(
 )
 _OPERAND = re.compile(
     r"""
-      [bfru]{0,2}(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+      [bfru]{0,2}(?P<fence>"{3}|'{3})(?P<fenced>(?s:.*?))(?P=fence)
+    | [bfru]{0,2}(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
     | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;()\[\]{}<>&])++)(?![(\[])
     """,
     re.VERBOSE,
 )
+_BLOCK = re.compile(
+    rf"[|>][+-]?{_GAP}\r?\n(?P<lines>(?P<indent>[ \t]++).*+(?:[\r\n]++(?P=indent).*+)*+)"
+)
+_LINE = re.compile(r"\S(?:.*\S)?")
+_LABEL = re.compile(rf"(?P<name>{_NAME})(?:</{_NAME}>)?\W*+")
+_LOGIN = re.compile(r"""://[^\s"'`:/@]*+:(?P<password>[^\s"'`/@]++)@""")
 _JOINER = re.compile(rf"{_GAP}(?:\+|\.\.?|\|\|)\s*+(?=[\w$\"'`])|{_GAP}(?=[\"'])")
 _REFERENCE = re.compile(r"\$?\{(\w++)\}|\$(\w++)|%\((\w++)\)s")
 
@@ -57,38 +67,88 @@ class Assignment(NamedTuple):
     reads: list[int]
 
 
+class _Pair(NamedTuple):
+    """A name at a ``place`` in the text and its ``operands``, which may be variables."""
+
+    place: int
+    name: str
+    operands: list[Literal]
+    appends: bool = False
+
+
 def parse_assignments(text: str) -> list[Assignment]:
     """The assignments of a text in order. A name that is read stands for its latest assignment."""
     assignments: list[Assignment] = []
     latest: dict[str, int] = {}
-    position = 0
-    while target := _TARGET.search(text, position):
-        name = next(filter(None, target.group("name", "key", "option", "macro", "element")))
-        reads = [latest[name]] if target["operator"] == "+=" and name in latest else []
-        literals, position = [], target.end()
-        for operand in _operands(text, target.end()):
-            group = "bare" if operand["bare"] else "quoted"
-            value = operand[group]
-            if group == "bare":
-                # A quoted value is searched again, since it may hold settings of its own.
-                position = operand.end()
-                if value in latest:
-                    reads.append(latest[value])
-                    continue
+    for _, name, operands, appends in heapq.merge(_entries(text, _pairs(text)), _logins(text)):
+        literals, reads = [], [latest[name]] if appends and name in latest else []
+        for operand in operands:
+            value = text[operand.start : operand.end]
+            if not operand.quoted and value in latest:
+                reads.append(latest[value])
+                continue
             names = map("".join, _REFERENCE.findall(value))
             reads += [latest[other] for other in names if other in latest]
             if _REFERENCE.sub("", value):
-                literals.append(Literal(*operand.span(group), group == "quoted"))
+                literals.append(operand)
         latest[name] = len(assignments)
         assignments.append(Assignment(name, literals, reads))
     return assignments
 
 
-def _operands(text: str, position: int) -> Iterator[re.Match[str]]:
-    """The operands of the concatenation that starts at ``position``."""
+def _pairs(text: str) -> Iterator[_Pair]:
+    """Each target with what follows it. A quoted value is searched again for settings of its own.
+
+    Those have a single operand each, so that no text is read more than a few times.
+    """
+    position = value_end = 0
+    while target := _TARGET.search(text, position):
+        name = next(filter(None, target.group("name", "key", "option", "macro", "element")))
+        operands = list(_operands(text, target.end(), is_nested=target.start() < value_end))
+        yield _Pair(target.start(), name, operands, target["operator"] == "+=")
+        position = max((end for _, end, quoted in operands if not quoted), default=target.end())
+        value_end = max(value_end, operands[-1].end if operands else 0)
+
+
+def _operands(text: str, position: int, is_nested: bool) -> Iterator[Literal]:
+    """The lines of the block, or the operands of the concatenation, that starts at ``position``."""
+    if not is_nested and (block := _BLOCK.match(text, position)):
+        yield from _lines(text, *block.span("lines"))
+        return
     while operand := _OPERAND.match(text, position):
-        yield operand
-        joiner = _JOINER.match(text, operand.end())
-        if not joiner:
+        if operand["fence"]:
+            yield from _lines(text, *operand.span("fenced"))
+        else:
+            group = "bare" if operand["bare"] else "quoted"
+            yield Literal(*operand.span(group), group == "quoted")
+        if is_nested or not (joiner := _JOINER.match(text, operand.end())):
             return
         position = joiner.end()
+
+
+def _lines(text: str, start: int, end: int) -> Iterator[Literal]:
+    return (Literal(*line.span(), True) for line in _LINE.finditer(text, start, end))
+
+
+def _entries(text: str, pairs: Iterable[_Pair]) -> list[_Pair]:
+    """The pairs, with ``name: X`` or ``key: X`` and a following ``value: Y`` read as ``X: Y``."""
+    entries: list[_Pair] = []
+    for pair in pairs:
+        if entries and pair.name.lower() == "value" and (name := _label(text, entries[-1], pair)):
+            pair = pair._replace(place=entries.pop().place, name=name)
+        entries.append(pair)
+    return entries
+
+
+def _label(text: str, first: _Pair, second: _Pair) -> str | None:
+    """The name that the first pair gives to the second, if no other word stands between them."""
+    if first.name.lower() not in ("name", "key") or not first.operands:
+        return None
+    label = _LABEL.fullmatch(text, first.operands[0].start, second.place)
+    return label and label["name"]
+
+
+def _logins(text: str) -> Iterator[_Pair]:
+    """The passwords within addresses."""
+    for login in _LOGIN.finditer(text):
+        yield _Pair(login.start(), "url password", [Literal(*login.span("password"), False)])

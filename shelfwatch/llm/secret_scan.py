@@ -48,8 +48,10 @@ _CHARACTER_CLASSES = (
 )
 MIN_LENGTH = 6
 
-# Every rule and every sensitive name needs one of these, so other texts need not be read twice.
-_ANY_SIGN = r"(?i:pass|pwd|secret|token|key|credential|auth|bearer|salt)|AKIA|[0-9a-f]{32}"
+# Every rule, sensitive name and login needs one of these, so other texts need not be read twice.
+_ANY_SIGN = (
+    r"(?i:pass|pwd|secret|token|key|credential|auth|bearer|salt)|AKIA|[0-9a-f]{32}|://[^\s/]*@"
+)
 
 
 def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -97,7 +99,7 @@ def randomness(characters: Counter[str]) -> float:
     bits = sum(count * math.log2(length / count) for count in characters.values())
     classes = sum(not members.isdisjoint(characters) for members in _CHARACTER_CLASSES)
     score = 0.7 * min(1.0, bits / 48) + 0.1 * min(3, classes)
-    is_phrase = characters[" "] > 1
+    is_phrase = characters[" "] > max(1, length / 20)
     return score / 2 if is_phrase else score
 
 

@@ -31,6 +31,21 @@ ASSIGNED = {
     'head = "k9#L"\ntail = "m2$vQz"\ntoken = head + tail + "77"': ["k9#L", "m2$vQz", "77"],
     "X=k9Lm2vQz81\nPASSWORD=${X}": ["k9Lm2vQz81"],
     'x = "old#Value91"\nx = "new#Value92"\npwd = f"{x}"': ["new#Value92"],
+    'signing_key = """\n  -- a b --\n  MIIEow1BAAKCAQEA7x\n  q9Lm2vQz81Zx0PkkN7wR\n"""': [
+        "-- a b --",
+        "MIIEow1BAAKCAQEA7x",
+        "q9Lm2vQz81Zx0PkkN7wR",
+    ],
+    "tls:\r\n  private_key: |-\r\n    MIIEow1BAAK\r\n\r\n    q9Lm2vQz81\r\n  port: 8443": [
+        "MIIEow1BAAK",
+        "q9Lm2vQz81",
+    ],
+    "app.ini: |\n  host = db1\n  pwd = Tr0ub4dor3x": ["Tr0ub4dor3x"],
+    "env:\n- name: DB_PWD\n  value: Tr0ub4dor3x\n- name: HOST\n  value: Db1x99Qz": ["Tr0ub4dor3x"],
+    '<add key="Smtp2Passphrase" value="N7w!eR4t9z"/>': ["N7w!eR4t9z"],
+    "<name>store.access.key</name>\n<value>Zx81kkP0sQ</value>": ["Zx81kkP0sQ"],
+    "DB=postgres://app:Gh7!kk29Qa@db.example.org/shop": ["Gh7!kk29Qa"],
+    'X=k9Lm2vQz81\nDB="amqp://app:${X}@queue.example.org"': ["k9Lm2vQz81"],
 }
 HARMLESS = [
     'greeting = "k9#Lm2$vQz"',
@@ -42,8 +57,16 @@ HARMLESS = [
     'if pwd == "k9#Lm2$vQz":',
     'bypass = "k9#Lm2$vQz"; monkey = "k9#Lm2$vQz"',
     "The key: perseverance.",
+    '<add key="Db2ConnectionTimeout" value="Ab3000xQ91"/>',
+    "name: DB_PWD\nis a setting with a\nvalue: Db1x99Qz",
+    "postgres://user:password@localhost and http://example.org:8080/a@b",
+    "token: |\n  Ask the team for one, and keep it safe.",
     'pwd = later\nlater = "k9#Lm2$vQz"',
 ]
+HOSTILE = [
+    *("a", "key=", 'key="', "x=x+x\n", 'k="a=b"+', "key=a(", "-", "("),
+    *(" a: |\n", 'a="""', "a=://b:", "key=a value=", "\"a='\"'"),
+]
 FRAGMENTS = [*"\"' :=\nſ", "TOKEN", "api_key", "ecret", "s", "AKIA", "ABCD1234", "0123456789abcdef"]
 
 
@@ -68,7 +91,7 @@ def test_rule_spans_stay_as_the_patterns_give_them(text):
     assert by_rule == brute_force.secret_spans(text)
 
 
-@pytest.mark.parametrize("unit", ["a", "key=", 'key="', "x=x+x\n", 'k="a=b"+', "key=a(", "-", "("])
+@pytest.mark.parametrize("unit", HOSTILE)
 def test_hostile_texts_take_linear_time(unit):
     start = time.process_time()
     secret_spans(unit * 30_000)
