@@ -27,7 +27,7 @@ from shelfwatch.llm.batches import (
 )
 from shelfwatch.llm.columns import unused_name, with_fields
 from shelfwatch.operators.ordering import top_per_group
-from shelfwatch.session import checkpoint_table
+from shelfwatch.session import checkpoint_table, temporary_scratch
 
 UNDETERMINED = "und"
 
@@ -70,7 +70,8 @@ def fit_language_model(docs: DataFrame, docs_per_language: int = 300) -> Languag
     each text one passage of ``PASSAGE_CHARS`` characters, both chosen by the text's hash. Without
     such documents the model knows no language. Over ``MAX_LANGUAGES`` is a ``ValueError``.
     """
-    sample = _sample_passages(docs, docs_per_language)
+    with temporary_scratch(docs.sparkSession, "sample"):
+        sample = _sample_passages(docs, docs_per_language)
     languages = sorted(set(sample["lang"].to_pylist()))
     if not languages:
         return LanguageModel([], [], np.zeros(0), np.zeros(0))

@@ -23,7 +23,7 @@ from shelfwatch.llm.batches import VOCABULARY_SLICE_BYTES, offsets_of, streaming
 from shelfwatch.llm.columns import unused_name, with_fields
 from shelfwatch.llm.positions import with_totals_before
 from shelfwatch.llm.token_ids import ID_TYPE, TextEncoder
-from shelfwatch.session import checkpoint_table
+from shelfwatch.session import temporary_table
 
 CAPACITY = 2048
 
@@ -68,14 +68,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Pieces of equal ``length`` take their places by a hash of ``doc_id`` and ``piece``. Repeated
     rows each get a place. A null length, or one outside 1 to ``capacity``, is a ``ValueError``.
     """
-    pieces = checkpoint_table(pieces, compression="zstd")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    counts = dict(pieces.groupBy(fitting).count().collect())
-    if None in counts:
-        raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
     rank = unused_name(pieces, "_rank")
     order = [F.col("length"), F.xxhash64("doc_id", "piece")]
-    ranked = with_totals_before(pieces, order, {rank: F.lit(1)})
+    with temporary_table(pieces, compression="zstd") as stored:
+        counts = dict(stored.groupBy(fitting).count().collect())
+        if None in counts:
+            raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
+        ranked = with_totals_before(stored, order, {rank: F.lit(1)})
     return with_fields(ranked, _locator(plan_sequences(counts, capacity))(rank)).drop(rank)
 
 

@@ -20,7 +20,7 @@ from shelfwatch.llm.columns import unused_name
 from shelfwatch.llm.identifiers import ANY_SIGN, RULE_KINDS, context_patterns, find_mentions
 from shelfwatch.llm.spans import SPANS, redact
 from shelfwatch.operators.arguments import require_between
-from shelfwatch.session import checkpoint_table
+from shelfwatch.session import checkpoint_table, keep_outcome
 
 _MENTIONS = (
     "array<struct<kind: string, start: int, end: int, instance: long, patterns: array<string>>>"
@@ -61,7 +61,8 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
 
 def learned_patterns(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """For review: each ``pattern`` that was trusted in the end, its ``kind`` and ``confidence``."""
-    return _bootstrap(_mentions(docs), bootstrap)[0]
+    spark = docs.sparkSession
+    return keep_outcome(spark, "patterns", lambda: _bootstrap(_mentions(docs), bootstrap)[0])
 
 
 def _has_sign() -> Column:
@@ -73,6 +74,18 @@ def _text_key() -> Column:
 
 
 def _with_spans(docs: DataFrame, name: str, bootstrap: Bootstrap) -> DataFrame:
+    key = unused_name(docs, "_text_key")
+    # The mentions quote the words around each identifier, so they must not stay behind.
+    by_text = keep_outcome(docs.sparkSession, "spans", lambda: _spans_by_text(docs, bootstrap))
+    docs, no_spans = docs.drop(name), F.array().cast(SPANS)
+    keyed = docs.where(_has_sign()).withColumn(key, _text_key())
+    joined = keyed.join(by_text.toDF(key, name), key, "left")
+    marked = joined.withColumn(name, F.coalesce(name, no_spans)).drop(key)
+    return docs.where(~_has_sign()).withColumn(name, no_spans).union(marked)
+
+
+def _spans_by_text(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The ``text_key`` and the ``spans`` of each distinct text that has any."""
     mentions = _mentions(docs)
     _, known = _bootstrap(mentions, bootstrap)
     discovered = mentions.where(F.isnull("kind")).join(known, "instance", "left_semi")
@@ -83,13 +96,7 @@ def _with_spans(docs: DataFrame, name: str, bootstrap: Bootstrap) -> DataFrame:
     spans = F.transform(
         ordered, lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end")))
     )
-    key = unused_name(docs, "_text_key")
-    by_text = checkpoint_table(found.groupBy(F.col("text_key").alias(key)).agg(spans.alias(name)))
-
-    docs, no_spans = docs.drop(name), F.array().cast(SPANS)
-    joined = docs.where(_has_sign()).withColumn(key, _text_key()).join(by_text, key, "left")
-    marked = joined.withColumn(name, F.coalesce(name, no_spans)).drop(key)
-    return docs.where(~_has_sign()).withColumn(name, no_spans).union(marked)
+    return found.groupBy("text_key").agg(spans.alias("spans"))
 
 
 def _mentions(docs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.columns import count_below, unused_name
 from shelfwatch.llm.positions import with_totals_before
 from shelfwatch.operators.arguments import require_between
-from shelfwatch.session import checkpoint_table
+from shelfwatch.session import checkpoint_table, temporary_scratch, temporary_table
 
 RECORD_HEADER_BYTES = 8
 
@@ -47,16 +47,15 @@ def assign_shards(
     require_between("bits", bits, 1, 12)
     require_between("bits times dimensions", bits * len(dimensions), 1, 63)
     weight = {"rows": F.lit(1), "bytes": record_size("text") if size is None else size}[balance]
-    docs = checkpoint_table(docs)
-    count, total = docs.agg(F.count("*"), F.sum(weight)).first()
-
     curve, place, before = (unused_name(docs, name) for name in ("_curve", "_place", "_before"))
-    cells = [_cell(docs, dimension, 1 << bits, count) for dimension in dimensions]
-    placed = with_totals_before(
-        docs.withColumn(curve, _curve_index(cells, bits)),
-        [F.col(name) for name in (curve, *dimensions, "doc_id")],
-        {place: F.lit(1), before: weight},
-    )
+    with temporary_table(docs) as stored:
+        count, total = stored.agg(F.count("*"), F.sum(weight)).first()
+        cells = [_cell(stored, dimension, 1 << bits, count) for dimension in dimensions]
+        placed = with_totals_before(
+            stored.withColumn(curve, _curve_index(cells, bits)),
+            [F.col(name) for name in (curve, *dimensions, "doc_id")],
+            {place: F.lit(1), before: weight},
+        )
     shard = F.expr(f"INT(CAST({before} AS DECIMAL(20)) * {shards} DIV {total or 1})")
     firsts = dict(placed.groupBy(shard).agg(F.min(place)).collect())
     first = F.lit([firsts.get(number, 0) for number in range(shards)])[shard]
@@ -113,11 +112,12 @@ def _curve_index(cells: Sequence[Column], bits: int) -> Column:
 def _cell(docs: DataFrame, dimension: str, cells: int, count: int) -> Column:
     """The cell of a row's value, from exact quantiles. Collects one bound per cell."""
     values = docs.groupBy(F.col(dimension).alias("value")).agg(F.count("*").alias("rows"))
-    values = checkpoint_table(values)
-    ranked = with_totals_before(values, [F.col("value")], {"before": F.col("rows")})
     # A value lies where its middle row does, so that a frequent one keeps apart from the others.
     middle = F.expr(f"(2 * before + rows) * {cells} DIV {2 * max(count, 1)}")
-    used = sorted(ranked.dropna().groupBy(middle).agg(F.max("value")).collect())
+    with temporary_scratch(docs.sparkSession, "cells"):
+        values = checkpoint_table(values)
+        ranked = with_totals_before(values, [F.col("value")], {"before": F.col("rows")})
+        used = sorted(ranked.dropna().groupBy(middle).agg(F.max("value")).collect())
     numbers, greatest = [row[0] for row in used], [row[1] for row in used]
     nth = count_below(F.col(dimension), greatest, values.schema["value"].dataType)
     return F.when(F.col(dimension).isNull(), 0).otherwise(F.lit([*numbers, cells - 1])[nth])

@@ -23,7 +23,7 @@ from shelfwatch.operators.arguments import require_between
 from shelfwatch.operators.graphs import connected_components
 from shelfwatch.operators.joins import join_summary
 from shelfwatch.operators.ordering import top_per_group
-from shelfwatch.session import checkpoint_table
+from shelfwatch.session import checkpoint_table, keep_outcome
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -133,10 +133,14 @@ def fingerprint_links(
 
 def _grouped_copies(hashed: DataFrame, order: Column, max_distance: int) -> DataFrame:
     """Per distinct ``fingerprint``, the ``least`` of ``order`` and a label of its ``component``."""
-    copies = checkpoint_table(hashed.groupBy("fingerprint").agg(F.min(order).alias("least")))
-    components = connected_components(fingerprint_links(copies, max_distance))
-    joined = copies.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    return checkpoint_table(joined.withColumn("component", F.coalesce("component", "fingerprint")))
+
+    def grouped() -> DataFrame:
+        copies = checkpoint_table(hashed.groupBy("fingerprint").agg(F.min(order).alias("least")))
+        linked = connected_components(fingerprint_links(copies, max_distance))
+        joined = copies.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        return joined.withColumn("component", F.coalesce("component", "fingerprint"))
+
+    return keep_outcome(hashed.sparkSession, "groups", grouped)
 
 
 def _disjoint_masks(varying: int, count: int) -> list[int]:

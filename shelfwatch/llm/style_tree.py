@@ -23,7 +23,7 @@ from pyspark.sql.types import DataType
 
 from shelfwatch.llm.batches import sliced_udf, text_or_empty
 from shelfwatch.llm.page_tree import FURNITURE, UNMARKED, PageTree, digest
-from shelfwatch.session import checkpoint_table
+from shelfwatch.session import checkpoint_table, keep_outcome
 
 # A branch goes if it has less than this share of the importance of the page's main branch.
 MIN_IMPORTANCE = 0.3
@@ -55,6 +55,17 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     if a host has nothing else. Other columns are ignored.
     """
     trees = checkpoint_table(parse_pages(pages), compression="zstd")
+    decisions = keep_outcome(pages.sparkSession, "layouts", lambda: _pruned(trees, min_importance))
+    texts = F.filter("texts", lambda _, nth: F.col("kept")[F.col("owners")[nth]])
+    return (
+        trees.select("page_id", "url", "layout", "texts", F.col("blocks.element").alias("owners"))
+        .join(decisions, "layout")
+        .select("page_id", "url", F.array_join(texts, " ").alias("text"))
+    )
+
+
+def _pruned(trees: DataFrame, min_importance: float) -> DataFrame:
+    """Per ``layout``, whether the own text of each of its elements is ``kept``."""
     layouts = trees.select("layout", F.posexplode("elements")).select("layout", "pos", "col.*")
     nodes = checkpoint_table(site_style_tree(trees))
     measured = layouts.distinct().join(nodes, "node").drop("node")
@@ -67,13 +78,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     # Pages of one layout are pruned alike, and a layout is no larger than a page.
     figures = F.array_sort(F.collect_list(F.struct(*measured.drop("layout").columns)))
     gathered = measured.groupBy("layout").agg(figures.alias("figures"))
-    decisions = checkpoint_table(gathered.select("layout", prune("figures").alias("kept")))
-    texts = F.filter("texts", lambda _, nth: F.col("kept")[F.col("owners")[nth]])
-    return (
-        trees.select("page_id", "url", "layout", "texts", F.col("blocks.element").alias("owners"))
-        .join(decisions, "layout")
-        .select("page_id", "url", F.array_join(texts, " ").alias("text"))
-    )
+    return gathered.select("layout", prune("figures").alias("kept"))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
