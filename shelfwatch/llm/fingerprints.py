@@ -24,10 +24,11 @@ _WORDS = LANES // 64
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a text, as an ``array<int>``.
 
-    Paragraphs are the non-empty parts between line feeds. A null text, or one without paragraphs,
-    has the fingerprint of all zeros.
+    Paragraphs are the non-empty parts between line ends, LF or CRLF. A null text, or one without
+    paragraphs, has the fingerprint of all zeros.
     """
-    paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
+    lines = F.replace(F.coalesce(text, F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    paragraphs = F.array_remove(F.split(lines, "\n"), "")
 
     def hashed(paragraph: Column) -> Column:
         signs = F.array(*(F.xxhash64(F.lit(word), paragraph) for word in range(_WORDS)))

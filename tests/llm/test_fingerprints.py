@@ -21,6 +21,11 @@ def test_order_is_ignored_and_repeats_count(spark):
     assert len({tuple(both), *map(tuple, others)}) == 6
 
 
+def test_order_is_ignored_with_either_line_end(spark):
+    first, *others = fingerprints_of(spark, [f"{A}\r\n{B}", f"{B}\r\n\r\n{A}", f"{A}\n{B}"])
+    assert others == [first, first]
+
+
 def test_odd_texts(spark):
     texts = [*ODD_TEXTS, "x", "\n".join(["x"] * 70_000)]
     null, empty, *_, same, same_again, one, repeated = fingerprints_of(spark, texts)
