@@ -4,8 +4,12 @@ import re
 
 from shelfwatch.llm.spans import Rule, Span, rule_spans, uncovered
 
-# Every identifier, of whatever kind, has one of these characters.
-ANY_SIGN = "[0-9@]"
+MIN_DIGITS = 6
+
+# Every identifier, of whatever kind, has an at sign, four dotted numbers, or so many digits with no
+# whole word between them. The years, counts and prices of ordinary prose have none of these.
+_TO_NEXT_DIGIT = r"[^\s0-9,:;]*+[\x20().-]*+[^\s0-9,:;]*+[0-9]"
+ANY_SIGN = rf"[0-9@](?:(?<=@)|(?:\.[0-9]++){{3}}|(?:{_TO_NEXT_DIGIT}){{{MIN_DIGITS - 1}}})"
 
 # A context is read within this many characters on either side of an identifier.
 CONTEXT_CHARS = 80
@@ -60,7 +64,6 @@ _CANDIDATE = re.compile(
 )
 _DATE_OR_AMOUNT = re.compile(r"\d{4}[-/.]\d\d?[-/.]\d\d?|\d\d?[-/.]\d\d?[-/.]\d{2,4}|\d+\.\d\d?")
 _CONTEXT_TOKEN = re.compile(r"[^\W\d_]+|\d+|[:#=]")
-MIN_DIGITS = 6
 
 
 def find_mentions(text: str) -> list[Span]:

@@ -47,7 +47,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     identifier is marked wherever it occurs, with the kind ``context``.
 
     A null or empty text has no spans, and equal texts have equal ones whatever their ids. Copies
-    add no support to a pattern. Only texts with a digit or an at sign enter a shuffle.
+    add no support to a pattern. Only texts that may hold an identifier enter a shuffle.
     """
     return _with_spans(docs, "spans", bootstrap)
 

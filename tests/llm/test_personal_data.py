@@ -1,5 +1,6 @@
 """All addresses and numbers here are made up for the tests."""
 
+import random
 import time
 
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import personal_data, queries
-from shelfwatch.llm.identifiers import find_mentions
+from shelfwatch.llm.identifiers import ANY_SIGN, find_mentions
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, column, documents, identified, prose
 
@@ -44,6 +45,17 @@ def test_hostile_texts_take_linear_time(unit):
     assert time.process_time() - start < 3
 
 
+def test_the_first_sieve_passes_every_mention_and_no_everyday_number(spark):
+    draw, parts = random.Random(1), [*FRAGMENTS, "/", ",", "23", " 45", "(67)", " (89)"]
+    texts = ("".join(draw.choices(parts, k=draw.randint(1, 9))) for _ in range(50_000))
+    mentioning = [*filter(find_mentions, texts), "+1 (2) - 3 . 4  5 ( 6 ) 7--8..9 0", "1.2.3.4"]
+    everyday = ["In 2024, 15 of 1,250,000 paid 12.50 on 3 May at 10:45.", f"1{'a' * 500_000}"]
+    docs = documents(spark, [*mentioning, *everyday])
+    passed = column(docs.withColumn("passed", F.col("text").rlike(ANY_SIGN)), "passed")
+    assert len(mentioning) > 10_000
+    assert passed == [True] * len(mentioning) + [False] * len(everyday)
+
+
 def test_patterns_discover_identifiers_round_by_round(spark):
     texts = [*SEEDED, *FIRST_HOP, *SECOND_HOP, "Order 48213377", "Please call me on 2026-03-04"]
     after_one = marked(spark, texts, rounds=1, min_confidence=0.6)
