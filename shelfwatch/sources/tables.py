@@ -25,6 +25,14 @@ DAY_COLUMN = "day"
 # Even a small write can be hundreds of day files, which one task would open one by one.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
+# On a local or mounted disk Hadoop would put a checksum file beside each of them. Parquet's pages
+# have checksums of their own, which reads verify instead.
+_WRITE_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_READ_OPTIONS = {"parquet.page.verify-checksum.enabled": "true"}
+
 
 class Pointer(NamedTuple):
     """A table after so many ``writes``.
@@ -91,7 +99,7 @@ class Table:
         paths = [f"{self.folder}/{pointer.folders[day]}" for day in sorted(wanted)]
         if not paths:
             return no_rows(self.spark, pointer.columns)
-        return self.spark.read.schema(pointer.columns).parquet(*paths)
+        return self.spark.read.schema(pointer.columns).options(**_READ_OPTIONS).parquet(*paths)
 
     def create_if_absent(self, schema: StructType | str) -> "Table":
         """Create the table without rows, unless it exists."""
@@ -110,7 +118,8 @@ class Table:
         path = f"{self.folder}/{folder}"
         if self.day:
             by_day = rows.withColumn(DAY_COLUMN, F.expr(self.day)).hint("rebalance", DAY_COLUMN)
-            with_settings(by_day, _WRITE_SETTINGS).write.partitionBy(DAY_COLUMN).parquet(path)
+            writer = with_settings(by_day, _WRITE_SETTINGS).write.options(**_WRITE_OPTIONS)
+            writer.partitionBy(DAY_COLUMN).parquet(path)
             names = StoragePath(self.spark, path).names()
             written = {name.partition("=")[2]: f"{folder}/{name}" for name in names if "=" in name}
         else:

@@ -37,6 +37,14 @@ def database(spark, tmp_path):
     return Database(spark, f"test_{uuid.uuid4().hex}").create_if_absent(str(tmp_path / "catalog"))
 
 
+def test_a_damaged_day_file_is_noticed_without_a_checksum_file(table, tmp_path):
+    (file,) = tmp_path.glob(f"*/things/data/*/day={FIRST}/*")
+    # One value is spoiled on purpose, in a way that leaves the file well-formed.
+    file.write_bytes(file.read_bytes().replace(b"old", b"odd", 1))
+    with pytest.raises(Exception, match="CRC checksum verification failed"):
+        table.read().collect()
+
+
 def test_update_of_one_day_leaves_the_files_of_the_others_alone(table):
     before = set(table.read().inputFiles())
     put(table, (2, SECOND, "new"), (5, SECOND, "new"))
