@@ -17,7 +17,7 @@ from shelfwatch.operators import marts
 from shelfwatch.operators.joins import with_keys
 from shelfwatch.operators.staging import stage_messages
 from shelfwatch.plans.warehouse import BASE_TABLES, PUBLISHED, Warehouse
-from shelfwatch.session import checkpoint_table, temporary_scratch
+from shelfwatch.session import checkpoint_table, run_together, temporary_scratch
 from shelfwatch.sources.catalog import Database
 from shelfwatch.sources.tables import Table, day_name
 
@@ -56,7 +56,10 @@ class _MartUpdate:
         self.progress = {name: pointer.writes for name, pointer in self.sources.items()}
 
     def run(self) -> None:
-        self._update_dimensions()
+        run_together(self.warehouse.spark, self._update_dimensions, self._update_facts)
+
+    def _update_facts(self) -> None:
+        """The facts' keys are hashes, so they need not wait for the dimensions."""
         self._update_message_facts()
         self._update_image_facts()
 
