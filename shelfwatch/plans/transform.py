@@ -60,8 +60,13 @@ class _MartUpdate:
 
     def _update_facts(self) -> None:
         """The facts' keys are hashes, so they need not wait for the dimensions."""
-        self._update_message_facts()
-        self._update_image_facts()
+        image_facts = self.warehouse.table("fct_image_detections")
+        load_days = self._stale_days(image_facts, "image_detections")
+        if load_days is None:
+            run_together(self.warehouse.spark, self._update_message_facts, self._build_image_facts)
+        else:
+            self._update_message_facts()
+            self._update_image_facts(load_days)
 
     def _stale_days(self, mart: Table, source: str) -> list[str] | None:
         """The days of a base table that the mart hasn't taken in; ``None`` stands for all."""
@@ -90,16 +95,19 @@ class _MartUpdate:
         rows = marts.fct_messages(self._staged(days), self.as_of, self.by_channel)
         facts.overwrite(rows, days and list(map(date_key, days)), self.progress)
 
-    def _update_image_facts(self) -> None:
+    def _build_image_facts(self) -> None:
+        """Join all detections to a few columns of the messages, without waiting for their fact."""
+        facts = marts.fct_messages(self._staged(None), self.as_of, self.by_channel)
+        detections = self.warehouse.read("image_detections")
+        rows = marts.fct_image_detections(detections, facts, self.by_channel)
+        self.warehouse.table("fct_image_detections").overwrite(rows, follows=self.progress)
+
+    def _update_image_facts(self, load_days: list[str]) -> None:
         """Redo the detections of changed days, and those whose message was or is in such a day."""
         image_facts, facts, detections = map(
             self.warehouse.table, ("fct_image_detections", "fct_messages", "image_detections")
         )
         joined = partial(marts.fct_image_detections, facts=facts.read(), by_channel=self.by_channel)
-        load_days = self._stale_days(image_facts, "image_detections")
-        if load_days is None:
-            image_facts.overwrite(joined(detections.read()), follows=self.progress)
-            return
         date_keys = list(map(date_key, self._stale_days(image_facts, "raw_messages")))
         was_stale = F.col("date_key").isin(date_keys) | day_name(detections.day).isin(load_days)
         affected = [
