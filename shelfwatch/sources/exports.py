@@ -1,6 +1,13 @@
-"""Image results as CSV and JSON. An export is a folder of part files and replaces the last one."""
+"""Image results as CSV and JSON.
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+An export is a new folder of part files below its path. Once it is whole, the file ``_current``
+there names it in place of the last one. So a failed run leaves the last export as it was, and
+nothing is ever removed.
+"""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
@@ -19,16 +26,23 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _KEEP_NULLS = {"ignoreNullFields": "false"}
-# What Spark writes into an output folder: parts, markers, and their checksums.
-_WRITTEN_BY_SPARK = ("part-", ".part-", "_", "._")
+_POINTER, _RUN_PREFIX = "_current", "export-"
+
+
+def current_export(spark: SparkSession, path: str) -> str:
+    """The folder of the last whole export at ``path``; without one, ``path`` itself."""
+    pointer = StoragePath(spark, f"{path}/{_POINTER}")
+    return f"{path}/{pointer.read_text()}" if pointer.exists() else path
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier export at ``path``, but nothing that Spark didn't write."""
-    names = StoragePath(rows.sparkSession, path).names()
-    if not all(name.startswith(_WRITTEN_BY_SPARK) for name in names):
-        raise FileExistsError(f"{path} holds something other than an earlier export")
-    return rows.write.mode("overwrite")
+def _export(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
+    """Replace the export at ``path``. A path that holds anything else is refused."""
+    spark, run = rows.sparkSession, f"{_RUN_PREFIX}{uuid.uuid4().hex}"
+    names = StoragePath(spark, path).names()
+    if not all(name.startswith((_POINTER, _RUN_PREFIX)) for name in names):
+        raise FileExistsError(f"{path} holds something other than earlier exports")
+    rows.write.options(**options).save(f"{path}/{run}", file_format)
+    StoragePath(spark, f"{path}/{_POINTER}").replace_text(run)
 
 
 def detections_csv(results: DataFrame, path: str, simple: bool = False) -> None:
@@ -46,12 +60,12 @@ def detections_csv(results: DataFrame, path: str, simple: bool = False) -> None:
             F.to_json("top_objects", _KEEP_NULLS).alias("top_objects_json"),
         ]
     table = results.select("message_id", "channel", *cells)
-    _replacing(table, path).options(**CSV_OPTIONS).csv(path)
+    _export(table, path, "csv", **CSV_OPTIONS)
 
 
 def write_detections_json(results: DataFrame, path: str) -> None:
     """Write results with their nested fields, one JSON object per line."""
-    _replacing(results, path).options(**_KEEP_NULLS).json(path)
+    _export(results, path, "json", **_KEEP_NULLS)
 
 
 def read_detections_json(
@@ -64,7 +78,9 @@ def read_detections_json(
     source = StoragePath(spark, path)
     if not source.exists():
         return no_rows(spark, schema)
-    return spark.read.json(path, schema, multiLine=source.is_file(), mode="FAILFAST")
+    if source.is_file():
+        return spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+    return spark.read.json(current_export(spark, path), schema, mode="FAILFAST")
 
 
 def write_summary_json(results: DataFrame, path: str) -> DataFrame:
@@ -81,5 +97,5 @@ def write_summary_json(results: DataFrame, path: str) -> DataFrame:
         "total_detections",
         "avg_detections_per_image",
     )
-    _replacing(nested, path).json(path)
+    _export(nested, path, "json")
     return summary

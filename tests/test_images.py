@@ -170,17 +170,19 @@ def test_exports_replace_earlier_ones_and_survive_reading_back(spark, tmp_path):
     enrich.export_simple_results(detected, paths.folder, rules)
     simple = {"message_id": "1", "channel": " shop", "category": "product_display"}
     counted = {"total_detections": "2", "object_classes": json.dumps([name])}
-    assert [list(row.items()) for row in csv_rows(paths.csv)] == [list((simple | counted).items())]
+    written = csv_rows(exports.current_export(spark, paths.csv))
+    assert [list(row.items()) for row in written] == [list((simple | counted).items())]
 
     results = enrich.export_results(detected, paths.folder, rules)
     assert_rows(exports.read_detections_json(spark, paths.json), results.collect())
-    _, row = sorted(csv_rows(paths.csv), key=lambda row: row["image_path"])
+    written = csv_rows(exports.current_export(spark, paths.csv))
+    _, row = sorted(written, key=lambda row: row["image_path"])
     header = "message_id channel image_path category is_medical total_detections object_counts"
     assert list(row) == [*header.split(), "top_objects_json"]
     assert row["image_path"] == outputs[0]["image_path"]
     assert json.loads(row["object_counts"]) == {name: 2}
     assert [best["bbox"] for best in json.loads(row["top_objects_json"])] == [[0, 0, 4, 4], None]
-    (summary,) = Path(paths.summary).glob("*.json")
+    (summary,) = Path(exports.current_export(spark, paths.summary)).glob("*.json")
     assert json.loads(summary.read_text()) == {
         "total_images_processed": 2,
         "categories": {"product_display": 1, "other": 1},
@@ -190,12 +192,33 @@ def test_exports_replace_earlier_ones_and_survive_reading_back(spark, tmp_path):
     }
 
 
-def test_export_replaces_nothing_but_an_export(spark, tmp_path):
-    write_tree(tmp_path, {"notes.txt": "keep"})
-    for path in (tmp_path, tmp_path / "notes.txt"):
+@pytest.mark.parametrize("name", ["notes.txt", "part-00000.snappy.parquet"])
+def test_export_replaces_nothing_but_an_export(spark, tmp_path, name):
+    write_tree(tmp_path, {name: "keep"})
+    for path in (tmp_path, tmp_path / name):
         with pytest.raises(FileExistsError):
             exports.write_detections_json(spark.range(1), str(path))
-    assert read_tree(tmp_path) == {"notes.txt": b"keep"}
+    assert read_tree(tmp_path) == {name: b"keep"}
+
+
+def test_failed_export_leaves_the_last_one_and_readers_keep_their_rows(spark, tmp_path):
+    path, doomed = str(tmp_path), spark.range(4).where(F.assert_true(F.col("id") < 3).isNull())
+
+    def read():
+        return exports.read_detections_json(spark, path, "id BIGINT")
+
+    def fail():
+        with pytest.raises(Exception, match="is not true"):
+            exports.write_detections_json(doomed, path)
+
+    fail()
+    assert read().isEmpty()
+    exports.write_detections_json(spark.range(1), path)
+    fail()
+    earlier = read()
+    exports.write_detections_json(spark.range(5, 6), path)
+    assert_rows(earlier, [(0,)])
+    assert_rows(read(), [(5,)])
 
 
 def test_results_load_whole_and_replace_or_append(warehouse, tmp_path):
