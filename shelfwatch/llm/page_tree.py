@@ -10,6 +10,11 @@ from xxhash import xxh64_intdigest
 # What a page's markup says of an element, and so of everything in it.
 FURNITURE, UNMARKED, MAIN, ARTICLE = -1, 0, 1, 2
 
+# The extent of an element's own text. A loose line, as adverts and imprints are, is one block of at
+# most ``LINE_CHARS`` that no paragraph, heading, list or section marks as prose.
+NO_TEXT, LOOSE_LINE, PROSE = 0, 1, 2
+LINE_CHARS = 200
+
 # Classes of HTML elements, as the standard has them. Any other element is inline.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ITEMS = frozenset("p li dt dd tr option pre blockquote figure figcaption caption".split())
@@ -66,6 +71,7 @@ class Element:
     node: int
     parent: int
     role: int
+    extent: int = NO_TEXT
     holds_title: bool = False
     holds_main: bool = False
     children: Counter[str] = field(default_factory=Counter)
@@ -193,6 +199,10 @@ class PageTree:
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
                 self.blocks.append((self._open[-1], text, min(self._link_chars, len(text))))
+                owner = self.elements[self._open[-1]]
+                is_loose = owner.is_container and not self._depth_of("section")
+                is_line = owner.extent == NO_TEXT and len(text) <= LINE_CHARS
+                owner.extent = LOOSE_LINE if is_loose and is_line else PROSE
             self._pending, self._link_chars = [], 0
 
     def _inherit_roles(self) -> None:

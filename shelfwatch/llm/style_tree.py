@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from shelfwatch.llm.batches import sliced_udf, text_or_empty
-from shelfwatch.llm.page_tree import FURNITURE, UNMARKED, PageTree, digest
+from shelfwatch.llm.page_tree import FURNITURE, LINE_CHARS, LOOSE_LINE, UNMARKED, PageTree, digest
 from shelfwatch.session import checkpoint_table, keep_outcome
 
 # A branch goes if it has less than this share of the importance of the page's main branch.
@@ -41,7 +41,7 @@ TITLED_SHARE, UNTITLED_SHARE = 1 / 3, 2 / 3
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#\s]+)"
 _TREE = (
     "layout long, elements array<struct<node: long, parent: int, role: int, is_container: boolean,"
-    " is_title: boolean>>, styles array<long>, texts array<string>,"
+    " is_title: boolean, extent: int>>, styles array<long>, texts array<string>,"
     " blocks array<struct<element: int, feature: long, chars: int, link_chars: int>>"
 )
 
@@ -89,8 +89,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         host, _, html = addressed.partition(" ")
         tree = PageTree(html, site=host or html)
         elements = [
-            (element.node, element.parent, element.role, element.is_container, element.tag == "h1")
-            for element in tree.elements
+            (each.node, each.parent, each.role, each.is_container, each.tag == "h1", each.extent)
+            for each in tree.elements
         ]
         return (
             digest(repr(elements)),
@@ -157,12 +157,14 @@ class Branch:
     role: int
     is_container: bool
     is_title: bool
+    extent: int
     pages: int
     presentation: float
     content: float
     chars: float
     link_share: float
     children: list["Branch"] = field(default_factory=list)
+    held_extent: int = 0
     held_chars: float = 0.0
     held_mass: float = 0.0
     title_mass: float = 0.0
@@ -192,6 +194,7 @@ def kept_texts(branches: Sequence[Branch], min_importance: float = MIN_IMPORTANC
     for branch in reversed(branches):
         if branch.role == FURNITURE:
             continue
+        branch.held_extent += branch.extent
         branch.held_chars += branch.chars
         branch.held_mass += branch.chars * branch.text_importance
         # A heading that all pages share names the site.
@@ -200,11 +203,12 @@ def kept_texts(branches: Sequence[Branch], min_importance: float = MIN_IMPORTANC
         if branch.parent >= 0:
             parent = branches[branch.parent]
             parent.children.append(branch)
+            parent.held_extent += branch.held_extent
             parent.held_chars += branch.held_chars
             parent.held_mass += branch.held_mass
             parent.title_mass += branch.title_mass
 
-    main = _declared_main(branches) or _heaviest_branch(branches[0])
+    main = _declared_main(branches) or _heaviest_branch(branches[0], min_importance)
     threshold = min_importance * main.content_importance
     kept, pending = [False] * len(branches), [main]
     while pending:
@@ -231,8 +235,11 @@ def _declared_main(branches: Sequence[Branch]) -> Branch | None:
     return max(declared, key=lambda b: (b.title_mass > 0, b.role, b.held_mass), default=None)
 
 
-def _heaviest_branch(root: Branch) -> Branch:
-    """Go down as long as one container has the title and much of the rest, or most of it all."""
+def _heaviest_branch(root: Branch, min_importance: float) -> Branch:
+    """Go down as long as one container has the title and much of the rest, or most of it all.
+
+    Stop above a container that is only one part of the article, however large a part.
+    """
     share = TITLED_SHARE if root.title_mass else UNTITLED_SHARE
     main, enough = root, share * (root.held_mass - root.title_mass)
     while heavy := [
@@ -242,5 +249,22 @@ def _heaviest_branch(root: Branch) -> Branch:
         and bool(child.title_mass) == bool(root.title_mass)
         and child.held_mass - child.title_mass > enough
     ]:
-        main = max(heavy, key=lambda child: child.held_mass)
+        heaviest = max(heavy, key=lambda child: child.held_mass)
+        if _goes_on_beside(heaviest, main, min_importance * heaviest.content_importance):
+            break
+        main = heaviest
     return main
+
+
+def _goes_on_beside(part: Branch, parent: Branch, threshold: float) -> bool:
+    """Whether ``parent`` has important text outside ``part``, beyond a loose line on each side."""
+    if parent.extent and parent.text_importance > threshold:
+        return True
+    important = [c for c in parent.children if c.held_extent and c.importance > threshold]
+    before = [child for child in important if child.pos < part.pos]
+    after = [child for child in important if child.pos > part.pos]
+    return any(
+        sum(child.held_extent for child in side) > LOOSE_LINE
+        or any(child.held_chars > LINE_CHARS or not child.is_container for child in side)
+        for side in (before, after)
+    )

@@ -73,6 +73,34 @@ def test_template_goes_by_entropy_alone(spark, as_on_a_cluster):
     assert notice in alone
 
 
+def test_every_section_of_an_unmarked_article_stays(spark):
+    shapes = [
+        ("<section><h1>{}</h1><p>{}</section><section><p>{}</section>", 60, 90),
+        ("<section><h1>{}</h1><p>{}</section><section>{}</section>", 900, 3),
+        ("<div><h2>{}</h2><p>{}</div><div><p>{}</div>", 900, 3),
+        ("<div><p>{}</div><div><h1>{}</h1><p>{}</div>", 3, 90),
+        ("<div><h1>{}</h1><p>{}</div><div>{}</div>", 60, 90),
+        ("<div><h1>{}</h1><p>{}</div><p>{}", 60, 5),
+        ("<div><h1>{}</h1><p>{}</div>{}", 60, 5),
+    ]
+    rows, expected = [], []
+    for host, (shape, *sizes) in enumerate(shapes):
+        for number in range(4):
+            parts = [prose(size, 10 * number + nth) for nth, size in enumerate([4, *sizes])]
+            page = f"<div>{shape.format(*parts)}</div><div><p>{prose(40, 1000)}</div>"
+            rows.append((f"http://h{host}.example/{number}", page))
+            expected.append(" ".join(parts))
+    assert texts(pages(spark, rows)) == expected
+
+
+def test_long_text_stays_where_other_pages_have_an_advert(spark):
+    stories = [(f"Title {n}", prose(200, n), f"Offer {n}") for n in range(60)]
+    stories[0] = (*stories[0][:2], prose(900, 1000))
+    shape = "<div><h1>{}</h1><p>{}</div><div>{}</div>"
+    found = texts(pages(spark, [("http://a.example", shape.format(*story)) for story in stories]))
+    assert found == [" ".join(stories[0]), *(" ".join(story[:2]) for story in stories[1:])]
+
+
 def test_copies_of_an_article_stay(spark):
     copy = "<nav>Home</nav><div><h1>Title</h1><p>The same story.</div>"
     near = [f"<article><h1>Title</h1><p>{prose(9, n)}</article>" for n in range(3)]
