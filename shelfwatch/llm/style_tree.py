@@ -42,7 +42,7 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#\s]+)"
 _TREE = (
     "layout long, elements array<struct<node: long, parent: int, role: int, is_container: boolean,"
     " is_title: boolean, extent: int>>, styles array<long>, texts array<string>,"
-    " blocks array<struct<element: int, feature: long, chars: int, link_chars: int>>"
+    " blocks array<struct<element: int, feature: long, chars: int, link_chars: int>>, story long"
 )
 
 
@@ -52,7 +52,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by a space in page order. A null or empty page, or one that is all furniture, has the
     empty text. A page without a host is a site of its own. Repeated rows each get their text, even
-    if a host has nothing else. Other columns are ignored.
+    if a host has nothing else. Copies of a page count once in judging what is its host's template.
+    Other columns are ignored.
     """
     trees = checkpoint_table(parse_pages(pages), compression="zstd")
     decisions = keep_outcome(pages.sparkSession, "layouts", lambda: _pruned(trees, min_importance))
@@ -67,8 +68,9 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
 def _pruned(trees: DataFrame, min_importance: float) -> DataFrame:
     """Per ``layout``, whether the own text of each of its elements is ``kept``."""
     layouts = trees.select("layout", F.posexplode("elements")).select("layout", "pos", "col.*")
-    nodes = checkpoint_table(site_style_tree(trees))
-    measured = layouts.distinct().join(nodes, "node").drop("node")
+    nodes = checkpoint_table(site_style_tree(_without_copies(trees)))
+    # Furniture that only a copy has is not in the tree, and needs no figures.
+    measured = layouts.distinct().join(nodes, "node", "left").drop("node").fillna(0)
 
     @F.arrow_udf("array<boolean>")
     def prune(layouts: pa.Array) -> pa.Array:
@@ -81,8 +83,18 @@ def _pruned(trees: DataFrame, min_importance: float) -> DataFrame:
     return gathered.select("layout", prune("figures").alias("kept"))
 
 
+def _without_copies(trees: DataFrame) -> DataFrame:
+    """One page of each ``story``, since an article that is often copied would pass for template."""
+    nodes = F.transform("elements", lambda element: F.struct(element["node"].alias("node")))
+    measurable = trees.select("story", nodes.alias("elements"), "styles", "blocks")
+    return checkpoint_table(measurable.dropDuplicates(["story"]))
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Each page's ``elements``, their hash ``layout``, ``styles``, ``texts`` and ``blocks``."""
+    """Each page's ``elements``, their hash ``layout``, ``styles``, ``texts`` and ``blocks``.
+
+    Pages of one host that differ in nothing but their furniture have the same hash ``story``.
+    """
     tree_type = to_arrow_type(DataType.fromDDL(_TREE))
 
     def describe(addressed: str) -> tuple:
@@ -92,13 +104,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             (each.node, each.parent, each.role, each.is_container, each.tag == "h1", each.extent)
             for each in tree.elements
         ]
-        return (
-            digest(repr(elements)),
-            elements,
-            [element.style for element in tree.elements],
-            [text for _, text, _ in tree.blocks],
-            [(owner, digest(text), len(text), linked) for owner, text, linked in tree.blocks],
+        styles = [element.style for element in tree.elements]
+        texts = [text for _, text, _ in tree.blocks]
+        blocks = [(owner, digest(text), len(text), linked) for owner, text, linked in tree.blocks]
+        nodes = {nth: each.node for nth, each in enumerate(tree.elements) if each.role != FURNITURE}
+        story = (
+            [(node, styles[nth]) for nth, node in nodes.items()],
+            [(nodes[owner], *figures) for owner, *figures in blocks if owner in nodes],
         )
+        return digest(repr(elements)), elements, styles, texts, blocks, digest(repr(story))
 
     parse = sliced_udf(lambda rows: pa.array(map(describe, rows.to_pylist()), tree_type), _TREE)
     host = F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1)

@@ -109,6 +109,22 @@ def test_copies_of_an_article_stay(spark):
     assert texts(pages(spark, rows)) == expected
 
 
+def test_a_much_copied_page_costs_its_neighbours_no_text(spark, as_on_a_cluster):
+    """The copies differ in their adverts and in how many comments they have."""
+    copy, other = ("Copied", prose(150, 1)), ("Different", prose(150, 2), prose(75, 3))
+    bodies = ["<h1>{}</h1><p>{}".format(*copy)] * 1000
+    bodies.append("<h1>{}</h1><p>{}<ul><li>{}</ul>".format(*other))
+
+    def page(tag, number):
+        comments = f"<div id=comments>{'<div>Nice</div>' * (1 + number % 9)}</div>"
+        template = f"<div><p>{prose(40, 1000)}</div>"
+        return f"<div class=ad>{number}</div><{tag}>{bodies[number]}</{tag}>{comments}{template}"
+
+    tags = ("article", "div")
+    rows = [(f"http://{tag}.example/{n}", page(tag, n)) for tag in tags for n in range(1001)]
+    assert texts(pages(spark, rows)) == ([" ".join(copy)] * 1000 + [" ".join(other)]) * 2
+
+
 def test_entropies(spark):
     bodies = ["<h1>a</h1><p>x", "<h1>b</h1><p>x", "<p>x<h1>c</h1>", "<p>x<h1>c</h1>"]
     nodes = site_style_tree(parse_pages(pages(spark, [("http://a.example", b) for b in bodies])))
