@@ -20,7 +20,6 @@ from shelfwatch.operators.ordering import number_rows, top_per_group
 from shelfwatch.operators.staging import dated
 from shelfwatch.session import checkpoint_table, keep_outcome
 
-MIN_SHARE = 0.005
 MIN_MESSAGES = 5
 # By how many standard deviations a subject word's use differs between channels more than by chance.
 MIN_UNEVENNESS = 5.0
@@ -36,13 +35,13 @@ LABEL_TERMS = 5
 NO_TOPIC = "(no topic)"
 
 
-def topic_trends(staged: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+def topic_trends(staged: DataFrame, min_share: float = 0.0) -> DataFrame:
     """Each discovered topic's ``posts``, ``channels`` and ``share`` of all posts, per week.
 
-    A word can name a topic if it is in ``min_share`` of the texts and in ``MIN_MESSAGES`` of them;
-    lower the share to find rarer topics. Every dated text counts once, for the topic whose words
-    weigh most in it, rare words more than common ones. Topic 0 has the texts without any.
-    ``top_terms`` names a topic by its commonest words.
+    A word can name a topic if it is in ``MIN_MESSAGES`` texts, however many others there are; pass
+    a ``min_share`` of the texts to leave rare topics out. Every dated text counts once, for the
+    topic whose words weigh most in it, rare words more than common ones. Topic 0 has the texts
+    without any. ``top_terms`` names a topic by its commonest words.
     """
     return keep_outcome(staged.sparkSession, "topics", partial(_topic_trends, staged, min_share))
 

@@ -121,6 +121,17 @@ def test_every_one_of_many_topics_is_found(spark):
     assert_rows(trends.select("top_terms", "posts"), expected)
 
 
+def test_hundreds_of_topics_and_a_rare_one_are_found_beside_a_much_copied_ad(spark, tmp_path):
+    words = ["".join(letters) for letters in product("abcdefg", repeat=4)][:1000]
+    counts = {" ".join(words[start : start + 4]): 12 for start in range(0, 1000, 4)}
+    counts |= {"daily drink much water": topics.MIN_MESSAGES, "cheap fresh syrup zinc": 9000}
+    posts = Counter(counts).elements()
+    messages = [message(n, text, channel_name=f"c{n % 3}") for n, text in enumerate(posts)]
+    frame(spark, "raw_messages", messages).write.parquet(str(tmp_path / "raw_messages.parquet"))
+    trends = learning.health_topic_trends(spark, str(tmp_path))
+    assert_rows(trends.select("top_terms", "posts"), list(counts.items()))
+
+
 def test_topics_of_the_dataset_are_goods_and_advice_and_not_filler(spark, datasets):
     rows = learning.health_topic_trends(spark, str(datasets / "sf0.1")).collect()
     words = {word for row in rows for word in row.top_terms.split()}
