@@ -8,10 +8,11 @@ is personal data too, though no rule knows its form.
 After Agichtein and Gravano, "Snowball" (2000), and Pantel and Pennacchiotti, "Espresso" (2006).
 """
 
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -32,10 +33,11 @@ class Bootstrap(NamedTuple):
 
     A pattern needs ``min_support`` distinct known instances of a kind, and ``min_confidence``: the
     sum of their confidences over the number of all its instances plus one. Confidence thus falls
-    with every step away from the seeds, which keeps the meaning of a kind from drifting.
+    with every step away from the seeds, which keeps the meaning of a kind from drifting. So the
+    search goes on until nothing changes, unless a number of ``rounds`` is given.
     """
 
-    rounds: int = 3
+    rounds: int | None = None
     min_support: int = 3
     min_confidence: float = 0.7
 
@@ -130,22 +132,32 @@ def _bootstrap(mentions: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, Da
     All joins are between stored tables and feed partial aggregates, so that adaptive execution
     splits a pattern or an instance that has a large share of the edges.
     """
-    require_between("rounds", bootstrap.rounds, 1, 100)
+    if bootstrap.rounds is not None:
+        require_between("rounds", bootstrap.rounds, 1, 100)
     edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
     edges = checkpoint_table(edges)
     seeds = mentions.dropna(subset="kind").withColumn("confidence", F.lit(1.0))
     known = checkpoint_table(_most_confident(seeds))
-    count = known.count()
-    for _ in range(bootstrap.rounds):
+    totals = _totals(known)
+    for _ in count() if bootstrap.rounds is None else range(bootstrap.rounds):
         patterns = checkpoint_table(_trusted_patterns(edges, known, bootstrap))
         reached = edges.join(patterns, "pattern").select(known.columns)
         known = checkpoint_table(_most_confident(known.union(reached)))
-        count, before = known.count(), count
-        if count == before:
+        totals, before = _totals(known), totals
+        if totals == before:
             break
     return patterns, known
 
 
+def _totals(known: DataFrame) -> set[Row]:
+    """The exact sum of each kind's confidences. They only rise, so that any change shows in it.
+
+    Counting would not do: instances that gain confidence can make a further pattern trusted.
+    """
+    confidence = F.col("confidence").cast("decimal(28, 9)")
+    return set(known.groupBy("kind").agg(F.sum(confidence)).collect())
+
+
 def _trusted_patterns(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     def score(kind: str) -> Column:
         own = F.when(F.col("kind") == kind, F.col("confidence"))

@@ -66,6 +66,24 @@ def test_patterns_discover_identifiers_round_by_round(spark):
     assert marked(spark, texts, min_confidence=0.6)[46:] == [found, found, [], []]
 
 
+def test_a_chain_of_patterns_is_followed_to_its_end(spark):
+    """Each pattern is trusted only once the identifier that the one before reaches is known."""
+    words = ["amber", "birch", "cedar", "delta", "ember"]
+    texts = []
+    for step, word in enumerate(words):
+        values = [f"+1 555 010 {step}00{n}" for n in range(6)]
+        values += [f"0171 55501{n}" for n in range(max(step - 1, 0), step + 1)]
+        texts += [f"{word} {word} {value}" for value in values]
+    assert marked(spark, texts)[-1] == [("context", "0171 555014")]
+
+
+def test_search_goes_on_while_only_confidences_rise(spark):
+    seeds = [f"amber amber +1 555 010 {n:04}" for n in range(22)]
+    shared = [f"{word} {word} 0171 55501{n}" for word in ("amber", "birch") for n in range(8)]
+    found = marked(spark, [*seeds, *shared, "birch birch 0171 999999"])
+    assert found[-1] == [("context", "0171 999999")]
+
+
 def test_copies_and_mixed_contexts_earn_no_trust(spark):
     copies = ["Write to a@example.org"] * 50
     mixed = [f"It is {value}" for n in range(9) for value in (f"10.0.0.{n}", f"u{n}@example.org")]
