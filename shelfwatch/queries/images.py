@@ -10,7 +10,13 @@ from shelfwatch.queries.defaults import RUN_TIME, dataset_detector, new_warehous
 from shelfwatch.queries.warehouse import fct_image_detections
 from shelfwatch.session import scratch_folder
 from shelfwatch.sources import exports, photos
-from shelfwatch.sources.dataset import read_optional_table, read_photos, read_table, unpacked_photos
+from shelfwatch.sources.dataset import (
+    inventory_of_photos,
+    read_optional_table,
+    read_photos,
+    read_table,
+    unpacked_photos,
+)
 
 
 def _detected(spark: SparkSession, dataset: str) -> DataFrame:
@@ -20,7 +26,7 @@ def _detected(spark: SparkSession, dataset: str) -> DataFrame:
 def scan_images(spark: SparkSession, dataset: str) -> DataFrame:
     """The images in the photo store, with the channel and message that their paths name."""
     with unpacked_photos(spark, dataset) as root:
-        return photos.scan_images(spark, root)
+        return photos.scan_images(spark, root, inventory=inventory_of_photos(spark, dataset))
 
 
 def decode_images(spark: SparkSession, dataset: str) -> DataFrame:
@@ -63,7 +69,7 @@ def enrich_photo_store(spark: SparkSession, dataset: str) -> DataFrame:
     warehouse = new_warehouse(spark, dataset)
     detector = detection.recorded_detector(_detected(spark, dataset))
     with unpacked_photos(spark, dataset) as root:
-        scoring = enrich.PhotoScoring(root, detector)
+        scoring = enrich.PhotoScoring(root, detector, inventory=inventory_of_photos(spark, dataset))
         enrich.enrich_photo_store(warehouse, scoring, warehouse.exports, RUN_TIME)
     detections = warehouse.ensure_tables().read("image_detections")
     return detections.select(

@@ -15,7 +15,13 @@ from shelfwatch.queries.defaults import (
     staged_messages,
 )
 from shelfwatch.session import checkpoint_table, run_together, scratch_folder
-from shelfwatch.sources.dataset import read_table, unpacked_lake, unpacked_photos
+from shelfwatch.sources.dataset import (
+    inventory_of_lake,
+    inventory_of_photos,
+    read_table,
+    unpacked_lake,
+    unpacked_photos,
+)
 
 
 def stage_messages(spark: SparkSession, dataset: str) -> DataFrame:
@@ -72,9 +78,13 @@ def refresh_warehouse(spark: SparkSession, dataset: str) -> DataFrame:
 def daily_run_with_detection(spark: SparkSession, dataset: str) -> DataFrame:
     """Each stored image's published fact after a daily run that also detects its objects."""
     warehouse = new_warehouse(spark, dataset, "raw_messages", "image_detections")
+    lake_files, photo_files = inventory_of_lake(spark, dataset), inventory_of_photos(spark, dataset)
     with unpacked_lake(spark, dataset) as lake, unpacked_photos(spark, dataset) as photos:
-        scoring = enrich.PhotoScoring(photos, dataset_detector(spark, dataset))
-        counts = refresh.refresh_warehouse(warehouse, lake, scoring, new_database_name(), RUN_TIME)
+        detector = dataset_detector(spark, dataset)
+        scoring = enrich.PhotoScoring(photos, detector, inventory=photo_files)
+        counts = refresh.refresh_warehouse(
+            warehouse, lake, scoring, new_database_name(), RUN_TIME, inventory=lake_files
+        )
     totals = {measure: F.lit(total).cast("bigint") for measure, total in counts.collect()}
     stored = only_images(read_table(spark, dataset, "image_files"))
     facts = warehouse.database().read("fct_image_detections")

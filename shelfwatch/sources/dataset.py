@@ -8,11 +8,12 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch import schemas
-from shelfwatch.session import temporary_folder
+from shelfwatch.session import checkpoint_table, temporary_folder
 from shelfwatch.sources.file_tree import BYTES_PER_TASK, tasks_for, write_files
-from shelfwatch.sources.photos import Photos
+from shelfwatch.sources.photos import Photos, with_sizes
 from shelfwatch.sources.storage import StoragePath, as_pattern
 from shelfwatch.sources.tables import no_rows
 
@@ -80,6 +81,23 @@ def unpacked_photos(spark: SparkSession, folder: str) -> AbstractContextManager[
     return _unpack(files.withColumnRenamed("image_path", "file_path"))
 
 
+def inventory_of_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that :func:`unpacked_lake` restores, so that no task has to list a whole day."""
+    return _inventory(read_table(spark, folder, "lake_files"))
+
+
+def inventory_of_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that :func:`unpacked_photos` restores, so that no task has to list a channel."""
+    files = read_table(spark, folder, "image_files")
+    return _inventory(files.withColumnRenamed("image_path", "file_path"))
+
+
+def _inventory(files: DataFrame) -> DataFrame:
+    """One row per ``file_path``, since repeated rows are restored as one file."""
+    facts = (F.max(name).alias(name) for name in ("size_bytes", "modified_at"))
+    return checkpoint_table(with_sizes(files).groupBy("file_path").agg(*facts))
+
+
 def _read_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of files, shared out by its size and among all cores at the least.
 
