@@ -4,11 +4,15 @@ Each query returns an audit record per row: counts, digests and decisions, not t
 """
 
 import logging
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import identifiers, secret_scan
+from shelfwatch.llm.clustering import cluster_vectors
+from shelfwatch.llm.collocations import mine_collocations, rank_collocations
+from shelfwatch.llm.harmonic_packing import pack_harmonic, tokenize_documents
 from shelfwatch.llm.language import fit_language_model, identify_languages
 from shelfwatch.llm.packing import cut_pieces, pack_pieces
 from shelfwatch.llm.personal_data import find_personal_data
@@ -29,9 +33,14 @@ PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 24
 SHARD_DIMENSIONS = ("lang", "source", "size")
 
+# Second statements of two results, in DuckDB's SQL over the dataset's tables.
+_SQL = resources.files(__package__) / "sql"
+VECTOR_CLUSTERS_SQL = (_SQL / "vector_clusters.sql").read_text(encoding="utf-8")
+TOP_COLLOCATIONS_SQL = (_SQL / "top_collocations.sql").read_text(encoding="utf-8")
+
 
 def read_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
-    """The ``documents``, ``pages`` or ``labels`` of a dataset."""
+    """The ``documents``, ``pages``, ``labels`` or ``embeddings`` of a dataset."""
     return spark.read.parquet(table_path(dataset, name))
 
 
@@ -131,3 +140,38 @@ def quality_verdicts(spark: SparkSession, dataset: str) -> DataFrame:
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_quality(docs, line_model(docs, dataset))
     return judged.select("doc_id", *counts, "base_failed", "kept", "content_share")
+
+
+def vector_clusters(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each embedding's place among 16 clusters after three rounds, and a digest of its centroid."""
+    written = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return cluster_vectors(read_table(spark, dataset, "embeddings")).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        F.sha2(written, 256).alias("centroid_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases among those that occur a hundred times."""
+    scored = mine_collocations(read_table(spark, dataset, "documents"))
+    return rank_collocations(scored.drop("cut"))
+
+
+def harmonic_pieces(spark: SparkSession, dataset: str) -> DataFrame:
+    """All documents packed by size class into sequences of at most 4,096 tokens, piece by piece."""
+    docs = read_table(spark, dataset, "documents")
+    tokenized = tokenize_documents(docs, tokenizer_file(PACKING_TOKENIZER), end_id=2)
+    return pack_harmonic(tokenized).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "size_class",
+    )

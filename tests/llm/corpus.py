@@ -3,9 +3,12 @@
 import random
 from collections.abc import Iterable, Sequence
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.comparing import SPARK_TYPES, assert_rows
+
 ODD_TEXTS = [None, "", " \t\r\n", "a", "one two", "\n\n", "ጤና 𝔸 é é", "same", "same"]
 
 SYLLABLES = {
@@ -41,3 +44,16 @@ def identified(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]
 def column(rows: DataFrame, name: str, key: str = "doc_id") -> list:
     """A column in the order of the ids."""
     return [row[name] for row in sorted(rows.select(key, name).collect(), key=lambda row: row[0])]
+
+
+def assert_matches_sql(result: DataFrame, sql: str, dataset: str) -> None:
+    """``result`` has the columns, types and rows that the SQL gives, and some rows at that."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings"):
+            connection.read_parquet(f"{dataset}/{name}.parquet").create_view(name)
+        expected = connection.sql(sql)
+        types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types))
+        rows = expected.fetchall()
+    assert rows
+    assert_rows(result, rows)

@@ -15,6 +15,8 @@ STORING = [
     queries.shard_assignments,
     queries.personal_data_findings,
     queries.predicted_languages,
+    queries.vector_clusters,
+    queries.top_collocations,
 ]
 
 
