@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -10,11 +11,6 @@ from xxhash import xxh64_intdigest
 # What a page's markup says of an element, and so of everything in it.
 FURNITURE, UNMARKED, MAIN, ARTICLE = -1, 0, 1, 2
 
-# The extent of an element's own text. A loose line, as adverts and imprints are, is one block of at
-# most ``LINE_CHARS`` that no paragraph, heading, list or section marks as prose.
-NO_TEXT, LOOSE_LINE, PROSE = 0, 1, 2
-LINE_CHARS = 200
-
 # Classes of HTML elements, as the standard has them. Any other element is inline.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ITEMS = frozenset("p li dt dd tr option pre blockquote figure figcaption caption".split())
@@ -24,6 +20,7 @@ _CONTAINERS = frozenset(
     " nav section summary table tbody td tfoot th thead".split()
 )
 _CONTROLS = frozenset("audio button canvas object select svg template video".split())
+_PHRASES = frozenset("a b em font i ins label small span strong sub sup u".split())
 _UNSHOWN = "script|style|title|textarea|noscript|iframe|noframes|noembed"
 
 # An element whose end tag may be left out, the start tags that end it, and where their reach ends.
@@ -39,11 +36,18 @@ _IMPLIED_ENDS = {
 
 # Elements, roles, and words in classes and ids that mark a page's furniture or its main part.
 _FURNITURE_TAGS = _CONTROLS | {"aside", "dialog", "footer", "form", "menu", "nav"}
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies search share sidebar"
-    " social sponsor sponsored subscribe".split()
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
+    " cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination"
+    " popup related replies search share sidebar social subscribe".split()
+)
+# Words that tell only where a part of a page lies or what shape it has, and nothing of its subject.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons col column container content"
+    " entry form global header inline inner item items js left link links list main mobile page"
+    " panel post posts primary reader right row secondary section side site slot stories story text"
+    " thread top unit user widget wrap wrapper".split()
 )
 _STORY_WORDS = frozenset("article content entry post story".split())
 _MAIN_MARKS = {"main": MAIN, "article": ARTICLE, "articlebody": ARTICLE}
@@ -60,18 +64,23 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 # No character has such a number, and Python refuses to convert the longest ones.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_IMPRINT = re.compile(r"©|copyright (?:©|\(c\)|[0-9]{4})", re.IGNORECASE)
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True)
 class Element:
-    """The block elements at one path. On all pages of a host, that path has the same ``node``."""
+    """The block elements at one path. On all pages of a host, that path has the same ``node``.
+
+    It ``is_suspect`` if a word of furniture is only a part of its name, as in ``related-work``.
+    """
 
     tag: str
     node: int
     parent: int
     role: int
-    extent: int = NO_TEXT
+    is_suspect: bool = False
+    blocks: int = 0
     holds_title: bool = False
     holds_main: bool = False
     children: Counter[str] = field(default_factory=Counter)
@@ -81,6 +90,15 @@ class Element:
         """Whether it divides a page, rather than being a paragraph, a heading or a list."""
         return self.tag == "tr" or self.tag not in _TEXT_GROUPS
 
+    @property
+    def is_heading(self) -> bool:
+        return self.tag in _HEADINGS
+
+    @property
+    def marks_prose(self) -> bool:
+        """Whether it declares what it holds to be running text, as a mere division doesn't."""
+        return self.tag == "section" or not self.is_container
+
     @property
     def style(self) -> int:
         """A hash of its presentation: the sequence of the kinds of its children."""
@@ -92,6 +110,35 @@ def digest(text: str, seed: int = 0) -> int:
     return xxh64_intdigest(text.encode(errors="replace"), seed) >> 1
 
 
+def _attributes(written: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
+
+
+def _names(attributes: dict[str, str], *naming: str) -> list[list[str]]:
+    """The words of each class, id or role."""
+    names = " ".join(attributes.get(attribute, "") for attribute in naming).split()
+    return [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+
+
+def _is_named(names: list[list[str]], telling: Set[str]) -> bool:
+    """Whether a whole name says so: ``share-bar`` does, but ``binary-search`` has a subject."""
+    return any(
+        not telling.isdisjoint(name)
+        and all(word in _FURNITURE_WORDS or word in _LAYOUT_WORDS for word in name)
+        for name in names
+    )
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
+
+
+def _is_inline_furniture(written: str) -> bool:
+    """Only adverts count by name, since a ``comment`` within a line is highlighted source code."""
+    attributes = _attributes(written)
+    return _is_hidden(attributes) or _is_named(_names(attributes, "class", "id"), _ADVERT_WORDS)
+
+
 class PageTree:
     """The ``elements`` of a page, parents first, and its ``blocks`` of text in page order.
 
@@ -108,6 +155,8 @@ class PageTree:
         self._pending: list[str] = []
         self._link_chars = 0
         self._in_link = False
+        # The tag of an open inline advert or hidden phrase, and how many such tags are open.
+        self._muted: Counter[str] = Counter()
 
         position = 0
         for markup in _MARKUP.finditer(html):
@@ -122,13 +171,15 @@ class PageTree:
         self._inherit_roles()
 
     def _text(self, raw: str) -> None:
-        if raw:
+        if raw and not self._muted.total():
             decodable = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)
             self._pending.append(unescape(decodable))
             if self._in_link:
                 self._link_chars += len(self._pending[-1].strip())
 
     def _start(self, tag: str, written: str) -> None:
+        if self._muted[tag] or (tag in _PHRASES and written and _is_inline_furniture(written)):
+            self._muted[tag] += not written.endswith("/")
         if tag == "a":
             self._in_link = "href" in written.lower()
         elif tag in ("br", "hr"):
@@ -140,6 +191,8 @@ class PageTree:
             self._push(tag, written)
 
     def _end(self, tag: str) -> None:
+        if self._muted[tag]:
+            self._muted[tag] -= 1
         if tag == "a":
             self._in_link = False
         elif depth := self._depth_of(*(_HEADINGS if tag in _HEADINGS else [tag])):
@@ -157,33 +210,36 @@ class PageTree:
 
     def _push(self, tag: str, written: str) -> None:
         self._finish_block()
-        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = [word.lower() for word in _NAME_WORD.findall(names)]
+        attributes = _attributes(written)
+        # A heading's id is an anchor that repeats its text.
+        names = _names(attributes, "class", "role", *(() if tag in _HEADINGS else ("id",)))
+        words = [word for name in names for word in name]
         kind, parent = ".".join([tag, *words]), self.elements[self._open[-1]]
         parent.children[kind] += 1
         # Paragraphs and the like are one node however many there are; columns are told apart.
         nth = parent.children[kind] if tag in _CONTAINERS else 0
-        role = self._role(tag, attributes, words)
+        role = self._role(tag, attributes, names)
         node = digest(f"{kind} {nth} {role}", parent.node)
         if node not in self._numbers:
             self._numbers[node] = len(self.elements)
-            self.elements.append(Element(tag, node, self._open[-1], role))
+            is_suspect = _STORY_WORDS.isdisjoint(words) and not _FURNITURE_WORDS.isdisjoint(words)
+            self.elements.append(Element(tag, node, self._open[-1], role, is_suspect))
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(self._numbers[node])
 
-    def _role(self, tag: str, attributes: dict[str, str], words: list[str]) -> int:
-        if "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style", "")):
+    def _role(self, tag: str, attributes: dict[str, str], names: list[list[str]]) -> int:
+        if _is_hidden(attributes):
             return FURNITURE
+        words = {word for name in names for word in name}
         marks = (tag, attributes.get("role", ""), attributes.get("itemprop", "").lower())
         role = max(_MAIN_MARKS.get(mark, UNMARKED) for mark in marks)
-        if role and "comment" not in words:
+        if role and not _is_named(names, {"comment"}):
             return role
-        of_story = self._depth_of("article", "main") or not _STORY_WORDS.isdisjoint(words)
-        is_header = "header" in (tag, *words) and not of_story
-        if is_header or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
+        of_story = self._depth_of("article", "main", "section") or words & _STORY_WORDS
+        is_header = tag == "header" or (_is_named(names, {"header"}) and "section" not in words)
+        if (is_header and not of_story) or tag in _FURNITURE_TAGS:
             return FURNITURE
-        return UNMARKED
+        return FURNITURE if _is_named(names, _FURNITURE_WORDS) else UNMARKED
 
     def _depth_of(self, *tags: str) -> int:
         """How deep the innermost open element of these tags lies; 0 if none is open."""
@@ -192,6 +248,7 @@ class PageTree:
     def _close_from(self, depth: int) -> None:
         self._finish_block()
         self._in_link = False
+        self._muted.clear()
         while len(self._open) > depth:
             self._depths[self.elements[self._open.pop()].tag].pop()
 
@@ -200,9 +257,10 @@ class PageTree:
             if text := " ".join("".join(self._pending).split()):
                 self.blocks.append((self._open[-1], text, min(self._link_chars, len(text))))
                 owner = self.elements[self._open[-1]]
-                is_loose = owner.is_container and not self._depth_of("section")
-                is_line = owner.extent == NO_TEXT and len(text) <= LINE_CHARS
-                owner.extent = LOOSE_LINE if is_loose and is_line else PROSE
+                owner.blocks += 1
+                opens_division = owner.blocks == 1 and owner.parent >= 0 and not owner.children
+                if opens_division and not owner.marks_prose and _IMPRINT.match(text):
+                    owner.role = owner.role if self._depth_of("article") else FURNITURE
             self._pending, self._link_chars = [], 0
 
     def _inherit_roles(self) -> None:

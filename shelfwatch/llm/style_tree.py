@@ -9,11 +9,18 @@ After Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Minin
 can't tell an article from reader comments or changing adverts, and a host with one page shows
 none. So what the markup declares enters as a prior, and text in links counts for nothing.
 
+The tree's figures are means over a host, which need not fit a page. So a branch of low importance
+loses only those blocks that are themselves template: repeated on the host, or mostly links. Beside
+the main branch, that includes a text of which half the words are. What is in doubt stays.
+
 The merged tree is a table of nodes that is built by partial aggregation. No task holds a host.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import count
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,7 +29,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from shelfwatch.llm.batches import sliced_udf, text_or_empty
-from shelfwatch.llm.page_tree import FURNITURE, LINE_CHARS, LOOSE_LINE, UNMARKED, PageTree, digest
+from shelfwatch.llm.page_tree import ARTICLE, FURNITURE, UNMARKED, PageTree, digest
+from shelfwatch.operators.joins import join_summary
 from shelfwatch.session import checkpoint_table, keep_outcome
 
 # A branch goes if it has less than this share of the importance of the page's main branch.
@@ -38,49 +46,98 @@ MARKED_PRIOR, UNMARKED_PRIOR = 4.0, 0.01
 # The share of a page's important text that makes a branch its main one, with the title and without.
 TITLED_SHARE, UNTITLED_SHARE = 1 / 3, 2 / 3
 
+# What is left of a branch's importance if a part of its name hints at furniture.
+SUSPECT_WEIGHT = 0.5
+
+# On more than these shares of a node's pages, a text or a word at its place in one is template.
+TEMPLATE_TEXT_SHARE, TEMPLATE_WORD_SHARE = 0.05, 0.5
+
+# A node's texts are formulaic if, in the mean, this share of their words is template.
+FORMULAIC_SHARE = 0.4
+
+# What becomes of an element's blocks. A heading ``WITH_ITS_TEXT`` also stays if what follows does.
+DROPPED, UNLESS_FORMULAIC, UNLESS_REPEATED, WITH_ITS_TEXT, KEPT = range(5)
+
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#\s]+)"
+_NUMBER = re.compile(r"[0-9][0-9.,:]*")
 _TREE = (
     "layout long, elements array<struct<node: long, parent: int, role: int, is_container: boolean,"
-    " is_title: boolean, extent: int>>, styles array<long>, texts array<string>,"
-    " blocks array<struct<element: int, feature: long, chars: int, link_chars: int>>, story long"
+    " is_title: boolean, is_heading: boolean, marks_prose: boolean, is_suspect: boolean>>,"
+    " styles array<long>, texts array<string>, blocks array<struct<element: int, feature: long,"
+    " chars: int, link_chars: int, words: array<long>>>, leads array<int>, story long"
 )
 
 
+class Page(NamedTuple):
+    """A parsed page. See :func:`parse_pages`."""
+
+    layout: int
+    elements: list[tuple]
+    styles: list[int]
+    texts: list[str]
+    blocks: list[tuple]
+    leads: list[int]
+    story: int
+
+
 def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the first two, and the page's main ``text``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by a space in page order. A null or empty page, or one that is all furniture, has the
     empty text. A page without a host is a site of its own. Repeated rows each get their text, even
-    if a host has nothing else. Copies of a page count once in judging what is its host's template.
-    Other columns are ignored.
+    if a host has nothing else. Pages that differ only in furniture and numbers count once in
+    judging what is their host's template. Other columns are ignored.
     """
     trees = checkpoint_table(parse_pages(pages), compression="zstd")
     decisions = keep_outcome(pages.sparkSession, "layouts", lambda: _pruned(trees, min_importance))
-    texts = F.filter("texts", lambda _, nth: F.col("kept")[F.col("owners")[nth]])
+
+    def stays(_: Column, nth: Column) -> Column:
+        heads_kept_text = _stays_alone(F.col("blocks")[nth + F.col("leads")[nth]])
+        block = F.col("blocks")[nth]
+        return _stays_alone(block) | ((_verdict(block) == WITH_ITS_TEXT) & heads_kept_text)
+
+    text = F.array_join(F.filter("texts", stays), " ").alias("text")
+    return trees.join(decisions, "layout").select("page_id", "url", text)
+
+
+def _verdict(block: Column) -> Column:
+    return F.col("verdicts")[block["element"]]
+
+
+def _stays_alone(block: Column) -> Column:
+    template, words = F.col("templates")[block["element"]], block["words"]
+    is_links = 2 * block["link_chars"] > block["chars"]
+    is_own = ~is_links & ~F.array_contains(template, block["feature"])
+    template_words = F.size(F.array_intersect(words, template))
+    is_formulaic = (template_words > 0) & (2 * template_words >= F.size(words))
     return (
-        trees.select("page_id", "url", "layout", "texts", F.col("blocks.element").alias("owners"))
-        .join(decisions, "layout")
-        .select("page_id", "url", F.array_join(texts, " ").alias("text"))
+        F.when(_verdict(block).isin(DROPPED, KEPT), _verdict(block) == KEPT)
+        .when(_verdict(block) == UNLESS_FORMULAIC, is_own & ~is_formulaic)
+        .otherwise(is_own)
     )
 
 
 def _pruned(trees: DataFrame, min_importance: float) -> DataFrame:
-    """Per ``layout``, whether the own text of each of its elements is ``kept``."""
+    """Per ``layout``, the ``verdicts`` on its elements and the ``templates`` of their nodes."""
     layouts = trees.select("layout", F.posexplode("elements")).select("layout", "pos", "col.*")
     nodes = checkpoint_table(site_style_tree(_without_copies(trees)))
     # Furniture that only a copy has is not in the tree, and needs no figures.
     measured = layouts.distinct().join(nodes, "node", "left").drop("node").fillna(0)
+    figures = F.struct(*measured.drop("layout", "template").columns)
+    template = F.coalesce("template", F.array().cast("array<long>")).alias("template")
 
-    @F.arrow_udf("array<boolean>")
+    @F.arrow_udf("array<int>")
     def prune(layouts: pa.Array) -> pa.Array:
-        branches = ([Branch(**figures) for figures in layout.as_py()] for layout in layouts)
-        return pa.array((kept_texts(own, min_importance) for own in branches), pa.list_(pa.bool_()))
+        branches = ([Branch(**fields) for fields in layout.as_py()] for layout in layouts)
+        return pa.array((judge(own, min_importance) for own in branches), pa.list_(pa.int32()))
 
-    # Pages of one layout are pruned alike, and a layout is no larger than a page.
-    figures = F.array_sort(F.collect_list(F.struct(*measured.drop("layout").columns)))
-    gathered = measured.groupBy("layout").agg(figures.alias("figures"))
-    return gathered.select("layout", prune("figures").alias("kept"))
+    # Pages of one layout are pruned alike, and a layout is no larger than a few pages.
+    gathered = measured.groupBy("layout").agg(
+        F.sort_array(F.collect_list(figures)).alias("figures"),
+        F.sort_array(F.collect_list(F.struct("pos", template)))["template"].alias("templates"),
+    )
+    return gathered.select("layout", prune("figures").alias("verdicts"), "templates")
 
 
 def _without_copies(trees: DataFrame) -> DataFrame:
@@ -93,33 +150,45 @@ def _without_copies(trees: DataFrame) -> DataFrame:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Each page's ``elements``, their hash ``layout``, ``styles``, ``texts`` and ``blocks``.
 
-    Pages of one host that differ in nothing but their furniture have the same hash ``story``.
+    ``leads`` counts the blocks from each to the first that is no heading. Pages of one host that
+    differ in nothing but furniture and numbers, such as a counter, have the same hash ``story``.
     """
     tree_type = to_arrow_type(DataType.fromDDL(_TREE))
 
-    def describe(addressed: str) -> tuple:
-        host, _, html = addressed.partition(" ")
-        tree = PageTree(html, site=host or html)
-        elements = [
-            (each.node, each.parent, each.role, each.is_container, each.tag == "h1", each.extent)
-            for each in tree.elements
-        ]
-        styles = [element.style for element in tree.elements]
-        texts = [text for _, text, _ in tree.blocks]
-        blocks = [(owner, digest(text), len(text), linked) for owner, text, linked in tree.blocks]
-        nodes = {nth: each.node for nth, each in enumerate(tree.elements) if each.role != FURNITURE}
-        story = (
-            [(node, styles[nth]) for nth, node in nodes.items()],
-            [(nodes[owner], *figures) for owner, *figures in blocks if owner in nodes],
-        )
-        return digest(repr(elements)), elements, styles, texts, blocks, digest(repr(story))
+    def describe(rows: pa.Array) -> pa.Array:
+        return pa.array((parse_page(*row.split(" ", 1)) for row in rows.to_pylist()), tree_type)
 
-    parse = sliced_udf(lambda rows: pa.array(map(describe, rows.to_pylist()), tree_type), _TREE)
+    parse = sliced_udf(describe, _TREE)
     host = F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1)
     tree = parse(F.concat_ws(" ", host, text_or_empty("html")))
     return pages.select("page_id", "url", tree.alias("tree")).select("page_id", "url", "tree.*")
 
 
+def parse_page(host: str, html: str) -> Page:
+    """One row of :func:`parse_pages`."""
+    tree = PageTree(html, site=host or html)
+    elements = [
+        (e.node, e.parent, e.role, e.is_container, e.tag == "h1", e.is_heading)
+        + (e.marks_prose, e.is_suspect)
+        for e in tree.elements
+    ]
+    blocks, story, leads = [], [], [0] * len(tree.blocks)
+    for number, text, linked in tree.blocks:
+        owner = tree.elements[number]
+        # A template fills in a line that has an element to itself, outside any declared article.
+        is_slot = owner.role == UNMARKED and owner.blocks == 1 and not owner.is_heading
+        words = list(map(digest, text.split(), count(1))) if is_slot else []
+        blocks.append((number, digest(text), len(text), linked, words))
+        if owner.role != FURNITURE:
+            story.append(digest(_NUMBER.sub("0", text), owner.node))
+    for nth in reversed(range(len(blocks) - 1)):
+        if tree.elements[blocks[nth][0]].is_heading:
+            leads[nth] = leads[nth + 1] + 1
+    styles = [element.style for element in tree.elements]
+    texts = [text for _, text, _ in tree.blocks]
+    return Page(digest(repr(elements)), elements, styles, texts, blocks, leads, digest(repr(story)))
+
+
 def site_style_tree(trees: DataFrame) -> DataFrame:
     """Merge parsed pages into one row per ``node``.
 
@@ -127,6 +196,9 @@ def site_style_tree(trees: DataFrame) -> DataFrame:
     mean ``chars`` and their ``link_share``. Entropies are to the base of its pages. The
     presentation's importance is the entropy of its styles. A text that is on ``n`` pages has the
     entropy ``log n``, and the content's importance is 1 less the mean of that, by length.
+
+    ``template`` has the hashes of its usual texts and words. It ``is_formulaic`` if its texts
+    differ only in a part of their words, as 'Offer 1' and 'Offer 2' do.
     """
     n = F.col("count")
     styles = trees.select(F.inline(F.arrays_zip(F.col("elements.node").alias("node"), "styles")))
@@ -136,9 +208,11 @@ def site_style_tree(trees: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sum(n).alias("pages"), (F.sum(n * F.log(n)) / F.sum(n)).alias("style_sameness"))
     )
+    blocks = trees.select(
+        F.col("elements.node").alias("nodes"), F.inline(F.array_distinct("blocks"))
+    ).withColumn("node", F.col("nodes")[F.col("element")])
     content = (
-        trees.select(F.col("elements.node").alias("nodes"), F.inline(F.array_distinct("blocks")))
-        .groupBy(F.col("nodes")[F.col("element")].alias("node"), "feature")
+        blocks.groupBy("node", "feature")
         .agg(F.count("*").alias("count"), *(F.sum(c).alias(c) for c in ("chars", "link_chars")))
         .groupBy("node")
         .agg(
@@ -151,18 +225,40 @@ def site_style_tree(trees: DataFrame) -> DataFrame:
     def importance(sameness: str) -> Column:
         return F.round(1 - F.try_divide(sameness, F.log("pages")), 9)
 
-    merged = presentation.join(content, "node", "left").select(
+    templates = _templates(blocks, presentation.select("node", "pages"))
+    merged = presentation.join(content, "node", "left").join(templates, "node", "left")
+    return merged.select(
         "node",
         "pages",
         importance("style_sameness").alias("presentation"),
         importance("text_sameness").alias("content"),
         (F.col("all_chars") / F.col("pages")).alias("chars"),
         "link_share",
+        (F.round(F.col("formula") / F.col("pages"), 9) >= FORMULAIC_SHARE).alias("is_formulaic"),
+        "template",
+    ).fillna(0.0)
+
+
+def _templates(blocks: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each node's ``template``, and as ``formula`` the sum of its texts' shares of such words.
+
+    As a hash must be on a share of the pages, a node has at most twenty mean pages' worth of them.
+    """
+    n, is_word = F.col("count"), F.col("is_word")
+    features = F.posexplode(F.array_prepend("words", F.col("feature")))
+    repeated = (
+        blocks.select("node", F.size("words").alias("n_words"), features)
+        .groupBy("node", "col", (F.col("pos") > 0).alias("is_word"))
+        .agg(F.count("*").alias("count"), F.sum(F.try_divide(F.lit(1), "n_words")).alias("parts"))
+        .where(n > 1)
     )
-    return merged.fillna(0.0)
+    share = F.when(is_word, TEMPLATE_WORD_SHARE).otherwise(TEMPLATE_TEXT_SHARE)
+    usual = join_summary(repeated, pages, ["node"]).where(n > share * F.col("pages"))
+    formula = F.sum(F.when(is_word, F.col("parts"))).alias("formula")
+    return usual.groupBy("node").agg(F.collect_list("col").alias("template"), formula)
 
 
-@dataclass
+@dataclass(eq=False)
 class Branch:
     """An element of a layout with the figures of its node, and sums over all that it holds."""
 
@@ -171,23 +267,29 @@ class Branch:
     role: int
     is_container: bool
     is_title: bool
-    extent: int
+    is_heading: bool
+    marks_prose: bool
+    is_suspect: bool
     pages: int
     presentation: float
     content: float
     chars: float
     link_share: float
+    is_formulaic: bool | None
     children: list["Branch"] = field(default_factory=list)
-    held_extent: int = 0
     held_chars: float = 0.0
     held_mass: float = 0.0
     title_mass: float = 0.0
+    holds_title: bool = False
+    holds_prose: bool = False
+    holds_unmarked: bool = False
 
     @property
     def text_importance(self) -> float:
         """The importance of the element's own text."""
         prior = UNMARKED_PRIOR if self.role == UNMARKED else MARKED_PRIOR
-        variety = (self.content * (self.pages - 1) + prior) / (self.pages - 1 + prior)
+        content = 0.0 if self.is_formulaic else self.content
+        variety = (content * (self.pages - 1) + prior) / (self.pages - 1 + prior)
         return variety if self.is_title else variety * (1 - self.link_share)
 
     @property
@@ -198,38 +300,65 @@ class Branch:
     @property
     def importance(self) -> float:
         """The composite importance of its content and, if it arranges any, its presentation."""
-        if not self.children:
-            return self.content_importance
-        return ATTENUATION * self.content_importance + (1 - ATTENUATION) * self.presentation
+        own = self.presentation if self.children else self.content_importance
+        composite = ATTENUATION * self.content_importance + (1 - ATTENUATION) * own
+        return composite * (SUSPECT_WEIGHT if self.is_suspect else 1)
+
+    def descendants(self) -> Iterator["Branch"]:
+        """Itself and all below it but furniture."""
+        pending = [self]
+        while pending:
+            yield (branch := pending.pop())
+            pending += branch.children
+
+
+def judge(branches: Sequence[Branch], min_importance: float = MIN_IMPORTANCE) -> list[int]:
+    """The verdict on the own text of each element of a layout. Parents come first."""
+    _sum_up(branches, min_importance)
+    main, beside = _declared_main(branches), []
+    if not main:
+        main, beside = _heaviest_branch(branches[0], min_importance)
+    verdicts = [DROPPED] * len(branches)
+    for branch in (each for sibling in beside for each in sibling.descendants()):
+        verdicts[branch.pos] = UNLESS_FORMULAIC
+    for branch in main.descendants():
+        may_name_site = branch.is_title and main is branches[0]
+        heads_text = branch.is_heading and not may_name_site
+        verdicts[branch.pos] = WITH_ITS_TEXT if heads_text else UNLESS_REPEATED
+
+    # A declared article that is mostly the same on all pages is a copied one, and no template.
+    is_copied = main.role == ARTICLE and main.content_importance < min_importance
+    threshold = 0.0 if is_copied else min_importance * main.content_importance
+    pending = [main]
+    while pending:
+        branch = pending.pop()
+        if branch.text_importance > threshold:
+            verdicts[branch.pos] = KEPT
+        pending += [child for child in branch.children if child.importance > threshold]
+    return verdicts
 
 
-def kept_texts(branches: Sequence[Branch], min_importance: float = MIN_IMPORTANCE) -> list[bool]:
-    """Whether the own text of each element of a layout stays. Parents come first."""
+def _sum_up(branches: Sequence[Branch], min_importance: float) -> None:
     for branch in reversed(branches):
         if branch.role == FURNITURE:
             continue
-        branch.held_extent += branch.extent
         branch.held_chars += branch.chars
         branch.held_mass += branch.chars * branch.text_importance
+        branch.holds_title |= branch.is_title
+        branch.holds_prose |= branch.marks_prose and branch.held_chars > 0
+        branch.holds_unmarked |= branch.role != ARTICLE and branch.chars > 0
         # A heading that all pages share names the site.
         if branch.is_title and branch.text_importance > min_importance:
             branch.title_mass = branch.held_mass
         if branch.parent >= 0:
             parent = branches[branch.parent]
             parent.children.append(branch)
-            parent.held_extent += branch.held_extent
             parent.held_chars += branch.held_chars
             parent.held_mass += branch.held_mass
             parent.title_mass += branch.title_mass
-
-    main = _declared_main(branches) or _heaviest_branch(branches[0], min_importance)
-    threshold = min_importance * main.content_importance
-    kept, pending = [False] * len(branches), [main]
-    while pending:
-        branch = pending.pop()
-        kept[branch.pos] = branch.text_importance > threshold
-        pending += [child for child in branch.children if child.importance > threshold]
-    return kept
+            parent.holds_title |= branch.holds_title
+            parent.holds_prose |= branch.holds_prose
+            parent.holds_unmarked |= branch.holds_unmarked
 
 
 def _declared_main(branches: Sequence[Branch]) -> Branch | None:
@@ -249,13 +378,14 @@ def _declared_main(branches: Sequence[Branch]) -> Branch | None:
     return max(declared, key=lambda b: (b.title_mass > 0, b.role, b.held_mass), default=None)
 
 
-def _heaviest_branch(root: Branch, min_importance: float) -> Branch:
+def _heaviest_branch(root: Branch, min_importance: float) -> tuple[Branch, list[Branch]]:
     """Go down as long as one container has the title and much of the rest, or most of it all.
 
-    Stop above a container that is only one part of the article, however large a part.
+    Stop above a container that is only one part of the article, however large a part. Also returns
+    the branches that were passed only for their low importance.
     """
     share = TITLED_SHARE if root.title_mass else UNTITLED_SHARE
-    main, enough = root, share * (root.held_mass - root.title_mass)
+    main, beside, enough = root, [], share * (root.held_mass - root.title_mass)
     while heavy := [
         child
         for child in main.children
@@ -264,21 +394,22 @@ def _heaviest_branch(root: Branch, min_importance: float) -> Branch:
         and child.held_mass - child.title_mass > enough
     ]:
         heaviest = max(heavy, key=lambda child: child.held_mass)
-        if _goes_on_beside(heaviest, main, min_importance * heaviest.content_importance):
+        others = [child for child in main.children if _may_continue(heaviest, child)]
+        importances = [main.text_importance * bool(main.chars), *(o.importance for o in others)]
+        if max(importances) > min_importance * heaviest.content_importance:
             break
         main = heaviest
-    return main
-
-
-def _goes_on_beside(part: Branch, parent: Branch, threshold: float) -> bool:
-    """Whether ``parent`` has important text outside ``part``, beyond a loose line on each side."""
-    if parent.extent and parent.text_importance > threshold:
-        return True
-    important = [c for c in parent.children if c.held_extent and c.importance > threshold]
-    before = [child for child in important if child.pos < part.pos]
-    after = [child for child in important if child.pos > part.pos]
-    return any(
-        sum(child.held_extent for child in side) > LOOSE_LINE
-        or any(child.held_chars > LINE_CHARS or not child.is_container for child in side)
-        for side in (before, after)
-    )
+        beside += others
+    return main, beside
+
+
+def _may_continue(part: Branch, sibling: Branch) -> bool:
+    """Whether the markup allows that a sibling is more of the same article.
+
+    Another declared article isn't. Nor is a suspect division, or bare text before the title.
+    """
+    if sibling is part or not sibling.holds_unmarked:
+        return False
+    if sibling.is_suspect and not sibling.marks_prose:
+        return False
+    return sibling.holds_prose or sibling.pos > part.pos or not part.holds_title

@@ -1,13 +1,18 @@
 import html
+import math
+import random
 import re
 import time
+from collections import Counter
+from functools import cache
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import queries
+from shelfwatch.llm import queries, style_tree
 from shelfwatch.llm.page_tree import PageTree
 from shelfwatch.llm.style_tree import extract_main_text, parse_pages, site_style_tree
 from tests.llm.corpus import column, prose, table
@@ -41,6 +46,11 @@ SINGLE_PAGES = {
     ),
     "<table><tr><td>Offers<td><h1>Title</h1><p>The story.</table>": "Title The story.",
     "<article><table><tr><td>a<td>b<tr><td>c</table></article>": "a b c",
+    "<p>Take <span class='ad'>Buy <span>now</span>!</span>two <i hidden>x</i>a day.": (
+        "Take two a day."
+    ),
+    "<p>a <span class=ad>never closed<p>b <code><span class=comment># c</span></code>": "a b # c",
+    "<div><h1>Title</h1><p>The story.</div><div>&copy; Somebody</div>": "Title The story.",
     "<div>" * 3000 + "deep": "deep",
 }
 
@@ -125,6 +135,139 @@ def test_a_much_copied_page_costs_its_neighbours_no_text(spark, as_on_a_cluster)
     assert texts(pages(spark, rows)) == ([" ".join(copy)] * 1000 + [" ".join(other)]) * 2
 
 
+def test_no_length_decides_whether_a_last_paragraph_stays(spark):
+    stories = {
+        f"http://h{chars}.example/{n}": (prose(4, n), prose(150, 10 + n), prose(60, 20 + n)[:chars])
+        for chars in (9, 200, 201)
+        for n in range(6)
+    }
+    shape = "<div><div><h1>{}</h1><p>{}</p></div><div>{}</div></div>"
+    found = texts(pages(spark, [(url, shape.format(*story)) for url, story in stories.items()]))
+    assert found == [" ".join(story).strip() for story in stories.values()]
+
+
+def test_names_and_repeated_headings_cost_an_article_nothing(spark):
+    shapes = [
+        "<article><h1>{}</h1><p>{}<section id='related-work'><p>{}</section></article>",
+        "<article><h1>{}</h1><h2 id='binary-search'>{}</h2><p>{}</article>",
+        "<article><h1>{}</h1><h2 id='search'><a href='#s'>{}</a></h2><p>{}</article>",
+        "<h1>{}</h1><div class='post category-social'><p>{}<p>{}</div>",
+        "<div><section><h1>{}</h1><p>{}</section><section id='related-work'>{}</section></div>",
+        "<article><h1>{}</h1><h2>Ingredients</h2><p>{}<h2>Side effects</h2><p>{}</article>",
+        "<div><h1>{}</h1><p>{}<div><h2>Side effects</h2><h3>Rare</h3></div><p>{}</div>",
+    ]
+    rows = [
+        (f"//{count}.h{host}.example", shape.format(prose(4, n), prose(9, -n), prose(40, n + 99)))
+        for host, shape in enumerate(shapes)
+        for count in (1, 40)
+        for n in range(1, count + 1)
+    ]
+    expected = [" ".join(re.sub("<[^>]*>", " ", page).split()) for _, page in rows]
+    assert texts(pages(spark, rows)) == expected
+
+
+def test_a_template_box_goes_with_its_heading(spark):
+    stories = [(prose(4, n), prose(80, n + 99)) for n in range(40)]
+    shape = "<article><h1>{}</h1><p>{}<div><h2>Join us</h2><p>It is free.</div></article>"
+    found = texts(pages(spark, [("http://a.example", shape.format(*story)) for story in stories]))
+    assert found == [" ".join(story) for story in stories]
+
+
+def test_near_copies_keep_their_article_and_cost_a_distinct_page_nothing(spark):
+    copy = f"<h1>Copied</h1><p>{prose(150, 1)}"
+    other = f"<h1>Different</h1><p>{prose(150, 2)}<ul><li>{prose(75, 3)}</ul>"
+    shapes = [
+        "<div>{body}</div><div>Viewed {n} times</div>",
+        "<div>{body}</div><div>Shared by {name}</div>",
+        "<article>{body}<div>Viewed {n} times</div></article>",
+        "<article>{body}<div>{name}</div></article>",
+    ]
+    cases = list(product(enumerate(shapes), enumerate([copy] * 300 + [other])))
+    rows = [
+        (f"http://h{host}.example", shape.format(body=body, n=n, name=chr(0x4E00 + n) * 30))
+        for (host, shape), (n, body) in cases
+    ]
+    for text, (_, (_, body)) in zip(texts(pages(spark, rows)), cases, strict=True):
+        assert text.startswith(" ".join(re.sub("<[^>]*>", " ", body).split()))
+
+
+def plain_texts(host, htmls):
+    """A site's texts from counters over its pages, in one process."""
+    parsed = [style_tree.parse_page(host, page) for page in htmls]
+    distinct = {page.story: page for page in parsed}.values()
+    styles = [(e[0], style) for page in distinct for e, style in zip(page.elements, page.styles)]
+    blocks = [
+        (page.elements[block[0]][0], *block[1:])
+        for page in distinct
+        for block in {repr(block): block for block in page.blocks}.values()
+    ]
+
+    @cache
+    def figures(node):
+        shapes = Counter(style for at, style in styles if at == node)
+        own, count = [block[1:] for block in blocks if block[0] == node], shapes.total()
+        features = Counter(feature for feature, *_ in own)
+        words = Counter(word for *_, some in own for word in some)
+        chars = sum(block[1] for block in own)
+
+        def variety(weighted):
+            total = sum(weight for weight, _ in weighted) * math.log(count or 1)
+            return 1 - sum(weight * math.log(n) for weight, n in weighted) / total if total else 0
+
+        usual = {word for word, n in words.items() if n > max(1, count / 2)}
+        template = {*usual, *(text for text, n in features.items() if n > max(1, count / 20))}
+        presentation = variety([(n, n) for n in shapes.values()])
+        content = variety([(size, features[feature]) for feature, size, *_ in own])
+        links = sum(block[2] for block in own) / (chars or 1)
+        formula = sum(len(usual.intersection(some)) / len(some) for *_, some in own if some)
+        is_formulaic = count and round(formula / count, 9) >= 0.4
+        return (count, presentation, content, chars / (count or 1), links, is_formulaic), template
+
+    def extract(page):
+        measured, templates = zip(*(figures(element[0]) for element in page.elements))
+        verdicts = style_tree.judge(
+            [style_tree.Branch(n, *e[1:], *measured[n]) for n, e in enumerate(page.elements)]
+        )
+
+        def stays(element, feature, chars, link_chars, words):
+            verdict, template = verdicts[element], templates[element]
+            is_formulaic = words and 2 * len(template.intersection(words)) >= len(words)
+            is_own = feature not in template and 2 * link_chars <= chars
+            outcomes = {style_tree.DROPPED: False, style_tree.KEPT: True}
+            outcomes[style_tree.UNLESS_FORMULAIC] = is_own and not is_formulaic
+            return outcomes.get(verdict, is_own)
+
+        for nth, (block, text) in enumerate(zip(page.blocks, page.texts)):
+            is_heading = verdicts[block[0]] == style_tree.WITH_ITS_TEXT
+            if stays(*block) or (is_heading and stays(*page.blocks[nth + page.leads[nth]])):
+                yield text
+
+    return [" ".join(extract(page)) for page in parsed]
+
+
+def test_random_sites_equal_a_style_tree_built_in_one_process(spark, as_on_a_cluster):
+    draw = random.Random(5)
+
+    def template(depth):
+        if depth and draw.random() < 0.7:
+            tag = draw.choice(["div", "div", "div", "section", "article", "nav"])
+            return f"<{tag}>{''.join(template(depth - 1) for _ in range(3))}</{tag}>"
+        tag = draw.choice(["p", "p", "div", "h1", "h2"])
+        text = draw.choice(["OWN", "OWN", "<a href=x>OWN</a>", "Offer of NAME", prose(20, depth)])
+        return f"<{tag}>{text}</{tag}>"
+
+    def filled(slot):
+        return prose(draw.randint(1, 40) if slot[0] == "OWN" else 1, draw.randrange(10**6))
+
+    rows, expected = [], []
+    for host in (f"h{n}.example" for n in range(30)):
+        shape = f"{template(3)}{template(2)}<p>OWN OWN"
+        site = [re.sub("OWN|NAME", filled, shape) for _ in range(draw.choice([1, 2, 5, 25]))]
+        rows += [(f"http://{host}", page) for page in site]
+        expected += plain_texts(host, site)
+    assert texts(pages(spark, rows)) == expected
+
+
 def test_entropies(spark):
     bodies = ["<h1>a</h1><p>x", "<h1>b</h1><p>x", "<p>x<h1>c</h1>", "<p>x<h1>c</h1>"]
     nodes = site_style_tree(parse_pages(pages(spark, [("http://a.example", b) for b in bodies])))
