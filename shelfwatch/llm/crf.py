@@ -4,13 +4,16 @@ A labelling scores the sum of each position's emission for its label and of the
 between neighbouring labels (Lafferty, McCallum and Pereira, 2001).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from shelfwatch.llm.batches import offsets_of, owners_of, sum_runs
 
+# Weights are gathered so many at a time, as one item may have any number of features.
+_GATHERED_WEIGHTS = 1 << 22
+
 
 class Features(NamedTuple):
     """The features that are on for each of some items: runs of ``indices`` with ``offsets``."""
@@ -20,7 +23,12 @@ class Features(NamedTuple):
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Each item's emissions, from one row of weights per feature."""
-        return sum_runs(weights.take(self.indices, axis=0), self.offsets, weights.dtype)
+        sums = np.zeros((len(self.offsets) - 1, weights.shape[1]), weights.dtype)
+        step = _GATHERED_WEIGHTS // weights.shape[1]
+        for start in range(0, len(self.indices), step):
+            gathered = weights.take(self.indices[start : start + step], axis=0)
+            sums += sum_runs(gathered, (self.offsets - start).clip(0, step), weights.dtype)
+        return sums
 
     def gradient(self, errors: np.ndarray, features: int) -> np.ndarray:
         """Each feature's sum of the errors of the items that have it."""
@@ -72,10 +80,14 @@ class Chains:
             labels[before] = origins[np.arange(here.start, here.stop), labels[here]]
         return labels[self._places]
 
-    def _forward_backward(
-        self, emissions: np.ndarray, transitions: np.ndarray, counts: np.ndarray | None
-    ) -> np.ndarray:
-        """Filter forwards, rescaling at each step, then smooth backwards in the same array."""
+    def filtered(self, emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+        """The probability of each label at each position, if the sequence were to end there."""
+        return self._forward(emissions, transitions)[0].take(self._places, axis=0)
+
+    def _forward(
+        self, emissions: np.ndarray, transitions: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The filtered beliefs by step, rescaled at each, and the transitions as factors."""
         beliefs = self._by_step(emissions)
         beliefs -= beliefs.max(axis=1, keepdims=True)
         np.exp(beliefs, out=beliefs)
@@ -86,6 +98,13 @@ class Chains:
             step = beliefs[here]
             step *= beliefs[before] @ moves
             step /= step @ ones
+        return beliefs, moves
+
+    def _forward_backward(
+        self, emissions: np.ndarray, transitions: np.ndarray, counts: np.ndarray | None
+    ) -> np.ndarray:
+        """Filter forwards, then smooth backwards in the same array."""
+        beliefs, moves = self._forward(emissions, transitions)
         for before, here in self._moves(backwards=True):
             filtered = beliefs[before]
             surprise = beliefs[here] / (filtered @ moves)
@@ -107,6 +126,34 @@ class Chains:
         return ordered
 
 
+def blockwise_marginals(
+    emissions_of: Callable[[slice], np.ndarray], length: int, block: int, transitions: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """The exact marginals of one long sequence, a block at a time and the last block first.
+
+    All that a block needs of the rest is a message at either border, which enters as an addition
+    to its first and last emissions. A forward pass keeps just those, and the backward pass works
+    out each block anew. ``emissions_of`` must return a new array every time.
+    """
+    blocks = [slice(start, min(start + block, length)) for start in range(0, length, block)]
+    moves = np.exp(transitions.astype(np.float64) - transitions.max())
+
+    def solve(method: Callable, rows: slice, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        emissions = emissions_of(rows)
+        emissions[0] += np.log(before)
+        emissions[-1] += np.log(after)
+        return method(Chains(np.array([0, len(emissions)])), emissions, transitions)
+
+    from_after = np.ones(len(moves))
+    from_before = [from_after]
+    for rows in blocks[:-1]:
+        from_before.append(solve(Chains.filtered, rows, from_before[-1], from_after)[-1] @ moves)
+    for rows, arriving in zip(reversed(blocks), reversed(from_before)):
+        marginals = solve(Chains.marginals, rows, arriving, from_after)
+        from_after = moves @ (marginals[0] / arriving)
+        yield rows, marginals
+
+
 class Examples(NamedTuple):
     """Labelled sequences laid end to end: each position's item and label, and the offsets."""
 

@@ -6,6 +6,7 @@ share, and still let a text change language within a sentence.
 """
 
 from collections.abc import Callable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -31,20 +32,20 @@ from shelfwatch.session import checkpoint_table, temporary_scratch
 
 UNDETERMINED = "und"
 
-# These bound the model that is broadcast: 4 bytes for each feature and language, 105 MB at most.
-MAX_LANGUAGES = 200
+# The model is broadcast, and takes 4 bytes for each feature and language: 0.5 MB a language.
 HASH_BITS = 17
 
 NGRAM_ORDERS = (1, 2, 3)
 AFFIX_LENGTHS = (3, 4)
 LEXICON_WORDS = 500
-PASSAGE_CHARS = 1000
 
 # Passages are spliced into code-switched examples, in runs of so many words.
 SWITCH_AFTER = (3, 6, 12, 25, 50)
 
 # Texts are labelled in portions of this many bytes times languages.
 _LABELLING_BUDGET = 24 << 20
+# No array of emissions or marginals of a longer text has more than so many words times languages.
+_BLOCK_CELLS = 1 << 22
 _FEATURE_BYTES = 1 << 16
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
@@ -63,15 +64,23 @@ class LanguageModel(NamedTuple):
     transitions: np.ndarray
 
 
-def fit_language_model(docs: DataFrame, docs_per_language: int = 300) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame,
+    docs_per_language: int = 300,
+    passage_chars: int = 1000,
+    max_languages: int = 1000,
+) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of documents that have a label and a letter.
 
     The sample is bounded: of each language at most ``docs_per_language`` distinct texts, and of
-    each text one passage of ``PASSAGE_CHARS`` characters, both chosen by the text's hash. Without
-    such documents the model knows no language. Over ``MAX_LANGUAGES`` is a ``ValueError``.
+    each text one passage of ``passage_chars`` characters, both chosen by the text's hash. Fitting
+    holds a few numbers for each sampled word and language, so take less of many languages. Without
+    such documents the model knows no language.
+
+    ``max_languages`` bounds the size of the broadcast model; more labels are a ``ValueError``.
     """
     with temporary_scratch(docs.sparkSession, "sample"):
-        sample = _sample_passages(docs, docs_per_language)
+        sample = _sample_passages(docs, docs_per_language, passage_chars, max_languages)
     languages = sorted(set(sample["lang"].to_pylist()))
     if not languages:
         return LanguageModel([], [], np.zeros(0), np.zeros(0))
@@ -96,7 +105,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     counted in words between white space from 0; words without letters have no label of their own.
 
     A null text or one without letters is ``und`` with score 0 and no runs, as is every text under
-    a model that knows no language. Only the text is read, and there is no shuffle.
+    a model that knows no language. A long text is labelled exactly, in blocks of bounded memory.
+    Only the text is read, and there is no shuffle.
     """
     return with_fields(docs, _predictor(docs, model)(text_or_empty("text")))
 
@@ -117,15 +127,17 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return kept.withColumn("lang", lang).drop(name)
 
 
-def _sample_passages(docs: DataFrame, docs_per_language: int) -> pa.Table:
+def _sample_passages(
+    docs: DataFrame, docs_per_language: int, passage_chars: int, max_languages: int
+) -> pa.Table:
     labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     draw = F.xxhash64("text")
-    start = F.pmod(draw, F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1).cast("int")
-    passage = F.substring(text_or_empty("text"), start + 1, PASSAGE_CHARS)
+    start = F.pmod(draw, F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1).cast("int")
+    passage = F.substring(text_or_empty("text"), start + 1, passage_chars)
     draws = checkpoint_table(labelled.select("lang", draw.alias("draw")).distinct())
-    counts = dict(draws.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"the documents have more than {MAX_LANGUAGES} values of lang")
+    counts = dict(draws.groupBy("lang").count().take(max_languages + 1))
+    if len(counts) > max_languages:
+        raise ValueError(f"the documents have more than {max_languages} values of lang")
     # Each language is thinned to about twice its quota first, so no task ranks all its texts.
     strides = F.lit([max(1, count // (2 * docs_per_language)) for count in counts.values()])
     stride_of = F.map_from_arrays(F.lit(list(counts)), strides).cast("map<string, long>")
@@ -152,26 +164,59 @@ def _predictor(docs: DataFrame, model: LanguageModel) -> Callable[[Column], Colu
 
 
 def _predictions(texts: pa.Array, model: LanguageModel) -> Iterator[pa.Array]:
-    """Score each distinct word once, then run the chains over portions of the texts."""
+    """Run the chains over portions of the texts."""
     words, items, offsets, positions = _lettered_words(texts)
-    if model.languages and len(words):
-        parts = (_features(words[rows], model.lexicons) for rows in slices(words, _FEATURE_BYTES))
-        emissions = np.concatenate([features.scores(model.weights) for features in parts])
-        transitions = model.transitions
-    else:
-        emissions, transitions, offsets = np.zeros((0, 1)), np.zeros((1, 1)), np.zeros_like(offsets)
-    names = pa.array([*model.languages, UNDETERMINED])
-    for rows in slices(texts, _LABELLING_BUDGET // len(transitions)):
+    if not model.languages:
+        offsets = np.zeros_like(offsets)
+    names, score = pa.array([*model.languages, UNDETERMINED]), _scorer(words, model)
+    for rows in slices(texts, _LABELLING_BUDGET // max(1, len(model.languages))):
         part = slice(offsets[rows.start], offsets[rows.stop])
         own = offsets[rows.start : rows.stop + 1] - part.start
-        marginals = crf.Chains(own).marginals(emissions.take(items[part], axis=0), transitions)
-        shares = sum_runs(marginals, own, np.float64) / np.maximum(np.diff(own), 1)[:, None]
+        sums, labels = _label(score, items[part], own, model.transitions)
+        shares = sums / np.maximum(np.diff(own), 1)[:, None]
         best = np.where(np.diff(own) > 0, shares.argmax(axis=1), len(names) - 1)
-        runs = _runs(marginals.argmax(axis=1), own, positions[part], names)
+        runs = _runs(labels, own, positions[part], names)
         fields = [names.take(best), shares.max(axis=1).clip(0, 1).round(4), runs]
         yield pa.StructArray.from_arrays(fields, ["lang_pred", "score", "lang_runs"])
 
 
+def _scorer(words: pa.Array, model: LanguageModel) -> Callable[[np.ndarray], np.ndarray]:
+    """From words' numbers to their emissions. Each word is scored once, if a table of all fits."""
+
+    def score(some: pa.Array) -> np.ndarray:
+        parts = (_features(some[rows], model.lexicons) for rows in slices(some, _FEATURE_BYTES))
+        return np.concatenate([features.scores(model.weights) for features in parts])
+
+    table = cache(lambda: score(words))
+
+    def emissions(items: np.ndarray) -> np.ndarray:
+        if len(words) * len(model.languages) <= _BLOCK_CELLS:
+            return table().take(items, axis=0)
+        distinct, places = np.unique(items, return_inverse=True)
+        return score(words.take(distinct)).take(places, axis=0)
+
+    return emissions
+
+
+def _label(
+    score: Callable, items: np.ndarray, offsets: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's sums of marginals, and each word's likeliest label."""
+    if not len(items):
+        return np.zeros((len(offsets) - 1, 1)), items
+    if len(offsets) > 2:
+        marginals = crf.Chains(offsets).marginals(score(items), transitions)
+        return sum_runs(marginals, offsets, np.float64), marginals.argmax(axis=1)
+    sums, labels = np.zeros((1, len(transitions))), np.empty_like(items)
+    blocks = crf.blockwise_marginals(
+        lambda rows: score(items[rows]), len(items), _BLOCK_CELLS // len(transitions), transitions
+    )
+    for rows, marginals in blocks:
+        sums += marginals.sum(axis=0, dtype=np.float64)
+        labels[rows] = marginals.argmax(axis=1)
+    return sums, labels
+
+
 def _runs(
     labels: np.ndarray, offsets: np.ndarray, positions: np.ndarray, names: pa.Array
 ) -> pa.Array:

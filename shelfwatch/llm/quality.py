@@ -25,8 +25,6 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
 
-PASSAGE_CHARS = 4000
-
 # Phrases that make a short line a notice or a piece of navigation.
 NOTICE_WORDS = 30
 _NOTICE = (
@@ -95,15 +93,17 @@ class LineModel(NamedTuple):
         return cls(np.column_stack([-odds, odds]) / 2, np.eye(2))
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, max_docs: int = 2000) -> LineModel:
+def fit_line_model(
+    docs: DataFrame, labels: DataFrame, max_docs: int = 2000, passage_chars: int = 4000
+) -> LineModel:
     """Learn from documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
     The sample is bounded: the ``max_docs`` labelled ids of least hash, and of each one passage of
-    ``PASSAGE_CHARS`` characters. Lines of bad documents count as boilerplate, as do notices and
+    ``passage_chars`` characters. Lines of bad documents count as boilerplate, as do notices and
     repeated lines in good ones. Documents too short to be kept say nothing about their lines and
     are left out. An id with both labels is bad. Without examples the result is the prior.
     """
-    sample = _sample_passages(docs, labels, max_docs)
+    sample = _sample_passages(docs, labels, max_docs, passage_chars)
     passages = sample["passage"].combine_chunks()
     lines = count_lines(passages)
     is_long = sum_runs(lines.words, lines.offsets) >= MIN_WORDS
@@ -141,7 +141,9 @@ def keep_quality(
     return docs.where(_verdict(model, min_content_share)["kept"])
 
 
-def _sample_passages(docs: DataFrame, labels: DataFrame, max_docs: int) -> pa.Table:
+def _sample_passages(
+    docs: DataFrame, labels: DataFrame, max_docs: int, passage_chars: int
+) -> pa.Table:
     draw = F.xxhash64("doc_id")
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     chosen = (
@@ -150,8 +152,8 @@ def _sample_passages(docs: DataFrame, labels: DataFrame, max_docs: int) -> pa.Ta
         .orderBy(draw)
         .limit(max_docs)
     )
-    start = F.pmod(draw, F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1).cast("int")
-    passage = F.substring(text_or_empty("text"), start + 1, PASSAGE_CHARS)
+    start = F.pmod(draw, F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1).cast("int")
+    passage = F.substring(text_or_empty("text"), start + 1, passage_chars)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     passages = sample.groupBy("doc_id", "quality").agg(F.min(passage).alias("passage"))
     return passages.toArrow().sort_by("doc_id")

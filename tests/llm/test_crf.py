@@ -46,3 +46,21 @@ def test_splicing_keeps_each_position_with_its_label():
     mixed = crf.Examples(np.arange(12), np.arange(12) // 4, OFFSETS).spliced((2, 3), 2)
     assert sorted(zip(mixed.items, mixed.labels)) == [(n, n // 4) for n in range(12)]
     assert mixed.offsets[0] == 0 and mixed.offsets[-1] == 12
+
+
+@pytest.mark.parametrize("block", [1, 2, 7, 50, 99])
+def test_marginals_by_blocks_equal_those_of_the_whole_chain(block):
+    random = np.random.default_rng(block)
+    emissions, transitions = 9 * random.normal(size=(50, 5)), 4 * random.normal(size=(5, 5))
+    found = np.zeros_like(emissions)
+    blocks = crf.blockwise_marginals(lambda rows: emissions[rows].copy(), 50, block, transitions)
+    for rows, part in blocks:
+        found[rows] = part
+    assert found == pytest.approx(crf.Chains(np.array([0, 50])).marginals(emissions, transitions))
+
+
+def test_scores_are_the_same_when_gathered_in_parts(monkeypatch):
+    weights, features = np.arange(24.0).reshape(12, 2), crf.Features(np.arange(12), OFFSETS)
+    monkeypatch.setattr(crf, "_GATHERED_WEIGHTS", 10)
+    expected = [weights[start:end].sum(axis=0) for start, end in pairwise(OFFSETS)]
+    assert np.array_equal(features.scores(weights), expected)

@@ -1,5 +1,8 @@
+import tracemalloc
 import zlib
+from itertools import pairwise, product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +77,54 @@ def test_held_out_accuracy_on_the_dataset(spark, dataset, given):
     assert len(rows) == len(given) and held_out == [row for row in rows if row.held_out]
     right = sum(row.lang_pred == given[row.doc_id]["lang"] for row in held_out)
     assert right >= 0.97 * len(held_out)
+
+
+def random_model(languages):
+    draw, size = np.random.default_rng(1), len(languages)
+    weights = draw.standard_normal(((1 << language.HASH_BITS) + size, size), np.float32) / 4
+    return language.LanguageModel(languages, [[]] * size, weights, 2 * np.eye(size, dtype="f4"))
+
+
+def predicted(model, *texts):
+    return pa.concat_arrays(list(language._predictions(pa.array(texts), model))).to_pylist()
+
+
+@pytest.mark.parametrize("block_cells", [1 << 22, 6])
+def test_prediction_equals_a_sum_over_all_labellings(monkeypatch, block_cells):
+    monkeypatch.setattr(language, "_BLOCK_CELLS", block_cells)
+    model, words = random_model(["a", "b", "c"]), ["kato", "mela", "zhvy", "kato", "ó", "ovik"]
+    emissions = language._features(pa.array(words), model.lexicons).scores(model.weights)
+    mass = np.zeros(3)
+    for labels in product(range(3), repeat=len(words)):
+        moves = sum(model.transitions[pair] for pair in pairwise(labels))
+        mass += np.exp(emissions[range(6), labels].sum() + moves) * np.bincount(labels, minlength=3)
+    (found,) = predicted(model, " ".join(words).title())
+    assert found["lang_pred"] == model.languages[mass.argmax()]
+    assert found["score"] == pytest.approx(mass.max() / mass.sum(), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_by_name():
+    model = random_model(["a", "b"])
+    (found,) = predicted(model._replace(weights=0 * model.weights), "any two")
+    assert (found["lang_pred"], found["score"]) == ("a", 0.5)
+
+
+@pytest.mark.parametrize("separator", [" ", ""])
+def test_a_long_text_under_many_languages_takes_bounded_memory(monkeypatch, separator):
+    """Whole, either text would need several arrays of 40 MB or more."""
+    monkeypatch.setattr(language, "_BLOCK_CELLS", 1 << 18)
+    model, text = random_model([f"l{n}" for n in range(176)]), prose(60_000, 1)
+    tracemalloc.start()
+    (found,) = predicted(model, text.replace(" ", separator))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20 and found["lang_runs"][-1]["last_word"] == (59_999 if separator else 0)
+
+
+def test_hundreds_of_languages(spark):
+    rows = [(chr(0x4E00 + n) * 3, f"l{n:03}") for n in range(201)]
+    docs = labelled(spark, rows)
+    found = language.identify_languages(docs, language.fit_language_model(docs))
+    assert column(found, "lang_pred") == [label for _, label in rows]
+    with pytest.raises(ValueError, match="more than 200"):
+        language.fit_language_model(docs, max_languages=200)
