@@ -6,8 +6,11 @@ It knows no one language. It reads the forms that most of them share:
     name => 'text'     env["NAME"] = x    NAME=${OTHER}    name: str = "text"
     set_name("text")   define("NAME", x)  --name text      #define NAME "text"
     <name>text</name>  key="NAME" value="text"             scheme://user:text@host
+    a, b = x, "text"   name = f(x) or "text"                Authorization: Bearer text
 
-A value may span lines, between triple quotes or as an indented block after ``|`` or ``>``.
+A value may span lines: in brackets, between triple quotes, or as an indented block after ``|`` or
+``>``. Time is linear in the text. No string opens at an escaped quote, so the search for one's end
+stops at the latest where the next of its kind could open.
 """
 
 import heapq
@@ -22,7 +25,9 @@ _TYPE = rf":{_GAP}[A-Za-z_&][\w.\[\]?]*+[ \t]++(?==)"
 
 _TARGET = re.compile(
     rf"""
-      \#define[ \t]++(?P<macro>{_NAME})[ \t]++
+      ^{_GAP}(?:(?:const|let|local|var)[ \t]++)?[(\[]?(?P<names>{_NAME}(?:{_GAP},{_GAP}{_NAME})++)
+      [)\]]?{_GAP}:?=(?![=>]){_GAP}[(\[]?
+    | \#define[ \t]++(?P<macro>{_NAME})[ \t]++
     | <(?P<element>{_NAME})>
     | \({_GAP}["'](?P<key>{_NAME})["']{_GAP},{_GAP}
     | (?<![\w-])--(?P<option>{_NAME})(?:=|[ \t]++(?!-))
@@ -31,12 +36,12 @@ _TARGET = re.compile(
         | ["']?\]?{_GAP}(?:{_TYPE})?(?P<operator>{_OPERATOR})
       ){_GAP}
     """,
-    re.VERBOSE | re.ASCII,
+    re.VERBOSE | re.ASCII | re.MULTILINE,
 )
 _OPERAND = re.compile(
     r"""
-      [bfru]{0,2}(?P<fence>"{3}|'{3})(?P<fenced>(?s:.*?))(?P=fence)
-    | [bfru]{0,2}(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+      [bfru]{0,2}(?<!\\)(?P<fence>"{3}|'{3})(?P<fenced>(?s:.*?))(?P=fence)
+    | [bfru]{0,2}(?<!\\)(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
     | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;()\[\]{}<>&])++)(?![(\[])
     """,
     re.VERBOSE,
@@ -47,7 +52,20 @@ _BLOCK = re.compile(
 _LINE = re.compile(r"\S(?:.*\S)?")
 _LABEL = re.compile(rf"(?P<name>{_NAME})(?:</{_NAME}>)?\W*+")
 _LOGIN = re.compile(r"""://[^\s"'`:/@]*+:(?P<password>[^\s"'`/@]++)@""")
-_JOINER = re.compile(rf"{_GAP}(?:\+|\.\.?|\|\|)\s*+(?=[\w$\"'`])|{_GAP}(?=[\"'])")
+_OTHERWISE = r"(?:\bor\b|\|\||\?[?:])"
+_JOINER = re.compile(rf"{_GAP}(?:\+|\.\.?|{_OTHERWISE})\s*+(?=[\w$\"'`])|{_GAP}(?=[\"'])")
+_JOINER_IN_BRACKETS = re.compile(rf"\s*+(?:(?:\+|{_OTHERWISE})\s*+|(?=[bfru]{{0,2}}[\"']))")
+_COMMA = re.compile(rf"{_GAP},\s*+")
+# What may precede a value: a bracket, a lookup that it is the default of, or a header's scheme.
+_LEAD_IN = re.compile(
+    rf"""
+    (?P<bracket>\(\s*+)?
+    (?: [\w.$]++(?:\([^()\n]*+\)|\[[^\[\]\n]*+\]){_GAP}{_OTHERWISE}{_GAP}(?=["'`])
+      | (?:Basic|Bearer|Token)[ \t]++(?=[\w$])
+    )?
+    """,
+    re.VERBOSE,
+)
 _REFERENCE = re.compile(r"\$?\{(\w++)\}|\$(\w++)|%\((\w++)\)s")
 
 
@@ -103,27 +121,46 @@ def _pairs(text: str) -> Iterator[_Pair]:
     """
     position = value_end = 0
     while target := _TARGET.search(text, position):
-        name = next(filter(None, target.group("name", "key", "option", "macro", "element")))
-        operands = list(_operands(text, target.end(), is_nested=target.start() < value_end))
-        yield _Pair(target.start(), name, operands, target["operator"] == "+=")
+        pairs = list(_pairs_at(text, target, is_nested=target.start() < value_end))
+        yield from pairs
+        operands = [operand for pair in pairs for operand in pair.operands]
         position = max((end for _, end, quoted in operands if not quoted), default=target.end())
         value_end = max(value_end, operands[-1].end if operands else 0)
 
 
-def _operands(text: str, position: int, is_nested: bool) -> Iterator[Literal]:
-    """The lines of the block, or the operands of the concatenation, that starts at ``position``."""
+def _pairs_at(text: str, target: re.Match[str], is_nested: bool) -> Iterator[_Pair]:
+    """A target's pair, or one for each of several names if as many values follow."""
+    written = target.group("name", "names", "key", "option", "macro", "element")
+    names = _COMMA.split(next(filter(None, written)))
+    operands, position = _value(text, target.end(), is_nested)
+    values = [operands]
+    while len(values) < len(names) and (comma := _COMMA.match(text, position)):
+        if _TARGET.match(text, comma.end()):
+            break
+        operands, position = _value(text, comma.end(), is_nested)
+        values.append(operands)
+    if len(values) < len(names):
+        names = names[-1:]
+    for name, operands in zip(names, values):
+        yield _Pair(target.start(), name, operands, target["operator"] == "+=")
+
+
+def _value(text: str, position: int, is_nested: bool) -> tuple[list[Literal], int]:
+    """The lines of a block or the operands of a concatenation at ``position``, and their end."""
     if not is_nested and (block := _BLOCK.match(text, position)):
-        yield from _lines(text, *block.span("lines"))
-        return
+        return list(_lines(text, *block.span("lines"))), block.end()
+    lead_in, operands = _LEAD_IN.match(text, position), []
+    joiners, position = _JOINER_IN_BRACKETS if lead_in["bracket"] else _JOINER, lead_in.end()
     while operand := _OPERAND.match(text, position):
         if operand["fence"]:
-            yield from _lines(text, *operand.span("fenced"))
+            operands += _lines(text, *operand.span("fenced"))
         else:
             group = "bare" if operand["bare"] else "quoted"
-            yield Literal(*operand.span(group), group == "quoted")
-        if is_nested or not (joiner := _JOINER.match(text, operand.end())):
-            return
+            operands.append(Literal(*operand.span(group), group == "quoted"))
+        if is_nested or not (joiner := joiners.match(text, operand.end())):
+            return operands, operand.end()
         position = joiner.end()
+    return operands, position
 
 
 def _lines(text: str, start: int, end: int) -> Iterator[Literal]:

@@ -46,6 +46,13 @@ ASSIGNED = {
     "<name>store.access.key</name>\n<value>Zx81kkP0sQ</value>": ["Zx81kkP0sQ"],
     "DB=postgres://app:Gh7!kk29Qa@db.example.org/shop": ["Gh7!kk29Qa"],
     'X=k9Lm2vQz81\nDB="amqp://app:${X}@queue.example.org"': ["k9Lm2vQz81"],
+    'user, password = "B0b!x_77Qa", "k9#Lm2$vQz"': ["k9#Lm2$vQz"],
+    'const [pwd, host] = ["k9#Lm2$vQz", "Db1!x99Qz"]': ["k9#Lm2$vQz"],
+    'connect(\n  host, pwd="k9#Lm2$vQz", user="B0b!x_77Qa")': ["k9#Lm2$vQz"],
+    'password = cfg.get("x") or "k9#Lm2$vQz"': ["k9#Lm2$vQz"],
+    "token = env['T'] ?? 'k9#Lm2$vQz'": ["k9#Lm2$vQz"],
+    'password = (\n  "k9#L"\n  "m2$v"\n  + "Qz81"\n)': ["k9#L", "m2$v", "Qz81"],
+    'curl -H "Authorization: Bearer eyJh7bGc.k9Lm2vQz81"': ["eyJh7bGc.k9Lm2vQz81"],
 }
 HARMLESS = [
     'greeting = "k9#Lm2$vQz"',
@@ -57,6 +64,8 @@ HARMLESS = [
     'if pwd == "k9#Lm2$vQz":',
     'bypass = "k9#Lm2$vQz"; monkey = "k9#Lm2$vQz"',
     "The key: perseverance.",
+    'user, password = "B0b!x_77Qa", ask()',
+    "Authorization: Bearer ${TOKEN}",
     '<add key="Db2ConnectionTimeout" value="Ab3000xQ91"/>',
     "name: DB_PWD\nis a setting with a\nvalue: Db1x99Qz",
     "postgres://user:password@localhost and http://example.org:8080/a@b",
@@ -66,6 +75,7 @@ HARMLESS = [
 HOSTILE = [
     *("a", "key=", 'key="', "x=x+x\n", 'k="a=b"+', "key=a(", "-", "("),
     *(" a: |\n", 'a="""', "a=://b:", "key=a value=", "\"a='\"'"),
+    *('key <a href=\\"/p\\" class=\\"x\\">y</a>', "a,", "a,b=(\n", 'k=("a=b"\n', "k=a[", "k=a or "),
 ]
 FRAGMENTS = [*"\"' :=\nſ", "TOKEN", "api_key", "ecret", "s", "AKIA", "ABCD1234", "0123456789abcdef"]
 
