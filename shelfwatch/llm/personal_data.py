@@ -12,7 +12,7 @@ from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -21,6 +21,7 @@ from shelfwatch.llm.columns import unused_name
 from shelfwatch.llm.identifiers import ANY_SIGN, RULE_KINDS, context_patterns, find_mentions
 from shelfwatch.llm.spans import SPANS, redact
 from shelfwatch.operators.arguments import require_between
+from shelfwatch.operators.joins import join_summary, with_keys
 from shelfwatch.session import checkpoint_table, keep_outcome
 
 _MENTIONS = (
@@ -129,33 +130,27 @@ def _instance(identifier: str) -> int:
 def _bootstrap(mentions: DataFrame, bootstrap: Bootstrap) -> tuple[DataFrame, DataFrame]:
     """The trusted patterns and the known instances, each with a ``kind`` and a ``confidence``.
 
-    All joins are between stored tables and feed partial aggregates, so that adaptive execution
-    splits a pattern or an instance that has a large share of the edges.
+    A round scores only the patterns of instances that the round before changed; no other's score
+    can have moved.
+
+    All joins are between shuffles or stored tables and feed partial aggregates, so that adaptive
+    execution splits a pattern or an instance that has a large share of the edges.
     """
     if bootstrap.rounds is not None:
         require_between("rounds", bootstrap.rounds, 1, 100)
     edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
     edges = checkpoint_table(edges)
     seeds = mentions.dropna(subset="kind").withColumn("confidence", F.lit(1.0))
-    known = checkpoint_table(_most_confident(seeds))
-    totals = _totals(known)
+    known = checkpoint_table(_most_confident(seeds.limit(0), seeds))
     for _ in count() if bootstrap.rounds is None else range(bootstrap.rounds):
-        patterns = checkpoint_table(_trusted_patterns(edges, known, bootstrap))
-        reached = edges.join(patterns, "pattern").select(known.columns)
-        known = checkpoint_table(_most_confident(known.union(reached)))
-        totals, before = _totals(known), totals
-        if totals == before:
+        before = known
+        touched = with_keys(edges, before.where("is_changed").select("instance")).select("pattern")
+        rescored = _trusted_patterns(with_keys(edges, touched), before, bootstrap)
+        reached = join_summary(edges, rescored, ["pattern"], "inner")
+        known = checkpoint_table(_most_confident(before, reached))
+        if known.where("is_changed").isEmpty():
             break
-    return patterns, known
-
-
-def _totals(known: DataFrame) -> set[Row]:
-    """The exact sum of each kind's confidences. They only rise, so that any change shows in it.
-
-    Counting would not do: instances that gain confidence can make a further pattern trusted.
-    """
-    confidence = F.col("confidence").cast("decimal(28, 9)")
-    return set(known.groupBy("kind").agg(F.sum(confidence)).collect())
+    return _trusted_patterns(edges, before, bootstrap), known
 
 
 def _trusted_patterns(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -171,6 +166,14 @@ def _trusted_patterns(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap)
     return best.where(F.col("confidence") >= bootstrap.min_confidence)
 
 
-def _most_confident(claims: DataFrame) -> DataFrame:
-    best = claims.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-    return best.select("instance", "best.kind", "best.confidence")
+def _most_confident(known: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each instance's best kind and confidence. It ``is_changed`` if a claim beats the known."""
+
+    def ranked(rows: DataFrame, is_known: bool) -> DataFrame:
+        rank = F.struct("confidence", "kind", F.lit(is_known).alias("is_known"))
+        return rows.select("instance", rank.alias("rank"))
+
+    both = ranked(known, True).union(ranked(claims, False))
+    best = both.groupBy("instance").agg(F.max("rank").alias("best"))
+    is_changed = (~F.col("best.is_known")).alias("is_changed")
+    return best.select("instance", "best.kind", "best.confidence", is_changed)

@@ -2,6 +2,7 @@
 
 import random
 import time
+from collections import defaultdict
 
 import pytest
 from hypothesis import given as for_all
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import personal_data, queries
-from shelfwatch.llm.identifiers import ANY_SIGN, find_mentions
+from shelfwatch.llm.identifiers import ANY_SIGN, RULE_KINDS, context_patterns, find_mentions
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, column, documents, identified, prose
 
@@ -123,3 +124,36 @@ def test_dataset_matches_the_patterns(spark, dataset, given):
         assert list(row[1:5]) == [kinds.count(kind) for kind in ("email", "ip", "card", "phone")]
         assert row.spans == brute_force.written(spans)
         assert row.base_sha256 == brute_force.sha256(row.spans)
+
+
+def plain_bootstrap(texts):
+    """Score every pattern in every round, until nothing changes."""
+    instances, known = defaultdict(set), {}
+    for text in texts:
+        for kind, start, end in find_mentions(text):
+            for pattern in context_patterns(text, start, end):
+                instances[pattern].add(text[start:end])
+            if kind:
+                known[text[start:end]] = (1.0, kind)
+    while True:
+        trusted, before = {}, dict(known)
+        for pattern, members in instances.items():
+            for kind in RULE_KINDS:
+                own = [before[m][0] for m in members if m in before and before[m][1] == kind]
+                if len(own) >= 3 and (score := round(sum(own) / (len(members) + 1), 9)) >= 0.7:
+                    trusted[pattern] = max((score, kind), trusted.get(pattern, ()))
+            for member in members if pattern in trusted else ():
+                known[member] = max(trusted[pattern], known.get(member, ()))
+        if known == before:
+            return trusted, known
+
+
+def test_bootstrap_equals_a_plain_one(spark):
+    texts = [*SEEDED, *FIRST_HOP, *SECOND_HOP, "Order number 4471 002299", "Sent 0171 555010"]
+    trusted, known = plain_bootstrap(texts)
+    patterns = personal_data.learned_patterns(documents(spark, texts)).collect()
+    assert {row.pattern: row.kind for row in patterns} == {p: k for p, (_, k) in trusted.items()}
+    assert all(row.confidence == pytest.approx(trusted[row.pattern][0]) for row in patterns)
+    spans = column(personal_data.find_personal_data(documents(spark, texts)), "spans")
+    found = {text[start:end] for text, own in zip(texts, spans) for _, start, end in own}
+    assert found == known.keys() > {"0171 999999"}
