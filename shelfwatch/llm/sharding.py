@@ -42,6 +42,7 @@ def assign_shards(
 
     A null lies in a dimension's first cell. Rows of one cell go by the dimensions and then by
     ``doc_id``, and may span shards, as may repeated rows. With few rows some shards stay empty.
+    A row is never split: by ``bytes``, a text of several shards' size leaves the next ones empty.
     """
     require_between("shards", shards, 1, 1 << 16)
     require_between("bits", bits, 1, 12)

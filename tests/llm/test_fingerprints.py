@@ -1,6 +1,10 @@
+import math
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from shelfwatch.llm import fingerprints
 from shelfwatch.llm.fingerprints import LANES, fingerprint
@@ -70,3 +74,22 @@ def test_plan_has_no_python_and_no_shuffle(spark, dataset, capsys):
     fingerprints.fingerprint_documents(spark.read.parquet(f"{dataset}/documents.parquet")).explain()
     plan = capsys.readouterr().out
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def plain_fingerprint(text):
+    lanes = np.zeros(LANES, np.int64)
+    for paragraph in filter(None, (text or "").replace("\r\n", "\n").split("\n")):
+        for lane in range(LANES):
+            seed = xxh64_intdigest((lane // 64).to_bytes(4, "little"), 42)
+            sign = 1 if xxh64_intdigest(paragraph.encode(), seed) >> lane % 64 & 1 else -1
+            lanes[lane] += sign * (math.isqrt(len(paragraph)) | 1)
+    return lanes
+
+
+def test_fingerprints_and_likeness_equal_plain_sums(spark):
+    texts, other = [*ODD_TEXTS, f"{A}\n{B}\r\n{A}", f"{C}\n{B}"], f"{A}\n{C}"
+    expected, theirs = list(map(plain_fingerprint, texts)), plain_fingerprint(other)
+    assert fingerprints_of(spark, texts) == [lanes.tolist() for lanes in expected]
+    near = fingerprints.likeness(fingerprint("text"), fingerprint(F.lit(other)))
+    shares = [max(0, 2 * (own @ theirs) / (own @ own + theirs @ theirs)) for own in expected]
+    assert column(documents(spark, texts).withColumn("near", near), "near") == pytest.approx(shares)

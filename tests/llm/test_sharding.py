@@ -68,3 +68,29 @@ def test_dataset_is_dealt_evenly(spark, dataset, given):
     contents = {doc_id: doc["text"].encode() for doc_id, doc in given.items()}
     expected = [(key, len(text) + 8, zlib.crc32(text), "rows") for key, text in contents.items()]
     assert sorted(row[:4] for row in rows) == expected
+
+
+def test_shards_equal_a_plain_quantise_sort_and_cut(spark):
+    draw = np.random.default_rng(3)
+    rows = [(n, f"s{draw.integers(9) * (n % 3)}", int(draw.integers(50))) for n in range(200)]
+
+    def cell(row, dimension):
+        below = sum(other[dimension] < row[dimension] for other in rows)
+        equal = sum(other[dimension] == row[dimension] for other in rows)
+        return (2 * below + equal) * 8 // (2 * len(rows))
+
+    def order(row):
+        cells = np.array([[cell(row, 1)], [cell(row, 2)]])
+        return sharding.hilbert_index(cells, 3)[0], row[1], row[2], row[0]
+
+    docs = table(spark, rows, doc_id=pa.int64(), source=pa.string(), size=pa.int64())
+    shards = shards_of(sharding.assign_shards(docs, ["source", "size"], 7, bits=3).collect())
+    expected = [(place * 7 // 200, row[0]) for place, row in enumerate(sorted(rows, key=order))]
+    assert [(shard, row.doc_id) for shard in shards for row in shards[shard]] == expected
+
+
+def test_a_very_long_text_stays_whole(spark):
+    docs = documents(spark, ["a", "long " * 1_000_000, "b"])
+    sharded = sharding.assign_shards(docs, ["doc_id"], 4, balance="bytes")
+    found = sharded.selectExpr("doc_id", "shard", "length(text)").collect()
+    assert sorted(found) == [(0, 0, 1), (1, 0, 5_000_000), (2, 3, 1)]
