@@ -27,12 +27,18 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of copies, near copies and repeated rows."""
+    """Keep one document of each group of copies, near copies and repeated rows.
+
+    The one with the least ``doc_id`` stays. Null and empty texts together form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders in the place of personal data. Every row stays, and null stays null."""
+    """Put placeholders in the place of personal data. Every row stays, and null stays null.
+
+    Credentials are no personal data and stay too; ``secret_scan.find_secrets`` finds those.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
