@@ -114,18 +114,31 @@ def _subject_terms(uses: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def _group_terms(uses: DataFrame, subjects: DataFrame, count: int) -> DataFrame:
-    """Add each term's ``group``: the least term that correlations link it to."""
-    held = uses.join(subjects, "term").groupBy("post")
-    pairs = (
-        held.agg(F.sort_array(F.collect_list(F.struct("term", "uses"))).alias("held"))
-        .select("held", F.posexplode("held").alias("place", "a"))
-        .select("a", F.explode(F.slice("held", 1, F.col("place"))).alias("b"))
+    """Add each term's ``group``: the least term that correlations link it to.
+
+    Posts with the same subjects are paired once. Two terms are not paired at all if they would stay
+    below the correlation even were the rarer one never to occur without the other.
+    """
+
+    def correlated(together: Column, first: Column, second: Column) -> Column:
+        both, a, b = (uses / max(count, 1) for uses in (together, first["uses"], second["uses"]))
+        return both - a * b >= MIN_CORRELATION * F.sqrt(a * (1 - a) * b * (1 - b))
+
+    def may_correlate(other: Column) -> Column:
+        return correlated(F.least("a.uses", other["uses"]), F.col("a"), other)
+
+    held = F.sort_array(F.collect_list(F.struct("term", "uses"))).alias("held")
+    word_sets = uses.join(subjects, "term").groupBy("post").agg(held).groupBy("held").count()
+    partners = F.filter(F.slice("held", 1, F.col("place")), may_correlate)
+    links = (
+        word_sets.select("*", F.posexplode("held").alias("place", "a"))
+        .select("count", "a", F.explode(partners).alias("b"))
         .groupBy("a", "b")
-        .count()
+        .agg(F.sum("count").alias("together"))
+        .where(correlated(F.col("together"), F.col("a"), F.col("b")))
+        .select("a.term", "b.term")
+        .toDF("a", "b")
     )
-    both, a, b = (F.col(name) / max(count, 1) for name in ("count", "a.uses", "b.uses"))
-    correlated = both - a * b >= MIN_CORRELATION * F.sqrt(a * (1 - a) * b * (1 - b))
-    links = pairs.where(correlated).select("a.term", "b.term").toDF("a", "b")
     grouped = subjects.join(connected_components(links).toDF("term", "group"), "term", "left")
     return checkpoint_table(grouped.withColumn("group", F.coalesce("group", "term")))
 
