@@ -1,7 +1,8 @@
 """The photo store, and the way from its files to pixels."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
 from typing import Any
@@ -45,6 +46,11 @@ _GREY_ENDING = ".grey"
 # Takes a picture as a height x width x 3 array of RGB bytes and returns values by column name.
 Measure = Callable[[np.ndarray], Mapping[str, Any]]
 
+# Makes such an array of a file's bytes, or raises an error if they are no picture.
+Decoder = Callable[[bytes], np.ndarray]
+
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Photos:
@@ -52,10 +58,14 @@ class Photos:
 
     ``files`` has ``image_path``, ``size_bytes`` and ``modified_at``. The bytes lie below ``root``,
     or in a ``content`` column if there is no root.
+
+    With a ``decoder``, tasks decode the bytes as they read them. Without one, Spark's image source
+    does, which needs every picture as a file and every path on the driver, a page at a time.
     """
 
     files: DataFrame
     root: str | None = None
+    decoder: Decoder | None = None
 
     @classmethod
     def in_folder(
@@ -81,7 +91,11 @@ class Photos:
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Photos":
         """The same store with its rows filtered or extended by ``change``."""
-        return Photos(change(self.files), self.root)
+        return replace(self, files=change(self.files))
+
+    def decoded_by(self, decoder: Decoder | None) -> "Photos":
+        """The same store, with an image library of the caller's."""
+        return replace(self, decoder=decoder)
 
     def contents(self, first_bytes: int | None = None) -> DataFrame:
         """The rows with their ``content``; from a folder, with ``first_bytes``, only so much."""
@@ -125,17 +139,49 @@ def measure_pictures(photos: Photos, make_measure: Callable[[], Measure], ddl: s
     ``make_measure`` is called once per task, which is where to load a model. The measured columns
     are null for a file that doesn't decode. The outcome is stored, so no use of it decodes again.
     """
+    if photos.decoder:
+        return _decode_in_tasks(photos, make_measure, f"readable BOOLEAN, {ddl}")
     schema = StructType.fromDDL(f"origin STRING, {ddl}")
     measure = partial(_measure_batches, make_measure, to_arrow_schema(schema))
     return _decode(photos, lambda pictures: pictures.mapInArrow(measure, schema), schema)
 
 
 def check_readable(photos: Photos) -> DataFrame:
-    """Add ``image_format`` and whether each photo is ``readable``. No pixel leaves the JVM."""
+    """Add ``image_format`` and whether each photo is ``readable``."""
+    if photos.decoder:
+        return _decode_in_tasks(photos, lambda: lambda pixels: {}, "readable BOOLEAN")
     schema = StructType.fromDDL("origin STRING")
     return _decode(photos, lambda pictures: pictures.select("origin"), schema)
 
 
+def _decode_in_tasks(photos: Photos, make_measure: Callable[[], Measure], ddl: str) -> DataFrame:
+    """Read, decode and measure in one step, which copies no file and joins nothing."""
+    added, decoder = StructType.fromDDL(ddl), photos.decoder
+    arrow_schema = to_arrow_schema(added)
+
+    def describe(measure: Measure, kind: str, content: bytes) -> Mapping[str, Any]:
+        try:
+            pixels = None if kind == "unknown" else decoder(content)
+        except (ImportError, MemoryError):
+            raise
+        except Exception as error:
+            logger.warning("a %s file does not decode: %s", kind, error)
+            pixels = None
+        return {"readable": False} if pixels is None else {"readable": True, **measure(pixels)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        measure = make_measure()
+        for batch in batches:
+            files = zip(batch["image_format"].to_pylist(), batch["content"])
+            rows = [describe(measure, kind, content.as_py()) for kind, content in files]
+            old, new = batch.drop_columns("content"), pa.RecordBatch.from_pylist(rows, arrow_schema)
+            yield pa.record_batch(old.columns + new.columns, old.column_names + new.column_names)
+
+    files = photos.contents().withColumn("image_format", image_format(F.col("content")))
+    schema = StructType([*files.drop("content").schema, *added])
+    return checkpoint_table(files.mapInArrow(run, schema))
+
+
 def _decode(
     photos: Photos, describe: Callable[[DataFrame], DataFrame], schema: StructType
 ) -> DataFrame:
