@@ -5,7 +5,9 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import reduce
 from pathlib import Path
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +20,19 @@ from shelfwatch.operators.collection import LINK_MARKER
 from shelfwatch.plans import checks, collect, enrich, load, refresh, reporting, transform
 from shelfwatch.plans.counters import refresh_post_counters
 from shelfwatch.plans.export import export_messages
-from shelfwatch.plans.warehouse import Warehouse
+from shelfwatch.plans.mentions import refresh_product_mentions
+from shelfwatch.plans.serving import serve_reports_from_lake
+from shelfwatch.plans.warehouse import MENTION_SUMS, Warehouse
 from shelfwatch.queries.index import all_queries
 from shelfwatch.session import build_session
 from shelfwatch.sources.database import Connection
 from shelfwatch.sources.dataset import TABLES
+from shelfwatch.sources.manifests import Manifests
+from shelfwatch.sources.notifications import stream_notifications
 from shelfwatch.sources.photos import Photos
 from shelfwatch.streaming.ingest import ingest_incremental
 from shelfwatch.streaming.runner import StreamOptions
+from shelfwatch.vocabulary import PRODUCTS
 
 Arguments = argparse.Namespace
 
@@ -40,6 +47,7 @@ OPTIONS = {
     "detected": {"help": "table of an outside detector's outputs"},
     "network": {"type": Path, "help": "ONNX file of a detection network"},
     "classes": {"type": Path, "help": "the network's class names, one per line"},
+    "decoder": {"type": resolve_name, "help": "module:function from a file's bytes to RGB pixels"},
     "threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "least confidence"},
     "skip-scored": {"action": "store_true", "help": "leave out photos that are already loaded"},
     "inventory": {"help": "table of the folder's files, which is then not listed"},
@@ -48,6 +56,11 @@ OPTIONS = {
     "channel": {"help": "report on this channel only"},
     "days": {"type": int, "help": "length of a report's period"},
     "query": {"help": "what to search for"},
+    "messages": {"choices": MENTION_SUMS, "help": "table to read, or else the first that exists"},
+    "products": {"nargs": "+", "default": PRODUCTS, "help": "the products to follow"},
+    "events": {"help": "folder to which the store's notifications of new objects are delivered"},
+    "prefix": {"default": "", "help": "the lake's root within the bucket that sends the events"},
+    "manifests": {"action": "store_true", "help": "take notice of files from the lake's manifests"},
     "link-marker": {"default": LINK_MARKER, "help": "what precedes a channel's name in a link"},
     "as-of": {"type": datetime.fromisoformat, "help": "the run's time in UTC; by default now"},
     "day": {"help": "load only this day's folder"},
@@ -78,7 +91,8 @@ def _scoring(spark: SparkSession, args: Arguments) -> enrich.PhotoScoring:
         detector = onnx_detector(args.network.read_bytes(), classes, args.threshold)
     else:
         raise SystemExit("give either --detected, or --network and --classes")
-    return enrich.PhotoScoring(args.photos, detector, args.skip_scored, _inventory(spark, args))
+    inventory = _inventory(spark, args)
+    return enrich.PhotoScoring(args.photos, detector, args.skip_scored, inventory, args.decoder)
 
 
 def _show(result: DataFrame) -> None:
@@ -129,15 +143,32 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load_serving(spark: SparkSession, args: Arguments) -> None:
-    """Load the lake's files at any depth into the serving table."""
-    report = load.load_serving_table(Warehouse(spark, args.warehouse), args.lake, args.as_of)
-    _show(report.rows_per_channel)
+    """Load the lake's files at any depth into the table that reports read, and summarize it."""
+    warehouse, inventory = Warehouse(spark, args.warehouse), _inventory(spark, args)
+    served = serve_reports_from_lake(warehouse, args.lake, args.as_of, inventory=inventory)
+    for name, answer in served.answers:
+        print(name)
+        _show(answer.rows)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Upsert only the lake files that haven't been loaded yet."""
-    warehouse, options = Warehouse(spark, args.warehouse), StreamOptions(every=args.every)
-    ingest_incremental(warehouse, args.lake, options=options).awaitTermination()
+    notices = [stream_notifications(spark, args.events, args.prefix)] if args.events else []
+    notices += [Manifests(spark, args.lake).stream()] if args.manifests else []
+    ingest_incremental(
+        Warehouse(spark, args.warehouse),
+        args.lake,
+        options=StreamOptions(every=args.every),
+        notifications=reduce(DataFrame.union, notices) if notices else None,
+        inventory=_inventory(spark, args),
+    ).awaitTermination()
+
+
+def _mentions(spark: SparkSession, args: Arguments) -> None:
+    """Store the sums of product mentions, which every load from then on keeps current."""
+    warehouse = Warehouse(spark, args.warehouse)
+    source = args.messages or warehouse.reported_messages()
+    refresh_product_mentions(warehouse, args.products, source)
 
 
 def _enrich(spark: SparkSession, args: Arguments) -> None:
@@ -166,9 +197,9 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Answer a report from the warehouse; the exit status is 1 if the call is refused."""
-    parameters = {name: getattr(args, name) for name in reporting.PARAMETER_TYPES}
+    given = {name: getattr(args, name) for name in reporting.PARAMETER_TYPES}
     warehouse = Warehouse(spark, args.warehouse)
-    answer = reporting.answer_report(warehouse, args.report, args.as_of, **parameters)
+    answer = reporting.answer_report(warehouse, args.report, args.as_of, args.messages, **given)
     if answer.rows is None:
         raise SystemExit(answer.reason)
     _deliver(answer.rows, args)
@@ -220,19 +251,20 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", **OPTIONS[option] | relaxed)
         command.set_defaults(run=run, as_of=datetime.now(timezone.utc), **defaults)
 
-    scoring = "detected network classes threshold skip-scored inventory"
+    scoring = "detected network classes decoder threshold skip-scored inventory"
     add("collect", _collect, "lists posts photos lake limit link-marker", limit=collect.COLLECTED)
     add("snapshot", _snapshot, "posts lake limit as-of", limit=collect.IN_SNAPSHOT)
     add("cycle", _cycle, "posts lake warehouse limit as-of", limit=collect.IN_SNAPSHOT)
     add("adopt", _adopt, "warehouse table source")
     add("load", _load, "lake warehouse day inventory as-of")
-    add("load-serving", _load_serving, "lake warehouse as-of")
-    add("ingest", _ingest, "lake warehouse every")
+    add("load-serving", _load_serving, "lake warehouse inventory as-of")
+    add("ingest", _ingest, "lake warehouse every events prefix manifests inventory")
+    add("mentions", _mentions, "warehouse products messages")
     add("enrich", _enrich, f"photos warehouse {scoring} as-of")
     add("build", _build, "warehouse database as-of")
     add("update", _update, "warehouse as-of")
     add("publish", _publish, "warehouse database")
-    add("report", _report, "warehouse report channel days limit query as-of output")
+    add("report", _report, "warehouse report channel days limit query messages as-of output")
     add("check", _check, "warehouse as-of")
     add("refresh", _refresh, f"lake warehouse day photos? {scoring} database as-of")
     add("export", _export, "warehouse url table")

@@ -27,6 +27,11 @@ def utc_literal(moment: date | datetime) -> Column:
     return F.lit(_in_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def utc_day(moment: date | datetime) -> date:
+    """The day in UTC on which a Python date or time falls."""
+    return _in_utc(moment).date() if isinstance(moment, datetime) else moment
+
+
 def stamp_of(moment: datetime) -> int:
     """A time as microseconds since 1970, a form that suits file names."""
     return (_in_utc(moment) - EPOCH) // timedelta(microseconds=1)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import lake_day, utc_literal
-from shelfwatch.functions.keys import forward_slashes
+from shelfwatch.functions.keys import forward_slashes, path_message_id
 from shelfwatch.operators.joins import join_summary, without_keys
 from shelfwatch.operators.ordering import first_per_key, last_per_key, number_rows
 from shelfwatch.schemas import RECORD_FIELDS
@@ -73,6 +73,17 @@ def upsert_changes(
     return compared.select(*key, action.alias("action"), "versions")
 
 
+def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row of either side, its ``copies`` afterwards and the ``change`` in them.
+
+    All columns count, and null equals null.
+    """
+    signed = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
+    return signed.groupBy(*after.columns).agg(
+        F.count_if(F.col("_sign") > 0).alias("copies"), F.sum("_sign").alias("change")
+    )
+
+
 def flag_shared_ids(messages: DataFrame) -> DataFrame:
     """Add ``shares_id``: whether another row has the same ``message_id``."""
     shared = messages.groupBy("message_id").count().where(F.col("count") > 1)
@@ -116,6 +127,14 @@ def image_key() -> Column:
     return forward_slashes(F.col("image_path"))
 
 
+def image_number() -> Column:
+    """An integer that all rows of an image share, and that grows with time as message ids do.
+
+    It is the number in the file's name. Names without one are hashed to a band below zero.
+    """
+    return F.coalesce(path_message_id(F.col("image_path")), -1 - F.crc32(image_key()) % (1 << 20))
+
+
 def replace_detections(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Add detection rows, and remove every earlier row of their images."""
     rescored = incoming.select(image_key().alias("image_key"))

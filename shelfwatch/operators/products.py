@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.dates import week_start
-from shelfwatch.functions.numbers import rounded_mean
+from shelfwatch.functions.dates import calendar_day, week_start
+from shelfwatch.functions.numbers import rounded_mean, rounded_ratio, total
 from shelfwatch.functions.text import fold_case, sql_text
 from shelfwatch.operators.arguments import require_between
 from shelfwatch.operators.reports import of_channel
@@ -15,6 +15,9 @@ from shelfwatch.vocabulary import LOAD_KEYWORDS, PRODUCTS
 
 MAX_TOP_PRODUCTS = 50
 
+MENTION_KEY = ("product", "channel_name", "post_day")
+_MENTION_MEASURES = ("mentions", "with_views", "total_views", "with_forwards", "total_forwards")
+
 
 def product_mentions(
     rows: DataFrame,
@@ -45,14 +48,17 @@ def product_mentions(
     )
 
 
-def _rank_products(mentions: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """Rank the products of each group; a window holds at most one row per listed product."""
-    require_between("limit", limit, 1, MAX_TOP_PRODUCTS)
-    counted = mentions.groupBy(*keys, "product", "list_place").agg(
+def _count_mentions(mentions: DataFrame, *keys: str) -> DataFrame:
+    return mentions.groupBy(*keys, "product", "list_place").agg(
         F.count("*").alias("mentions"),
         rounded_mean(F.col("views")).alias("avg_views"),
         rounded_mean(F.col("forwards")).alias("avg_forwards"),
     )
+
+
+def _rank_products(counted: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """Rank the products of each group; a window holds at most one row per listed product."""
+    require_between("limit", limit, 1, MAX_TOP_PRODUCTS)
     if not keys:
         # So few rows are ranked where they are added up, which spares a shuffle.
         counted = counted.coalesce(1)
@@ -74,15 +80,61 @@ def top_products(
 ) -> DataFrame:
     """The most mentioned products with their average views and forwards; ties in list order."""
     mentions = product_mentions(of_channel(raw, channel), products)
-    return _rank_products(mentions, [], limit).orderBy("place")
+    return _rank_products(_count_mentions(mentions), [], limit).orderBy("place")
 
 
 def top_products_by_channel(
     raw: DataFrame, limit: int = 10, products: Sequence[str] = PRODUCTS
 ) -> DataFrame:
     """:func:`top_products` for every channel at once."""
-    ranked = _rank_products(product_mentions(raw, products), ["channel_name"], limit)
-    return ranked.drop("avg_forwards")
+    counted = _count_mentions(product_mentions(raw, products), "channel_name")
+    return _rank_products(counted, ["channel_name"], limit).drop("avg_forwards")
+
+
+def mention_sums(
+    raw: DataFrame, products: Sequence[str] = PRODUCTS, weight: Column | int = 1
+) -> DataFrame:
+    """Per product, channel and ``post_day``: its mentions, and their views and forwards.
+
+    ``with_views`` counts the mentions that have views, and likewise for forwards, so that exact
+    means follow for any set of rows. A message counts ``weight`` times; -1 takes it back.
+    """
+    times = F.lit(weight).cast("long")
+    measures = {"mentions": times}
+    for counter in ("views", "forwards"):
+        measures[f"with_{counter}"] = F.when(F.isnotnull(counter), times)
+        measures[f"total_{counter}"] = times * F.col(counter)
+    post_day = calendar_day(F.col("message_date"))
+    mentions = product_mentions(raw, products).withColumns({"post_day": post_day, **measures})
+    return _summed(mentions)
+
+
+def add_mention_sums(parts: DataFrame) -> DataFrame:
+    """Add up rows of :func:`mention_sums`. A key that is left without mentions disappears."""
+    return _summed(parts).where(F.col("mentions") > 0)
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*MENTION_KEY).agg(*(total(name).alias(name) for name in _MENTION_MEASURES))
+
+
+def top_products_of_sums(
+    sums: DataFrame, limit: int = 10, channel: str | None = None, products: Sequence[str] = PRODUCTS
+) -> DataFrame:
+    """:func:`top_products`, from the :func:`mention_sums` of the same products."""
+
+    def mean(counter: str) -> Column:
+        ratio = rounded_ratio(F.sum(f"total_{counter}"), F.sum(f"with_{counter}"))
+        return F.coalesce(ratio, F.lit(0.0)).alias(f"avg_{counter}")
+
+    list_place = F.array_position(F.lit(list(products)), F.col("product"))
+    counted = (
+        of_channel(sums, channel)
+        .groupBy("product")
+        .agg(F.sum("mentions").alias("mentions"), mean("views"), mean("forwards"))
+        .withColumn("list_place", list_place)
+    )
+    return _rank_products(counted, [], limit).orderBy("place")
 
 
 def keyword_mentions(raw: DataFrame, keywords: Sequence[str] = LOAD_KEYWORDS) -> DataFrame:

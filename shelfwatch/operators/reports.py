@@ -5,12 +5,12 @@ null ``has_media`` counts as false. Each is a single scan. Where the result has
 single task adds up the partial sums and orders them, which spares a second shuffle.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.dates import calendar_day, utc_literal
+from shelfwatch.functions.dates import calendar_day, utc_day, utc_literal
 from shelfwatch.functions.numbers import rounded_mean, rounded_ratio, total
 from shelfwatch.operators.arguments import require_between
 from shelfwatch.operators.ordering import number_rows
@@ -23,10 +23,14 @@ def of_channel(raw: DataFrame, channel: str | None) -> DataFrame:
     return raw.where(F.col("channel_name") == channel) if channel else raw
 
 
-def _in_period(today: date, days: int) -> Column:
+def period_start(today: date, days: int = 7) -> date:
+    """The first day of a report's period, ``days`` before today."""
     require_between("days", days, 1, MAX_DAYS)
-    first_day = F.date_sub(calendar_day(utc_literal(today)), days)
-    return F.col("message_date") >= first_day.cast("timestamp_ntz")
+    return utc_day(today) - timedelta(days)
+
+
+def _in_period(today: date, days: int) -> Column:
+    return F.col("message_date") >= utc_literal(period_start(today, days))
 
 
 def trailing_days(raw: DataFrame, today: date, days: int = 7) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfwatch.functions.dates import from_stamp, stamp_of
 from shelfwatch.operators.merges import MESSAGE_KEY, upsert_messages
 from shelfwatch.operators.records import coerce_records, lake_records, reject_invalid
 from shelfwatch.plans.collect import IN_SNAPSHOT, snapshot_channels
-from shelfwatch.plans.load import record_problems
+from shelfwatch.plans.load import merge_messages, record_problems
 from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.session import checkpoint_table, temporary_scratch
 from shelfwatch.sources.lake import FILE_ORDER, list_snapshots, parse_lake
@@ -25,6 +25,7 @@ def refresh_post_counters(
 ) -> None:
     """Snapshot each channel's newest posts to the lake, and upsert that snapshot from its files.
 
+    The files are those in the run's manifest, so the day is listed only after a stop while filing.
     The table notes the last run that it has loaded, in the same step in which it takes the rows.
     What a stopped cycle filed but didn't load is loaded first, before this snapshot replaces it.
     A new message gets the time of the run that first filed it as ``scraped_at``. A run time before
@@ -54,6 +55,5 @@ def _load_runs(warehouse: Warehouse, lake: str, first_run: int, last_run: int) -
         record_problems(warehouse, "raw_messages", parsed, refused)
         incoming = coerce_records(accepted, from_stamp(F.col("run")))
         merge = partial(upsert_messages, incoming=incoming, order=SNAPSHOT_ORDER)
-        warehouse.table("raw_messages").update(
-            incoming, incoming.select(*MESSAGE_KEY), merge, follows={"snapshots": newest}
-        )
+        keys = incoming.select(*MESSAGE_KEY)
+        merge_messages(warehouse, "raw_messages", keys, merge, follows={"snapshots": newest})

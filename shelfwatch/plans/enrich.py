@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,8 @@ from shelfwatch.operators import images, merges
 from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.session import checkpoint_table, run_together, temporary_scratch
 from shelfwatch.sources import exports
-from shelfwatch.sources.photos import Photos
-from shelfwatch.sources.tables import no_rows
+from shelfwatch.sources.photos import Decoder, Photos
+from shelfwatch.sources.tables import Table, no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -80,23 +81,29 @@ def load_detections(
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     table = warehouse.table("image_detections").create_if_absent(schemas.IMAGE_DETECTIONS)
-    last_id = table.read().agg(F.max("detection_id")).first()[0] or 0
+    last_id = _last_detection_id(table)
     results = exports.read_detections_json(warehouse.spark, results_path)
     rows = merges.detection_rows(results, as_of, last_id)
     count = rows.count()
+    numbered = {"last_id": last_id + count, "last_id_in": table.pointer().writes + 1}
     if count and mode == "append":
-        table.replace(rows, rows.select("detection_id"), found=rows)
+        nothing = table.read(days=())
+        table.update(nothing.select("detection_id"), rows.union, found=nothing, follows=numbered)
     elif count:
-        table.update(
-            rows,
-            rows.select(merges.image_key().alias("image_key")),
-            lambda stored: merges.replace_detections(stored, rows),
-            computed_keys={"image_key": merges.image_key()},
-        )
+        keys = rows.select(merges.image_number().alias("image_number"))
+        table.update(keys, partial(merges.replace_detections, incoming=rows), follows=numbered)
     logger.info("loaded %d image results", count)
     return count
 
 
+def _last_detection_id(table: Table) -> int:
+    """The greatest id so far. Each load notes it, so only days written otherwise are searched."""
+    pointer = table.pointer()
+    unknown = table.read(pointer.days_changed_after(pointer.follows.get("last_id_in", 0)))
+    found = unknown.agg(F.max("detection_id")).first()[0]
+    return max(found or 0, pointer.follows.get("last_id", 0))
+
+
 def enrich_and_load(
     warehouse: Warehouse,
     detected: DataFrame,
@@ -115,13 +122,14 @@ class PhotoScoring:
     """A ``detector`` and the ``folder`` of photos to run it on.
 
     With ``skip_scored`` it runs only on those that are new or have changed since they were loaded.
-    With an ``inventory`` of the folder, nothing is listed.
+    With an ``inventory`` of the folder nothing is listed. For ``decoder``, see :class:`Photos`.
     """
 
     folder: str
     detector: Detector
     skip_scored: bool = False
     inventory: DataFrame | None = None
+    decoder: Decoder | None = None
 
 
 def enrich_photo_store(
@@ -145,4 +153,5 @@ def enrich_photo_store(
         if photos.files.isEmpty():
             logger.warning("found no images to score in %s", scoring.folder)
             return 0
-        return enrich_and_load(warehouse, scoring.detector(photos), output, as_of, rules)
+        detected = scoring.detector(photos.decoded_by(scoring.decoder))
+        return enrich_and_load(warehouse, detected, output, as_of, rules)

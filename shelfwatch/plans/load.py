@@ -5,7 +5,7 @@ What can't be loaded stops nothing. It is kept for inspection in the tables ``un
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -25,6 +25,7 @@ from shelfwatch.operators.records import (
     unreadable_files,
 )
 from shelfwatch.operators.reports import channel_counts
+from shelfwatch.plans.mentions import follow_update
 from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.session import checkpoint, checkpoint_table, run_together, temporary_scratch
 from shelfwatch.sources.lake import FILE_ORDER, list_lake, parse_lake, with_lake_day
@@ -76,7 +77,11 @@ def load_messages(
 
 
 def load_serving_table(
-    warehouse: Warehouse, lake: str, as_of: datetime, key: Sequence[str] = MESSAGE_KEY
+    warehouse: Warehouse,
+    lake: str,
+    as_of: datetime,
+    key: Sequence[str] = MESSAGE_KEY,
+    inventory: DataFrame | None = None,
 ) -> LoadReport:
     """Load the lake's JSON files at any depth into ``serving_messages``, replacing whole rows.
 
@@ -84,8 +89,8 @@ def load_serving_table(
     """
     table = warehouse.table("serving_messages").create_if_absent(schemas.SERVING_MESSAGES)
     with temporary_scratch(warehouse.spark, "load"):
-        parsed = parse_lake(list_lake(warehouse.spark, lake, recursive=True), lake)
-        merge = merges.replace_messages
+        files = list_lake(warehouse.spark, lake, recursive=True, inventory=inventory)
+        parsed, merge = parse_lake(files, lake), merges.replace_messages
         return _load(warehouse, table, parsed, as_of, merge, FILE_ORDER, key, None)
 
 
@@ -115,8 +120,8 @@ def _load(
 
     def store() -> None:
         if read > rejected:
-            keys = incoming.select(*key)
-            table.update(incoming, keys, lambda stored: merge(stored, incoming, order, key))
+            merge_in = partial(merge, incoming=incoming, order=order, key=key)
+            merge_messages(warehouse, table.name, incoming.select(*key), merge_in)
 
     set_aside = partial(record_problems, warehouse, table.name, parsed, refused)
     run_together(warehouse.spark, store, set_aside)
@@ -128,6 +133,24 @@ def _load(
     return report
 
 
+def merge_messages(
+    warehouse: Warehouse,
+    name: str,
+    keys: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    follows: Mapping[str, int] | None = None,
+) -> None:
+    """Update the messages of ``keys`` in a message table, and its mention sums if it has any.
+
+    Only days in which a message really changes are written, so a repeated load writes none.
+    """
+    with temporary_scratch(warehouse.spark, "merge"):
+        update = warehouse.table(name).stage_update(keys, merge)
+        update.commit(follows)
+        logger.info("%d days of %s have changed", len(update.days), name)
+        follow_update(warehouse, update)
+
+
 def record_problems(
     warehouse: Warehouse, target: str, parsed: DataFrame, refused: DataFrame
 ) -> None:
@@ -162,7 +185,7 @@ def upsert_records(
     merge = partial(merges.upsert_messages, incoming=incoming, order=ARRIVAL_ORDER, key=key)
     run_together(
         warehouse.spark,
-        lambda: table.update(incoming, incoming.select(*key), merge),
+        lambda: merge_messages(warehouse, table.name, incoming.select(*key), merge),
         lambda: quarantine_records(warehouse, records),
     )
     return merges.upsert_changes(before, incoming, ARRIVAL_ORDER, key)

@@ -1,4 +1,8 @@
-"""The report job: any standing report from a stored warehouse, with the caller's parameters."""
+"""The report job: any standing report from a stored warehouse, with the caller's parameters.
+
+A report reads as little as the tables allow. One on a period opens no earlier day's folder, one on
+a channel skips the other channels' row groups, and the top products come from stored sums.
+"""
 
 import logging
 from collections.abc import Callable, Mapping
@@ -11,41 +15,106 @@ from pyspark.sql.types import NumericType
 
 from shelfwatch import schemas
 from shelfwatch.operators import image_reports, products, reports, search
-from shelfwatch.plans.warehouse import Warehouse
-from shelfwatch.sources.tables import no_rows
+from shelfwatch.plans.mentions import current_sums
+from shelfwatch.plans.warehouse import MENTION_SUMS, Warehouse
+from shelfwatch.sources.tables import NO_DAY, no_rows
+from shelfwatch.vocabulary import PRODUCTS
 
 logger = logging.getLogger(__name__)
 
 PARAMETER_TYPES = {"channel": str, "query": str, "days": int, "limit": int}
 
 
+class Stored(NamedTuple):
+    """What reports read: a warehouse, and the ``source`` in it that holds the messages."""
+
+    warehouse: Warehouse
+    source: str
+
+    def messages(self) -> DataFrame:
+        return self.warehouse.read(self.source)
+
+    def messages_from(self, first_day: date) -> DataFrame:
+        """The messages of that day and all later ones. No other folder is listed or opened."""
+        table = self.warehouse.table(self.source)
+        pointer = table.pointer()
+        # A year beyond 9999 is written with a plus sign, which would sort before every digit.
+        later = [day for day in pointer.folders if day >= first_day.isoformat() or day[0] == "+"]
+        return table.read(set(later) - {NO_DAY}, at=pointer)
+
+
 class Report(NamedTuple):
-    """A function of a table's rows, the column that names a row, and the parameters it takes."""
+    """A function of what is stored, the column that names a row, and the parameters it takes.
+
+    With ``of_one_channel``, a channel that has no message is not found.
+    """
 
     function: Callable[..., DataFrame]
     key: str | None = None
     required: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
-    table: str = "raw_messages"
+    of_one_channel: bool = False
+
+
+def _all_time(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    return lambda stored, **parameters: report(stored.messages(), **parameters)
+
 
+def _of_period(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    def answer(stored: Stored, today: date, days: int = 7, **parameters: object) -> DataFrame:
+        recent = stored.messages_from(reports.period_start(today, days))
+        return report(recent, today=today, days=days, **parameters)
 
-def _channel_activity(raw: DataFrame, channel: str | None = None, **period: object) -> DataFrame:
+    return answer
+
+
+def _top_products(stored: Stored, **parameters: object) -> DataFrame:
+    sums = current_sums(stored.warehouse, PRODUCTS, stored.source)
+    if sums is None:
+        return products.top_products(stored.messages(), **parameters)
+    return products.top_products_of_sums(sums, **parameters)
+
+
+def _channel_activity(stored: Stored, channel: str | None = None, **period: object) -> DataFrame:
+    raw = stored.messages()
     if not channel:
         raw, channel = raw.withColumn("channel_name", F.lit("all")), "all"
     return reports.channel_activity(raw, channel, **period)
 
 
+def _image_analysis(stored: Stored) -> DataFrame:
+    table = stored.warehouse.table("image_detections")
+    if table.exists():
+        return image_reports.image_analysis(table.read())
+    logger.warning("there is no detection table yet; run the image job first")
+    return image_reports.image_analysis(no_rows(table.spark, schemas.IMAGE_DETECTIONS))
+
+
 REPORTS = {
-    "message_stats": Report(reports.message_stats),
-    "top_products": Report(products.top_products, "product", optional=("channel", "limit")),
-    "channel_activity": Report(_channel_activity, "post_day", optional=("channel", "days")),
+    "message_stats": Report(_all_time(reports.message_stats)),
+    "top_products": Report(_top_products, "product", optional=("channel", "limit")),
+    "channel_activity": Report(
+        _channel_activity, "post_day", optional=("channel", "days"), of_one_channel=True
+    ),
+    "channel_daily_activity": Report(
+        _of_period(reports.channel_daily_activity), "post_day", ("channel",), ("days",)
+    ),
+    "channel_activity_summary": Report(
+        _all_time(reports.channel_activity_summary),
+        "channel_name",
+        required=("channel",),
+        of_one_channel=True,
+    ),
     "search_messages": Report(
-        search.search_messages, "message_id", required=("query",), optional=("channel", "limit")
+        _all_time(search.search_messages), "message_id", ("query",), ("channel", "limit")
     ),
-    "visual_overall": Report(reports.visual_overall),
-    "visual_by_channel": Report(reports.visual_by_channel, "channel_name"),
-    "daily_trends": Report(reports.daily_trends, "post_day", optional=("days",)),
-    "image_analysis": Report(image_reports.image_analysis, "category", table="image_detections"),
+    "visual_overall": Report(_all_time(reports.visual_overall)),
+    "visual_by_channel": Report(_all_time(reports.visual_by_channel), "channel_name"),
+    "daily_trends": Report(_of_period(reports.daily_trends), "post_day", optional=("days",)),
+    "image_analysis": Report(_image_analysis, "category"),
+    "channel_summary": Report(_all_time(reports.channel_summary), "channel_name"),
+    "keyword_mentions": Report(_all_time(products.keyword_mentions), "keyword"),
+    "most_viewed": Report(_all_time(search.most_viewed), "message_id"),
 }
 
 
@@ -57,27 +126,30 @@ class Answer(NamedTuple):
     reason: str | None = None
 
 
-def answer_report(warehouse: Warehouse, name: str, today: date, **parameters: object) -> Answer:
+def answer_report(
+    warehouse: Warehouse, name: str, today: date, source: str | None = None, **parameters: object
+) -> Answer:
     """Answer one call from the tables as the loads last left them, and change nothing.
 
-    Parameters that are omitted or ``None`` mean all channels, 7 days, 10 products and 20 search
-    results. A bad call is 'invalid', and the activity of an unknown channel 'not_found'. A missing
-    warehouse raises ``FileNotFoundError``; a missing detection table only gives a notice.
+    Messages come from the table ``source``: by default the serving table, or without one the raw
+    table. Parameters that are omitted or ``None`` mean all channels, 7 days, 10 products and 20
+    search results. A bad call is 'invalid', and the activity of an unknown channel 'not_found'. A
+    missing warehouse raises ``FileNotFoundError``; a missing detection table only gives a notice.
     """
-    if not warehouse.table("raw_messages").exists():
-        raise FileNotFoundError(f"there is no warehouse at {warehouse.folder}")
+    stored = Stored(warehouse, source or warehouse.reported_messages())
     given = {key: value for key, value in parameters.items() if value is not None}
+    if stored.source not in MENTION_SUMS:
+        return Answer("invalid", reason=f"{source!r} is no table of messages")
     if problem := _call_problem(name, given):
         return Answer("invalid", reason=problem)
     report = REPORTS[name]
-    stored = _stored_rows(warehouse, report.table)
     period = {"today": today} if "days" in report.optional else {}
     try:
         rows = report.function(stored, **period, **given)
     except ValueError as refusal:
         return Answer("invalid", reason=str(refusal))
-    if name == "channel_activity" and given.get("channel"):
-        if reports.of_channel(stored, given["channel"]).isEmpty():
+    if report.of_one_channel and given.get("channel"):
+        if reports.of_channel(stored.messages(), given["channel"]).isEmpty():
             return Answer("not_found", reason=f"there is no channel {given['channel']!r}")
     return Answer("ok", rows.orderBy("place") if "place" in rows.columns else rows)
 
@@ -114,10 +186,3 @@ def _call_problem(name: str, given: Mapping[str, object]) -> str | None:
         if type(value) is not PARAMETER_TYPES[key]:
             return f"{key} must be of type {PARAMETER_TYPES[key].__name__}"
     return next((f"{name} needs a {key}" for key in report.required if key not in given), None)
-
-
-def _stored_rows(warehouse: Warehouse, name: str) -> DataFrame:
-    if name == "image_detections" and not warehouse.table(name).exists():
-        logger.warning("there is no detection table yet; run the image job first")
-        return no_rows(warehouse.spark, schemas.IMAGE_DETECTIONS)
-    return warehouse.read(name)

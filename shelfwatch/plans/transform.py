@@ -2,6 +2,9 @@
 
 Each mart notes how many writes of the base tables it has taken in. So a refresh knows which days
 have changed, whatever loaded them, and one that was stopped picks up where it was.
+
+All marts are written before any is shown. Their pointers are then switched in the order of their
+dependencies, dimensions before facts, so that no new fact is ever without its channel or date.
 """
 
 from datetime import datetime
@@ -19,7 +22,7 @@ from shelfwatch.operators.staging import stage_messages
 from shelfwatch.plans.warehouse import BASE_TABLES, PUBLISHED, Warehouse
 from shelfwatch.session import checkpoint_table, run_together, temporary_scratch
 from shelfwatch.sources.catalog import Database
-from shelfwatch.sources.tables import Table, day_name
+from shelfwatch.sources.tables import Draft, day_name
 
 
 def build_star_schema(
@@ -27,8 +30,8 @@ def build_star_schema(
 ) -> Database:
     """Rebuild the four marts, and publish them, staging and the base tables in ``database``.
 
-    No mart is published before all four are written, so a failed build raises its error while
-    readers keep the last good one. Pass ``by_channel`` if messages are keyed by channel and id.
+    A build that fails while it writes raises its error and leaves all stored marts as they were.
+    Pass ``by_channel`` if messages are keyed by channel and id.
     """
     _MartUpdate(warehouse.ensure_tables(), as_of, by_channel, rebuild=True).run()
     return warehouse.publish(database)
@@ -37,8 +40,8 @@ def build_star_schema(
 def refresh_marts(warehouse: Warehouse, as_of: datetime, by_channel: bool = False) -> None:
     """Work out the marts anew for the days that loads have changed, and republish them.
 
-    They end up as a rebuild would leave them, but for ``updated_at`` in the facts of other days.
-    A mart that doesn't exist yet is built whole.
+    They end up as a rebuild would leave them, but for ``updated_at`` in what needed no work. A mart
+    that doesn't exist yet is built whole. After loads that changed nothing, nothing is written.
     """
     _MartUpdate(warehouse.ensure_tables(), as_of, by_channel, rebuild=False).run()
     warehouse.publish()
@@ -56,70 +59,77 @@ class _MartUpdate:
         self.progress = {name: pointer.writes for name, pointer in self.sources.items()}
 
     def run(self) -> None:
-        run_together(self.warehouse.spark, self._update_dimensions, self._update_facts)
-
-    def _update_facts(self) -> None:
-        """The facts' keys are hashes, so they need not wait for the dimensions."""
-        image_facts = self.warehouse.table("fct_image_detections")
-        load_days = self._stale_days(image_facts, "image_detections")
-        if load_days is None:
-            run_together(self.warehouse.spark, self._update_message_facts, self._build_image_facts)
-        else:
-            self._update_message_facts()
-            self._update_image_facts(load_days)
-
-    def _stale_days(self, mart: Table, source: str) -> list[str] | None:
-        """The days of a base table that the mart hasn't taken in; ``None`` stands for all."""
+        spark = self.warehouse.spark
+        with temporary_scratch(spark, "marts"):
+            dimensions, facts = run_together(spark, self._stage_dimensions, self._stage_facts)
+        for draft in (*dimensions, *facts):
+            draft.commit(self.progress)
+
+    def _stale_days(self, name: str, source: str = "raw_messages") -> list[str] | None:
+        """The days of a base table that a mart hasn't taken in; ``None`` stands for all."""
+        mart = self.warehouse.table(name)
         if self.rebuild or not mart.exists():
             return None
-        return self.sources[source].days_changed_after(mart.pointer().follows[source])
+        return self.sources[source].days_changed_after(mart.pointer().follows.get(source, 0))
 
-    def _staged(self, days: list[str] | None) -> DataFrame:
-        return stage_messages(self.warehouse.table("raw_messages").read(days))
+    def _read(self, source: str, days: list[str] | None = None) -> DataFrame:
+        return self.warehouse.table(source).read(days, at=self.sources[source])
 
-    def _update_dimensions(self) -> None:
+    def _message_facts(self, days: list[str] | None) -> DataFrame:
+        staged = stage_messages(self._read("raw_messages", days))
+        return marts.fct_messages(staged, self.as_of, self.by_channel)
+
+    def _stage_dimensions(self) -> list[Draft]:
         """A first or last post can't be subtracted, so channels are summed up from their days."""
-        sums = self.warehouse.table("channel_days")
-        days = self._stale_days(sums, "raw_messages")
-        rows = marts.channel_days(self._staged(days))
+        names = "channel_days", "dim_channels", "dim_dates"
+        if all(self._stale_days(name) == [] for name in names):
+            return []
+        sum_table, channel_table, date_table = map(self.warehouse.table, names)
+        days = self._stale_days("channel_days")
+        rows = marts.channel_days(stage_messages(self._read("raw_messages", days)))
         if days is not None:
-            rows = rows.union(sums.read().where(~day_name("post_day").isin(days)))
-        sums.overwrite(rows, follows=self.progress)
-        channels = self.warehouse.table("dim_channels")
-        channels.overwrite(marts.channels_of_days(sums.read(), self.as_of))
-        self.warehouse.table("dim_dates").overwrite(marts.dates_of_channels(channels.read()))
-
-    def _update_message_facts(self) -> None:
-        facts = self.warehouse.table("fct_messages")
-        days = self._stale_days(facts, "raw_messages")
-        rows = marts.fct_messages(self._staged(days), self.as_of, self.by_channel)
-        facts.overwrite(rows, days and list(map(date_key, days)), self.progress)
-
-    def _build_image_facts(self) -> None:
+            rows = rows.union(sum_table.read().where(~day_name("post_day").isin(days)))
+        sums = sum_table.stage(rows)
+        channels = channel_table.stage(marts.channels_of_days(sums.read(), self.as_of))
+        return [sums, channels, date_table.stage(marts.dates_of_channels(channels.read()))]
+
+    def _stage_facts(self) -> list[Draft]:
+        """The facts' keys are hashes, so their files need not wait for the dimensions'."""
+        post_days, load_days = (self._stale_days("fct_image_detections", of) for of in BASE_TABLES)
+        if load_days is None:
+            spark = self.warehouse.spark
+            return run_together(spark, self._stage_message_facts, self._stage_all_image_facts)
+        if post_days == load_days == self._stale_days("fct_messages") == []:
+            return []
+        facts = self._stage_message_facts()
+        return [facts, self._stage_image_facts(facts, post_days, load_days)]
+
+    def _stage_message_facts(self) -> Draft:
+        """Each day of the messages becomes a day of the fact where it is read, with no shuffle."""
+        days, facts = self._stale_days("fct_messages"), self.warehouse.table("fct_messages")
+        date_keys = days and list(map(date_key, days))
+        return facts.stage(self._message_facts(days), date_keys, by_day=True)
+
+    def _stage_all_image_facts(self) -> Draft:
         """Join all detections to a few columns of the messages, without waiting for their fact."""
-        facts = marts.fct_messages(self._staged(None), self.as_of, self.by_channel)
-        detections = self.warehouse.read("image_detections")
+        detections, facts = self._read("image_detections"), self._message_facts(None)
         rows = marts.fct_image_detections(detections, facts, self.by_channel)
-        self.warehouse.table("fct_image_detections").overwrite(rows, follows=self.progress)
+        return self.warehouse.table("fct_image_detections").stage(rows)
 
-    def _update_image_facts(self, load_days: list[str]) -> None:
+    def _stage_image_facts(self, facts: Draft, post_days: list[str], load_days: list[str]) -> Draft:
         """Redo the detections of changed days, and those whose message was or is in such a day."""
-        image_facts, facts, detections = map(
-            self.warehouse.table, ("fct_image_detections", "fct_messages", "image_detections")
-        )
-        joined = partial(marts.fct_image_detections, facts=facts.read(), by_channel=self.by_channel)
-        date_keys = list(map(date_key, self._stale_days(image_facts, "raw_messages")))
-        was_stale = F.col("date_key").isin(date_keys) | day_name(detections.day).isin(load_days)
+        image_facts = self.warehouse.table("fct_image_detections")
+        detections, date_keys = self._read("image_detections"), list(map(date_key, post_days))
+        load_day = day_name(self.warehouse.table("image_detections").day)
         affected = [
-            image_facts.read().where(was_stale),
-            detections.read(load_days),
-            with_keys(detections.read(), facts.read(date_keys).select("message_id")),
+            image_facts.read().where(F.col("date_key").isin(date_keys) | load_day.isin(load_days)),
+            self._read("image_detections", load_days),
+            with_keys(detections, facts.read(date_keys).select("message_id")),
         ]
-        with temporary_scratch(self.warehouse.spark, "refresh"):
-            ids = reduce(DataFrame.union, (rows.select("detection_id") for rows in affected))
-            ids = checkpoint_table(ids)
-            fresh = checkpoint_table(joined(with_keys(detections.read(), ids)))
-            image_facts.update(fresh, ids, lambda _: fresh, follows=self.progress)
+        ids = reduce(DataFrame.union, (rows.select("detection_id") for rows in affected))
+        ids = checkpoint_table(ids)
+        rows = marts.fct_image_detections(with_keys(detections, ids), facts.read(), self.by_channel)
+        return image_facts.stage_update(ids, lambda _: rows)
 
 
 def describe_models(database: Database) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch import schemas
+from shelfwatch.operators.merges import image_number
 from shelfwatch.operators.staging import stage_messages, staging_view_sql
 from shelfwatch.session import run_together
 from shelfwatch.sources.catalog import Database
@@ -15,11 +16,16 @@ BASE_TABLES = {"raw_messages": schemas.RAW_MESSAGES, "image_detections": schemas
 MARTS = ("dim_channels", "dim_dates", "fct_messages", "fct_image_detections")
 PUBLISHED = (*BASE_TABLES, "stage_messages", *MARTS)
 
+# The tables that reports can read messages from, and where the product mentions of each are kept.
+MENTION_SUMS = {"serving_messages": "serving_mention_sums", "raw_messages": "mention_sums"}
+
 # For the tables that grow with the messages, the day by which they are partitioned.
 _DAYS = {
     "raw_messages": "date(message_date)",
     "serving_messages": "date(message_date)",
     "image_detections": "date(processed_at)",
+    "mention_sums": "post_day",
+    "serving_mention_sums": "post_day",
     "fct_messages": "date_key",
     "fct_image_detections": "date_key",
     "rejected_records": "date(landed_at)",
@@ -35,6 +41,17 @@ _DAYS = {
     "posting_sessions": "date(session_start)",
 }
 
+# What a table's rows are looked up by within a day, and its day files are therefore sorted by.
+_ORDERS = {
+    "raw_messages": ("channel_name", "message_id"),
+    "serving_messages": ("channel_name", "message_id"),
+    "mention_sums": ("channel_name",),
+    "serving_mention_sums": ("channel_name",),
+    "image_detections": ("image_number",),
+    "ingest_positions": ("message_id",),
+}
+_LOOKUPS = {"image_detections": {"image_number": image_number}}
+
 
 class Warehouse:
     """Stored tables by name, each in a subfolder of ``folder``."""
@@ -47,12 +64,20 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table of that name, which need not exist yet."""
-        return Table(self.spark, f"{self.folder}/{name}", _DAYS.get(name), self._republish_base)
+        layout = _DAYS.get(name), _ORDERS.get(name, ()), _LOOKUPS.get(name)
+        return Table(self.spark, f"{self.folder}/{name}", *layout, self._republish_base)
 
     def read(self, name: str) -> DataFrame:
         """The rows that a table has now."""
         return self.table(name).read()
 
+    def reported_messages(self) -> str:
+        """The name of the table that reports read: the serving table, or else the raw one."""
+        for name in MENTION_SUMS:
+            if self.table(name).exists():
+                return name
+        raise FileNotFoundError(f"there is no warehouse at {self.folder}")
+
     def ensure_tables(self) -> "Warehouse":
         """Create the raw message table and the detection table where they are absent."""
         for name, schema in BASE_TABLES.items():

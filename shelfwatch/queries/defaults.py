@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.models.detection import Detector
 from shelfwatch.models.onnx_model import onnx_detector
+from shelfwatch.operators.merges import serving_rows
 from shelfwatch.operators.staging import stage_messages
 from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.session import run_together, scratch_folder
@@ -44,6 +45,18 @@ REPORT_CALLS = (
     ("top_products", {"limit": 51}),
 )
 
+# The standing reports, as they are answered after a load of the serving table.
+SERVING_CALLS = (
+    ("message_stats", {}),
+    ("top_products", {}),
+    ("channel_activity", {"channel": CHANNEL}),
+    ("search_messages", {"query": SEARCH_QUERY}),
+    ("visual_overall", {}),
+    ("visual_by_channel", {}),
+    ("daily_trends", {}),
+    ("image_analysis", {}),
+)
+
 
 def raw_messages(spark: SparkSession, dataset: str) -> DataFrame:
     """The dataset's raw message table."""
@@ -71,6 +84,13 @@ def new_warehouse(spark: SparkSession, dataset: str, *adopted: str) -> Warehouse
     return warehouse
 
 
+def new_serving_store(spark: SparkSession, dataset: str) -> Warehouse:
+    """A warehouse whose only table is a serving table with the dataset's messages."""
+    warehouse = new_warehouse(spark, dataset)
+    warehouse.table("serving_messages").overwrite(serving_rows(raw_messages(spark, dataset)))
+    return warehouse
+
+
 def new_database_name() -> str:
     """A database name that no other run uses."""
     return f"shelfwatch_{uuid.uuid4().hex}"

@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import products, reports, search
+from shelfwatch.plans import load, mentions, serving
 from shelfwatch.plans.reporting import answer_as_measures, answer_report
 from shelfwatch.queries.defaults import (
     CHANNEL,
     REPORT_CALLS,
+    RUN_TIME,
     SEARCH_QUERY,
+    SERVING_CALLS,
     TODAY,
+    new_serving_store,
     new_warehouse,
     raw_messages,
 )
 from shelfwatch.session import run_together
-from shelfwatch.sources.dataset import read_table
+from shelfwatch.sources.dataset import inventory_of_lake, read_table, unpacked_lake
+from shelfwatch.vocabulary import PRODUCTS
 
 
 def message_stats(spark: SparkSession, dataset: str) -> DataFrame:
@@ -79,6 +84,14 @@ def top_products_by_channel(spark: SparkSession, dataset: str) -> DataFrame:
     return products.top_products_by_channel(raw_messages(spark, dataset))
 
 
+def refresh_product_mentions(spark: SparkSession, dataset: str) -> DataFrame:
+    """The stored mentions per product, channel and day, kept current through an upsert."""
+    warehouse = new_warehouse(spark, dataset, "raw_messages")
+    mentions.refresh_product_mentions(warehouse, PRODUCTS)
+    load.upsert_records(warehouse, read_table(spark, dataset, "lake_records"))
+    return warehouse.read("mention_sums")
+
+
 def keyword_mentions(spark: SparkSession, dataset: str) -> DataFrame:
     """How many messages mention each of the keywords that are watched after a load."""
     return products.keyword_mentions(raw_messages(spark, dataset))
@@ -107,6 +120,15 @@ def answer_report_calls(spark: SparkSession, dataset: str) -> DataFrame:
     return reduce(DataFrame.union, run_together(spark, *calls))
 
 
+def serve_reports_from_lake(spark: SparkSession, dataset: str) -> DataFrame:
+    """The figures of every report, from a serving table into which the lake was just loaded."""
+    store, files = new_serving_store(spark, dataset), inventory_of_lake(spark, dataset)
+    with unpacked_lake(spark, dataset) as lake:
+        served = serving.serve_reports_from_lake(store, lake, RUN_TIME, SERVING_CALLS, files)
+    figures = (answer_as_measures(spark, name, answer) for name, answer in served.answers)
+    return reduce(DataFrame.union, figures).where(F.col("status") == "ok").drop("status")
+
+
 def most_viewed(spark: SparkSession, dataset: str) -> DataFrame:
     """The five most viewed messages that have text."""
     return search.most_viewed(raw_messages(spark, dataset))

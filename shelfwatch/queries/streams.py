@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.queries.defaults import catch_up_with, new_warehouse
 from shelfwatch.session import scratch_folder
-from shelfwatch.sources.dataset import read_table, stream_table, unpacked_lake
+from shelfwatch.sources.dataset import stream_table, unpacked_lake
 from shelfwatch.sources.lake import read_landed
+from shelfwatch.sources.photos import with_sizes
 from shelfwatch.streaming import ingest, landing, monitors, rollups
 
 
@@ -28,10 +29,12 @@ def _catch_up(
 
 def ingest_lake_stream(spark: SparkSession, dataset: str) -> DataFrame:
     """A new raw table after the lake's files have been upserted as they arrived."""
-    warehouse = new_warehouse(spark, dataset)
-    arrivals = read_table(spark, dataset, "lake_files")
+    warehouse, options = new_warehouse(spark, dataset), catch_up_with(spark, dataset, "lake_files")
+    arriving = with_sizes(stream_table(spark, dataset, "lake_files"))
     with unpacked_lake(spark, dataset) as lake:
-        ingest.ingest_incremental(warehouse, lake, arrivals).awaitTermination()
+        ingest.ingest_incremental(
+            warehouse, lake, options=options, watch=False, notifications=arriving
+        ).awaitTermination()
     return warehouse.read("raw_messages").drop("raw_data")
 
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwatch.session import checkpoint_table
 from shelfwatch.sources.storage import StoragePath
@@ -97,15 +98,17 @@ def tasks_for(spark: SparkSession, size_bytes: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(size_bytes / BYTES_PER_TASK))
 
 
-def read_files(files: DataFrame, root: str, first_bytes: int | None = None) -> DataFrame:
+def read_files(
+    files: DataFrame, root: str, first_bytes: int | None = None, missing_ok: bool = False
+) -> DataFrame:
     """Add each listed file's bytes, or just its first ones, as ``content``.
 
-    Files spread evenly, whatever their folder.
+    Files spread evenly, whatever their folder. With ``missing_ok``, one that is gone has null.
     """
     spark = files.sparkSession
     work = files.agg(F.sum(F.least("size_bytes", F.lit(first_bytes)) + OPEN_COST_BYTES)).first()[0]
     schema = files.withColumn("content", F.lit(None).cast("binary")).schema
-    read = partial(_read, StoragePath(spark, root).qualified(), first_bytes)
+    read = partial(_read, StoragePath(spark, root).qualified(), first_bytes, missing_ok)
     return files.repartition(tasks_for(spark, work or 0), "file_path").mapInArrow(read, schema)
 
 
@@ -114,15 +117,17 @@ def write_files(files: DataFrame, root: str) -> int:
     return store_files(files.select("file_path", "content"), root).count()
 
 
-def store_files(files: DataFrame, root: str) -> DataFrame:
+def store_files(files: DataFrame, root: str, described: bool = False) -> DataFrame:
     """The rows of ``files`` without ``content``, each written to its file as it is computed.
 
-    A file appears whole or not at all, so a repeated task only writes the same files again.
+    A file appears whole or not at all, so a repeated task only writes the same files again. With
+    ``described``, ``size_bytes`` and ``modified_at`` are added as a listing would give them.
     """
     spark = files.sparkSession
     files = files.withColumn("content", F.col("content").cast("binary"))
-    store = partial(_store, StoragePath(spark, root).qualified())
-    return files.mapInArrow(store, files.drop("content").schema)
+    store = partial(_store, StoragePath(spark, root).qualified(), described)
+    facts = StructType.fromDDL(_ENTRIES)[1:3] if described else []
+    return files.mapInArrow(store, StructType([*files.drop("content").schema, *facts]))
 
 
 def _open_root(root: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -196,12 +201,17 @@ def _slices_by_size(batch: pa.RecordBatch) -> Batches:
     yield batch.slice(start)
 
 
-def _read(root: str, first_bytes: int | None, batches: Batches) -> Batches:
+def _read(root: str, first_bytes: int | None, missing_ok: bool, batches: Batches) -> Batches:
     system, base = _open_root(root)
 
-    def fetch(path: str) -> bytes:
-        with system.open_input_file(f"{base}/{path}") as stream:
-            return stream.read(first_bytes)
+    def fetch(path: str) -> bytes | None:
+        try:
+            with system.open_input_file(f"{base}/{path}") as stream:
+                return stream.read(first_bytes)
+        except FileNotFoundError:
+            if missing_ok:
+                return None
+            raise
 
     for batch in batches:
         for part in _slices_by_size(batch):
@@ -209,7 +219,7 @@ def _read(root: str, first_bytes: int | None, batches: Batches) -> Batches:
             yield part.append_column("content", pa.array(contents, pa.binary()))
 
 
-def _store(root: str, batches: Batches) -> Batches:
+def _store(root: str, described: bool, batches: Batches) -> Batches:
     system, base = _open_root(root)
     in_place = system.type_name in _IN_PLACE_WRITERS
 
@@ -229,4 +239,14 @@ def _store(root: str, batches: Batches) -> Batches:
             if in_place:
                 system.create_dir(f"{base}/{folder}")
         _for_each(system, put, contents, contents.values())
-        yield batch.drop_columns("content")
+        stored = batch.drop_columns("content")
+        yield _with_facts(system, base, stored) if described else stored
+
+
+def _with_facts(system: arrow_fs.FileSystem, base: str, files: pa.RecordBatch) -> pa.RecordBatch:
+    paths = [f"{base}/{path}" for path in files["file_path"].to_pylist()]
+    found = _for_each(system, system.get_file_info, paths)
+    facts = _entry_batch([_Entry("", info.size, info.mtime_ns // 1000, False) for info in found])
+    for name in ("size_bytes", "modified_at"):
+        files = files.append_column(name, facts[name])
+    return files

@@ -1,20 +1,21 @@
 """The JSON lake: ``<root>/<day>/<channel>[.<part>].json``, each file one array of records.
 
 ``<day>`` is ``YYYY-MM-DD`` or ``unknown``. Readers take any array file; writers keep files small
-enough for a task by splitting a busy channel's day into parts.
+enough for a task by splitting a busy channel's day into parts, and note them in the lake's
+manifests.
 """
 
 import logging
 import math
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections.abc import Collection, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.dates import UNKNOWN_DAY, calendar_day, from_stamp, stamp_of, utc_literal
+from shelfwatch.functions.dates import EPOCH, UNKNOWN_DAY, stamp_of, utc_day
 from shelfwatch.operators.joins import join_summary, with_keys, without_keys
-from shelfwatch.operators.merges import LAKE_KEY, landable_records, merge_keep_first
+from shelfwatch.operators.merges import landable_records, merge_keep_first
 from shelfwatch.operators.records import (
     lake_records,
     parse_lake_files,
@@ -24,6 +25,7 @@ from shelfwatch.operators.records import (
 from shelfwatch.schemas import RECORD_FIELDS
 from shelfwatch.session import checkpoint_table, temporary_scratch
 from shelfwatch.sources import file_tree
+from shelfwatch.sources.manifests import KEYS, OWN_ENDING, VERSION, Manifests
 
 logger = logging.getLogger(__name__)
 
@@ -34,18 +36,13 @@ FILE_ORDER = ("file_path", "record_index")
 
 _GROUP = ("lake_day", "channel_name")
 
-# A part is a number, or a hash of the content that in a snapshot follows the time of the run.
+# Other writers number the parts of a channel's day.
 _NUMBERED_ENDING = r"\.[0-9]+\.json\z"
-_HASHED_ENDING = r"\.(?:([0-9]{1,18})-)?[0-9a-f]{24}\.json\z"
 
 
 def is_day_file(path: Column) -> Column:
     """Whether a path below the root is that of a JSON file in exactly one folder."""
-    return path.rlike(r"\A[^/]+/[^/]*\.json\z")
-
-
-def _json_files(files: DataFrame) -> DataFrame:
-    return files.where(F.col("file_path").endswith(".json"))
+    return path.rlike(r"\A(?!\.\.?/)[^/]+/[^/]*\.json\z")
 
 
 def list_lake(
@@ -67,18 +64,19 @@ def list_lake(
     else:
         files = inventory.select("file_path", "size_bytes", "modified_at")
         files = files.where(F.col("file_path").startswith(f"{folder}/" if folder else ""))
-    return _json_files(files) if recursive else files.where(is_day_file(F.col("file_path")))
+    path = F.col("file_path")
+    return files.where(path.endswith(".json") if recursive else is_day_file(path))
 
 
 def list_snapshots(spark: SparkSession, root: str, first_run: int, last_run: int) -> DataFrame:
     """The files of the snapshots from ``first_run`` to ``last_run``, each with its ``run``.
 
-    A run is the stamp of its time. Only the folders of the runs' days are listed.
+    A run is the stamp of its time. The files come from the manifests that the runs wrote.
     """
-    days = F.sequence(*(calendar_day(from_stamp(F.lit(run))) for run in (first_run, last_run)))
-    folders = spark.range(1, numPartitions=1).select(F.explode(days.cast("array<string>")))
-    run = F.regexp_extract("file_path", _HASHED_ENDING, 1).try_cast("bigint")
-    files = file_tree.list_folders(folders, root, max_depth=1).withColumn("run", run)
+    first, last = (utc_day(EPOCH + timedelta(microseconds=run)) for run in (first_run, last_run))
+    days = [(first + timedelta(later)).isoformat() for later in range((last - first).days + 1)]
+    run = F.regexp_extract("file_path", OWN_ENDING, 1).try_cast("bigint")
+    files = Manifests(spark, root).files(days).select(*VERSION, run.alias("run"))
     return files.where(F.col("run").between(first_run, last_run))
 
 
@@ -143,30 +141,34 @@ def write_lake(records: DataFrame, root: str, order: Sequence[str] = ("record_se
     """Land records under their own day and channel, and return how many were new.
 
     Within a day and channel the first copy of a message stays: the landed one, or else the least
-    in ``order``. Only the files of the incoming days and channels are read, and none is changed,
-    so a stopped run loses nothing and can be repeated.
+    in ``order``. What has landed is known from the keys in the manifests. A file of the incoming
+    days and channels is parsed only if they lack it, and none is changed, so a stopped run loses
+    nothing and can be repeated.
     """
+    manifests = Manifests(records.sparkSession, root)
     with temporary_scratch(records.sparkSession, "landing"):
         incoming = checkpoint_table(landable_records(records))
-        landed, files = incoming.limit(0), _files_of(incoming, root).drop("stem").distinct()
-        if not files.isEmpty():
-            keys = with_lake_day(lake_records(parse_lake(files, root))).select(*LAKE_KEY)
-            landed = landed.unionByName(checkpoint_table(keys), allowMissingColumns=True)
-        merged = merge_keep_first(
-            landed.withColumn("is_new", F.lit(False)),
-            incoming.withColumn("is_new", F.lit(True)),
-            order,
-        )
-        new = checkpoint_table(merged.where("is_new"))
-        append_records(new, root)
-        count = new.count()
+        days = _days_of(incoming)
+        with manifests.writing(days) as files:
+            keys = _landed_keys(_files_of(incoming, files), manifests, days)
+            landed = incoming.limit(0).unionByName(keys, allowMissingColumns=True)
+            merged = merge_keep_first(
+                landed.withColumn("is_new", F.lit(False)),
+                incoming.withColumn("is_new", F.lit(True)),
+                order,
+            )
+            new = checkpoint_table(merged.where("is_new"))
+            per_day = dict(new.groupBy("lake_day").count().collect())
+            if per_day:
+                _store(_as_files(new, _file_path()), manifests, per_day)
+    count = sum(per_day.values())
     logger.info("landed %d new records in %s", count, root)
     return count
 
 
 def write_snapshot(records: DataFrame, root: str, as_of: datetime) -> int:
     """File records under the run's date, replacing what it held for their channels; count them."""
-    day = calendar_day(utc_literal(as_of)).cast("string")
+    day = F.lit(utc_day(as_of).isoformat())
     with temporary_scratch(records.sparkSession, "snapshot"):
         snapshot = checkpoint_table(records.withColumn("lake_day", day))
         replace_records(snapshot, root, run=stamp_of(as_of))
@@ -180,7 +182,10 @@ def append_records(records: DataFrame, root: str) -> None:
 
     A file is named after its content, so writing the same records again adds nothing.
     """
-    file_tree.write_files(_as_files(records).withColumn("file_path", _file_path()), root)
+    manifests = Manifests(records.sparkSession, root)
+    if days := _days_of(records):
+        with manifests.writing(days):
+            _store(_as_files(records, _file_path()), manifests, days)
 
 
 def replace_records(records: DataFrame, root: str, run: int | None = None) -> None:
@@ -190,11 +195,42 @@ def replace_records(records: DataFrame, root: str, run: int | None = None) -> No
     see them as new. Earlier ones are then overwritten by empty arrays; a stopped run may leave a
     record twice until it is repeated.
     """
-    earlier = _files_of(records, root).where(F.col("size_bytes") > len("[]"))
-    files = _as_files(records).select(_file_path(run).alias("file_path"), "content")
-    written = checkpoint_table(file_tree.store_files(files, root))
-    replaced = without_keys(_truly_owned(earlier, root), written)
-    file_tree.write_files(replaced.withColumn("content", F.lit("[]")), root)
+    manifests, days = Manifests(records.sparkSession, root), _days_of(records)
+    if not days:
+        return
+    with manifests.writing(days) as files:
+        earlier = _files_of(records, files).where(F.col("size_bytes") > len("[]")).drop("keys")
+        written = _store(_as_files(records, _file_path(run)), manifests, days)
+        replaced = without_keys(_truly_owned(earlier, root), written.select("file_path")).distinct()
+        if not replaced.isEmpty():
+            nothing = {"content": F.lit("[]"), "keys": F.array().cast(KEYS)}
+            _store(replaced.withColumns(nothing), manifests, days)
+
+
+def _days_of(records: DataFrame) -> list[str]:
+    return [day for (day,) in records.select("lake_day").distinct().collect()]
+
+
+def _store(files: DataFrame, manifests: Manifests, days: Collection[str]) -> DataFrame:
+    """Write files, and in the same job the manifest of them, which is returned."""
+    contents = files.select("file_path", "keys", "content")
+    return manifests.note(file_tree.store_files(contents, manifests.root, described=True), days)
+
+
+def _landed_keys(files: DataFrame, manifests: Manifests, days: Collection[str]) -> DataFrame:
+    """The keys in the files. Those that had to be parsed are noted, so that it happens once."""
+    known = files.where(F.isnotnull("keys")).select("lake_day", "keys")
+    unknown = files.where(F.isnull("keys")).select(*VERSION).distinct()
+    if not unknown.isEmpty():
+        key = F.when(F.isnotnull("record_index"), _record_key())
+        parsed = parse_lake(unknown, manifests.root).groupBy(*VERSION)
+        noted = manifests.note(parsed.agg(F.collect_set(key).alias("keys")), days)
+        known = known.union(noted.select(*known.columns))
+    return known.select("lake_day", F.inline("keys"))
+
+
+def _record_key() -> Column:
+    return F.struct("channel_name", "message_id")
 
 
 def _plain_stem() -> Column:
@@ -213,18 +249,15 @@ def _file_path(run: int | None = None) -> Column:
     return F.concat_ws(".", _file_stem(), part, F.lit("json"))
 
 
-def _files_of(records: DataFrame, root: str) -> DataFrame:
+def _files_of(records: DataFrame, files: DataFrame) -> DataFrame:
     """The files whose names fit the records' days and channels, each with the ``stem`` that fits.
 
     Other writers use a channel's plain name, whatever its characters.
     """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    days = records.select("lake_day").distinct().repartition(cores)
-    listed = _json_files(file_tree.list_folders(days, root, max_depth=1))
-    endings = (r"\.json\z", rf"{_NUMBERED_ENDING}|{_HASHED_ENDING}|\.json\z")
+    endings = (r"\.json\z", rf"{_NUMBERED_ENDING}|{OWN_ENDING}|\.json\z")
     stems = F.array_distinct(F.array(*(F.regexp_replace("file_path", end, "") for end in endings)))
     wanted = records.select(F.explode(F.array(_plain_stem(), _file_stem())).alias("stem"))
-    return with_keys(listed.withColumn("stem", F.explode(stems)), wanted)
+    return with_keys(files.withColumn("stem", F.explode(stems)), wanted)
 
 
 def _truly_owned(files: DataFrame, root: str) -> DataFrame:
@@ -243,8 +276,8 @@ def _truly_owned(files: DataFrame, root: str) -> DataFrame:
     return files.where(clear).select(path).union(checkpoint_table(owned.select(path)))
 
 
-def _as_files(records: DataFrame) -> DataFrame:
-    """The ``content`` of each ``part`` of each day and channel.
+def _as_files(records: DataFrame, path: Column) -> DataFrame:
+    """The ``file_path``, ``content`` and ``keys`` of each part of each day and channel.
 
     A group is hashed into as many parts as its size asks for, so no list here grows much beyond
     ``RECORDS_PER_FILE`` records.
@@ -256,5 +289,9 @@ def _as_files(records: DataFrame) -> DataFrame:
     return (
         join_summary(records, busy, _GROUP)
         .groupBy(*_GROUP, part)
-        .agg(F.concat(F.lit("[\n  "), lines, F.lit("\n]\n")).alias("content"))
+        .agg(
+            F.concat(F.lit("[\n  "), lines, F.lit("\n]\n")).alias("content"),
+            F.collect_list(_record_key()).alias("keys"),
+        )
+        .withColumn("file_path", path)
     )

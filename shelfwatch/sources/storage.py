@@ -1,7 +1,8 @@
 """Small file operations through the cluster's own Hadoop file systems and credentials."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,11 @@ def as_pattern(path: str) -> str:
     return f"{parent}{slash}{{{name}}}"
 
 
+def as_literal(path: str) -> str:
+    """``path`` for a reader, which would take some of its characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class StoragePath:
     """A file or folder on any file system that Spark itself can read."""
 
@@ -45,6 +51,21 @@ class StoragePath:
         for status in self._files.listStatus(self._path) if self.exists() else ():
             yield status.getPath().getName()
 
+    def folder_times(self, names: Iterable[str]) -> dict[str, int]:
+        """For each of these subfolders that exists, when a file was last put into it or taken out.
+
+        An object store keeps no such time, and gives 0.
+        """
+        if not self.exists():
+            return {}
+        is_timed = self._files.getUri().getScheme() in _RENAMING_SCHEMES
+        paths = {name: self._path.suffix(f"/{name}") for name in names}
+        return {
+            name: self._files.getFileStatus(path).getModificationTime() if is_timed else 0
+            for name, path in paths.items()
+            if self._files.exists(path)
+        }
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

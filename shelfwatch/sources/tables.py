@@ -7,21 +7,26 @@ DataFrame keeps showing the rows that it was read from. A table has one writer a
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwatch.operators.joins import with_keys, without_keys
-from shelfwatch.session import with_settings
+from shelfwatch.operators.key_ranges import near_keys
+from shelfwatch.operators.merges import compare_rows
+from shelfwatch.session import checkpoint_table, temporary_scratch, with_settings
 from shelfwatch.sources.storage import StoragePath
 
 # Spark's name for the partition of nulls. It holds all rows of a table that has no days.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 DAY_COLUMN = "day"
 
+# Several row groups to a file, so that the statistics of a sorted one can rule most of it out.
+ROW_GROUP_BYTES = 8 << 20
+
 # Even a small write can be hundreds of day files, which one task would open one by one.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
@@ -45,12 +50,37 @@ class Pointer(NamedTuple):
     columns: str
     folders: dict[str, str]
     changed_in: dict[str, int]
-    follows: dict[str, int]
+    follows: dict[str, Any]
 
     def days_changed_after(self, writes: int) -> list[str]:
         return [day for day, write in self.changed_in.items() if write > writes]
 
 
+class Draft(NamedTuple):
+    """A write whose files are complete, and which no reader sees until it is committed.
+
+    The draft of an update that alters any row has those rows as ``changes``, each with the
+    ``change`` in its number of copies. They lie in the scratch folder of whoever staged it.
+    """
+
+    table: "Table"
+    before: Pointer
+    after: Pointer
+    changes: DataFrame | None = None
+
+    @property
+    def days(self) -> list[str]:
+        """The days that it changes or empties."""
+        return self.after.days_changed_after(self.before.writes)
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The table as it will be."""
+        return self.table.read(days, at=self.after)
+
+    def commit(self, follows: Mapping[str, Any] | None = None) -> None:
+        self.table.switch(self.after._replace(follows={**self.after.follows, **(follows or {})}))
+
+
 def day_name(day: str) -> Column:
     """The name of the partition that the SQL expression ``day`` puts a row in."""
     return F.coalesce(F.expr(day).cast("string"), F.lit(NO_DAY))
@@ -66,7 +96,8 @@ class Table:
     """A table in a folder of its own.
 
     ``day`` is the SQL expression that partitions it; a table without one is always written whole.
-    ``on_switch`` is called whenever the pointer has moved.
+    Day files are sorted by ``order``. They also hold the ``bigint`` columns of ``lookups``, which
+    can serve as keys but which readers don't see. ``on_switch`` is called when the pointer moved.
     """
 
     def __init__(
@@ -74,12 +105,16 @@ class Table:
         spark: SparkSession,
         folder: str,
         day: str | None = None,
+        order: Sequence[str] = (),
+        lookups: Mapping[str, Callable[[], Column]] | None = None,
         on_switch: Callable[["Table"], None] = lambda table: None,
     ):
         self.spark = spark
         self.folder = StoragePath(spark, folder).qualified()
         self.name = self.folder.rpartition("/")[2]
         self.day = day
+        self._order = order
+        self._lookups = lookups or {}
         self._on_switch = on_switch
         self._pointer_file = StoragePath(spark, f"{self.folder}/current.json")
 
@@ -92,91 +127,144 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.folder}")
         return Pointer(**json.loads(self._pointer_file.read_text()))
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
+    def switch(self, pointer: Pointer) -> None:
+        """Show readers the table of that pointer, in one step."""
+        self._pointer_file.replace_text(json.dumps(pointer._asdict(), indent=1, sort_keys=True))
+        self._on_switch(self)
+
+    def read(self, days: Collection[str] | None = None, at: Pointer | None = None) -> DataFrame:
         """All rows, or those of some days. No folder of another day is listed."""
-        pointer = self.pointer()
+        pointer = at or self.pointer()
         wanted = pointer.folders if days is None else pointer.folders.keys() & days
         paths = [f"{self.folder}/{pointer.folders[day]}" for day in sorted(wanted)]
         if not paths:
             return no_rows(self.spark, pointer.columns)
         return self.spark.read.schema(pointer.columns).options(**_READ_OPTIONS).parquet(*paths)
 
+    def find(self, keys: DataFrame, days: Collection[str] | None = None) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in its columns, in any day or in ``days``.
+
+        Ranges around integer keys are pushed to the scan. The days are found first, from the key
+        columns alone, so whole rows are read only where some are wanted.
+        """
+        pointer = self.pointer()
+        if not pointer.folders:
+            return self.read(at=pointer)
+        columns = ", ".join([pointer.columns, *(f"{name} BIGINT" for name in self._lookups)])
+        in_files, is_near = pointer._replace(columns=columns), near_keys(keys)
+
+        def matches(days: Collection[str] | None) -> DataFrame:
+            return with_keys(self._with_lookups(self.read(days, in_files).where(is_near)), keys)
+
+        if self.day and days is None:
+            days = self._days_of(matches(None))
+        return matches(days).drop(*self._lookups)
+
     def create_if_absent(self, schema: StructType | str) -> "Table":
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._switch(no_rows(self.spark, schema).schema, {}, (), {})
+            self.overwrite(no_rows(self.spark, schema), days=())
         return self
 
+    def stage(
+        self, rows: DataFrame, days: Collection[str] | None = None, by_day: bool = False
+    ) -> Draft:
+        """Write ``rows`` as the content of the whole table, or of ``days``, in which they must lie.
+
+        With ``by_day`` they are taken to come from day files already, and are not shuffled.
+        """
+        before = self.pointer() if self.exists() else Pointer(0, "", {}, {}, {})
+        written = self._write(rows, by_day) if days is None or days else {}
+        replaced = set(before.folders if days is None else days)
+        kept = {day: folder for day, folder in before.folders.items() if day not in replaced}
+        if strays := sorted(kept.keys() & written):
+            raise ValueError(f"{self.name} got rows of days that were to stay: {strays}")
+        after = before._replace(
+            writes=before.writes + 1,
+            columns=rows.schema.toNullable().toDDL(),
+            folders={**kept, **written},
+            changed_in=before.changed_in | dict.fromkeys([*replaced, *written], before.writes + 1),
+        )
+        return Draft(self, before, after)
+
     def overwrite(
         self,
         rows: DataFrame,
         days: Collection[str] | None = None,
-        follows: Mapping[str, int] | None = None,
+        follows: Mapping[str, Any] | None = None,
     ) -> None:
-        """Make ``rows`` the content of the whole table, or of ``days``, in which they must lie."""
-        folder = f"data/{uuid.uuid4().hex}"
-        path = f"{self.folder}/{folder}"
-        if self.day:
-            by_day = rows.withColumn(DAY_COLUMN, F.expr(self.day)).hint("rebalance", DAY_COLUMN)
-            writer = with_settings(by_day, _WRITE_SETTINGS).write.options(**_WRITE_OPTIONS)
-            writer.partitionBy(DAY_COLUMN).parquet(path)
-            names = StoragePath(self.spark, path).names()
-            written = {name.partition("=")[2]: f"{folder}/{name}" for name in names if "=" in name}
-        else:
-            rows.write.parquet(path)
-            written = {NO_DAY: folder}
-        self._switch(rows.schema, written, days, follows or {})
+        """:meth:`stage` and commit."""
+        self.stage(rows, days).commit(follows)
 
-    def update(
+    def stage_update(
         self,
-        incoming: DataFrame,
         keys: DataFrame,
         merge: Callable[[DataFrame], DataFrame],
+        days: Collection[str] | None = None,
         found: DataFrame | None = None,
-        computed_keys: Mapping[str, Column] | None = None,
-        follows: Mapping[str, int] | None = None,
-    ) -> None:
-        """Replace the rows that agree with a row of ``keys`` by what ``merge`` makes of them.
+    ) -> Draft:
+        """Replace the rows of :meth:`find`, unless already ``found``, by what ``merge`` makes.
 
-        Only their days and those of the ``incoming`` rows are rewritten. Finding them takes a scan
-        of the key columns, unless the caller has ``found`` those rows already. The columns of
-        ``keys`` are the table's own or given in ``computed_keys``.
+        The outcome is compared with them first, and only days in which it differs are written.
         """
+        stored = self.find(keys, days) if found is None else found
+        merged = merge(stored).to(self.read(days=()).schema)
+        if not self.pointer().folders:
+            return self._stage_first(merged)
+        compared = checkpoint_table(compare_rows(stored, merged))
+        changes = compared.where(F.col("change") != 0).drop("copies")
+        changed_days = self._days_of(changes)
+        if not changed_days:
+            return self.stage(merged, days=())
+        copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+        new = compared.where(self._day_name().isin(changed_days)).select("*", copies)
+        rows = without_keys(self._with_lookups(self.read(changed_days)), keys)
+        both = rows.select(merged.columns).union(new.select(merged.columns))
+        return self.stage(both, changed_days)._replace(changes=changes)
 
-        def stored(days: Collection[str] | None = None) -> DataFrame:
-            return self.read(days).withColumns(dict(computed_keys or {}))
-
-        pointer, days = self.pointer(), None
-        if self.day and pointer.folders:
-            old = with_keys(stored(), keys) if found is None else found
-            both = old.select(day_name(self.day)).union(incoming.select(day_name(self.day)))
-            days = [day for (day,) in both.distinct().collect()]
-        part, schema = stored(days), StructType.fromDDL(pointer.columns)
-        merged = merge(with_keys(part, keys).select(schema.names)).to(schema)
-        self.overwrite(without_keys(part, keys).select(schema.names).union(merged), days, follows)
+    def update(
+        self,
+        keys: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        days: Collection[str] | None = None,
+        found: DataFrame | None = None,
+        follows: Mapping[str, Any] | None = None,
+    ) -> None:
+        """:meth:`stage_update` and commit."""
+        with temporary_scratch(self.spark, "update"):
+            self.stage_update(keys, merge, days, found).commit(follows)
 
     def replace(self, rows: DataFrame, keys: DataFrame, found: DataFrame | None = None) -> None:
         """Remove the rows that agree with a row of ``keys`` in its columns, and add ``rows``."""
-        self.create_if_absent(rows.schema).update(rows, keys, lambda _: rows, found)
+        self.create_if_absent(rows.schema).update(keys, lambda _: rows, found=found)
 
-    def _switch(
-        self,
-        schema: StructType,
-        written: Mapping[str, str],
-        days: Collection[str] | None,
-        follows: Mapping[str, int],
-    ) -> None:
-        before = self.pointer() if self.exists() else Pointer(0, "", {}, {}, {})
-        replaced = set(before.folders if days is None else days)
-        kept = {day: folder for day, folder in before.folders.items() if day not in replaced}
-        if strays := sorted(kept.keys() & written):
-            raise ValueError(f"{self.name} got rows of days that were to stay: {strays}")
-        after = Pointer(
-            writes=before.writes + 1,
-            columns=schema.toNullable().toDDL(),
-            folders={**kept, **written},
-            changed_in=before.changed_in | dict.fromkeys([*replaced, *written], before.writes + 1),
-            follows={**before.follows, **follows},
-        )
-        self._pointer_file.replace_text(json.dumps(after._asdict(), indent=1, sort_keys=True))
-        self._on_switch(self)
+    def _stage_first(self, rows: DataFrame) -> Draft:
+        """An empty table has nothing to compare with, so every row is a change."""
+        if rows.isEmpty():
+            return self.stage(rows, days=())
+        draft = self.stage(rows)
+        return draft._replace(changes=rows.withColumn("change", F.lit(1)))
+
+    def _day_name(self) -> Column:
+        return day_name(self.day or "NULL")
+
+    def _days_of(self, rows: DataFrame) -> list[str]:
+        return [day for (day,) in rows.select(self._day_name()).distinct().collect()]
+
+    def _with_lookups(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: column() for name, column in self._lookups.items()})
+
+    def _write(self, rows: DataFrame, by_day: bool) -> dict[str, str]:
+        """Write to a new folder, and return the place of each day in it."""
+        folder = f"data/{uuid.uuid4().hex}"
+        path = f"{self.folder}/{folder}"
+        if not self.day:
+            rows.write.parquet(path)
+            return {NO_DAY: folder}
+        rows = self._with_lookups(rows).withColumn(DAY_COLUMN, F.expr(self.day))
+        if not by_day:
+            rows = with_settings(rows.hint("rebalance", DAY_COLUMN), _WRITE_SETTINGS)
+        writer = rows.sortWithinPartitions(DAY_COLUMN, *self._order).write.options(**_WRITE_OPTIONS)
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(DAY_COLUMN).parquet(path)
+        names = StoragePath(self.spark, path).names()
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names if "=" in name}

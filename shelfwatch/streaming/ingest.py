@@ -1,8 +1,9 @@
 """Incremental loading: upsert only the lake files that haven't been loaded yet.
 
 A stream over the lake itself would index every file in one process and remember it for ever. So
-the executors look for new and changed files and announce them in a Parquet log, and the stream
-follows that log.
+the stream's rows are notifications of files: a store's events, or the lake's own manifests. Files
+of which nobody gives notice, such as those from before the first start, are found by a sweep in
+which the executors list the lake. It announces them in a Parquet log that the stream follows too.
 """
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch import schemas
-from shelfwatch.operators.joins import with_keys, without_keys
+from shelfwatch.operators.joins import without_keys
 from shelfwatch.operators.ordering import last_per_key
-from shelfwatch.operators.records import coerce_records, lake_records, reject_invalid
-from shelfwatch.plans.load import record_problems
+from shelfwatch.operators.records import (
+    coerce_records,
+    lake_records,
+    parse_lake_files,
+    reject_invalid,
+)
+from shelfwatch.plans.load import merge_messages, record_problems
 from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.session import checkpoint_table, run_together, temporary_scratch
-from shelfwatch.sources.lake import FILE_ORDER, list_lake, parse_lake
+from shelfwatch.sources.file_tree import read_files
+from shelfwatch.sources.lake import FILE_ORDER, is_day_file, list_lake
 from shelfwatch.sources.storage import StoragePath, as_pattern
 from shelfwatch.streaming.runner import CATCH_UP, StreamOptions, start_stream
 
@@ -29,9 +36,9 @@ def _log_folder(warehouse: Warehouse) -> str:
 
 
 def announce_files(warehouse: Warehouse, lake: str, inventory: DataFrame | None = None) -> None:
-    """Add the lake's day files to the log, unless it has them with the same size and time.
+    """Sweep: add the lake's day files to the log, unless it has them with the same size and time.
 
-    An ``inventory``, such as a store's notifications of new objects, spares the listing.
+    An ``inventory`` of the lake spares the listing.
     """
     spark, log = warehouse.spark, _log_folder(warehouse)
     with temporary_scratch(spark, "announce"):
@@ -49,6 +56,8 @@ def ingest_incremental(
     arrivals: DataFrame | None = None,
     options: StreamOptions = CATCH_UP,
     watch: bool = True,
+    notifications: DataFrame | None = None,
+    inventory: DataFrame | None = None,
 ) -> StreamingQuery:
     """Upsert each new file of the lake into ``raw_messages``, setting aside what can't be loaded.
 
@@ -56,34 +65,48 @@ def ingest_incremental(
     ``scraped_at`` is the time of the first file that brought it. A lake that was copied has lost
     its files' times; ``arrivals`` can give them back, as ``file_path`` and ``modified_at``.
 
-    The lake is listed once at the start and, if the stream keeps running, once a trigger. Without
-    ``watch`` it never is, and whoever learns of new files calls :func:`announce_files`.
+    ``notifications`` is a stream of ``file_path``, ``size_bytes`` and ``modified_at``, in any order
+    and with repeats. With it a trigger costs only what its new files do, and the lake is swept just
+    once, for the files from before. Without it the lake is swept at every start and trigger.
+
+    An ``inventory`` is swept at the start in the lake's place, and nothing is ever listed. Nor is
+    anything without ``watch``; whoever learns of other files then calls :func:`announce_files`.
     """
-    spark = warehouse.spark
+    spark, log = warehouse.spark, _log_folder(warehouse)
     warehouse.table("raw_messages").create_if_absent(schemas.RAW_MESSAGES)
-    log = spark.readStream.schema(schemas.INVENTORY).parquet(as_pattern(_log_folder(warehouse)))
-    # A row without a file makes a batch of every trigger, in which to look again.
-    ticks = spark.readStream.load(format="rate", numPartitions=1)
-    announced = log.unionByName(ticks.select(), allowMissingColumns=True)
+    files = spark.readStream.schema(schemas.INVENTORY).parquet(as_pattern(log))
+    polls = watch and notifications is None and inventory is None
+    if notifications is None:
+        # A row without a file makes a batch of every trigger, in which to look again.
+        ticks = spark.readStream.load(format="rate", numPartitions=1)
+        name, files = "ingest_lake", files.unionByName(ticks.select(), allowMissingColumns=True)
+    else:
+        notified = notifications.select(*files.columns).where(is_day_file(F.col("file_path")))
+        # The files seen so far are state on disk, in which a batch looks up only its own.
+        name, files = "ingest_notified", files.union(notified).dropDuplicates()
 
     def apply_batch(batch: DataFrame) -> None:
-        files = batch.dropna(subset="file_path")
-        if not files.isEmpty():
-            _load(warehouse, lake, files, arrivals)
-        if watch and options.every:
+        new_files = batch.dropna(subset="file_path")
+        if not new_files.isEmpty():
+            _load(warehouse, lake, new_files, arrivals)
+        if polls and options.every:
             announce_files(warehouse, lake)
 
-    if watch:
-        announce_files(warehouse, lake)
-    return start_stream(warehouse, "ingest_lake", announced, apply_batch, options)
+    if polls or inventory is not None or (watch and not StoragePath(spark, log).exists()):
+        announce_files(warehouse, lake, inventory)
+    return start_stream(warehouse, name, files, apply_batch, options)
 
 
 def _load(warehouse: Warehouse, lake: str, files: DataFrame, arrivals: DataFrame | None) -> None:
+    """Read each file once, as its latest notification has it. One that is gone is 'missing'."""
+    files = last_per_key(files, ["file_path"], ["modified_at", "size_bytes"])
     if arrivals is not None:
         times = arrivals.select("file_path", F.col("modified_at").alias("arrived_at"))
         files = files.join(times, "file_path", "left")
         files = files.withColumn("modified_at", F.coalesce("arrived_at", "modified_at"))
-    parsed = checkpoint_table(parse_lake(files, lake))
+    contents = read_files(files, lake, missing_ok=True).withColumn("is_gone", F.isnull("content"))
+    problem = F.when(F.col("is_gone"), "missing").otherwise(F.col("problem"))
+    parsed = checkpoint_table(parse_lake_files(contents).withColumn("problem", problem))
     accepted, refused = reject_invalid(lake_records(parsed))
     run_together(
         warehouse.spark,
@@ -102,7 +125,7 @@ def _upsert(warehouse: Warehouse, incoming: DataFrame) -> None:
     ids = incoming.select("message_id")
     arrived = incoming.select("message_id", *POSITION)
     positions = warehouse.table("ingest_positions").create_if_absent(arrived.schema)
-    known = checkpoint_table(with_keys(positions.read(), ids))
+    known = checkpoint_table(positions.find(ids))
 
     def merge(stored: DataFrame) -> DataFrame:
         fields = [name for name in stored.columns if name not in ("message_id", "scraped_at")]
@@ -117,6 +140,6 @@ def _upsert(warehouse: Warehouse, incoming: DataFrame) -> None:
             .select("message_id", "last.*", "scraped_at")
         )
 
-    warehouse.table("raw_messages").update(incoming, ids, merge)
+    merge_messages(warehouse, "raw_messages", ids, merge)
     latest = last_per_key(known.unionByName(arrived), ["message_id"], POSITION)
-    positions.update(arrived, ids, lambda _: latest, found=known)
+    positions.replace(latest, ids, found=known)

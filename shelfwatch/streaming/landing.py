@@ -42,6 +42,6 @@ def land_posts(
             everything = without_keys(stored, keys).unionByName(new)
             replace_records(checkpoint_table(with_keys(everything, corrected)), lake)
         # The day is a part of the key, so a displaced row lies where its successor does.
-        firsts.replace(new, keys, found=new)
+        firsts.replace(new, keys, found=with_keys(stored, keys))
 
     return start_stream(warehouse, "land_posts", records, apply_batch, options)

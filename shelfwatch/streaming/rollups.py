@@ -58,7 +58,6 @@ class Rollup:
         if self.totals.pointer().follows != coming:
             change = self._contributions(latest, 1).unionByName(self._contributions(displaced, -1))
             self.totals.update(
-                change,
                 change.select(*self.groups),
                 lambda stored: self._add_up(stored.select(*change.columns).unionByName(change)),
                 follows=coming,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfwatch.sources import manifests
 from shelfwatch.sources.dataset import TABLES
 from tests.networks import CLASSES, finished_network
 
@@ -57,6 +58,12 @@ def read_tree(root: Path | str) -> dict[str, bytes]:
     return {str(path.relative_to(root)): path.read_bytes() for path in files}
 
 
+def lake_tree(root: Path | str) -> dict[str, bytes]:
+    """The files of a lake but for its manifests."""
+    files = read_tree(root).items()
+    return {path: content for path, content in files if not path.startswith(f"{manifests.FOLDER}/")}
+
+
 def message(message_id: int, text: str | None = "hello", **fields) -> dict:
     """A row of ``raw_messages``."""
     usual = {"channel_name": "shop", "message_date": at("2026-03-30 12:00"), "views": 10}

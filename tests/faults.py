@@ -5,20 +5,20 @@ from contextlib import contextmanager
 
 import pytest
 
-from shelfwatch.sources.tables import Table
+from shelfwatch.sources.tables import Draft
 
 
 @contextmanager
 def stopped_before_writing(table_name: str) -> Iterator[None]:
     """The block must die when it has written new files for the table, but not yet its pointer."""
-    switch = Table._switch
+    commit = Draft.commit
 
-    def dying_switch(table, schema, written, days, follows):
-        if written and table.name == table_name:
+    def dying_commit(draft, follows=None):
+        if draft.days and draft.table.name == table_name:
             raise RuntimeError("stopped for the test")
-        switch(table, schema, written, days, follows)
+        commit(draft, follows)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_switch", dying_switch)
+        patch.setattr(Draft, "commit", dying_commit)
         with pytest.raises(Exception, match="stopped for the test"):
             yield

@@ -241,3 +241,37 @@ def test_results_load_whole_and_replace_or_append(warehouse, tmp_path):
 def test_report_on_a_missing_table_is_a_notice(spark, tmp_path, caplog):
     assert queries.image_analysis(spark, str(tmp_path)).isEmpty()
     assert "no table image_detections" in caplog.text
+
+
+def stand_in_decoder():
+    """Reads a made-up format: 'BM', a width, a height and one colour."""
+
+    def decode(content):
+        width, height, *colour = content[2:]
+        return np.full((height, width, 3), colour, np.uint8)
+
+    return decode
+
+
+def test_callers_decoder_needs_no_path_on_the_driver_and_no_copy(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    files = {"shop/1.bmp": b"BM\4\2\xff\0\0", "_odd/[2].bmp": b"BM\1\1\0\0\xff"}
+    files |= {"shop/cut.bmp": b"BM\4", "shop/page.jpg": b"<html>!", "shop/empty.png": b""}
+    root = write_tree(tmp_path / "photos", files)
+    table = frame(spark, "image_files", [{"image_path": p, "content": c} for p, c in files.items()])
+    monkeypatch.setattr(type(table), "toLocalIterator", None)
+    monkeypatch.delattr(file_tree, "store_files")
+    expected = [("bmp", True, 4, 85.0), ("bmp", True, 1, 85.0), ("bmp", False, None, None)]
+    expected += [("unknown", False, None, None)] * 2
+    for store in (Photos.in_folder(spark, root), Photos.in_table(table)):
+        decoded = photos.decode_images(store.decoded_by(stand_in_decoder()))
+        assert_rows(decoded.select("image_format", "readable", "width", "brightness"), expected)
+    readable = photos.check_readable(store.decoded_by(stand_in_decoder())).where("readable")
+    assert readable.count() == 2
+
+    detector = model_detector(stand_in_loader())
+    scoring = enrich.PhotoScoring(root, detector, decoder=stand_in_decoder())
+    assert enrich.enrich_photo_store(warehouse, scoring, warehouse.exports, NOW) == 5
+    seen = warehouse.read("image_detections").where("total_detections > 0").select("category")
+    assert_rows(seen, [("lifestyle",), ("product_display",)])

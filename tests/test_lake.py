@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 
 from shelfwatch.sources import file_tree, lake
-from tests.building import NOW, arrival, at, frame, read_tree, record, write_tree
+from tests.building import NOW, arrival, at, frame, lake_tree, record, write_tree
 from tests.comparing import assert_rows
 
 
@@ -50,14 +50,14 @@ def test_task_that_dies_while_writing_is_repeated_harmlessly(spark, tmp_path):
     files = spark.range(6, numPartitions=2).selectExpr("'a/' || id AS file_path", "'x' AS content")
     stored = file_tree.store_files(files, str(tmp_path))
     assert stored.mapInArrow(die_at_first_attempt, stored.schema).count() == 6
-    assert read_tree(tmp_path) == {f"a/{number}": b"x" for number in range(6)}
+    assert lake_tree(tmp_path) == {f"a/{number}": b"x" for number in range(6)}
 
 
 def test_files_cannot_be_written_outside_the_root(spark, tmp_path):
     files = spark.createDataFrame([("a/../../b", "text")], "file_path STRING, content STRING")
     with pytest.raises(Exception, match="lies outside"):
         file_tree.write_files(files, str(tmp_path / "root"))
-    assert read_tree(tmp_path) == {}
+    assert lake_tree(tmp_path) == {}
 
 
 def test_missing_lake_has_no_rows(spark, tmp_path):
@@ -95,17 +95,17 @@ def test_string_that_holds_an_object_is_no_record(spark, tmp_path):
 
 def test_landed_records_win_and_no_file_changes(spark, tmp_path):
     given = {"2026-03-30/shop.json": [record(1, views=1)], "2026-03-29/shop.json": [record(2)]}
-    before = read_tree(write_tree(tmp_path, given))
+    before = lake_tree(write_tree(tmp_path, given))
     records = arrivals(spark, arrival(1, 1), arrival(3, 2, views=3), arrival(2, 2, views=2))
     assert [lake.write_lake(records, str(tmp_path)) for _ in range(2)] == [1, 0]
-    assert read_tree(tmp_path).items() >= before.items()
+    assert lake_tree(tmp_path).items() >= before.items()
     expected = [("2026-03-30", 1, 1), ("2026-03-30", 2, 2), ("2026-03-29", 2, 0)]
     assert_rows(landed(spark, tmp_path, "views"), expected)
 
 
 def test_files_are_utf8_arrays_with_explicit_nulls(spark, tmp_path):
     lake.write_lake(arrivals(spark, arrival(1, 1, message_text="ጤና")), str(tmp_path))
-    ((path, content),) = read_tree(tmp_path).items()
+    ((path, content),) = lake_tree(tmp_path).items()
     assert path.startswith("2026-03-30/shop.") and "ጤና".encode() in content
     nulls = dict.fromkeys(["has_media", "image_path", "views", "forwards", "replies"])
     assert json.loads(content) == [record(1, message_text="ጤና", **nulls)]
@@ -119,7 +119,7 @@ def test_nothing_to_land_writes_nothing(spark, tmp_path):
 def test_busy_day_is_split_into_bounded_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lake, "RECORDS_PER_FILE", 50)
     lake.write_lake(arrivals(spark, *(arrival(n, n) for n in range(1, 501))), str(tmp_path))
-    sizes = [len(json.loads(content)) for content in read_tree(tmp_path).values()]
+    sizes = [len(json.loads(content)) for content in lake_tree(tmp_path).values()]
     assert (len(sizes), sum(sizes)) == (10, 500) and max(sizes) < 100
 
 
@@ -134,7 +134,7 @@ def test_snapshot_replaces_only_its_day_and_channels(spark, tmp_path):
 def test_snapshot_day_is_that_in_utc(spark, tmp_path):
     records = arrivals(spark, arrival(1, 1))
     lake.write_snapshot(records, str(tmp_path), at("2026-04-01T01:00+03:00"))
-    (path,) = read_tree(tmp_path)
+    (path,) = lake_tree(tmp_path)
     assert path.startswith("2026-03-31/shop.")
 
 

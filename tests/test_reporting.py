@@ -1,10 +1,17 @@
 """Calls to the report job."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
+from shelfwatch.cli import main
 from shelfwatch.plans.reporting import answer_report
+from shelfwatch.plans.serving import LOAD_SUMMARY, serve_reports_from_lake
 from shelfwatch.plans.warehouse import Warehouse
-from tests.building import NOW, at, frame, message, read_tree
+from shelfwatch.sources import tables
+from tests.building import NOW, at, frame, message, read_tree, record, write_tree
+from tests.scans import days_opened, rows_read
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +38,10 @@ def stored(spark, tmp_path_factory):
         ("channel_activity", {"channel": "shop", "days": 30}, "avg_views", [7, 1]),
         ("channel_activity", {}, "total_messages", [3]),
         ("visual_by_channel", {}, "channel_name", ["stall", "shop"]),
+        ("channel_daily_activity", {"channel": "shop", "days": 12}, "avg_views", [7, 1]),
+        ("channel_activity_summary", {"channel": "shop"}, "overall_avg_views", [4]),
+        ("channel_summary", {}, "channel_name", ["shop", "stall"]),
+        ("most_viewed", {}, "message_id", [3, 1, 2]),
     ],
 )
 def test_answers_come_in_order_and_change_nothing(stored, name, parameters, column, expected):
@@ -50,6 +61,8 @@ def test_answers_come_in_order_and_change_nothing(stored, name, parameters, colu
         ("search_messages", {}, "invalid", "needs a query"),
         ("channel_activity", {"channel": "Shop", "days": 0}, "invalid", "from 1 to 30"),
         ("channel_activity", {"channel": "Shop"}, "not_found", "no channel"),
+        ("channel_activity_summary", {"channel": "Shop"}, "not_found", "no channel"),
+        ("message_stats", {"source": "dim_dates"}, "invalid", "no table of messages"),
     ],
 )
 def test_bad_calls_are_refused_with_a_reason(stored, name, parameters, status, reason):
@@ -62,3 +75,46 @@ def test_missing_detections_are_a_notice_but_no_warehouse_is_an_error(stored, wa
     assert "no detection table" in caplog.text
     with pytest.raises(FileNotFoundError):
         answer_report(warehouse, "image_analysis", NOW)
+
+
+def test_reports_need_only_the_serving_table_and_see_its_latest_load(warehouse, tmp_path):
+    lake = write_tree(tmp_path / "lake", {"a/b/c.json": [record(1, views=2)], "cut.json": "[{"})
+    served = serve_reports_from_lake(warehouse, lake, NOW, [("daily_trends", {"days": 0})])
+    assert (served.load.records_loaded, served.load.corrupt_files) == (1, 1)
+    statuses = [(name, answer.status) for name, answer in served.answers]
+    assert statuses == [*((name, "ok") for name in LOAD_SUMMARY), ("daily_trends", "invalid")]
+    assert not warehouse.table("raw_messages").exists()
+
+    write_tree(tmp_path / "lake", {"d.json": [record(1, views=4), record(2, views=8)]})
+    main(["mentions", "--warehouse", warehouse.folder])
+    main(["load-serving", "--lake", lake, "--warehouse", warehouse.folder])
+    stats = answer_report(warehouse.ensure_tables(), "message_stats", NOW).rows.first()
+    assert (stats.total_messages, stats.average_views) == (2, 6)
+    assert answer_report(warehouse, "message_stats", NOW, "raw_messages").rows.first()[0] == 0
+
+
+@pytest.mark.parametrize(
+    "name, parameters", [("daily_trends", {}), ("channel_daily_activity", {"channel": "shop"})]
+)
+def test_report_on_a_period_opens_no_earlier_day(spark, warehouse, name, parameters):
+    times = [None, at("2026-03-24 23:59:59.999999"), at("2026-03-25"), at("2027-01-01")]
+    messages = [message(number, message_date=time) for number, time in enumerate(times)]
+    warehouse.table("raw_messages").overwrite(frame(spark, "raw_messages", messages))
+    rows = answer_report(warehouse, name, at("2026-04-02T01:00+03:00"), **parameters).rows
+    assert days_opened(rows) == {"2026-03-25", "2027-01-01"} and rows.count() == 2
+
+
+def test_report_on_a_channel_skips_the_row_groups_of_others(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 64 << 10)
+    number = F.explode(F.sequence(F.lit(1), F.lit(40_000)).cast("array<long>"))
+    messages = (
+        frame(spark, "raw_messages", [message(0)])
+        .withColumn("message_id", number)
+        .withColumn("channel_name", F.expr("concat('shop', message_id % 50)"))
+        .withColumn("message_text", F.expr("md5(string(message_id))"))
+    )
+    warehouse.table("raw_messages").overwrite(messages)
+    assert len(list(Path(warehouse.folder).glob("raw_messages/data/*/day=*/*"))) == 1
+    for name in ("channel_daily_activity", "channel_activity_summary", "channel_activity"):
+        rows = answer_report(warehouse, name, NOW, channel="shop25").rows
+        assert 800 <= rows_read(rows) < 4000 and 800 in tuple(rows.first())
