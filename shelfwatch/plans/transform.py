@@ -57,6 +57,8 @@ class _MartUpdate:
         self.rebuild = rebuild
         self.sources = {name: warehouse.table(name).pointer() for name in BASE_TABLES}
         self.progress = {name: pointer.writes for name, pointer in self.sources.items()}
+        # A rebuild scans the messages three times, and lists their files once.
+        self.whole = {name: warehouse.read(name) for name in BASE_TABLES if rebuild}
 
     def run(self) -> None:
         spark = self.warehouse.spark
@@ -73,6 +75,8 @@ class _MartUpdate:
         return self.sources[source].days_changed_after(mart.pointer().follows.get(source, 0))
 
     def _read(self, source: str, days: list[str] | None = None) -> DataFrame:
+        if self.rebuild:
+            return self.whole[source]
         return self.warehouse.table(source).read(days, at=self.sources[source])
 
     def _message_facts(self, days: list[str] | None) -> DataFrame:

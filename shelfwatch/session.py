@@ -32,6 +32,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Where all tasks run in one process, a job that lists a table's day folders gains nothing.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+
 _scratch_parent: ContextVar[str | None] = ContextVar("scratch_parent", default=None)
 _changing_settings = threading.RLock()
 
@@ -43,7 +46,10 @@ def build_session(
     builder = SparkSession.builder.appName("shelfwatch")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in LOCAL_SETTINGS.items() if is_local(spark) else ():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
