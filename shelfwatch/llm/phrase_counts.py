@@ -31,6 +31,7 @@ from shelfwatch.llm.word_blocks import BREAK, Block, read_blocks, store_blocks
 from shelfwatch.operators.arguments import require_between
 from shelfwatch.operators.joins import join_summary
 from shelfwatch.session import keep_outcome, temporary_table
+from shelfwatch.sources.tables import no_rows
 
 # A bucket has the counters for so many words of the corpus, and one task merges it in memory.
 WORDS_PER_BUCKET = 1 << 21
@@ -55,7 +56,7 @@ class Cycle(NamedTuple):
     slots: int
 
 
-class Schedule:
+class Schedule(NamedTuple):
     """For any phrase, the first step at which it is known to be frequent.
 
     Frequent phrases grow with the corpus, so they are hashed into a fixed number of slots, two for
@@ -63,8 +64,7 @@ class Schedule:
     frequent early. Longer ones are then counted sooner or in vain, but still for exactly one cycle.
     """
 
-    def __init__(self, slots: int):
-        self.steps = np.full(slots, _NEVER, np.uint8)
+    steps: np.ndarray
 
     def frequent_from(self, hashes: np.ndarray) -> np.ndarray:
         return np.maximum(*map(self.steps.take, _slots_of(hashes, len(self.steps))))
@@ -112,12 +112,12 @@ def _run_cycles(blocks: DataFrame, cycle: Cycle) -> DataFrame:
 
     The counters are stored after every step, so a lost executor repeats a part of one step only.
     """
-    spark, schedule = blocks.sparkSession, Schedule(cycle.slots)
-    counters = spark.createDataFrame([], _PARCELS).limit(0)
+    spark, schedule = blocks.sparkSession, Schedule(np.full(cycle.slots, _NEVER, np.uint8))
+    counters = no_rows(spark, _PARCELS)
     step = last_start = 0
     with ExitStack() as held:
         while step < last_start + cycle.shards:
-            shared = spark.sparkContext.broadcast(schedule)
+            shared = spark.sparkContext.broadcast(schedule.steps)
             shard = blocks.where(F.col("shard") == step % cycle.shards)
             merged = (
                 shard.mapInArrow(partial(_scan, cycle, step, shared), _PARCELS)
@@ -125,6 +125,7 @@ def _run_cycles(blocks: DataFrame, cycle: Cycle) -> DataFrame:
                 .groupBy("lang", "bucket")
                 .applyInArrow(_merger(cycle, step), f"{_PARCELS}, slots array<long>")
             )
+            # The counters of the step before are removed once these are stored.
             with held.pop_all():
                 stored = held.enter_context(temporary_table(merged))
             shared.destroy()
@@ -145,10 +146,10 @@ def _distinct_slots(stored: DataFrame) -> np.ndarray:
     return bitmap["word"].to_numpy()[row] * 64 + bit
 
 
-def _scan(cycle: Cycle, step: int, schedule: Broadcast, batches: Batches) -> Batches:
+def _scan(cycle: Cycle, step: int, steps: Broadcast, batches: Batches) -> Batches:
     """Count each block on its own, so that even the commonest phrase leaves it only once."""
     for block in read_blocks(batches):
-        if counted := list(_count_block(block, cycle, step, schedule.value)):
+        if counted := list(_count_block(block, cycle, step, Schedule(steps.value))):
             yield _as_parcels(block.lang, pa.concat_tables(counted).sort_by("bucket"))
     pa.default_memory_pool().release_unused()
 
