@@ -57,7 +57,7 @@ OPTIONS = {
     "days": {"type": int, "help": "length of a report's period"},
     "query": {"help": "what to search for"},
     "messages": {"choices": MENTION_SUMS, "help": "table to read, or else the first that exists"},
-    "products": {"nargs": "+", "default": PRODUCTS, "help": "the products to follow"},
+    "products": {"nargs": "+", "help": "the products to count, if not the usual ones"},
     "events": {"help": "folder to which the store's notifications of new objects are delivered"},
     "prefix": {"default": "", "help": "the lake's root within the bucket that sends the events"},
     "manifests": {"action": "store_true", "help": "take notice of files from the lake's manifests"},
@@ -252,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run, as_of=datetime.now(timezone.utc), **defaults)
 
     scoring = "detected network classes decoder threshold skip-scored inventory"
+    parameters = " ".join(reporting.PARAMETER_TYPES)
     add("collect", _collect, "lists posts photos lake limit link-marker", limit=collect.COLLECTED)
     add("snapshot", _snapshot, "posts lake limit as-of", limit=collect.IN_SNAPSHOT)
     add("cycle", _cycle, "posts lake warehouse limit as-of", limit=collect.IN_SNAPSHOT)
@@ -259,12 +260,12 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, "lake warehouse day inventory as-of")
     add("load-serving", _load_serving, "lake warehouse inventory as-of")
     add("ingest", _ingest, "lake warehouse every events prefix manifests inventory")
-    add("mentions", _mentions, "warehouse products messages")
+    add("mentions", _mentions, "warehouse products messages", products=PRODUCTS)
     add("enrich", _enrich, f"photos warehouse {scoring} as-of")
     add("build", _build, "warehouse database as-of")
     add("update", _update, "warehouse as-of")
     add("publish", _publish, "warehouse database")
-    add("report", _report, "warehouse report channel days limit query messages as-of output")
+    add("report", _report, f"warehouse report {parameters} messages as-of output")
     add("check", _check, "warehouse as-of")
     add("refresh", _refresh, f"lake warehouse day photos? {scoring} database as-of")
     add("export", _export, "warehouse url table")

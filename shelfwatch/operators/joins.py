@@ -42,17 +42,18 @@ def join_salted(rows: DataFrame, summary: DataFrame, keys: Sequence[str], by: st
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    wanted = _splittable(keys.distinct()).toDF(*(f"_key_{name}" for name in keys.columns))
+def join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, which are distinct. Null equals null."""
+    wanted = keys.toDF(*(f"_key_{name}" for name in keys.columns))
     same = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
     return rows.join(wanted, same, how)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all its columns. Null equals null."""
-    return _filter_by_keys(rows, keys, "left_semi")
+    return join_on_keys(rows, _splittable(keys.distinct()), "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with no row of ``keys`` in all its columns. Null equals null."""
-    return _filter_by_keys(rows, keys, "left_anti")
+    return join_on_keys(rows, _splittable(keys.distinct()), "left_anti")

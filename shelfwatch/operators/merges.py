@@ -74,13 +74,13 @@ def upsert_changes(
 
 
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each distinct row of either side, its ``copies`` afterwards and the ``change`` in them.
+    """Each distinct row of either side, its ``_copies`` afterwards and the ``_change`` in them.
 
     All columns count, and null equals null.
     """
     signed = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
     return signed.groupBy(*after.columns).agg(
-        F.count_if(F.col("_sign") > 0).alias("copies"), F.sum("_sign").alias("change")
+        F.count_if(F.col("_sign") > 0).alias("_copies"), F.sum("_sign").alias("_change")
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.functions.dates import from_stamp, stamp_of
-from shelfwatch.operators.merges import MESSAGE_KEY, upsert_messages
+from shelfwatch.operators.collection import latest_fetches
+from shelfwatch.operators.merges import CHANNEL_MESSAGE_KEY, MESSAGE_KEY, upsert_messages
 from shelfwatch.operators.records import coerce_records, lake_records, reject_invalid
 from shelfwatch.plans.collect import IN_SNAPSHOT, snapshot_channels
 from shelfwatch.plans.load import merge_messages, record_problems
@@ -44,6 +45,23 @@ def refresh_post_counters(
     _load_runs(warehouse, lake, own, own)
 
 
+def stale_counters(warehouse: Warehouse, fetches: DataFrame) -> DataFrame:
+    """The stored messages that have fewer views than their latest fetch, to see if a cycle is due.
+
+    Null views count as 0. The messages are looked up by channel and id, not scanned.
+    """
+    fetched = latest_fetches(fetches).select(
+        "channel_name", F.col("post_id").alias("message_id"), F.col("views").alias("fetched_views")
+    )
+    stored = warehouse.table("raw_messages").find(fetched.select(*CHANNEL_MESSAGE_KEY))
+    behind = F.col("fetched_views").cast("long") - F.coalesce("views", F.lit(0))
+    return (
+        stored.join(fetched, list(CHANNEL_MESSAGE_KEY))
+        .select(*CHANNEL_MESSAGE_KEY, "views", "fetched_views", behind.alias("views_behind"))
+        .where(F.col("views_behind") > 0)
+    )
+
+
 def _load_runs(warehouse: Warehouse, lake: str, first_run: int, last_run: int) -> None:
     with temporary_scratch(warehouse.spark, "counters"):
         files = list_snapshots(warehouse.spark, lake, first_run, last_run)

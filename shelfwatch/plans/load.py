@@ -29,7 +29,7 @@ from shelfwatch.plans.mentions import follow_update
 from shelfwatch.plans.warehouse import Warehouse
 from shelfwatch.session import checkpoint, checkpoint_table, run_together, temporary_scratch
 from shelfwatch.sources.lake import FILE_ORDER, list_lake, parse_lake, with_lake_day
-from shelfwatch.sources.tables import Table
+from shelfwatch.sources.tables import DayChange, Table
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ Merge = Callable[[DataFrame, DataFrame, Sequence[str], Sequence[str]], DataFrame
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load of the lake did. ``changes`` is there only if it was asked for."""
+    """What a load of the lake did. The ``changes`` to each key are there only if asked for."""
 
     records_read: int
     records_rejected: int
@@ -48,6 +48,7 @@ class LoadReport:
     table_rows: int
     rows_per_channel: DataFrame
     changes: DataFrame | None
+    changed_days: Sequence[DayChange]
 
     @property
     def records_loaded(self) -> int:
@@ -118,15 +119,15 @@ def _load(
     if with_changes:
         changes = checkpoint(merges.upsert_changes(table.read(), incoming, order, key))
 
-    def store() -> None:
-        if read > rejected:
-            merge_in = partial(merge, incoming=incoming, order=order, key=key)
-            merge_messages(warehouse, table.name, incoming.select(*key), merge_in)
+    def store() -> Sequence[DayChange]:
+        merge_in = partial(merge, incoming=incoming, order=order, key=key)
+        keys = incoming.select(*key)
+        return merge_messages(warehouse, table.name, keys, merge_in) if read > rejected else ()
 
     set_aside = partial(record_problems, warehouse, table.name, parsed, refused)
-    run_together(warehouse.spark, store, set_aside)
+    days, _ = run_together(warehouse.spark, store, set_aside)
     rows = table.read()
-    report = LoadReport(read, rejected, corrupt, rows.count(), channel_counts(rows), changes)
+    report = LoadReport(read, rejected, corrupt, rows.count(), channel_counts(rows), changes, days)
     logger.info("loaded %d records; the table has %d rows", read - rejected, report.table_rows)
     if rejected or corrupt:
         logger.warning("set aside %d refused records and %d unreadable files", rejected, corrupt)
@@ -139,16 +140,17 @@ def merge_messages(
     keys: DataFrame,
     merge: Callable[[DataFrame], DataFrame],
     follows: Mapping[str, int] | None = None,
-) -> None:
+) -> Sequence[DayChange]:
     """Update the messages of ``keys`` in a message table, and its mention sums if it has any.
 
-    Only days in which a message really changes are written, so a repeated load writes none.
+    Only days in which a message really changes are written and returned: none in a repeated load.
     """
     with temporary_scratch(warehouse.spark, "merge"):
         update = warehouse.table(name).stage_update(keys, merge)
         update.commit(follows)
         logger.info("%d days of %s have changed", len(update.days), name)
         follow_update(warehouse, update)
+    return update.summary
 
 
 def record_problems(
@@ -172,20 +174,32 @@ def quarantine_records(warehouse: Warehouse, records: DataFrame) -> None:
     warehouse.table("rejected_records").replace(refused.distinct(), refused.select(*ARRIVAL_ORDER))
 
 
-def upsert_records(
+def merge_records(
     warehouse: Warehouse, records: DataFrame, key: Sequence[str] = MESSAGE_KEY
-) -> DataFrame:
-    """Upsert arriving records into ``raw_messages``, and return what that did to each key.
+) -> Sequence[DayChange]:
+    """Upsert arriving records into ``raw_messages``, and return what that did to each day.
 
     A new message counts as first loaded when it landed. Refused records go to the quarantine.
     """
     table = warehouse.table("raw_messages").create_if_absent(schemas.RAW_MESSAGES)
-    before = table.read()
-    incoming = coerce_records(reject_invalid(records)[0], F.col("landed_at"))
+    incoming = _as_messages(records)
     merge = partial(merges.upsert_messages, incoming=incoming, order=ARRIVAL_ORDER, key=key)
-    run_together(
+    days, _ = run_together(
         warehouse.spark,
         lambda: merge_messages(warehouse, table.name, incoming.select(*key), merge),
         lambda: quarantine_records(warehouse, records),
     )
-    return merges.upsert_changes(before, incoming, ARRIVAL_ORDER, key)
+    return days
+
+
+def upsert_records(
+    warehouse: Warehouse, records: DataFrame, key: Sequence[str] = MESSAGE_KEY
+) -> DataFrame:
+    """Like :func:`merge_records`, but return what that did to each key."""
+    before = warehouse.table("raw_messages").create_if_absent(schemas.RAW_MESSAGES).read()
+    merge_records(warehouse, records, key)
+    return merges.upsert_changes(before, _as_messages(records), ARRIVAL_ORDER, key)
+
+
+def _as_messages(records: DataFrame) -> DataFrame:
+    return coerce_records(reject_invalid(records)[0], F.col("landed_at"))

@@ -50,7 +50,7 @@ def follow_update(warehouse: Warehouse, update: Draft) -> None:
     if _missed_days(pointer, update.before, products):
         refresh_product_mentions(warehouse, products, source)
     elif update.changes is not None:
-        with temporary_table(mention_sums(update.changes, products, F.col("change"))) as change:
+        with temporary_table(mention_sums(update.changes, products, F.col("_change"))) as change:
             sums.update(
                 change.select(*MENTION_KEY),
                 lambda stored: add_mention_sums(stored.unionByName(change)),

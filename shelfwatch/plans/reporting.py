@@ -22,7 +22,7 @@ from shelfwatch.vocabulary import PRODUCTS
 
 logger = logging.getLogger(__name__)
 
-PARAMETER_TYPES = {"channel": str, "query": str, "days": int, "limit": int}
+PARAMETER_TYPES = {"channel": str, "query": str, "days": int, "limit": int, "products": list}
 
 
 class Stored(NamedTuple):
@@ -69,7 +69,7 @@ def _of_period(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def _top_products(stored: Stored, **parameters: object) -> DataFrame:
-    sums = current_sums(stored.warehouse, PRODUCTS, stored.source)
+    sums = current_sums(stored.warehouse, parameters.get("products", PRODUCTS), stored.source)
     if sums is None:
         return products.top_products(stored.messages(), **parameters)
     return products.top_products_of_sums(sums, **parameters)
@@ -92,7 +92,7 @@ def _image_analysis(stored: Stored) -> DataFrame:
 
 REPORTS = {
     "message_stats": Report(_all_time(reports.message_stats)),
-    "top_products": Report(_top_products, "product", optional=("channel", "limit")),
+    "top_products": Report(_top_products, "product", optional=("channel", "limit", "products")),
     "channel_activity": Report(
         _channel_activity, "post_day", optional=("channel", "days"), of_one_channel=True
     ),

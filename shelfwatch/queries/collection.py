@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import collection
 from shelfwatch.plans import collect
-from shelfwatch.queries.defaults import BACKFILL_AFTER, BACKFILL_BEFORE, LINK_MARKER, SNAPSHOT_TIMES
+from shelfwatch.queries.defaults import (
+    BACKFILL_AFTER,
+    BACKFILL_BEFORE,
+    LINK_MARKER,
+    SNAPSHOT_TIMES,
+    overlapping_deliveries,
+)
 from shelfwatch.session import scratch_folder
 from shelfwatch.sources import lake
 from shelfwatch.sources.dataset import read_table
@@ -49,6 +55,14 @@ def write_lake(spark: SparkSession, dataset: str) -> DataFrame:
     return lake.read_landed(spark, root)
 
 
+def landed_counts(spark: SparkSession, dataset: str) -> DataFrame:
+    """The messages per day and channel after two overlapping landings, without reading any JSON."""
+    root = scratch_folder(spark, "lake")
+    for records in overlapping_deliveries(spark, dataset):
+        lake.write_lake(records, root)
+    return lake.landed_counts(spark, root)
+
+
 def collect_channels_to_lake(spark: SparkSession, dataset: str) -> DataFrame:
     """Collect the listed channels into a lake that holds the arriving records, and read it back."""
     root = scratch_folder(spark, "lake")

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.functions.dates import utc_literal
 from shelfwatch.models.detection import Detector
 from shelfwatch.models.onnx_model import onnx_detector
 from shelfwatch.operators.merges import serving_rows
@@ -68,6 +69,12 @@ def staged_messages(spark: SparkSession, dataset: str) -> DataFrame:
     return stage_messages(raw_messages(spark, dataset))
 
 
+def overlapping_deliveries(spark: SparkSession, dataset: str) -> list[DataFrame]:
+    """The arriving records as two runs see them: up to the load day, and then all of them."""
+    records = read_table(spark, dataset, "lake_records")
+    return [records.where(records["landed_at"] < utc_literal(LOAD_DAY)), records]
+
+
 def dataset_detector(spark: SparkSession, dataset: str) -> Detector:
     """The pretrained network that comes with the dataset; of several, that of the least id."""
     model = read_table(spark, dataset, "detector_models").orderBy("model_id").first()

@@ -54,10 +54,13 @@ def list_lake(
 ) -> DataFrame:
     """The JSON files of all day folders, or of one; with ``recursive``, those at any depth.
 
-    One task lists one folder. Where that is too slow, pass the store's own ``inventory`` of
-    ``file_path`` below the root, ``size_bytes`` and ``modified_at``, and nothing is listed.
+    A single day comes from its manifests if they are complete. Otherwise one task lists one folder.
+    Where that is too slow, pass the store's own ``inventory`` of ``file_path`` below the root,
+    ``size_bytes`` and ``modified_at``, and nothing is listed.
     """
     folder = day if day in (None, UNKNOWN_DAY) else date.fromisoformat(str(day)).isoformat()
+    if inventory is None and folder and not recursive:
+        inventory = Manifests(spark, root).files([folder])
     if inventory is None:
         start = spark.range(1, numPartitions=1).select(F.lit(folder or "").alias("folder"))
         files = file_tree.list_folders(start, root, math.inf if recursive else 1)
@@ -137,6 +140,20 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     return with_lake_day(scan_lake(spark, root)).select("lake_day", *RECORD_FIELDS)
 
 
+def landed_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct ``messages`` and the greatest id of each day and channel, from the manifests.
+
+    Covers the days in which this library has written. Only files that they lack are parsed.
+    """
+    manifests = Manifests(spark, root)
+    files = manifests.files(manifests.days())
+    keys = files.select("lake_day", "keys")
+    if (parsed := _parse_unknown_keys(files, root)) is not None:
+        keys = keys.union(with_lake_day(parsed).select(*keys.columns))
+    ids = keys.select("lake_day", F.inline("keys")).distinct().groupBy(*_GROUP)
+    return ids.agg(F.count("message_id").alias("messages"), F.max("message_id").alias("last_id"))
+
+
 def write_lake(records: DataFrame, root: str, order: Sequence[str] = ("record_seq",)) -> int:
     """Land records under their own day and channel, and return how many were new.
 
@@ -219,14 +236,19 @@ def _store(files: DataFrame, manifests: Manifests, days: Collection[str]) -> Dat
 
 def _landed_keys(files: DataFrame, manifests: Manifests, days: Collection[str]) -> DataFrame:
     """The keys in the files. Those that had to be parsed are noted, so that it happens once."""
-    known = files.where(F.isnotnull("keys")).select("lake_day", "keys")
+    keys = files.select("lake_day", "keys")
+    if (parsed := _parse_unknown_keys(files, manifests.root)) is not None:
+        keys = keys.union(manifests.note(parsed, days).select(*keys.columns))
+    return keys.select("lake_day", F.inline("keys"))
+
+
+def _parse_unknown_keys(files: DataFrame, root: str) -> DataFrame | None:
+    """The files whose ``keys`` are null, with those of their records; ``None`` if there is none."""
     unknown = files.where(F.isnull("keys")).select(*VERSION).distinct()
-    if not unknown.isEmpty():
-        key = F.when(F.isnotnull("record_index"), _record_key())
-        parsed = parse_lake(unknown, manifests.root).groupBy(*VERSION)
-        noted = manifests.note(parsed.agg(F.collect_set(key).alias("keys")), days)
-        known = known.union(noted.select(*known.columns))
-    return known.select("lake_day", F.inline("keys"))
+    if unknown.isEmpty():
+        return None
+    key = F.when(F.isnotnull("record_index"), _record_key())
+    return parse_lake(unknown, root).groupBy(*VERSION).agg(F.collect_set(key).alias("keys"))
 
 
 def _record_key() -> Column:

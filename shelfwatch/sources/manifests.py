@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.operators.ordering import last_per_key
-from shelfwatch.session import checkpoint_table
 from shelfwatch.sources import file_tree
 from shelfwatch.sources.storage import StoragePath, as_literal
 from shelfwatch.sources.tables import no_rows
@@ -26,6 +25,9 @@ logger = logging.getLogger(__name__)
 
 FOLDER = "_manifests"
 
+# When a day has so many manifests, they are merged into one.
+MANIFESTS_PER_DAY = 32
+
 # This library names a file by a hash of its content, which in a snapshot follows the run's time.
 OWN_ENDING = r"\.(?:([0-9]{1,18})-)?[0-9a-f]{24}\.json\z"
 
@@ -52,6 +54,10 @@ class Manifests:
         # When the folder of each complete day was last changed.
         self._complete: dict[str, int] = index.get("complete", {})
 
+    def days(self) -> list[str]:
+        """The days in which this library has written."""
+        return sorted(self._names)
+
     def files(self, days: Collection[str]) -> DataFrame:
         """The JSON files of these days, with the ``keys`` of their records or null if unknown."""
         complete, doubtful = self._sort_days(days)
@@ -65,16 +71,19 @@ class Manifests:
         be rewritten without a trace in their folder's time.
         """
         complete, doubtful = self._sort_days(days)
-        listed, shared = self._listed(doubtful), set()
-        if doubtful:
-            foreign = listed.where(~F.col("file_path").rlike(OWN_ENDING)).select("lake_day")
-            shared = {day for (day,) in foreign.distinct().collect()}
-            if not (unnoted := listed.where(F.isnull("manifest"))).isEmpty():
-                self.note(unnoted, doubtful)
+        crowded = {day for day in complete if len(self._names.get(day, ())) >= MANIFESTS_PER_DAY}
+        renewed = self._listed(doubtful).union(self._noted(crowded))
+        for day in set(days) - (complete - crowded):
+            self._names.pop(day, None)
         if reopened := self._complete.keys() & days:
             self._complete = {day: self._complete[day] for day in self._complete.keys() - reopened}
             self._save()
-        yield self._noted(complete).union(listed)
+        shared = set()
+        if doubtful or crowded:
+            renewed = self.note(renewed, doubtful | crowded)
+            foreign = renewed.where(~F.col("file_path").rlike(OWN_ENDING)).select("lake_day")
+            shared = {day for (day,) in foreign.distinct().collect()}
+        yield self._noted(complete - crowded).union(renewed)
         if closed := StoragePath(self.spark, self.root).folder_times(set(days) - shared):
             self._complete |= closed
             self._save()
@@ -119,11 +128,13 @@ class Manifests:
         if not days:
             return no_rows(self.spark, _COLUMNS)
         logger.info("listing %d days of %s, whose manifests aren't complete", len(days), self.root)
-        folders = self.spark.createDataFrame([(day,) for day in sorted(days)], "folder STRING")
+        tasks = min(len(days), self.spark.sparkContext.defaultParallelism)
+        folder = F.lit(sorted(days))[F.col("id")]
+        folders = self.spark.range(len(days), numPartitions=tasks).select(folder.alias("folder"))
         files = file_tree.list_folders(folders, self.root, max_depth=1)
         json_files = files.where(F.col("file_path").endswith(".json"))
         compared = json_files.join(self._noted(days), VERSION, "left")
-        return checkpoint_table(compared.withColumn("lake_day", _day_of_file()))
+        return compared.withColumn("lake_day", _day_of_file())
 
     def _save(self) -> None:
         index = {"count": self._count, "names": self._names, "complete": self._complete}

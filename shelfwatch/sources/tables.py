@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwatch.operators.joins import with_keys, without_keys
+from shelfwatch.operators.joins import join_on_keys
 from shelfwatch.operators.key_ranges import near_keys
 from shelfwatch.operators.merges import compare_rows
 from shelfwatch.session import checkpoint_table, temporary_scratch, with_settings
@@ -56,17 +56,26 @@ class Pointer(NamedTuple):
         return [day for day, write in self.changed_in.items() if write > writes]
 
 
+class DayChange(NamedTuple):
+    """What an update does to a day. A row that is altered is removed once and added once."""
+
+    day: str
+    rows_added: int
+    rows_removed: int
+
+
 class Draft(NamedTuple):
     """A write whose files are complete, and which no reader sees until it is committed.
 
-    The draft of an update that alters any row has those rows as ``changes``, each with the
-    ``change`` in its number of copies. They lie in the scratch folder of whoever staged it.
+    The draft of an update that alters any row has a ``summary``, and those rows as ``changes``
+    with the ``_change`` in its copies. They lie in the scratch folder of whoever staged it.
     """
 
     table: "Table"
     before: Pointer
     after: Pointer
     changes: DataFrame | None = None
+    summary: Sequence[DayChange] = ()
 
     @property
     def days(self) -> list[str]:
@@ -147,17 +156,19 @@ class Table:
         Ranges around integer keys are pushed to the scan. The days are found first, from the key
         columns alone, so whole rows are read only where some are wanted.
         """
+        return self._find(checkpoint_table(keys.distinct()), days)
+
+    def _find(self, keys: DataFrame, days: Collection[str] | None) -> DataFrame:
         pointer = self.pointer()
-        if not pointer.folders:
-            return self.read(at=pointer)
         columns = ", ".join([pointer.columns, *(f"{name} BIGINT" for name in self._lookups)])
         in_files, is_near = pointer._replace(columns=columns), near_keys(keys)
 
         def matches(days: Collection[str] | None) -> DataFrame:
-            return with_keys(self._with_lookups(self.read(days, in_files).where(is_near)), keys)
+            near = self.read(days, at=in_files).where(is_near)
+            return join_on_keys(self._with_lookups(near), keys, "left_semi")
 
         if self.day and days is None:
-            days = self._days_of(matches(None))
+            days = [day for (day,) in matches(None).select(self._day_name()).distinct().collect()]
         return matches(days).drop(*self._lookups)
 
     def create_if_absent(self, schema: StructType | str) -> "Table":
@@ -207,20 +218,23 @@ class Table:
 
         The outcome is compared with them first, and only days in which it differs are written.
         """
-        stored = self.find(keys, days) if found is None else found
-        merged = merge(stored).to(self.read(days=()).schema)
+        nothing = self.read(days=())
         if not self.pointer().folders:
-            return self._stage_first(merged)
-        compared = checkpoint_table(compare_rows(stored, merged))
-        changes = compared.where(F.col("change") != 0).drop("copies")
-        changed_days = self._days_of(changes)
-        if not changed_days:
-            return self.stage(merged, days=())
-        copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+            return self._stage_first(merge(nothing).to(nothing.schema))
+        # Stored, the keys are worked out once, and every join knows how many they are.
+        keys = checkpoint_table(keys.distinct())
+        # Both uses of the found rows share this shuffle, and so the one scan.
+        stored = self._find(keys, days).hint("rebalance") if found is None else found
+        compared = checkpoint_table(compare_rows(stored, merge(stored).to(nothing.schema)))
+        changes = compared.where(F.col("_change") != 0).drop("_copies")
+        if not (summary := self._summarize(changes)):
+            return self.stage(nothing, days=())
+        changed_days = [change.day for change in summary]
+        copies = F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy")
         new = compared.where(self._day_name().isin(changed_days)).select("*", copies)
-        rows = without_keys(self._with_lookups(self.read(changed_days)), keys)
-        both = rows.select(merged.columns).union(new.select(merged.columns))
-        return self.stage(both, changed_days)._replace(changes=changes)
+        others = join_on_keys(self._with_lookups(self.read(changed_days)), keys, "left_anti")
+        rows = others.select(nothing.columns).union(new.select(nothing.columns))
+        return self.stage(rows, changed_days)._replace(changes=changes, summary=summary)
 
     def update(
         self,
@@ -243,14 +257,16 @@ class Table:
         if rows.isEmpty():
             return self.stage(rows, days=())
         draft = self.stage(rows)
-        return draft._replace(changes=rows.withColumn("change", F.lit(1)))
+        changes = draft.read().withColumn("_change", F.lit(1))
+        return draft._replace(changes=changes, summary=self._summarize(changes))
+
+    def _summarize(self, changes: DataFrame) -> list[DayChange]:
+        sums = (F.sum(F.greatest(F.col("_change") * sign, F.lit(0))) for sign in (1, -1))
+        return sorted(map(DayChange._make, changes.groupBy(self._day_name()).agg(*sums).collect()))
 
     def _day_name(self) -> Column:
         return day_name(self.day or "NULL")
 
-    def _days_of(self, rows: DataFrame) -> list[str]:
-        return [day for (day,) in rows.select(self._day_name()).distinct().collect()]
-
     def _with_lookups(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: column() for name, column in self._lookups.items()})
 

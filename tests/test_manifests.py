@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 from functools import partial
 from unittest.mock import Mock
 
@@ -9,8 +10,8 @@ import pytest
 
 from shelfwatch.cli import main
 from shelfwatch.plans.counters import refresh_post_counters
-from shelfwatch.sources import file_tree, lake
-from shelfwatch.sources.manifests import VERSION, Manifests
+from shelfwatch.sources import file_tree, lake, manifests
+from shelfwatch.sources.manifests import Manifests
 from shelfwatch.sources.notifications import parse_notifications, stream_notifications
 from shelfwatch.streaming import ingest
 from shelfwatch.streaming.runner import StreamOptions
@@ -70,7 +71,7 @@ def test_landings_neither_list_nor_parse_what_has_landed(spark, root, listings,
     assert [land(spark, root, *ids) for ids in ([1, 2], [2, 3], [1, 3])] == [2, 1, 0]
     lake.write_snapshot(frame(spark, "lake_records", [arrival(1, 3)]), str(root), at(DAY))
     assert land(spark, root, 1, 3) == 1
-    noted = Manifests(spark, str(root)).files([DAY]).select(*VERSION)
+    noted = lake.list_lake(spark, str(root), DAY)
     assert not listings.called and not parsings.called
     assert_rows(noted, lake.list_lake(spark, str(root), recursive=True).collect())
 
@@ -90,6 +91,23 @@ def test_stopped_landing_is_listed_once_and_doubles_nothing(spark, root, listing
     assert_rows(lake.read_landed(spark, str(root)).select("message_id"), zip([1, 2, 3]))
 
 
+def test_records_that_somebody_removed_land_again(spark, root):
+    land(spark, root, 1)
+    shutil.rmtree(root / DAY)
+    land(spark, root, 2)
+    (second,) = (root / DAY).iterdir()
+    second.unlink()
+    assert [land(spark, root, 3), land(spark, root, 1, 2, 3)] == [1, 2]
+
+
+def test_many_manifests_of_a_day_are_merged(spark, root, listings, monkeypatch):
+    monkeypatch.setattr(manifests, "MANIFESTS_PER_DAY", 2)
+    assert [land(spark, root, *range(1, last)) for last in (2, 3, 4)] == [1, 1, 1]
+    counts = lake.landed_counts(spark, str(root))
+    assert_rows(counts, [(DAY, "shop", 3, 3)])
+    assert len({os.path.dirname(file) for file in counts.inputFiles()}) == 2 and not listings.called
+
+
 def test_cycle_lists_its_day_only_after_a_stop(spark, warehouse, root, listings):
     times = [at(f"{DAY} 06:00"), at(f"{DAY} 12:00"), at(f"{DAY} 15:00"), at(f"{DAY} 18:00"), NOW]
     fetches = [fetch(n, n, fetched_at=time) for n, time in enumerate(times, 1)]

@@ -93,6 +93,7 @@ def test_sums_of_other_products_are_not_used(summed):
     assert current_sums(summed, ["Cream"]) is None
     assert refresh_product_mentions(summed, ["Cream"]).count() == 2
     assert len(texts_opened(summed)) == 4
+    assert not texts_opened(summed, products=["Cream"])
 
 
 def test_serving_table_has_sums_of_its_own_from_its_first_load(warehouse, tmp_path):
