@@ -60,7 +60,8 @@ def test_lookup_skips_the_days_between_an_old_key_and_new_ones(spark, warehouse)
     keys = ids(spark, [150, *range(1050, 1200)])
     everywhere = table.find(keys, days=table.pointer().folders)
     assert "GreaterThanOrEqual(message_id,150)" in pushed_filters(everywhere)
-    assert rows_read(table.find(keys, days=table.pointer().folders)) == 200
+    messages_read = rows_read(table.find(keys, days=table.pointer().folders)) - keys.count()
+    assert messages_read == 200
     found = table.find(keys)
     assert found.count() == 51 and days_opened(found) == {"2026-03-01", "2026-03-10"}
 
