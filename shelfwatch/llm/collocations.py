@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.phrase_counts import count_phrases
 from shelfwatch.operators.joins import join_summary
-from shelfwatch.operators.ordering import top_per_group
+from shelfwatch.operators.ordering import number_rows
+from shelfwatch.session import checkpoint_table
 
 _KEY = ["lang", "phrase"]
 
@@ -52,10 +53,15 @@ def score_phrases(counted: DataFrame, absorbing_percent: int = 100) -> DataFrame
 
 
 def rank_collocations(scored: DataFrame, limit: int = 2000) -> DataFrame:
-    """Each language's first phrases by score, then count, then bytes, with a ``rank`` from 1."""
-    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    ranked = top_per_group(scored, ["lang"], order, limit, "rank")
-    return ranked.select("lang", F.col("rank").cast("long"), *scored.drop("lang", "rank").columns)
+    """Each language's first phrases by score, then count, then bytes, with a ``rank`` from 1.
+
+    All phrases are numbered in one sort across the cluster, so no task ranks a whole language.
+    """
+    numbered = number_rows(scored, ["lang", F.desc("score"), F.desc("a"), "phrase"], "rank")
+    before = checkpoint_table(numbered.groupBy("lang").agg((F.min("rank") - 1).alias("_before")))
+    rank = (F.col("rank") - F.col("_before")).alias("rank")
+    ranked = numbered.join(before, "lang").select("lang", rank, *scored.drop("lang").columns)
+    return ranked.where(F.col("rank") <= limit)
 
 
 def _unabsorbed(phrases: DataFrame, percent: int) -> DataFrame:

@@ -23,6 +23,7 @@ from shelfwatch.llm.simhash import near_duplicate_groups
 from shelfwatch.llm.spans import span_report
 from shelfwatch.llm.style_tree import extract_main_text
 from shelfwatch.llm.token_ids import ID_TYPE, tokenizer_file
+from shelfwatch.session import keep_outcome
 from shelfwatch.sources.dataset import table_path
 from shelfwatch.sources.storage import StoragePath
 
@@ -157,8 +158,9 @@ def vector_clusters(spark: SparkSession, dataset: str) -> DataFrame:
 
 def top_collocations(spark: SparkSession, dataset: str) -> DataFrame:
     """Each language's 2,000 firmest phrases among those that occur a hundred times."""
-    scored = mine_collocations(read_table(spark, dataset, "documents"))
-    return rank_collocations(scored.drop("cut"))
+    docs = read_table(spark, dataset, "documents")
+    ranked = keep_outcome(spark, "ranked", lambda: rank_collocations(mine_collocations(docs)))
+    return ranked.drop("cut")
 
 
 def harmonic_pieces(spark: SparkSession, dataset: str) -> DataFrame:
