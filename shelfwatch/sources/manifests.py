@@ -116,12 +116,17 @@ class Manifests:
         return self.spark.read.schema(_COLUMNS).parquet(*paths)
 
     def _noted(self, days: Collection[str]) -> DataFrame:
-        """Each file of these days as it was last noted."""
-        names = {name for day in days for name in self._names.get(day, ())}
+        """Each file of these days as it was last noted.
+
+        A manifest that one day still names may hold another's rows from before that was renewed.
+        """
+        names = {day: self._names[day] for day in self._names.keys() & days}
         if not names:
             return no_rows(self.spark, _COLUMNS)
-        rows = self._read(names).where(F.col("lake_day").isin(*days))
-        return last_per_key(rows, ["file_path"], ["manifest"])
+        firsts = {day: int(own[0].partition("-")[0]) for day, own in names.items()}
+        first = F.from_json(F.lit(json.dumps(firsts)), "MAP<STRING, BIGINT>")[F.col("lake_day")]
+        rows = self._read(set().union(*names.values())).where(F.col("lake_day").isin(*names))
+        return last_per_key(rows.where(F.col("manifest") >= first), ["file_path"], ["manifest"])
 
     def _listed(self, days: Collection[str]) -> DataFrame:
         """The files that are really there. What is noted holds for those that haven't changed."""

@@ -91,13 +91,13 @@ def test_stopped_landing_is_listed_once_and_doubles_nothing(spark, root, listing
     assert_rows(lake.read_landed(spark, str(root)).select("message_id"), zip([1, 2, 3]))
 
 
-def test_records_that_somebody_removed_land_again(spark, root):
-    land(spark, root, 1)
-    shutil.rmtree(root / DAY)
-    land(spark, root, 2)
-    (second,) = (root / DAY).iterdir()
-    second.unlink()
-    assert [land(spark, root, 3), land(spark, root, 1, 2, 3)] == [1, 2]
+@pytest.mark.parametrize("removed", [DAY, f"{DAY}/*"])
+def test_records_that_somebody_removed_land_again(spark, root, removed):
+    two_days = frame(spark, "lake_records", [arrival(1, 1), arrival(2, 2, message_date=None)])
+    lake.write_lake(two_days, str(root))
+    (path,) = root.glob(removed)
+    (shutil.rmtree if path.is_dir() else os.remove)(path)
+    assert [land(spark, root, 3), lake.write_lake(two_days, str(root))] == [1, 1]
 
 
 def test_many_manifests_of_a_day_are_merged(spark, root, listings, monkeypatch):
