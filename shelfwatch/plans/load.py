@@ -108,26 +108,26 @@ def _load(
 ) -> LoadReport:
     parsed = checkpoint_table(parsed)
     is_record = F.col("record_index").isNotNull()
-    read, rejected, corrupt = parsed.agg(
+    counts = parsed.agg(
         F.count_if(is_record),
         F.count_if(is_record & rejection_reason(max_channel_length).isNotNull()),
         F.count("problem"),
-    ).first()
+    )
     accepted, refused = reject_invalid(lake_records(parsed), max_channel_length)
     incoming = coerce_records(with_lake_day(accepted), as_of)
-    changes = None
+    before, changes = table.read(), None
     if with_changes:
-        changes = checkpoint(merges.upsert_changes(table.read(), incoming, order, key))
-
-    def store() -> Sequence[DayChange]:
-        merge_in = partial(merge, incoming=incoming, order=order, key=key)
-        keys = incoming.select(*key)
-        return merge_messages(warehouse, table.name, keys, merge_in) if read > rejected else ()
-
-    set_aside = partial(record_problems, warehouse, table.name, parsed, refused)
-    days, _ = run_together(warehouse.spark, store, set_aside)
-    rows = table.read()
-    report = LoadReport(read, rejected, corrupt, rows.count(), channel_counts(rows), changes, days)
+        changes = checkpoint(merges.upsert_changes(before, incoming, order, key))
+    merge_in = partial(merge, incoming=incoming, order=order, key=key)
+    days, (read, rejected, corrupt), rows_before, _ = run_together(
+        warehouse.spark,
+        partial(merge_messages, warehouse, table.name, incoming.select(*key), merge_in),
+        counts.first,
+        before.count,
+        partial(record_problems, warehouse, table.name, parsed, refused),
+    )
+    rows = rows_before + sum(day.rows_added - day.rows_removed for day in days)
+    report = LoadReport(read, rejected, corrupt, rows, channel_counts(table.read()), changes, days)
     logger.info("loaded %d records; the table has %d rows", read - rejected, report.table_rows)
     if rejected or corrupt:
         logger.warning("set aside %d refused records and %d unreadable files", rejected, corrupt)

@@ -99,7 +99,8 @@ def test_reload_of_the_lake_writes_only_the_day_whose_raw_data_differs(warehouse
     table = warehouse.table("raw_messages")
     writes = table.pointer().writes
     write_tree(tmp_path / "lake", {"day/b.json": [records[1] | {"extra": 1}]})
-    assert load.load_messages(warehouse, lake, NOW).changed_days == [("2026-03-11", 1, 1)]
+    report = load.load_messages(warehouse, lake, NOW)
+    assert (report.changed_days, report.table_rows) == ([("2026-03-11", 1, 1)], 3)
     assert table.pointer().days_changed_after(writes) == ["2026-03-11"]
 
 
