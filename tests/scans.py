@@ -35,7 +35,8 @@ def pushed_filters(rows: DataFrame) -> str:
 
 
 def days_opened(rows: DataFrame) -> set[str]:
-    return {Path(file).parent.name.partition("=")[2] for file in rows.inputFiles()}
+    folders = (Path(file).parent.name for file in rows.inputFiles())
+    return {name.removeprefix("day=") for name in folders if name.startswith("day=")}
 
 
 def data_folders(warehouse_folder: str) -> set[Path]:
