@@ -17,7 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# An isolated session has a class loader of its own on each executor, and so compiles all its stages
+# anew, however often other sessions have run the same ones.
+_SHARED_CLASSES = {"spark.sql.artifact.isolation.enabled": "false"}
+
 SESSION_SETTINGS = {
+    **_SHARED_CLASSES,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -143,7 +148,7 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A session like ``spark`` but for ``settings``, which then don't affect any other work."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
+    for name, value in {**spark.conf.getAll, **_SHARED_CLASSES, **settings}.items():
         if inherited.get(name) != value:
             session.conf.set(name, value)
     return session

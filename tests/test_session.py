@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch import session
 from shelfwatch.session import SHARED_FOLDER_SETTING, session_settings
@@ -42,6 +43,17 @@ def test_settings_are_restored(spark):
     assert spark.conf.getAll == before
 
 
+def test_side_sessions_do_not_compile_a_stage_again(spark):
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.CodegenMetrics")
+
+    def compiled_so_far():
+        rows = session.with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "2"})
+        assert rows.select(F.sum(F.col("id") * 7)).first() == (21,)
+        return metrics.METRIC_COMPILATION_TIME().getCount()
+
+    assert compiled_so_far() == compiled_so_far()
+
+
 def test_steps_all_finish_before_an_error_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
