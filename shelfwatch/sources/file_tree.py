@@ -36,9 +36,6 @@ BYTES_PER_BATCH = 32 << 20
 OPEN_COST_BYTES = 64 << 10
 REQUESTS_PER_TASK = 16
 
-# Where one of Spark's own sources reads a tree, these let a task take more than 32 of its files.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES)}
-
 _ENTRIES = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ, is_folder BOOLEAN"
 _ARROW_ENTRIES = pa.schema(
     {
@@ -98,17 +95,15 @@ def tasks_for(spark: SparkSession, size_bytes: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(size_bytes / BYTES_PER_TASK))
 
 
-def read_files(
-    files: DataFrame, root: str, first_bytes: int | None = None, missing_ok: bool = False
-) -> DataFrame:
-    """Add each listed file's bytes, or just its first ones, as ``content``.
+def read_files(files: DataFrame, root: str, missing_ok: bool = False) -> DataFrame:
+    """Add each listed file's bytes as ``content``.
 
     Files spread evenly, whatever their folder. With ``missing_ok``, one that is gone has null.
     """
     spark = files.sparkSession
-    work = files.agg(F.sum(F.least("size_bytes", F.lit(first_bytes)) + OPEN_COST_BYTES)).first()[0]
+    work = files.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0]
     schema = files.withColumn("content", F.lit(None).cast("binary")).schema
-    read = partial(_read, StoragePath(spark, root).qualified(), first_bytes, missing_ok)
+    read = partial(_read, StoragePath(spark, root).qualified(), missing_ok)
     return files.repartition(tasks_for(spark, work or 0), "file_path").mapInArrow(read, schema)
 
 
@@ -201,13 +196,13 @@ def _slices_by_size(batch: pa.RecordBatch) -> Batches:
     yield batch.slice(start)
 
 
-def _read(root: str, first_bytes: int | None, missing_ok: bool, batches: Batches) -> Batches:
+def _read(root: str, missing_ok: bool, batches: Batches) -> Batches:
     system, base = _open_root(root)
 
     def fetch(path: str) -> bytes | None:
         try:
             with system.open_input_file(f"{base}/{path}") as stream:
-                return stream.read(first_bytes)
+                return stream.read()
         except FileNotFoundError:
             if missing_ok:
                 return None

@@ -3,8 +3,6 @@
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -16,32 +14,14 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.functions.keys import IMAGE_EXTENSIONS, path_extension
 from shelfwatch.operators.images import image_keys, only_images
-from shelfwatch.session import checkpoint_table, keep_outcome, scratch_folder, side_session
+from shelfwatch.session import checkpoint_table
 from shelfwatch.sources import file_tree
-from shelfwatch.sources.storage import StoragePath
-from shelfwatch.sources.tables import no_rows
+from shelfwatch.sources.pixels import read_pixels
 
 # The first bytes of each picture format, in hex.
 SIGNATURES = {"jpeg": "FFD8FF", "png": "89504E47", "gif": "47494638", "bmp": "424D"}
-HEADER_BYTES = 33
 
-# Spark indexes the files of one read in one process, so pictures are decoded this many at a time.
-PICTURES_PER_READ = 200_000
-
-_DECODE_SETTINGS = {
-    **file_tree.SMALL_FILE_SETTINGS,
-    # The image source builds a row encoder per file; generating its code costs more than decoding.
-    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
-}
-
-# Paths that Spark's file sources pass over or take for patterns.
-_UNREACHABLE_PATH = r"(\A|/)[_.][^/]*\z|[:*?\[\]{}\\]"
-
-# A PNG's bit depth and colour type for 16-bit grey, without and with alpha, and for the 8-bit
-# pixels of the same width. A copy that is declared as the latter has the grey in its first channel.
-_DEEP_GREY = {b"\x10\x00": b"\x08\x04", b"\x10\x04": b"\x08\x06"}
-_GREY_ENDING = ".grey"
+_PICTURE = "_picture"
 
 # Takes a picture as a height x width x 3 array of RGB bytes and returns values by column name.
 Measure = Callable[[np.ndarray], Mapping[str, Any]]
@@ -59,8 +39,7 @@ class Photos:
     ``files`` has ``image_path``, ``size_bytes`` and ``modified_at``. The bytes lie below ``root``,
     or in a ``content`` column if there is no root.
 
-    With a ``decoder``, tasks decode the bytes as they read them. Without one, Spark's image source
-    does, which needs every picture as a file and every path on the driver, a page at a time.
+    Tasks decode the bytes as they read them: with the ``decoder``, or else with the JVM's readers.
     """
 
     files: DataFrame
@@ -97,12 +76,12 @@ class Photos:
         """The same store, with an image library of the caller's."""
         return replace(self, decoder=decoder)
 
-    def contents(self, first_bytes: int | None = None) -> DataFrame:
-        """The rows with their ``content``; from a folder, with ``first_bytes``, only so much."""
+    def contents(self) -> DataFrame:
+        """The rows with their ``content``."""
         if self.root is None:
             return self.files
         files = self.files.withColumn("file_path", F.col("image_path"))
-        return file_tree.read_files(files, self.root, first_bytes).drop("file_path")
+        return file_tree.read_files(files, self.root).drop("file_path")
 
 
 def with_sizes(files: DataFrame) -> DataFrame:
@@ -139,148 +118,63 @@ def measure_pictures(photos: Photos, make_measure: Callable[[], Measure], ddl: s
     ``make_measure`` is called once per task, which is where to load a model. The measured columns
     are null for a file that doesn't decode. The outcome is stored, so no use of it decodes again.
     """
-    if photos.decoder:
-        return _decode_in_tasks(photos, make_measure, f"readable BOOLEAN, {ddl}")
-    schema = StructType.fromDDL(f"origin STRING, {ddl}")
-    measure = partial(_measure_batches, make_measure, to_arrow_schema(schema))
-    return _decode(photos, lambda pictures: pictures.mapInArrow(measure, schema), schema)
+    return _measure(photos, make_measure, f"readable BOOLEAN, {ddl}")
 
 
 def check_readable(photos: Photos) -> DataFrame:
     """Add ``image_format`` and whether each photo is ``readable``."""
     if photos.decoder:
-        return _decode_in_tasks(photos, lambda: lambda pixels: {}, "readable BOOLEAN")
-    schema = StructType.fromDDL("origin STRING")
-    return _decode(photos, lambda pictures: pictures.select("origin"), schema)
+        return _measure(photos, lambda: lambda pixels: {}, "readable BOOLEAN")
+    checked = _pictures(photos).withColumn("readable", F.isnotnull(_PICTURE))
+    return checkpoint_table(checked.drop(_PICTURE))
 
 
-def _decode_in_tasks(photos: Photos, make_measure: Callable[[], Measure], ddl: str) -> DataFrame:
-    """Read, decode and measure in one step, which copies no file and joins nothing."""
-    added, decoder = StructType.fromDDL(ddl), photos.decoder
+def _measure(photos: Photos, make_measure: Callable[[], Measure], ddl: str) -> DataFrame:
+    """Read, decode and measure in one stage, which copies no file and shuffles no pixel."""
+    added, to_pixels = StructType.fromDDL(ddl), _pixels_by(photos.decoder)
     arrow_schema = to_arrow_schema(added)
 
-    def describe(measure: Measure, kind: str, content: bytes) -> Mapping[str, Any]:
-        try:
-            pixels = None if kind == "unknown" else decoder(content)
-        except (ImportError, MemoryError):
-            raise
-        except Exception as error:
-            logger.warning("a %s file does not decode: %s", kind, error)
-            pixels = None
-        return {"readable": False} if pixels is None else {"readable": True, **measure(pixels)}
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = make_measure()
         for batch in batches:
-            files = zip(batch["image_format"].to_pylist(), batch["content"])
-            rows = [describe(measure, kind, content.as_py()) for kind, content in files]
-            old, new = batch.drop_columns("content"), pa.RecordBatch.from_pylist(rows, arrow_schema)
+            rows = [
+                {"readable": False} if pixels is None else {"readable": True, **measure(pixels)}
+                for pixels in map(to_pixels, batch[_PICTURE])
+            ]
+            old, new = batch.drop_columns(_PICTURE), pa.RecordBatch.from_pylist(rows, arrow_schema)
             yield pa.record_batch(old.columns + new.columns, old.column_names + new.column_names)
 
-    files = photos.contents().withColumn("image_format", image_format(F.col("content")))
-    schema = StructType([*files.drop("content").schema, *added])
-    return checkpoint_table(files.mapInArrow(run, schema))
-
-
-def _decode(
-    photos: Photos, describe: Callable[[DataFrame], DataFrame], schema: StructType
-) -> DataFrame:
-    """Join each photo to what ``describe`` makes of its picture. Pixels are never shuffled."""
-    spark = photos.files.sparkSession
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    decoder = side_session(spark, _DECODE_SETTINGS | settings)
-
-    def without_scheme(path: Column) -> Column:
-        return F.regexp_replace(path, r"\A[^/]*/+", "")
-
-    def decoded() -> DataFrame:
-        index, folder = _locate(photos), scratch_folder(spark, "described")
-        described = no_rows(spark, schema)
-        sources = index.select("_source").dropna().distinct().toLocalIterator()
-        while page := [source for (source,) in islice(sources, PICTURES_PER_READ)]:
-            pictures = decoder.read.load(page, "image").select("image.*")
-            describe(pictures.where("width > 0 AND height > 0")).write.parquet(folder, "append")
-            described = spark.read.schema(schema).parquet(folder)
-        origin = F.url_decode(F.replace("origin", F.lit("+"), F.lit("%2B")))
-        same = without_scheme(F.col("_source")) == without_scheme(origin)
-        joined = index.join(described, same, "left")
-        return joined.withColumn("readable", F.isnotnull("origin")).drop("_source", "origin")
-
-    return keep_outcome(spark, "pictures", decoded)
-
-
-def _locate(photos: Photos) -> DataFrame:
-    """Add ``image_format`` and, if it is a known one, the ``_source`` file to decode.
-
-    Spark's image source does the decoding, and it only reads files. Photos in a folder are read
-    where they lie. Only those in a table, and the few that it would skip or misread, are copied.
-    """
-    content = F.col("content")
-    if photos.root is None:
-        located = _copy_out(photos.files)
-    else:
-        needs_copy = F.col("image_path").rlike(_UNREACHABLE_PATH) | _is_deep_grey(content)
-        facts = {"image_format": image_format(content), "_needs_copy": needs_copy}
-        files = checkpoint_table(photos.contents(HEADER_BYTES).withColumns(facts).drop("content"))
-        root = StoragePath(files.sparkSession, photos.root).qualified()
-        source = F.concat(F.lit(f"{root}/"), "image_path")
-        located = files.where("NOT _needs_copy").withColumn("_source", source)
-        if not (odd := files.where("_needs_copy")).isEmpty():
-            located = located.unionByName(_copy_out(Photos(odd, photos.root).contents()))
-    known = F.when(F.col("image_format") != "unknown", F.col("_source"))
-    return located.withColumn("_source", known).drop("_needs_copy")
-
-
-def _copy_out(files: DataFrame) -> DataFrame:
-    """Write contents to the shared folder under their hashes, where equal ones become one file."""
-    spark = files.sparkSession
-    folder = StoragePath(spark, scratch_folder(spark, "copies")).qualified()
-    content, digest = F.col("content"), F.sha2("content", 256)
-    is_grey = _is_deep_grey(content)
-    name = F.concat(digest, F.when(is_grey, _GREY_ENDING).otherwise(""))
-    named = files.withColumns(
-        {
-            "image_format": image_format(content),
-            "file_path": F.concat_ws("/", F.substring(digest, 1, 1), name),
-            "content": F.when(is_grey, _as_eight_bits(content)).otherwise(content),
-        }
-    )
-    stored = checkpoint_table(file_tree.store_files(named, folder))
-    source = F.concat(F.lit(f"{folder}/"), "file_path")
-    return stored.withColumn("_source", source).drop("file_path")
-
-
-def _is_deep_grey(content: Column) -> Column:
-    """Whether a PNG header says 16 bits of grey, of which Spark would keep the low eight."""
-    return (image_format(content) == "png") & F.substring(content, 25, 2).isin(*_DEEP_GREY)
+    pictures = _pictures(photos)
+    schema = StructType([*pictures.drop(_PICTURE).schema, *added])
+    return checkpoint_table(pictures.mapInArrow(run, schema))
 
 
-def _as_eight_bits(content: Column) -> Column:
-    """Such a PNG declared as twice the channels, so that the grey's high bytes are one of them."""
-    declared = F.substring(content, 25, 2)
-    layout = F.coalesce(*(F.when(declared == deep, flat) for deep, flat in _DEEP_GREY.items()))
-    header = F.concat(F.substring(content, 13, 12), layout, F.substring(content, 27, 3))
-    checksum = F.unhex(F.lpad(F.hex(F.crc32(header)), 8, "0"))
-    return F.overlay(content, F.concat(header, checksum), 13)
+def _pictures(photos: Photos) -> DataFrame:
+    """Add ``image_format`` and, for a known one, the pixels or the bytes for a caller's decoder."""
+    files = photos.contents().withColumn("image_format", image_format(F.col("content")))
+    known = F.when(F.col("image_format") != "unknown", F.col("content"))
+    picture = known if photos.decoder else read_pixels(files.sparkSession, known)
+    return files.withColumn(_PICTURE, picture).drop("content")
 
 
-def _measure_batches(
-    make_measure: Callable[[], Measure], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    measure = make_measure()
-    for batch in batches:
-        rows = [{"origin": row["origin"], **measure(_rgb(row))} for row in batch.to_pylist()]
-        yield pa.RecordBatch.from_pylist(rows, schema)
+def _pixels_by(decoder: Decoder | None) -> Callable[[pa.Scalar], np.ndarray | None]:
+    """The function that makes an array of such a picture, or ``None`` if it is unreadable."""
 
+    def to_pixels(value: pa.Scalar) -> np.ndarray | None:
+        if (picture := value.as_py()) is None:
+            return None
+        if not decoder:
+            shape = picture["height"], picture["width"], 3
+            return np.frombuffer(bytearray(picture["rgb"]), np.uint8).reshape(shape)
+        try:
+            return decoder(picture)
+        except (ImportError, MemoryError):
+            raise
+        except Exception as error:
+            logger.warning("a picture does not decode: %s", error)
+            return None
 
-def _rgb(picture: Mapping[str, Any]) -> np.ndarray:
-    """Spark gives one grey channel, or blue, green, red and perhaps alpha."""
-    shape = picture["height"], picture["width"], picture["nChannels"]
-    pixels = np.frombuffer(picture["data"], np.uint8).reshape(shape)
-    if picture["nChannels"] == 1:
-        return pixels[:, :, [0, 0, 0]]
-    return pixels[:, :, [2, 2, 2] if picture["origin"].endswith(_GREY_ENDING) else [2, 1, 0]]
+    return to_pixels
 
 
 def decode_images(photos: Photos) -> DataFrame:

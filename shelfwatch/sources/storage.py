@@ -36,6 +36,10 @@ class StoragePath:
         """The path with its scheme and authority, so that it means the same on every machine."""
         return self._files.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """Like :meth:`qualified`, with spaces and other such characters escaped."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -74,7 +78,10 @@ class StoragePath:
             stream.close()
 
     def replace_text(self, text: str) -> None:
-        """Create or replace the file in one step, so that a reader finds the old text or the new.
+        self.replace_bytes(text.encode())
+
+    def replace_bytes(self, content: bytes) -> None:
+        """Create or replace the file in one step, so that a reader finds the old one or the new.
 
         An object store does that with every write. Elsewhere a draft is renamed over the file.
         """
@@ -84,7 +91,7 @@ class StoragePath:
         renames = scheme in _RENAMING_SCHEMES
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft") if renames else self._path
         stream = files.create(draft, True)
-        stream.write(text.encode())
+        stream.write(content)
         stream.close()
         if renames and not files.rename(draft, self._path):
             hadoop = self._spark._jvm.org.apache.hadoop.fs

@@ -47,7 +47,8 @@ def csv_rows(folder):
 
 
 def test_pictures_decode_whatever_their_name(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(photos, "PICTURES_PER_READ", 3)
+    monkeypatch.setattr(type(spark.range(0)), "toLocalIterator", None)
+    monkeypatch.delattr(file_tree, "store_files")
     half_black = png(picture((30, 60, 90), [(BLACK, (0, 0, 5, 4))], width=10, height=4))
     files = {
         "a/1.jpg": half_black,
@@ -77,8 +78,9 @@ def test_pictures_decode_whatever_their_name(spark, tmp_path, monkeypatch):
         ("empty.gif", "unknown", *unreadable),
         ("page.jpg", "unknown", *unreadable),
     ]
-    store = Photos.in_folder(spark, write_tree(tmp_path, files))
-    assert_rows(photos.decode_images(store), expected)
+    table = frame(spark, "image_files", [{"image_path": p, "content": c} for p, c in files.items()])
+    for store in (Photos.in_folder(spark, write_tree(tmp_path, files)), Photos.in_table(table)):
+        assert_rows(photos.decode_images(store), expected)
 
 
 def test_all_four_formats_of_the_photo_store_decode(spark, datasets):
@@ -121,7 +123,7 @@ def test_recorded_detector_takes_the_least_path_of_a_readable_image(spark):
 def test_listed_folder_is_decoded_in_place_and_in_the_jvm(spark, tmp_path, monkeypatch):
     root = write_tree(tmp_path, {"a/1.png": png(picture()), "a/unlisted.png": png(picture())})
     inventory = spark.createDataFrame([("a/1.png", 99, NOW)], schemas.INVENTORY)
-    for module, name in [(file_tree, "_walk"), (file_tree, "_store"), (photos, "_measure_batches")]:
+    for module, name in [(file_tree, "_walk"), (file_tree, "_store"), (photos, "_measure")]:
         monkeypatch.delattr(module, name)
     outputs = [{"image_path": "a/1.png", "detections": [found("pill")]}]
     detector = recorded_detector(frame(spark, "detector_outputs", outputs))
