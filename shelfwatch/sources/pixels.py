@@ -9,6 +9,7 @@ import io
 import threading
 import uuid
 import zipfile
+from collections.abc import Mapping
 from importlib import resources
 
 from pyspark.sql import Column, SparkSession
@@ -37,22 +38,22 @@ def read_pixels(spark: SparkSession, content: Column) -> Column:
 
 
 def _register(spark: SparkSession) -> None:
-    """The jar stays in the shared folder, where executors that start later still find it."""
-    jar = StoragePath(spark, f"{shared_folder(spark)}/shelfwatch/pixels-{uuid.uuid4().hex}.jar")
-    jar.replace_bytes(_compiled(spark))
-    spark.sql(f'ADD JAR "{jar.uri()}"')
-    # ``registerJavaFunction`` asks for generic signatures, which Janino doesn't write.
+    """``registerJavaFunction`` won't do: it asks for generic signatures, which Janino omits."""
+    compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()
+    compiler.cook((resources.files(__package__) / "PixelReader.java").read_text(encoding="utf-8"))
+    _ship(spark, compiler.getBytecodes())
+    reader = compiler.getClassLoader().loadClass("shelfwatch.PixelReader").newInstance()
     session = spark._jsparkSession
-    reader = session.sharedState().jarClassLoader().loadClass("shelfwatch.PixelReader")
     returned = session.parseDataType(StructType.fromDDL(PICTURE).json())
-    session.udf().register(_FUNCTION, reader.newInstance(), returned)
+    session.udf().register(_FUNCTION, reader, returned)
 
 
-def _compiled(spark: SparkSession) -> bytes:
-    compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()
-    compiler.cook((resources.files(__package__) / "PixelReader.java").read_text(encoding="utf-8"))
+def _ship(spark: SparkSession, classes: Mapping[str, bytes]) -> None:
+    """The jar stays in the shared folder, where executors that start later still find it."""
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as jar:
-        for name, code in compiler.getBytecodes().items():
-            jar.writestr(f"{name.replace('.', '/')}.class", bytes(code))
-    return content.getvalue()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, code in classes.items():
+            archive.writestr(f"{name.replace('.', '/')}.class", code)
+    jar = StoragePath(spark, f"{shared_folder(spark)}/shelfwatch/pixels-{uuid.uuid4().hex}.jar")
+    jar.replace_bytes(content.getvalue())
+    spark.sql(f'ADD JAR "{jar.uri()}"')
