@@ -116,8 +116,9 @@ def _subject_terms(uses: DataFrame, frequent: DataFrame) -> DataFrame:
 def _group_terms(uses: DataFrame, subjects: DataFrame, count: int) -> DataFrame:
     """Add each term's ``group``: the least term that correlations link it to.
 
-    Posts with the same subjects are paired once. Two terms are not paired at all if they would stay
-    below the correlation even were the rarer one never to occur without the other.
+    Posts with the same subjects are paired once, and terms with the same posts as one. Two terms
+    are not paired at all if they would stay below the correlation even were the rarer one never to
+    occur without the other.
     """
 
     def correlated(together: Column, first: Column, second: Column) -> Column:
@@ -128,7 +129,9 @@ def _group_terms(uses: DataFrame, subjects: DataFrame, count: int) -> DataFrame:
         return correlated(F.least("a.uses", other["uses"]), F.col("a"), other)
 
     held = F.sort_array(F.collect_list(F.struct("term", "uses"))).alias("held")
-    word_sets = uses.join(subjects, "term").groupBy("post").agg(held).groupBy("held").count()
+    subjects = _with_stand_ins(uses, subjects)
+    paired = subjects.where(F.col("term") == F.col("stand_in"))
+    word_sets = uses.join(paired, "term").groupBy("post").agg(held).groupBy("held").count()
     partners = F.filter(F.slice("held", 1, F.col("place")), may_correlate)
     links = (
         word_sets.select("*", F.posexplode("held").alias("place", "a"))
@@ -139,8 +142,23 @@ def _group_terms(uses: DataFrame, subjects: DataFrame, count: int) -> DataFrame:
         .select("a.term", "b.term")
         .toDF("a", "b")
     )
-    grouped = subjects.join(connected_components(links).toDF("term", "group"), "term", "left")
-    return checkpoint_table(grouped.withColumn("group", F.coalesce("group", "term")))
+    groups = connected_components(links).toDF("stand_in", "group")
+    grouped = join_summary(subjects, groups, ["stand_in"])
+    grouped = grouped.withColumn("group", F.coalesce("group", "stand_in"))
+    return checkpoint_table(grouped.drop("stand_in"))
+
+
+def _with_stand_ins(uses: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Add each term's ``stand_in``: the least term that occurs in just the same posts.
+
+    Such terms correlate fully with each other and alike with any third, so the thousands of words
+    of a much-copied catalogue need no pairs. A set of posts is known by 128 bits of hashes.
+    """
+    posts = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "post")) for seed in range(2)))
+    hashed = uses.join(subjects, "term").groupBy(subjects.columns).agg(posts.alias("posts"))
+    hashed = checkpoint_table(hashed)
+    least = hashed.groupBy("posts").agg(F.min("term").alias("stand_in"))
+    return checkpoint_table(join_summary(hashed, least, ["posts"]).drop("posts"))
 
 
 def _keep_topics(uses: DataFrame, grouped: DataFrame) -> DataFrame:

@@ -132,6 +132,23 @@ def test_hundreds_of_topics_and_a_rare_one_are_found_beside_a_much_copied_ad(spa
     assert_rows(trends.select("top_terms", "posts"), list(counts.items()))
 
 
+def test_words_of_a_copied_catalogue_are_not_paired(spark, monkeypatch):
+    components, links = topics.connected_components, []
+
+    def counting(pairs):
+        links.append(pairs.count())
+        return components(pairs)
+
+    monkeypatch.setattr(topics, "connected_components", counting)
+    words = ["".join(letters) for letters in product("abcdefg", repeat=4)][:2000]
+    posts = [" ".join(words)] * 6 + [words[-1]] + ["daily drink much water"] * 9
+    messages = [message(n, text, channel_name=f"c{n % 3}") for n, text in enumerate(posts)]
+    trends = topics.topic_trends(stage_messages(frame(spark, "raw_messages", messages)))
+    expected = [(" ".join([words[-1], *words[:4]]), 7), ("daily drink much water", 9)]
+    assert_rows(trends.select("top_terms", "posts"), expected)
+    assert links == [1]
+
+
 def test_topics_of_the_dataset_are_goods_and_advice_and_not_filler(spark, datasets):
     rows = learning.health_topic_trends(spark, str(datasets / "sf0.1")).collect()
     words = {word for row in rows for word in row.top_terms.split()}
