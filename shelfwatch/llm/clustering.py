@@ -7,6 +7,7 @@ computed. Nothing is rounded, so a result doesn't depend on how the rows are par
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from shelfwatch.session import temporary_table
 MAX_NORMAL_COMPONENTS = 1 << 26
 
 _BIGINT_LIMIT = 1 << 63
+_SHARES = "cluster int, dimension int, total decimal(38), count long"
 
 Centroids = Sequence[Sequence[int]]
 
@@ -87,12 +89,9 @@ def moved_centroids(points: DataFrame, centroids: Centroids) -> Centroids:
 
     Tasks add up their own points, so a cluster of any size sends one sum per task and dimension.
     """
-    assigned = points.select(nearest("point", centroids)["cluster"].alias("cluster"), "point")
-    sums = (
-        assigned.select("cluster", F.posexplode("point"))
-        .groupBy("cluster", "pos")
-        .agg(F.sum(F.col("col").cast("decimal(38)")), F.count("*"))
-    )
+    _require_room(centroids)
+    shares = points.select("point").mapInArrow(partial(_add_up, centroids), _SHARES)
+    sums = shares.groupBy("cluster", "dimension").agg(F.sum("total"), F.sum("count"))
     moved = [list(centroid) for centroid in centroids]
     for cluster, dimension, total, count in sums.collect():
         moved[cluster][dimension] = int(total) // count
@@ -101,14 +100,13 @@ def moved_centroids(points: DataFrame, centroids: Centroids) -> Centroids:
 
 def nearest(point: Column | str, centroids: Centroids) -> Column:
     """A struct of the ``cluster`` nearest to a quantized vector, and the squared ``distance``."""
-    if len(centroids) * sum(map(len, centroids)) // 2 > MAX_NORMAL_COMPONENTS:
-        raise ValueError(f"the bisectors of {len(centroids)} such centroids don't fit in a task")
+    _require_room(centroids)
 
     @F.arrow_udf("cluster int, distance long")
     def play(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tournament = Tournament(centroids)
         for batch in filter(len, batches):
-            winners, distances = tournament.play(batch.flatten().to_numpy().reshape(len(batch), -1))
+            winners, distances = tournament.play(_as_matrix(batch))
             if distances.dtype == object:
                 distances = list(map(_if_bigint, distances))
             fields = [pa.array(winners, pa.int32()), pa.array(distances, pa.int64())]
@@ -128,16 +126,49 @@ class Tournament:
         self.thresholds = [norms[own] - norms[:own] for own in numbers]
 
     def play(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's winner and its squared distance.
+        """Each point's winner and its squared distance."""
+        points = _wide_enough(points)
+        winners = self.winners(points)
+        return winners, ((points - self.centroids[winners]) ** 2).sum(axis=1)
+
+    def winners(self, points: np.ndarray) -> np.ndarray:
+        """The nearest centroid of each point, whose integers must be wide enough for a distance.
 
         Centroids challenge the winner so far in turn. On the bisector itself the challenger, which
         has the greater number, loses.
         """
-        points, winners = _wide_enough(points), np.zeros(len(points), np.intp)
+        winners = np.zeros(len(points), np.intp)
         for challenger in range(1, len(self.centroids)):
             reach = np.einsum("ij,ij->i", points, self.normals[challenger][winners])
             winners[reach > self.thresholds[challenger][winners]] = challenger
-        return winners, ((points - self.centroids[winners]) ** 2).sum(axis=1)
+        return winners
+
+
+def _require_room(centroids: Centroids) -> None:
+    if len(centroids) * sum(map(len, centroids)) // 2 > MAX_NORMAL_COMPONENTS:
+        raise ValueError(f"the bisectors of {len(centroids)} such centroids don't fit in a task")
+
+
+def _as_matrix(points: pa.Array) -> np.ndarray:
+    return points.flatten().to_numpy().reshape(len(points), -1)
+
+
+def _add_up(centroids: Centroids, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Assign a task's points and sum them up where they are, so that none returns to the JVM."""
+    tournament = Tournament(centroids)
+    totals = np.zeros(tournament.centroids.shape, object)
+    counts = np.zeros(totals.shape, np.int64)
+    for batch in filter(len, batches):
+        points = _wide_enough(_as_matrix(batch["point"]))
+        winners = tournament.winners(points)
+        won, sizes = np.unique(winners, return_counts=True)
+        sums = np.add.reduceat(points[np.argsort(winners)], np.cumsum(sizes) - sizes)
+        totals[won] += sums.astype(object)
+        counts[won] += sizes[:, None]
+    filled = np.nonzero(counts)
+    exact = pa.array(totals[filled].tolist(), pa.decimal128(38))
+    columns = [*(index.astype(np.int32) for index in filled), exact, counts[filled]]
+    yield pa.record_batch(columns, ["cluster", "dimension", "total", "count"])
 
 
 def _wide_enough(points: np.ndarray) -> np.ndarray:

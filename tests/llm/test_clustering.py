@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm import clustering, queries
 from shelfwatch.llm.clustering import Tournament, cluster_vectors
+from shelfwatch.session import session_settings
 from tests.comparing import assert_rows
 from tests.llm.corpus import assert_matches_sql, table
 
@@ -45,6 +46,18 @@ def test_means_are_floored_and_an_empty_cluster_stays(spark):
     assert clustering.moved_centroids(points, [[0, 0], [0, 0]]) == [[-2, 1], [0, 0]]
 
 
+@pytest.mark.parametrize("reach", [50, 2**63 - 1])
+def test_means_are_exact_across_batches_and_tasks(spark, reach):
+    draw = random.Random(2)
+    points = [[draw.randint(-reach, reach) for _ in range(3)] for _ in range(200)]
+    centroids = points[:4]
+    members = [[p for p in points if by_distances(p, centroids)[0] == n] for n in range(4)]
+    expected = [[sum(values) // len(own) for values in zip(*own)] for own in members]
+    rows = table(spark, [(point,) for point in points], point=pa.list_(pa.int64()))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert clustering.moved_centroids(rows.repartition(3), centroids) == expected
+
+
 def test_partitioning_and_a_hot_vector_change_nothing(spark, as_on_a_cluster):
     draw = random.Random(1)
     rows = [(n, [draw.gauss(), draw.gauss()] if n % 3 else [0.5, 0.5]) for n in range(300)]
