@@ -1,4 +1,4 @@
-"""Decoding a column of pictures in the JVM. Drawn and damaged pictures are made up for the tests."""
+"""Decoding a column of pictures. Drawn and damaged pictures are made up for the tests."""
 
 import numpy as np
 import pyarrow as pa
