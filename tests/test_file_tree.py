@@ -40,3 +40,12 @@ def test_file_that_a_lost_task_began_is_restored_whole(tmp_path):
     batch = pa.record_batch({"file_path": ["a/begun", "a/new"], "content": [b"half", b"new"]})
     list(file_tree._store(f"file:{root}", False, True, [batch]))
     assert read_tree(root) == {"a/begun": b"half", "a/new": b"new"}
+
+
+def test_small_files_are_read_in_order_and_by_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.range(3000 * cores).selectExpr("id % 7 || '/' || id file_path", "9L size_bytes")
+    contents = file_tree.read_files(files, str(tmp_path), missing_ok=True)
+    read = contents.selectExpr("spark_partition_id() task", "file_path").collect()
+    assert len(read) == 3000 * cores and read == sorted(read)
+    assert len({row.task for row in read}) == cores
