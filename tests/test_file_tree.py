@@ -1,5 +1,7 @@
 """What large folder trees ask of the driver and of a task. File contents are made up for tests."""
 
+import os
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -49,3 +51,17 @@ def test_small_files_are_read_in_order_and_by_few_tasks(spark, tmp_path):
     read = contents.selectExpr("spark_partition_id() task", "file_path").collect()
     assert len(read) == 3000 * cores and read == sorted(read)
     assert len({row.task for row in read}) == cores
+
+
+def test_removals_of_one_task_wait_for_the_disk_together(tmp_path, monkeypatch):
+    root = write_tree(tmp_path / "root", {f"a/{number}": b"x" for number in range(32)})
+    unlink, both_waiting = os.unlink, threading.Barrier(2, timeout=10)
+
+    def slow_unlink(path):
+        both_waiting.wait()
+        unlink(path)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(os, "unlink", slow_unlink)
+        left = list(file_tree._sweep(root, 1000, [pa.record_batch({"file_path": [""]})]))
+    assert left == [] and not Path(root).exists()
