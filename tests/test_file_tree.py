@@ -65,3 +65,11 @@ def test_removals_of_one_task_wait_for_the_disk_together(tmp_path, monkeypatch):
         patch.setattr(os, "unlink", slow_unlink)
         left = list(file_tree._sweep(root, 1000, [pa.record_batch({"file_path": [""]})]))
     assert left == [] and not Path(root).exists()
+
+
+def test_a_task_reads_few_megabytes_at_a_time(tmp_path):
+    files = {f"day/{number}.json": bytes([number]) * (256 << 10) for number in range(40)}
+    listed = pa.record_batch({"file_path": list(files), "size_bytes": [256 << 10] * 40})
+    batches = list(file_tree._read(f"file:{write_tree(tmp_path, files)}", False, [listed]))
+    assert max(batch.nbytes for batch in batches) < 4 << 20
+    assert pa.Table.from_batches(batches)["content"].to_pylist() == list(files.values())
