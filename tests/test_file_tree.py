@@ -73,3 +73,20 @@ def test_a_task_reads_few_megabytes_at_a_time(tmp_path):
     batches = list(file_tree._read(f"file:{write_tree(tmp_path, files)}", False, [listed]))
     assert max(batch.nbytes for batch in batches) < 4 << 20
     assert pa.Table.from_batches(batches)["content"].to_pylist() == list(files.values())
+
+
+def test_a_task_restores_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    store, count = file_tree._store, 32 * spark.sparkContext.defaultParallelism
+
+    def small(batch):
+        if batch.nbytes > 4 << 20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def store_small_batches(*arguments):
+        return store(*arguments[:-1], map(small, arguments[-1]))
+
+    monkeypatch.setattr(file_tree, "_store", store_small_batches)
+    rows = [{"file_path": f"day/{n}.json", "content": " " * (256 << 10)} for n in range(count)]
+    with dataset.unpacked_lake(spark, write_dataset(tmp_path, {"lake_files": rows})) as root:
+        assert [file.stat().st_size for file in Path(root).glob("day/*")] == [256 << 10] * count
