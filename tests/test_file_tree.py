@@ -2,6 +2,7 @@
 
 import os
 import threading
+import tracemalloc
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -90,3 +91,15 @@ def test_a_task_restores_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
     rows = [{"file_path": f"day/{n}.json", "content": " " * (256 << 10)} for n in range(count)]
     with dataset.unpacked_lake(spark, write_dataset(tmp_path, {"lake_files": rows})) as root:
         assert [file.stat().st_size for file in Path(root).glob("day/*")] == [256 << 10] * count
+
+
+def test_files_are_written_without_a_copy_of_their_batch(tmp_path):
+    files = {f"day/{number}.json": bytes([number]) * (256 << 10) for number in range(40)}
+    batch = pa.record_batch({"file_path": list(files), "content": list(files.values())})
+    tracemalloc.start()
+    try:
+        list(file_tree._store(f"file:{tmp_path}", False, False, [batch]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < batch.nbytes / 10 and read_tree(tmp_path) == files
