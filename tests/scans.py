@@ -7,22 +7,32 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 
-def _scans(plan: JavaObject) -> Iterator[JavaObject]:
+def _nodes(plan: JavaObject, wanted: str) -> Iterator[JavaObject]:
     kind = plan.getClass().getSimpleName()
-    if kind == "FileSourceScanExec":
+    if kind == wanted:
         yield plan
-    elif kind == "AdaptiveSparkPlanExec":
-        yield from _scans(plan.executedPlan())
+    if kind == "AdaptiveSparkPlanExec":
+        yield from _nodes(plan.executedPlan(), wanted)
     elif kind.endswith("QueryStageExec"):
-        yield from _scans(plan.plan())
+        yield from _nodes(plan.plan(), wanted)
     else:
         for nth in range(plan.children().size()):
-            yield from _scans(plan.children().apply(nth))
+            yield from _nodes(plan.children().apply(nth), wanted)
 
 
-def _executed_scans(rows: DataFrame) -> list[JavaObject]:
+def _executed(rows: DataFrame, wanted: str) -> list[JavaObject]:
     rows.collect()
-    return list(_scans(rows._jdf.queryExecution().executedPlan()))
+    return list(_nodes(rows._jdf.queryExecution().executedPlan(), wanted))
+
+
+def _executed_scans(rows: DataFrame) -> list[JavaObject]:
+    return _executed(rows, "FileSourceScanExec")
+
+
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """Run the query, and name the columns that went through any shuffle."""
+    shuffles = _executed(rows, "ShuffleExchangeExec")
+    return {name for shuffle in shuffles for name in shuffle.schema().fieldNames()}
 
 
 def rows_read(rows: DataFrame) -> int:

@@ -7,9 +7,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch.operators import row_marks
 from shelfwatch.sources.catalog import Database
 from shelfwatch.sources.tables import NO_DAY, Table
 from tests.comparing import assert_rows
+from tests.scans import shuffled_columns
 
 FIRST, SECOND, THIRD, FOURTH = (date(2026, 3, day) for day in (1, 2, 3, 4))
 STORED = [(1, FIRST, "old"), (2, SECOND, "old"), (3, SECOND, "old"), (4, THIRD, "old")]
@@ -116,3 +118,30 @@ def test_managed_table_is_never_displaced(spark, table, database):
     with pytest.raises(ValueError, match="managed"):
         database.publish_table(table)
     assert database.read("things").count() == 4
+
+
+def test_stored_rows_are_not_shuffled_to_meet_their_keys(table, as_on_a_cluster, monkeypatch):
+    stage, shuffled = Table.stage, []
+
+    def watched_stage(self, rows, *arguments):
+        shuffled.append(shuffled_columns(rows))
+        return stage(self, rows, *arguments)
+
+    monkeypatch.setattr(Table, "stage", watched_stage)
+    assert shuffled_columns(table.find(table.spark.range(2, 4))) == set()
+    put(table, (2, SECOND, "new"))
+    assert shuffled == [set()]
+    assert_rows(table.read(), [STORED[0], (2, SECOND, "new"), *STORED[2:]])
+
+
+@pytest.mark.parametrize("max_bitmaps", [row_marks.MAX_BITMAPS, 1])
+def test_update_of_long_files_with_repeated_and_null_keys(table, monkeypatch, max_bitmaps):
+    monkeypatch.setattr(row_marks, "MAX_BITMAPS", max_bitmaps)
+    stored = [(n % 50_000 or None, FIRST if n % 9 else None, f"old {n}") for n in range(80_000)]
+    incoming = [(n or None, SECOND, "new") for n in range(0, 60_000, 7)]
+    keys = {row[0] for row in incoming}
+    table.overwrite(rows_of(table.spark, *stored))
+    found = table.find(rows_of(table.spark, *incoming).select("id"))
+    assert_rows(found, [row for row in stored if row[0] in keys])
+    put(table, *incoming)
+    assert_rows(table.read(), [*incoming, *(row for row in stored if row[0] not in keys)])
