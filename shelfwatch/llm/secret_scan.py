@@ -106,6 +106,10 @@ def randomness(characters: Counter[str]) -> float:
 def _sensitive_literals(text: str, min_score: float) -> Iterator[Span]:
     """Propagate constants forwards to the names, then blame backwards to the literals."""
     assignments = parse_assignments(text)
+    weights = {name: name_weight(name) for name in {assignment.name for assignment in assignments}}
+    # Randomness is at most 1, so no value can make up for names that weigh too little.
+    if all(weight < min_score for weight in weights.values()):
+        return
     values: list[Counter[str]] = []
     for assignment in assignments:
         value = Counter("".join(text[start:end] for start, end in _constants(text, assignment)))
@@ -115,7 +119,7 @@ def _sensitive_literals(text: str, min_score: float) -> Iterator[Span]:
         values.append(value)
     blamed: set[int] = set()
     for number, assignment in reversed(list(enumerate(assignments))):
-        score = name_weight(assignment.name) * randomness(values[number])
+        score = weights[assignment.name] * randomness(values[number])
         if number in blamed or score >= min_score:
             blamed.update(assignment.reads)
             yield from (("literal", start, end) for start, end in _constants(text, assignment))

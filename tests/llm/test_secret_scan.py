@@ -1,6 +1,7 @@
 """All credentials here are made up for the tests."""
 
 import time
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given as for_all
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import queries
-from shelfwatch.llm.secret_scan import find_secrets, secret_spans
+from shelfwatch.llm.secret_scan import find_secrets, name_weight, secret_spans
 from shelfwatch.llm.spans import redact
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose
@@ -108,6 +109,20 @@ def test_hostile_texts_take_linear_time(unit):
     assert time.process_time() - start < 3
 
 
+def test_a_repeated_name_is_weighed_once(monkeypatch):
+    weigh = Mock(wraps=name_weight)
+    monkeypatch.setattr("shelfwatch.llm.secret_scan.name_weight", weigh)
+    text = 'host = "Db1!x99Qz"\npwd = "k9#Lm2$vQz"\n' * 50
+    assert literals(text, secret_spans(text)) == ["k9#Lm2$vQz"] * 50
+    assert weigh.call_count == 2
+
+
+def test_a_name_that_just_reaches_the_score_counts():
+    text = 'salt = "k9#Lm2$vQz81!xW0pR"'
+    assert literals(text, secret_spans(text, name_weight("salt"))) == ["k9#Lm2$vQz81!xW0pR"]
+    assert secret_spans(text, name_weight("salt") + 0.01) == []
+
+
 def test_odd_rows_and_redaction(spark):
     long = f"{prose(50_000, 3)} token = '{'a1' * 20}' end"
     docs = documents(spark, [*ODD_TEXTS, long]).withColumn("spans", F.lit(1))
