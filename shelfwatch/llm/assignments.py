@@ -105,9 +105,10 @@ def parse_assignments(text: str) -> list[Assignment]:
             if not operand.quoted and value in latest:
                 reads.append(latest[value])
                 continue
-            names = map("".join, _REFERENCE.findall(value))
-            reads += [latest[other] for other in names if other in latest]
-            if _REFERENCE.sub("", value):
+            if references := _REFERENCE.findall(value):
+                reads += [latest[other] for other in map("".join, references) if other in latest]
+                value = _REFERENCE.sub("", value)
+            if value:
                 literals.append(operand)
         latest[name] = len(assignments)
         assignments.append(Assignment(name, literals, reads))
@@ -121,18 +122,20 @@ def _pairs(text: str) -> Iterator[_Pair]:
     """
     position = value_end = 0
     while target := _TARGET.search(text, position):
-        pairs = list(_pairs_at(text, target, is_nested=target.start() < value_end))
-        yield from pairs
-        operands = [operand for pair in pairs for operand in pair.operands]
-        position = max((end for _, end, quoted in operands if not quoted), default=target.end())
-        value_end = max(value_end, operands[-1].end if operands else 0)
+        position = target.end()
+        for pair in _pairs_at(text, target, is_nested=target.start() < value_end):
+            yield pair
+            for _, end, quoted in pair.operands:
+                position, value_end = position if quoted else end, max(value_end, end)
 
 
-def _pairs_at(text: str, target: re.Match[str], is_nested: bool) -> Iterator[_Pair]:
+def _pairs_at(text: str, target: re.Match[str], is_nested: bool) -> list[_Pair]:
     """A target's pair, or one for each of several names if as many values follow."""
-    written = target.group("name", "names", "key", "option", "macro", "element")
-    names = _COMMA.split(next(filter(None, written)))
     operands, position = _value(text, target.end(), is_nested)
+    if name := target["name"]:
+        return [_Pair(target.start(), name, operands, target["operator"] == "+=")]
+    written = target.group("names", "key", "option", "macro", "element")
+    names = _COMMA.split(next(filter(None, written)))
     values = [operands]
     while len(values) < len(names) and (comma := _COMMA.match(text, position)):
         if _TARGET.match(text, comma.end()):
@@ -141,8 +144,7 @@ def _pairs_at(text: str, target: re.Match[str], is_nested: bool) -> Iterator[_Pa
         values.append(operands)
     if len(values) < len(names):
         names = names[-1:]
-    for name, operands in zip(names, values):
-        yield _Pair(target.start(), name, operands, target["operator"] == "+=")
+    return [_Pair(target.start(), name, operands) for name, operands in zip(names, values)]
 
 
 def _value(text: str, position: int, is_nested: bool) -> tuple[list[Literal], int]:
@@ -167,14 +169,17 @@ def _lines(text: str, start: int, end: int) -> Iterator[Literal]:
     return (Literal(*line.span(), True) for line in _LINE.finditer(text, start, end))
 
 
-def _entries(text: str, pairs: Iterable[_Pair]) -> list[_Pair]:
+def _entries(text: str, pairs: Iterable[_Pair]) -> Iterator[_Pair]:
     """The pairs, with ``name: X`` or ``key: X`` and a following ``value: Y`` read as ``X: Y``."""
-    entries: list[_Pair] = []
+    last = None
     for pair in pairs:
-        if entries and pair.name.lower() == "value" and (name := _label(text, entries[-1], pair)):
-            pair = pair._replace(place=entries.pop().place, name=name)
-        entries.append(pair)
-    return entries
+        if last and pair.name.lower() == "value" and (name := _label(text, last, pair)):
+            pair = pair._replace(place=last.place, name=name)
+        elif last:
+            yield last
+        last = pair
+    if last:
+        yield last
 
 
 def _label(text: str, first: _Pair, second: _Pair) -> str | None:
