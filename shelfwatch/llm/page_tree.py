@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Set
 from dataclasses import dataclass, field
+from functools import cache
 from html import unescape
 
 from xxhash import xxh64_intdigest
@@ -139,6 +140,31 @@ def _is_inline_furniture(written: str) -> bool:
     return _is_hidden(attributes) or _is_named(_names(attributes, "class", "id"), _ADVERT_WORDS)
 
 
+def _role(tag: str, attributes: dict[str, str], names: list[list[str]], in_story: bool) -> int:
+    if _is_hidden(attributes):
+        return FURNITURE
+    words = {word for name in names for word in name}
+    marks = (tag, attributes.get("role", ""), attributes.get("itemprop", "").lower())
+    role = max(_MAIN_MARKS.get(mark, UNMARKED) for mark in marks)
+    if role and not _is_named(names, {"comment"}):
+        return role
+    of_story = in_story or words & _STORY_WORDS
+    is_header = tag == "header" or (_is_named(names, {"header"}) and "section" not in words)
+    if (is_header and not of_story) or tag in _FURNITURE_TAGS:
+        return FURNITURE
+    return FURNITURE if _is_named(names, _FURNITURE_WORDS) else UNMARKED
+
+
+def _describe(tag: str, written: str, in_story: bool) -> tuple[str, int, bool]:
+    """The kind and the role of the element that a start tag opens, and whether it is suspect."""
+    attributes = _attributes(written)
+    # A heading's id is an anchor that repeats its text.
+    names = _names(attributes, "class", "role", *(() if tag in _HEADINGS else ("id",)))
+    words = [word for name in names for word in name]
+    is_suspect = _STORY_WORDS.isdisjoint(words) and not _FURNITURE_WORDS.isdisjoint(words)
+    return ".".join([tag, *words]), _role(tag, attributes, names, in_story), is_suspect
+
+
 class PageTree:
     """The ``elements`` of a page, parents first, and its ``blocks`` of text in page order.
 
@@ -157,6 +183,8 @@ class PageTree:
         self._in_link = False
         # The tag of an open inline advert or hidden phrase, and how many such tags are open.
         self._muted: Counter[str] = Counter()
+        # A page repeats its start tags, so each distinct one is read once.
+        self._describe = cache(_describe)
 
         position = 0
         for markup in _MARKUP.finditer(html):
@@ -210,37 +238,19 @@ class PageTree:
 
     def _push(self, tag: str, written: str) -> None:
         self._finish_block()
-        attributes = _attributes(written)
-        # A heading's id is an anchor that repeats its text.
-        names = _names(attributes, "class", "role", *(() if tag in _HEADINGS else ("id",)))
-        words = [word for name in names for word in name]
-        kind, parent = ".".join([tag, *words]), self.elements[self._open[-1]]
+        in_story = any(map(self._depths.get, ("article", "main", "section")))
+        kind, role, is_suspect = self._describe(tag, written, in_story)
+        parent = self.elements[self._open[-1]]
         parent.children[kind] += 1
         # Paragraphs and the like are one node however many there are; columns are told apart.
         nth = parent.children[kind] if tag in _CONTAINERS else 0
-        role = self._role(tag, attributes, names)
         node = digest(f"{kind} {nth} {role}", parent.node)
         if node not in self._numbers:
             self._numbers[node] = len(self.elements)
-            is_suspect = _STORY_WORDS.isdisjoint(words) and not _FURNITURE_WORDS.isdisjoint(words)
             self.elements.append(Element(tag, node, self._open[-1], role, is_suspect))
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(self._numbers[node])
 
-    def _role(self, tag: str, attributes: dict[str, str], names: list[list[str]]) -> int:
-        if _is_hidden(attributes):
-            return FURNITURE
-        words = {word for name in names for word in name}
-        marks = (tag, attributes.get("role", ""), attributes.get("itemprop", "").lower())
-        role = max(_MAIN_MARKS.get(mark, UNMARKED) for mark in marks)
-        if role and not _is_named(names, {"comment"}):
-            return role
-        of_story = self._depth_of("article", "main", "section") or words & _STORY_WORDS
-        is_header = tag == "header" or (_is_named(names, {"header"}) and "section" not in words)
-        if (is_header and not of_story) or tag in _FURNITURE_TAGS:
-            return FURNITURE
-        return FURNITURE if _is_named(names, _FURNITURE_WORDS) else UNMARKED
-
     def _depth_of(self, *tags: str) -> int:
         """How deep the innermost open element of these tags lies; 0 if none is open."""
         return max((self._depths[tag][-1] for tag in tags if self._depths.get(tag)), default=0)

@@ -6,13 +6,14 @@ import time
 from collections import Counter
 from functools import cache
 from itertools import product
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import queries, style_tree
+from shelfwatch.llm import page_tree, queries, style_tree
 from shelfwatch.llm.page_tree import PageTree
 from shelfwatch.llm.style_tree import extract_main_text, parse_pages, site_style_tree
 from tests.llm.corpus import column, prose, table
@@ -288,6 +289,20 @@ def test_hostile_pages_take_linear_time(unit):
     assert time.process_time() - start < 3
 
 
+def test_a_repeated_start_tag_is_read_once(monkeypatch):
+    read = Mock(wraps=page_tree._attributes)
+    monkeypatch.setattr(page_tree, "_attributes", read)
+    tree = PageTree('<div class="row">x</div>' * 50, "a.example")
+    assert [text for _, text, _ in tree.blocks] == ["x"] * 50
+    assert read.call_count == 1
+
+
+def test_a_repeated_header_takes_its_role_from_its_place():
+    tree = PageTree("<header>x</header><article><header>y</header></article>", "a.example")
+    roles = [tree.elements[number].role for number, _, _ in tree.blocks]
+    assert roles == [page_tree.FURNITURE, page_tree.ARTICLE]
+
+
 @pytest.fixture(scope="module")
 def articles(dataset):
     found = {}
